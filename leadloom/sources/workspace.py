@@ -1,0 +1,49 @@
+"""Working folders on storage that outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from leadloom.sources import paths
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for the files of one run."""
+    return f"{shared_folder(spark)}/leadloom/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder that lasts until the application ends.
+
+    Unlike a cache, the table survives the loss of executors. Unlike a checkpoint, it is read by column and
+    has a known size, which later joins use to decide on broadcasting.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "temporary")
+    paths.make_temporary_folder(spark, folder)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, with the values of ``aggregates`` taken in the same pass."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return table, observation.get
