@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from leadloom.functions.text import trim_white_space
+from leadloom.schemas import TEXT, TEXT_LIST
+
+# How Spark names the JSON values that fit a type. An empty array has no element type.
+_JSON_TYPES = {TEXT: ("STRING",), TEXT_LIST: ("ARRAY<STRING>", "ARRAY<VOID>")}
 
 
-def parse_strict_json(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON value without repeated keys; otherwise null.
+def parse_sealed(text: Column) -> Column:
+    """The variant ``[<text>, <hash of text>]``; null if that is not JSON or repeats a key within an object.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the first
-    element of an array whose second is the text's own hash: only a text that ends with its value leaves the
-    hash in second place.
+    Spark's parser stops after the first value and ignores whatever follows. The hash seals the text: it ends
+    up in second place only if the text is exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), trim_white_space(text), F.lit(',"'), seal, F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), trim_white_space(text), F.lit(","), seal, F.lit("]")))
+
+
+@dataclass(frozen=True)
+class StrictJson:
+    """A ``text`` together with the column that holds its :func:`parse_sealed` value."""
+
+    text: Column
+    sealed: Column
+
+    def is_json(self) -> Column:
+        """Whether the text is exactly one JSON value. The other methods mean something only if it is."""
+        return F.try_variant_get(self.sealed, "$[1]", "long").eqNullSafe(F.xxhash64(self.text))
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    def is_object(self) -> Column:
+        """Whether the value is an object."""
+        return F.try_variant_get(self.sealed, "$[0]", "struct<>").isNotNull()
 
-    # Passing the parsed value through a lambda makes sure that the text is parsed once.
-    return F.transform(F.array(sealed), unseal)[0]
+    def member(self, field: StructField) -> Column:
+        """The object's member of that name if it has the field's type, else null. Nothing is coerced."""
+        path = f"$[0].{field.name}"
+        found_type = F.schema_of_variant(F.try_variant_get(self.sealed, path, "variant"))
+        value = F.try_variant_get(self.sealed, path, field.dataType.simpleString())
+        return F.when(found_type.isin(*_JSON_TYPES[field.dataType]), value)
 
 
 def row_as_json(*columns: Column | str) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from leadloom.inference import clients
 from leadloom.inference.clients import Client, complete_batches
-from leadloom.operators.joins import fits_broadcast, lookup_join
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key
+from leadloom.operators.sizes import fits_broadcast
 from leadloom.schemas import INT, LONG, TEXT, record
 from leadloom.session import parallelism
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from leadloom.functions.strict_json import parse_strict_json
+from leadloom.functions.strict_json import StrictJson, parse_sealed
 from leadloom.intake.results import faulty_fields
 from leadloom.operators.relational import first_per_key, with_evaluated
-from leadloom.schemas import TEXT, TEXT_LIST, TRIAGE_RESULT
-
-# How Spark names the JSON types that a field may have. An empty array has no element type.
-_JSON_TYPES = {TEXT: ("STRING",), TEXT_LIST: ("ARRAY<STRING>", "ARRAY<VOID>")}
-_UNTYPED_FIELDS = f"struct<{','.join(f'{name}:variant' for name in TRIAGE_RESULT.names)}>"
+from leadloom.operators.sizes import spread
+from leadloom.schemas import TRIAGE_RESULT
 
 
 def validate(replies: DataFrame) -> DataFrame:
@@ -22,25 +18,18 @@ def validate(replies: DataFrame) -> DataFrame:
     The errors are ``not_json``, ``not_object``, or the names of the fields that are missing or wrong. Nothing is
     coerced, so the number 5 is no name. Extra keys are allowed.
     """
-    value, members, result = F.col("_json"), F.col("_members"), F.col("_result")
-    parsed = with_evaluated(replies, "_json", parse_strict_json(F.col("raw_response")))
-    opened = with_evaluated(parsed, "_members", F.try_variant_get(value, "$", _UNTYPED_FIELDS))
-    typed = with_evaluated(opened, "_result", F.struct(*[_typed(members, field) for field in TRIAGE_RESULT]))
+    reply, result = StrictJson(F.col("raw_response"), F.col("_sealed")), F.col("_result")
+    fields = F.struct(*[reply.member(field).alias(field.name) for field in TRIAGE_RESULT])
+    parsed = with_evaluated(with_evaluated(spread(replies), "_sealed", parse_sealed(reply.text)), "_result", fields)
     errors = (
-        F.when(value.isNull(), F.array(F.lit("not_json")))
-        .when(members.isNull(), F.array(F.lit("not_object")))
+        F.when(~reply.is_json(), F.array(F.lit("not_json")))
+        .when(~reply.is_object(), F.array(F.lit("not_object")))
         .otherwise(faulty_fields(result))
     )
     is_valid = F.size("errors") == 0
-    checked = with_evaluated(typed, "errors", errors)
-    return checked.select(*replies.columns, is_valid.alias("is_valid"), "errors", F.when(is_valid, result).alias("output"))
-
-
-def _typed(members: Column, field: StructField) -> Column:
-    """The member's value if it has the field's JSON type, else null."""
-    member = members[field.name]
-    has_type = F.schema_of_variant(member).isin(*_JSON_TYPES[field.dataType])
-    return F.when(has_type, member.try_cast(field.dataType)).alias(field.name)
+    return parsed.withColumn("errors", errors).select(
+        *replies.columns, is_valid.alias("is_valid"), "errors", F.when(is_valid, result).alias("output")
+    )
 
 
 def valid_replies(log: DataFrame) -> DataFrame:

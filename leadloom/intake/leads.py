@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.intake.profiles import SWEEP
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
-from leadloom.operators.joins import sized
+from leadloom.operators.sizes import sized
 from leadloom.schemas import LONG, TEXT, TIME, record
 from leadloom.sources.stores import KeyedTable
 

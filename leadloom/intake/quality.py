@@ -10,8 +10,9 @@ from leadloom.functions.cells import FlagReading, leading_int, to_flag
 from leadloom.functions.text import name_key, trim_white_space
 from leadloom.intake.profiles import normalize
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require
+from leadloom.operators.sizes import sized
 from leadloom.schemas import CELLS, FLAG_CELLS
 
 CELL_CLASSES = ("null", "blank", "plain", "irregular")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.arrays import labels_where
 from leadloom.intake.profiles import latest_sweep
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require
+from leadloom.operators.sizes import sized
 from leadloom.schemas import CELLS
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from leadloom.learning.nested_means import OVERALL, NestedMeans
 from leadloom.learning.runs import ModelRun
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.quantiles import interpolated_quantile, ranked_histogram
 from leadloom.operators.relational import require
+from leadloom.operators.sizes import sized
 from leadloom.sales.deals import cycle_days, is_closed, is_engaging, is_won, with_product_key
 from leadloom.sources.tables import publish
 

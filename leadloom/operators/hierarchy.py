@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require, union_all
+from leadloom.operators.sizes import sized
 from leadloom.sources.workspace import materialize_and_measure
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.sizes import fits_broadcast
 from leadloom.session import parallelism
-from leadloom.sources.workspace import materialize
 
 # A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
@@ -16,26 +16,6 @@ HOT_SHARE = 0.001
 MAX_SALTS = 512
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size estimate: file sizes for a scan, and an upper guess for what is derived from one."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
-def sized(table: DataFrame) -> DataFrame:
-    """``table`` with a size that a join can rely on.
-
-    An aggregate is estimated to be about as large as its input. Unless that is already small, the table is
-    written out, so that a short result is broadcast and the other side of the join is never shuffled.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``table``; ``how`` is left, inner, left_semi or left_anti.
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
+from leadloom.operators.sizes import sized
 from leadloom.session import parallelism
 
 SLICES_PER_TASK = 4

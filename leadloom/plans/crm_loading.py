@@ -47,15 +47,14 @@ def ingest_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_DIMENSION_CSV_SQL = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, column_name,
+SELECT '{table}' AS table_name, '{column}' AS column_name,
     if(bool_and(regexp_full_match(value, {_NUMERAL})), 'number', 'text') AS kind,
     count(*) AS n_rows, count(*) - count(value) AS n_null,
     if(kind = 'number', count(DISTINCT try_cast(value AS DECIMAL(38, 10))), count(DISTINCT value)) AS n_distinct
-FROM (SELECT CASE WHEN COLUMNS(*)::VARCHAR NOT IN {_MISSING} THEN COLUMNS(*)::VARCHAR END FROM {table})
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name
+FROM (SELECT CASE WHEN {column}::VARCHAR NOT IN {_MISSING} THEN {column}::VARCHAR END AS value FROM {table})
 """
     for table in DIMENSIONS
+    for column in schemas.TABLES[table].names
 )
 
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from leadloom.functions.dates import month_label, month_start
 from leadloom.functions.numbers import rounded_percent, sum_money
-from leadloom.operators.joins import sized
 from leadloom.operators.relational import last_per_key
+from leadloom.operators.sizes import sized
 from leadloom.sales.deals import closed, has_known_stage, is_won
 from leadloom.schemas import DEAL_FIELDS, FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
 from leadloom.sources.stores import KeyedTable, TotalsTable

@@ -12,8 +12,9 @@ from leadloom import schemas
 from leadloom.functions.csv_fields import null_if_missing, split_fields, unquote
 from leadloom.functions.dates import parse_date
 from leadloom.functions.numbers import parse_money
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import union_all, with_evaluated
+from leadloom.operators.sizes import sized
 from leadloom.schemas import LONG, TEXT, record
 from leadloom.sources.csv_files import read_csv_inferred
 from leadloom.sources.stores import BatchLog

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import days_between, days_spanning, month_label
 from leadloom.functions.numbers import ratio
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.quantiles import ranked_histogram, value_at_rank
 from leadloom.operators.relational import require
+from leadloom.operators.sizes import sized
 from leadloom.sales.deals import cycle_days, in_offices, is_closed, is_engaging, is_won, with_product_key, won
 
 

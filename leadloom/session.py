@@ -7,13 +7,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader for all sessions, generated code is compiled once and reused by later batches.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("leadloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("leadloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

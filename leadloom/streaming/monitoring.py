@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.functions.numbers import ratio
 from leadloom.inference.validation import validate
 from leadloom.intake.approvals import verdicts
-from leadloom.operators.joins import lookup_join, sized
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require, union_all
+from leadloom.operators.sizes import sized
 from leadloom.schemas import FLAG, LONG, TEXT, TIME, record
 from leadloom.sources.stores import BatchLog, KeyedTable, TotalsTable
 from leadloom.streaming.job import EVERY_MINUTE, first_arrivals, start_batches
