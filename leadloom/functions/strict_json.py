@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from leadloom.functions.text import trim_white_space
 from leadloom.schemas import TEXT, TEXT_LIST
@@ -15,6 +15,26 @@ from leadloom.schemas import TEXT, TEXT_LIST
 _JSON_TYPES = {TEXT: ("STRING",), TEXT_LIST: ("ARRAY<STRING>", "ARRAY<VOID>")}
 
 
+def is_plain_rendering(text: Column, value: Column, schema: StructType) -> Column:
+    """Whether ``text`` is just the fields of ``value`` in order, without escapes, compact or with single spaces.
+
+    ``from_json`` is fast but forgiving: it coerces types and overlooks repeated keys and trailing text. If
+    writing its result out again gives the very same text, there was nothing to forgive.
+    """
+
+    def rendering(space: str) -> Column:
+        parts = []
+        for field in schema:
+            key = f'{"," + space if parts else "{"}"{field.name}":{space}'
+            if field.dataType == TEXT_LIST:
+                parts += [F.lit(f'{key}["'), F.array_join(value[field.name], f'",{space}"'), F.lit('"]')]
+            else:
+                parts += [F.lit(f'{key}"'), value[field.name], F.lit('"')]
+        return F.concat(*parts, F.lit("}"))
+
+    return F.coalesce((text == rendering("")) | (text == rendering(" ")), F.lit(False))
+
+
 def parse_sealed(text: Column) -> Column:
     """The variant ``[<text>, <hash of text>]``; null if that is not JSON or repeats a key within an object.
 

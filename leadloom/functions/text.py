@@ -30,5 +30,5 @@ def name_key(text: Column | str) -> Column:
 
 def sentence_count(text: Column | str) -> Column:
     """The number of sentences, each ended by ``.``, ``?`` or ``!`` and white space, or by the end of the text."""
-    trimmed = trim_white_space(text)
-    return F.regexp_count(trimmed, F.lit(r"[.?!]\s")) + (trimmed != "").cast("int")
+    further_sentences = F.regexp_count(text, F.lit(r"[.?!]\s++(?=\S)"))
+    return F.rlike(text, F.lit(r"\S")).cast("int") + further_sentences

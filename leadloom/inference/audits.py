@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.numbers import count_or_zero, ratio
 from leadloom.functions.text import fold, sentence_count
-from leadloom.inference.validation import answers, valid_replies
+from leadloom.inference.validation import answers, replies_to, valid_replies
 from leadloom.intake.profiles import FEED, SWEEP
 from leadloom.intake.rules import URGENCIES, unknown_instruments
 from leadloom.operators.joins import lookup_join
@@ -26,7 +26,7 @@ def vocabulary_check(log: DataFrame) -> DataFrame:
 def content_checks(log: DataFrame, items: DataFrame) -> DataFrame:
     """Per valid reply to one of ``items``: whether it names the right client, is brief and has a usable list."""
     listed = F.col("recommended_instruments")
-    measured = valid_replies(log).select(
+    measured = valid_replies(replies_to(log, items)).select(
         "reply_id",
         "item_id",
         fold("client_name").alias("named"),

@@ -12,7 +12,7 @@ from leadloom.inference.calls import ModelCalls, outcomes
 from leadloom.inference.prompts import with_prompt
 from leadloom.operators.relational import union_all
 from leadloom.schemas import INT, LONG, TEXT, TEXT_LIST, TRIAGE_RESULT, record
-from leadloom.sources.tables import publish
+from leadloom.sources.outputs import publish
 
 _OUTCOME = record(row_number=LONG, item_id=LONG, attempts=INT)
 ACCEPTED = record(_OUTCOME, output=TRIAGE_RESULT)

@@ -13,6 +13,7 @@ from leadloom.inference.validation import validate
 from leadloom.operators.relational import first_per_key, union_all
 from leadloom.schemas import TEXT
 from leadloom.sources.stores import BatchLog
+from leadloom.sources.workspace import materialize
 
 _REPLY_COLUMNS = ("attempt", "reply_id", *COMPLETION.names, "is_valid", "errors", "output")
 
@@ -37,7 +38,7 @@ class ModelCalls:
         calls = validate(completed.withColumn("attempt", F.lit(attempt)))
         stored = BatchLog(requests.sparkSession, f"{self.folder}/attempt_{attempt}", calls.schema)
         stored.append(self.batch_id, calls)
-        return stored.read([self.batch_id]).drop("batch_id")
+        return stored.read(self.batch_id).drop("batch_id")
 
     def retry(self, calls: DataFrame, attempt: int) -> DataFrame:
         """Send each invalid reply among ``calls`` back with what is wrong with it."""
@@ -66,13 +67,13 @@ def evidence(calls: DataFrame) -> DataFrame:
 def repair_logged_replies(log: DataFrame, model: ModelCalls) -> DataFrame:
     """Retry each item whose first logged reply is invalid, with the ``outcome`` and the result if it was repaired."""
     first_attempts = log.where(F.col("attempt") == 1).select("item_id", "reply_id", "raw_response")
-    # Only a bad reply's text is needed again, so that of the others is not shuffled.
-    judged = validate(first_attempts).withColumn("raw_response", F.when(~F.col("is_valid"), F.col("raw_response")))
-    first_replies = first_per_key(judged.drop("output"), ["item_id"], ["reply_id"]).withColumns(
+    first_replies = validate(first_per_key(first_attempts, ["item_id"], ["reply_id"]))
+    # The log does not have the prompts, so a retry quotes only the reply.
+    invalid = materialize(first_replies.where(~F.col("is_valid"))).withColumns(
         {"first_reply_id": F.col("reply_id"), "prompt": F.lit(None).cast(TEXT)}
     )
     replied = F.col("reply_id").isNotNull() | F.col("raw_response").isNotNull()
     outcome = F.when(F.col("is_valid"), "repaired").when(replied, "still_invalid").otherwise("no_reply")
-    return model.retry(first_replies, attempt=2).select(
+    return model.retry(invalid, attempt=2).select(
         "item_id", "first_reply_id", F.col("reply_id").alias("retry_reply_id"), outcome.alias("outcome"), "output.*"
     )

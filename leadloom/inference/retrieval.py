@@ -37,7 +37,8 @@ def with_legal_context(
     best_first = Window.partitionBy(*search).orderBy(F.desc("score"), "passage_id")
     best = sized(scores.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top))
     quoted = lookup_join(passages.select("passage_id", "text"), best, ["passage_id"], "inner")
-    found = quoted.groupBy(*search).agg(F.sort_array(F.collect_list(F.struct("rank", "passage_id", "text"))).alias("law"))
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "passage_id", "text")))
+    found = quoted.groupBy(*search).agg(in_rank_order.alias("law"))
 
     law = F.concat(F.lit(f"{LAW_HEADING}\n"), F.array_join("law.text", "\n"))
     return lookup_join(needs, sized(found), search).select(
@@ -63,14 +64,14 @@ def bm25_scores(searches: DataFrame, passages: DataFrame, vocabulary: Column) ->
     postings = index.withColumn("term", F.explode(F.array_distinct("words")))
     holding = F.count("*")
     rarities = postings.groupBy("term").agg(F.log1p((corpus["size"] - holding + 0.5) / (holding + 0.5)).alias("rarity"))
-    search_terms = searches.withColumn("term", F.explode(F.array_distinct(_words(F.col("need"))))).join(rarities, "term")
+    search_terms = searches.withColumn("term", F.explode(F.array_distinct(_words(F.col("need")))))
 
     repeats = F.size("words") - F.size(F.array_remove("words", term))
     relative_length = F.col("length") / (corpus["words"] or 1) * corpus["size"]
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
     weight = F.col("rarity") * repeats * (SATURATION + 1) / (repeats + damping)
     return (
-        lookup_join(postings, sized(search_terms), ["jurisdiction", "term"], "inner")
+        lookup_join(postings, sized(search_terms.join(rarities, "term")), ["jurisdiction", "term"], "inner")
         .groupBy("jurisdiction", "need", "passage_id")
         # A decimal sum does not depend on the order of its terms, so equal passages tie exactly.
         .agg(F.sum(weight.cast("decimal(18,9)")).alias("score"))

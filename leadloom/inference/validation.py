@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.strict_json import StrictJson, parse_sealed
+from leadloom.functions.strict_json import StrictJson, is_plain_rendering, parse_sealed
 from leadloom.intake.results import faulty_fields
+from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key, with_evaluated
-from leadloom.operators.sizes import spread
+from leadloom.operators.sizes import sized, spread
 from leadloom.schemas import TRIAGE_RESULT
 
 
@@ -18,20 +19,33 @@ def validate(replies: DataFrame) -> DataFrame:
     The errors are ``not_json``, ``not_object``, or the names of the fields that are missing or wrong. Nothing is
     coerced, so the number 5 is no name. Extra keys are allowed.
     """
-    reply, result = StrictJson(F.col("raw_response"), F.col("_sealed")), F.col("_result")
-    fields = F.struct(*[reply.member(field).alias(field.name) for field in TRIAGE_RESULT])
-    parsed = with_evaluated(with_evaluated(spread(replies), "_sealed", parse_sealed(reply.text)), "_result", fields)
+    reply = StrictJson(F.col("raw_response"), F.col("_sealed"))
+    quick, is_plain, result = F.col("_quick"), F.col("_is_plain"), F.col("_result")
+    members = F.struct(*[reply.member(field).alias(field.name) for field in TRIAGE_RESULT])
+    # Most replies are laid out plainly, and only the others pay for the strict parse.
+    parsed = (
+        spread(replies)
+        .withColumn("_quick", F.from_json(reply.text, TRIAGE_RESULT))
+        .withColumn("_is_plain", is_plain_rendering(reply.text, quick, TRIAGE_RESULT))
+        .withColumn("_sealed", F.when(~is_plain, parse_sealed(reply.text)))
+        .withColumn("_result", F.when(is_plain, quick).otherwise(members))
+    )
     errors = (
-        F.when(~reply.is_json(), F.array(F.lit("not_json")))
-        .when(~reply.is_object(), F.array(F.lit("not_object")))
+        F.when(~is_plain & ~reply.is_json(), F.array(F.lit("not_json")))
+        .when(~is_plain & ~reply.is_object(), F.array(F.lit("not_object")))
         .otherwise(faulty_fields(result))
     )
     is_valid = F.size("errors") == 0
-    return parsed.withColumn("errors", errors).select(
+    return with_evaluated(parsed, "errors", errors).select(
         *replies.columns, is_valid.alias("is_valid"), "errors", F.when(is_valid, result).alias("output")
     )
 
 
+def replies_to(log: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of a reply log that belong to ``items``. Dropping the others first spares parsing them."""
+    return lookup_join(log, sized(items.select("item_id").distinct()), ["item_id"], "left_semi")
+
+
 def valid_replies(log: DataFrame) -> DataFrame:
     """The rows of a reply log that are valid, with the four result fields as columns."""
     return validate(log).where("is_valid").select(*log.columns, "output.*")

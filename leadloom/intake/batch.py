@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leadloom.intake.results import faulty_fields
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage, unknown_instruments
 from leadloom.schemas import TRIAGE_RESULT
+from leadloom.sources.outputs import publish
 from leadloom.sources.sheet import read_sheet
-from leadloom.sources.tables import publish
 
 
 def triage_sheet(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.intake.profiles import SWEEP
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
-from leadloom.operators.sizes import sized
+from leadloom.operators.relational import union_all
 from leadloom.schemas import LONG, TEXT, TIME, record
 from leadloom.sources.stores import KeyedTable
 
@@ -33,8 +33,7 @@ class LeadTable:
         """Take in a batch of feed and sweep readings. Late and repeated readings displace nothing newer."""
         read_at = F.col("read_at")
         triaged = triage(readings, self._rules).withColumns({"first_read_at": read_at, "last_read_at": read_at})
-        incoming = sized(_one_per_lead(triaged))
-        merged = _one_per_lead(incoming.unionByName(self._table.lookup(incoming)))
+        merged = _one_per_lead(union_all([triaged.select(*LEAD.names), self._table.versions(readings)]))
         self._table.upsert(self._table.next_batch_id(), merged)
 
     def current(self) -> DataFrame:

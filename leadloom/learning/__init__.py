@@ -1 +1 @@
-"""Models learned from past deals and past advice. Each is saved, scored from the saved copy and tested on later data."""
+"""Models learned from past deals and advice. Each is saved, scored from that copy and tested on later data."""

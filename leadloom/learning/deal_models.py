@@ -18,7 +18,7 @@ from leadloom.operators.quantiles import interpolated_quantile, ranked_histogram
 from leadloom.operators.relational import require
 from leadloom.operators.sizes import sized
 from leadloom.sales.deals import cycle_days, is_closed, is_engaging, is_won, with_product_key
-from leadloom.sources.tables import publish
+from leadloom.sources.outputs import publish
 
 WIN_MODEL = NestedMeans(
     {
@@ -53,7 +53,7 @@ def predict_wins(
         return _with_customer(_with_product_and_seller(rows, teams, products), accounts)
 
     WIN_MODEL.fit(described(examples), [is_won().cast("int")], f"{output_dir}/model")
-    estimates = WIN_MODEL.score(described(others), f"{output_dir}/model", prior=[0.5])
+    estimates = WIN_MODEL.score(described(others), f"{output_dir}/model", fallback=[0.5])
     log_odds = _clamped(_combined(WIN_MODEL, _log_odds), -MAX_LOG_ODDS, MAX_LOG_ODDS)
     scored = estimates.select(
         "opportunity_id",
@@ -68,7 +68,8 @@ def predict_wins(
 
     # Inside a struct, the deals without a product match each other.
     product = F.struct("product_key").alias("product")
-    rates = with_product_key(examples).groupBy(product).agg(((F.count_if(is_won()) + 1) / (F.count("*") + 2)).alias("rate"))
+    smoothed_rate = (F.count_if(is_won()) + 1) / (F.count("*") + 2)
+    rates = with_product_key(examples).groupBy(product).agg(smoothed_rate.alias("rate"))
     report = lookup_join(require(scores, "was_won").select("*", product), sized(rates), ["product"]).agg(
         F.count("*").alias("held_out_deals"),
         log_loss(F.col("win_probability")).alias("log_loss"),
@@ -91,7 +92,8 @@ def predict_cycles(deals: DataFrame, teams: DataFrame, products: DataFrame, cuto
     # A close before the engagement is taken for a mix-up of the two dates.
     log_days = F.log1p(F.abs("days")).cast("decimal(8,6)")
     CYCLE_MODEL.fit(_with_product_and_seller(examples, teams, products), [log_days], f"{output_dir}/model")
-    estimates = CYCLE_MODEL.score(_with_product_and_seller(others, teams, products), f"{output_dir}/model", prior=[0.0])
+    described = _with_product_and_seller(others, teams, products)
+    estimates = CYCLE_MODEL.score(described, f"{output_dir}/model", fallback=[0.0])
     scored = estimates.select(
         "opportunity_id",
         F.greatest(F.expm1(_combined(CYCLE_MODEL, lambda mean: mean)), F.lit(0.0)).alias("predicted_days"),
@@ -120,7 +122,9 @@ def _with_product_and_seller(deals: DataFrame, teams: DataFrame, products: DataF
 
 
 def _with_customer(deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    customers = accounts.groupBy("account").agg(F.min("sector").alias("sector"), _band(F.max("employees")).alias("size_band"))
+    customers = accounts.groupBy("account").agg(
+        F.min("sector").alias("sector"), _band(F.max("employees")).alias("size_band")
+    )
     return lookup_join(deals, customers, ["account"])
 
 

@@ -9,16 +9,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.inference.validation import answers
+from leadloom.inference.validation import answers, replies_to
 from leadloom.intake.profiles import normalize
 from leadloom.intake.rules import URGENCIES
 from leadloom.learning.nested_means import OVERALL, NestedMeans
 from leadloom.learning.runs import ModelRun
 from leadloom.operators.relational import require
-from leadloom.sources.tables import publish
+from leadloom.sources.outputs import publish
 from leadloom.sources.workspace import materialize, materialize_and_measure
 
 URGENCY_MODEL = NestedMeans(
@@ -36,13 +36,13 @@ def classify_urgency(items: DataFrame, log: DataFrame, cutoff: date, output_dir:
     The report counts, per urgency that the model really gave, the errors beside those of always guessing the
     commonest level.
     """
-    examples, later = _split(items, answers(log, "urgency_flag"), cutoff)
+    examples, later = _split(items, log, "urgency_flag", cutoff)
     answer = F.col("urgency_flag")
     targets = [(answer == level).cast("int") for level in URGENCIES]
     URGENCY_MODEL.fit(require(examples, "urgency_flag"), targets, f"{output_dir}/model")
-    estimates = URGENCY_MODEL.score(later, f"{output_dir}/model", prior=[1 / len(URGENCIES)] * len(URGENCIES))
+    estimates = URGENCY_MODEL.score(later, f"{output_dir}/model", fallback=[0.0] * len(URGENCIES))
 
-    def likeliest(chances: str):
+    def likeliest(chances: str) -> Column:
         return F.element_at(F.lit(list(URGENCIES)), F.array_position(chances, F.array_max(chances)).cast("int"))
 
     guesses = [likeliest("chances").alias("predicted_urgency"), likeliest(OVERALL).alias("commonest")]
@@ -56,7 +56,7 @@ def classify_urgency(items: DataFrame, log: DataFrame, cutoff: date, output_dir:
             F.count_if(F.col("commonest") != answer).alias("baseline_errors"),
         )
     )
-    return ModelRun(scores.select("item_id", "row_number", "predicted_urgency"), publish(report, f"{output_dir}/report"))
+    return ModelRun(scores.drop("commonest", "urgency_flag"), publish(report, f"{output_dir}/report"))
 
 
 def recommend_instruments(
@@ -67,12 +67,12 @@ def recommend_instruments(
     Names in fewer than ``min_percent`` of the past answers are slips and are not scored. The report gives each
     instrument's mean squared error beside that of going by its overall share.
     """
-    examples, later = _split(items, answers(log, "recommended_instruments"), cutoff)
+    examples, later = _split(items, log, "recommended_instruments", cutoff)
     examples, listed = require(examples, "recommended_instruments"), F.col("recommended_instruments")
     instruments = _common_names(examples, min_percent)
     targets = [F.array_contains(listed, name).cast("int") for name in instruments]
     INSTRUMENT_MODEL.fit(examples, targets, f"{output_dir}/model")
-    estimates = INSTRUMENT_MODEL.score(later, f"{output_dir}/model", prior=[0.5] * len(instruments))
+    estimates = INSTRUMENT_MODEL.score(later, f"{output_dir}/model", fallback=[0.0] * len(instruments))
 
     per_instrument = F.arrays_zip(
         F.lit(instruments).cast("array<string>").alias("instrument"),
@@ -108,8 +108,8 @@ def instrument_bundles(log: DataFrame, min_percent: int = 5) -> DataFrame:
     )
 
 
-def _split(items: DataFrame, advice: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The features of the distinct items and their answer, if any: those polled before the cutoff, and since."""
+def _split(items: DataFrame, log: DataFrame, field: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The features of the distinct items and a field of their answer, if any: before the cutoff, and since."""
     features = normalize(items).select(
         "item_id",
         "row_number",
@@ -120,12 +120,12 @@ def _split(items: DataFrame, advice: DataFrame, cutoff: date) -> tuple[DataFrame
         "owns_property",
         "has_business",
     )
-    described = materialize(features.join(advice, "item_id", "left"))
+    described = materialize(features.join(answers(replies_to(log, items), field), "item_id", "left"))
     return described.where("is_past"), described.where("NOT is_past")
 
 
 def _common_names(examples: DataFrame, min_percent: int) -> list[str]:
     """At most ``100 / min_percent`` times as many names as an answer lists on average."""
-    counts = examples.select(F.explode(F.array_distinct("recommended_instruments")).alias("name")).groupBy("name").count()
-    common = counts.where(F.col("count") * 100 >= min_percent * examples.count())
+    mentions = examples.select(F.explode(F.array_distinct("recommended_instruments")).alias("name"))
+    common = mentions.groupBy("name").count().where(F.col("count") * 100 >= min_percent * examples.count())
     return sorted(row["name"] for row in common.collect())

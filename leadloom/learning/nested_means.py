@@ -14,14 +14,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from leadloom.operators.joins import lookup_join
 from leadloom.schemas import LONG, TEXT_LIST, record
 from leadloom.sources import paths
-from leadloom.sources.tables import publish
+from leadloom.sources.outputs import current_folder, write_version
+from leadloom.sources.tables import no_rows
 
 OVERALL = "overall"
 _GROUP = record(group=TEXT_LIST, examples=LONG, sums=ArrayType(DoubleType()))
@@ -48,19 +49,26 @@ class NestedMeans:
             .agg(F.count("*").alias("examples"), F.array(*map(F.sum, names)).cast("array<double>").alias("sums"))
         )
         # Each level is a folder of its own, so that small levels are broadcast however large the others are.
-        publish(model, path, partition_by=("level",))
+        write_version(model, path, partition_by=("level",))
 
-    def score(self, rows: DataFrame, path: str, prior: Sequence[float]) -> DataFrame:
+    def score(self, rows: DataFrame, path: str, fallback: Sequence[float]) -> DataFrame:
         """Add the estimates of the model at ``path``: an array per chain and one named ``overall``.
 
-        ``prior`` is the guess at each target before any example, and is worth one example.
+        ``fallback`` is the estimate of each target if the model was fitted to no example at all.
         """
-        scored = _refine(rows.withColumn(OVERALL, F.lit(list(prior)).cast("array<double>")), OVERALL, path, OVERALL, [], 1)
+        spark, places = rows.sparkSession, range(len(fallback))
+        saved = current_folder(spark, path)
+        whole = _saved_groups(spark, saved, OVERALL).first()
+        overall = [F.lit(whole.sums[n] / whole.examples if whole else fallback[n]) for n in places]
+        estimates, matched = {OVERALL: overall}, rows
         for name, chain in self.chains.items():
-            scored = scored.withColumn(name, F.col(OVERALL))
+            estimates[name] = overall
             for level, columns in self._levels(name):
-                scored = _refine(scored, name, path, level, columns, chain[columns[-1]])
-        return scored
+                groups = _saved_groups(spark, saved, level).select("group", F.struct("examples", "sums").alias(level))
+                matched = lookup_join(matched.withColumn("group", _group(columns)), groups, ["group"])
+                estimates[name] = [_shrunk(F.col(level), n, estimates[name][n], chain[columns[-1]]) for n in places]
+        arrays = [F.array(*values).cast("array<double>").alias(name) for name, values in estimates.items()]
+        return matched.select(*rows.columns, *arrays)
 
     def _levels(self, name: str) -> list[tuple[str, list[str]]]:
         columns = list(self.chains[name])
@@ -71,17 +79,14 @@ def _group(columns: Sequence[str]) -> Column:
     return F.array(*[F.col(column).cast("string") for column in columns]).cast(TEXT_LIST)
 
 
-def _refine(rows: DataFrame, estimate: str, path: str, level: str, columns: list[str], prior_weight: float) -> DataFrame:
-    """Move the array ``estimate`` toward the means of each row's group at one level of the saved model."""
-    spark, folder = rows.sparkSession, f"{path}/level={level}"
+def _saved_groups(spark: SparkSession, path: str, level: str) -> DataFrame:
+    folder = f"{path}/level={level}"
     if not paths.exists(spark, folder):
-        return rows
-    groups = spark.read.schema(_GROUP).parquet(folder)
-    if columns:
-        matched = lookup_join(rows.withColumn("group", _group(columns)), groups, ["group"])
-    else:
-        only = groups.first()
-        matched = rows.withColumns({"examples": F.lit(only.examples), "sums": F.lit(only.sums).cast("array<double>")})
-    size = F.col("examples") + prior_weight
-    moved = F.zip_with(estimate, "sums", lambda prior, total: (total + prior * prior_weight) / size)
-    return matched.withColumn(estimate, F.coalesce(moved, estimate)).drop(*_GROUP.names)
+        return no_rows(spark, _GROUP)
+    return spark.read.schema(_GROUP).parquet(folder)
+
+
+def _shrunk(group: Column, target: int, prior: Column, prior_weight: float) -> Column:
+    """The mean of one target over a saved group, which may be null, and ``prior_weight`` examples at ``prior``."""
+    total, examples = F.coalesce(group["sums"][target], F.lit(0)), F.coalesce(group["examples"], F.lit(0))
+    return (total + prior * prior_weight) / (examples + prior_weight)

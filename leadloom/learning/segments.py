@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require
-from leadloom.sources.tables import publish
+from leadloom.sources.outputs import publish
 from leadloom.sources.workspace import materialize_and_measure
 
 AXES = ("log_revenue", "log_employees", "year_established")

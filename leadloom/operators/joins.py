@@ -20,12 +20,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Equi-join ``rows`` to ``table``; ``how`` is left, inner, left_semi or left_anti.
 
     A table that is known to be small is broadcast. Otherwise both sides are shuffled, and each hot key of
-    ``rows`` is spread over many tasks, every one of which gets a copy of that key's rows of ``table``.
+    ``rows`` is spread over many tasks, every one of which gets a copy of that key's rows of ``table``. Finding
+    the hot keys takes one more pass over the keys of ``rows``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps rows of its left side only, so it cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if fits_broadcast(rows):
+        # Too few rows for any key to overload a task.
+        return rows.join(table, list(keys), how)
 
     salts = min(parallelism(rows.sparkSession), MAX_SALTS)
     is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys))

@@ -148,13 +148,13 @@ class OrderedGroups:
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of cuts below a row of a large group, and null in the other groups."""
-        strides = [2**power for power in reversed(range(self._cut_count.bit_length()))]
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) < self._point, passed + stride).otherwise(passed)
-
-        cuts_below = F.aggregate(F.lit(strides), F.lit(0), bisect)
-        return rows.withColumn(_SLICE, F.when(self._group.isin(self._large_groups), cuts_below))
+        passed = F.col(_SLICE)
+        sliced = rows.withColumn(_SLICE, F.when(self._group.isin(self._large_groups), 0))
+        # A binary search, unrolled so that it stays inside generated code.
+        for power in reversed(range(self._cut_count.bit_length())):
+            is_beyond = F.get(self._cuts, passed + (2**power - 1)) < self._point
+            sliced = sliced.withColumn(_SLICE, F.when(is_beyond, passed + 2**power).otherwise(passed))
+        return sliced
 
     def _carried(self, sliced: DataFrame, functions: dict[str, GroupFunction]) -> DataFrame:
         place = F.struct(*self._order)

@@ -10,7 +10,6 @@ from leadloom.intake.rules import triage
 from leadloom.plans import sql
 from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
-from leadloom.streaming.job import UNTIL_DRAINED
 from leadloom.streaming.monitoring import ReviewDeadlines
 
 _VERDICTS = f"""
@@ -74,8 +73,8 @@ FROM {sql.FEED_ITEMS} JOIN decisions USING (item_id) GROUP BY reviewer
 
 def stream_review_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that no lawyer decided within a day, from the streams of leads and replies once both have ended."""
-    tables, job = Tables(spark, data_dir), ReviewDeadlines(spark, new_folder(spark, "deadlines"))
-    job.start(tables.stream("intake_feed"), tables.stream("review_messages"), UNTIL_DRAINED).awaitTermination()
+    job = ReviewDeadlines(spark, new_folder(spark, "deadlines"))
+    job.drain(Tables(spark, data_dir))
     job.close()
     return job.read()
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.plans import sql
 from leadloom.sales import accounts, ownership, sketches
-from leadloom.sources.tables import Tables, publish
+from leadloom.sources.outputs import publish
+from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
 
 

@@ -10,9 +10,9 @@ from leadloom.operators.batches import split_by_time
 from leadloom.plans import sql
 from leadloom.sales import history
 from leadloom.sales.changes import DealLedger, MonthlyKpis
-from leadloom.sources.tables import Tables, publish
+from leadloom.sources.outputs import publish
+from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
-from leadloom.streaming.job import UNTIL_DRAINED
 from leadloom.streaming.sales import LiveFunnel
 
 _VERSIONS = """
@@ -51,7 +51,7 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, batches: int = 3
     monthly = MonthlyKpis(spark, new_folder(spark, "monthly-kpis"))
     monthly.load(tables["deals"])
     for batch_id, changes in _in_order_of_arrival(tables, batches):
-        monthly.apply(batch_id, changes)
+        monthly.merge(batch_id, changes)
     return monthly.current()
 
 
@@ -65,10 +65,7 @@ GROUP BY close_month
 
 def stream_stage_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's live funnel, kept up from the stream of changes."""
-    tables = Tables(spark, data_dir)
-    job = LiveFunnel(spark, new_folder(spark, "funnel"), tables["deals"])
-    job.start(tables.stream("deal_changes"), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    return LiveFunnel(spark, new_folder(spark, "funnel")).drain(Tables(spark, data_dir))
 
 
 STREAM_STAGE_VOLUME_SQL = f"""
@@ -131,7 +128,9 @@ exits AS (
 )
 SELECT here.product_key, here.deal_stage, here.moves,
     coalesce(
-        (here.wins + here.crosses * coalesce(there.wins, 0)) / nullif(1 - here.crosses * coalesce(there.crosses, 0), 0), 0
+        (here.wins + here.crosses * coalesce(there.wins, 0))
+            / nullif(1 - here.crosses * coalesce(there.crosses, 0), 0),
+        0
     ) AS win_chance
 FROM exits AS here
 LEFT JOIN exits AS there ON there.product_key = here.product_key AND there.deal_stage <> here.deal_stage

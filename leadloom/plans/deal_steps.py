@@ -184,7 +184,8 @@ JOIN_COMPLETE_DOMAIN_SQL = f"SELECT deal_stage, nullif(deals, 0) AS deals FROM (
 
 def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed deals per month, in calendar order."""
-    months = deals.closed(_deals(spark, data_dir), "close_date").groupBy(month_start("close_date").alias("month")).count()
+    dated = deals.closed(_deals(spark, data_dir), "close_date")
+    months = dated.groupBy(month_start("close_date").alias("month")).count()
     return in_order(months.select(month_label("month"), "count").toDF("close_month", "deals"), "close_month")
 
 

@@ -10,12 +10,11 @@ from leadloom.intake import quality, sweeps
 from leadloom.intake.profiles import combine_readings, distinct_items, latest_sweep, normalize
 from leadloom.operators.relational import union_all
 from leadloom.plans import sql
-from leadloom.schemas import CELLS, FLAG_CELLS, INTAKE_FEED, INTAKE_SWEEPS
+from leadloom.schemas import CELLS, FLAG_CELLS
 from leadloom.sources.sheet import SHEET_FORMATS, empty_cells_as_null, export_sheet, read_sheet
-from leadloom.sources.tables import Tables, publish, stream_files
+from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
 from leadloom.streaming.intake import RawIntake
-from leadloom.streaming.job import UNTIL_DRAINED
 
 
 def scan_intake_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +36,10 @@ SELECT unnest(['csv', 'json']) AS file_format, row_number, nullif(COLUMNS({list(
 
 def stream_intake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw intake table, after the feed has landed as weekly files and been taken in as a stream."""
-    folder = new_folder(spark, "raw-feed")
-    week = F.trunc(F.col("polled_at").cast("date"), "week")
-    publish(Tables(spark, data_dir)["intake_feed"].withColumn("week", week), f"{folder}/landing", ("week",))
-    job = RawIntake(spark, folder, INTAKE_FEED)
-    job.start(stream_files(spark, f"{folder}/landing", INTAKE_FEED), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    landing = Tables(spark, new_folder(spark, "landing"))
+    weekly = Tables(spark, data_dir)["intake_feed"].withColumn("week", F.trunc(F.col("polled_at").cast("date"), "week"))
+    weekly.write.partitionBy("week").parquet(landing.path("intake_feed"))
+    return RawIntake(spark, new_folder(spark, "raw-feed")).drain(landing)
 
 
 STREAM_INTAKE_FEED_SQL = "SELECT * FROM intake_feed"
@@ -50,9 +47,7 @@ STREAM_INTAKE_FEED_SQL = "SELECT * FROM intake_feed"
 
 def stream_scheduled_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sweep table, after one scheduled run has taken in all full exports of the sheet."""
-    job = RawIntake(spark, new_folder(spark, "raw-sweeps"), INTAKE_SWEEPS)
-    job.start(Tables(spark, data_dir).stream("intake_sweeps"), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    return RawIntake(spark, new_folder(spark, "raw-sweeps"), "intake_sweeps").drain(Tables(spark, data_dir))
 
 
 STREAM_SCHEDULED_SWEEP_SQL = "SELECT * FROM intake_sweeps"
@@ -77,7 +72,8 @@ NORMALIZE_PROFILES_SQL = f"SELECT * FROM {sql.profiles(sql.READINGS)}"
 
 def fn_parse_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each age cell beside the number it is read as."""
-    return union_intake_feeds(spark, data_dir).select("origin", "item_id", "age", leading_int(F.col("age")).alias("years"))
+    years = leading_int(F.col("age"))
+    return union_intake_feeds(spark, data_dir).select("origin", "item_id", "age", years.alias("years"))
 
 
 FN_PARSE_INT_SQL = f"SELECT origin, item_id, age, {sql.AGE} AS years FROM {sql.READINGS}"

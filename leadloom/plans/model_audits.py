@@ -10,7 +10,6 @@ from leadloom.intake.rules import INSTRUMENTS, triage
 from leadloom.plans import sql
 from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
-from leadloom.streaming.job import UNTIL_DRAINED
 from leadloom.streaming.monitoring import ModelHealth
 
 _ALL_ITEMS = f"(SELECT DISTINCT * FROM {sql.READINGS})"
@@ -99,7 +98,8 @@ SELECT requested_at::DATE AS call_date, model_name,
     count(*) AS calls, count(DISTINCT item_id) AS items, count(*) FILTER (attempt > 1) AS retries,
     count(error_message) AS failed, coalesce(sum(prompt_tokens), 0)::BIGINT AS prompt_tokens,
     coalesce(sum(completion_tokens), 0)::BIGINT AS completion_tokens,
-    sum(if(attempt > 1, coalesce(prompt_tokens, 0)::BIGINT + coalesce(completion_tokens, 0), 0))::BIGINT AS retry_tokens,
+    sum(if(attempt > 1, coalesce(prompt_tokens, 0)::BIGINT + coalesce(completion_tokens, 0), 0))::BIGINT
+        AS retry_tokens,
     avg(latency_ms) AS avg_latency_ms
 FROM (SELECT DISTINCT * FROM model_replies)
 GROUP BY call_date, model_name, origin
@@ -108,16 +108,14 @@ GROUP BY call_date, model_name, origin
 
 def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's failure and invalid-reply rates over sliding hours, to notice outages."""
-    job = ModelHealth(spark, new_folder(spark, "model-health"))
-    job.start(Tables(spark, data_dir).stream("model_replies"), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    return ModelHealth(spark, new_folder(spark, "model-health")).drain(Tables(spark, data_dir))
 
 
 STREAM_MODEL_HEALTH_SQL = f"""
 WITH {sql.CHECKED_REPLIES}
 SELECT time_bucket(INTERVAL 15 MINUTES, requested_at) - to_minutes(minutes_back) AS window_start, model_name,
-    count(*) AS calls, count(error_message) AS failed, count(*) FILTER (error_message IS NULL AND NOT is_valid) AS invalid,
-    (failed + invalid) / count(*) AS bad_share
+    count(*) AS calls, count(error_message) AS failed,
+    count(*) FILTER (error_message IS NULL AND NOT is_valid) AS invalid, (failed + invalid) / count(*) AS bad_share
 FROM (SELECT *, unnest([0, 15, 30, 45]) AS minutes_back FROM replies)
 GROUP BY window_start, model_name
 """

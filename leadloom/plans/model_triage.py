@@ -11,10 +11,10 @@ from leadloom.inference.prompts import profile_prompt, with_prompt
 from leadloom.inference.validation import validate
 from leadloom.intake.profiles import distinct_items, latest_sweep
 from leadloom.plans import sql
-from leadloom.sources.tables import Tables, publish
+from leadloom.sources.outputs import publish
+from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
 from leadloom.streaming.intake import ModelTriage
-from leadloom.streaming.job import UNTIL_DRAINED
 
 
 def _feed_requests(tables: Tables) -> DataFrame:
@@ -131,9 +131,7 @@ TRIAGE_WITH_MODEL_SQL = _with_last_call(sql.LATEST_SWEEP, "row_number, item_id")
 def stream_triage_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole always-on intake job: clean polled and swept rows, ask the model, validate and retry once."""
     tables = Tables(spark, data_dir)
-    job = ModelTriage(spark, new_folder(spark, "model-triage"), ReplayBackend(tables["model_replies"]))
-    job.start(tables.stream("intake_feed"), tables.stream("intake_sweeps"), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    return ModelTriage(spark, new_folder(spark, "model-triage"), ReplayBackend(tables["model_replies"])).drain(tables)
 
 
 STREAM_TRIAGE_WITH_MODEL_SQL = _with_last_call(sql.READINGS, "origin, item_id, row_number")

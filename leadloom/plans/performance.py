@@ -9,7 +9,6 @@ from leadloom.sales import pricing, sketches, teams
 from leadloom.sales.deals import enrich
 from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
-from leadloom.streaming.job import UNTIL_DRAINED
 from leadloom.streaming.sales import RegionalKpis
 
 
@@ -91,9 +90,7 @@ WINDOW recent AS (PARTITION BY regional_office ORDER BY month_start RANGE INTERV
 def stream_regional_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's monthly win rate and revenue, kept up from the stream of deal files."""
     tables = Tables(spark, data_dir)
-    job = RegionalKpis(spark, new_folder(spark, "regional-kpis"), tables["sales_teams"])
-    job.start(tables.stream("deals"), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    return RegionalKpis(spark, new_folder(spark, "regional-kpis"), tables["sales_teams"]).drain(tables)
 
 
 STREAM_REGIONAL_KPIS_SQL = f"""

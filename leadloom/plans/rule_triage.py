@@ -15,7 +15,6 @@ from leadloom.sources.sheet import export_sheet
 from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
 from leadloom.streaming.intake import AuditTrail, RuleTriage, SweepTriage, VersionTriage
-from leadloom.streaming.job import UNTIL_DRAINED
 
 
 def _current_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +102,8 @@ SINK_TRIAGE_JSON_SQL = f"SELECT row_number, {sql.RESULT_FIELDS} FROM {_explained
 
 def scheduled_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fail-safe job: every row of every full export of the sheet, triaged again."""
-    job = SweepTriage(spark, new_folder(spark, "sweep-triage"))
-    job.start(Tables(spark, data_dir).stream("intake_sweeps")).awaitTermination()
-    return job.read().select("swept_at", "row_number", "recommended_instruments", "urgency_flag")
+    results = SweepTriage(spark, new_folder(spark, "sweep-triage")).drain(Tables(spark, data_dir))
+    return results.select("swept_at", "row_number", "recommended_instruments", "urgency_flag")
 
 
 SCHEDULED_SWEEP_SQL = f"""
@@ -115,9 +113,7 @@ SELECT swept_at, row_number, recommended_instruments, urgency_flag FROM {sql.tri
 
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Always-on triage of both sources by the rules, with one result for every reading."""
-    tables, job = Tables(spark, data_dir), RuleTriage(spark, new_folder(spark, "rule-triage"))
-    job.start(tables.stream("intake_feed"), tables.stream("intake_sweeps"), UNTIL_DRAINED).awaitTermination()
-    return job.read()
+    return RuleTriage(spark, new_folder(spark, "rule-triage")).drain(Tables(spark, data_dir))
 
 
 STREAM_TRIAGE_SQL = f"SELECT origin, item_id, row_number, {sql.RESULT_FIELDS} FROM {_explained(sql.READINGS)}"
@@ -125,9 +121,8 @@ STREAM_TRIAGE_SQL = f"SELECT origin, item_id, row_number, {sql.RESULT_FIELDS} FR
 
 def stream_triage_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Always-on triage that handles each version of a sheet row once, so sweeps add only missed or edited rows."""
-    tables, job = Tables(spark, data_dir), VersionTriage(spark, new_folder(spark, "version-triage"))
-    job.start(tables.stream("intake_feed"), tables.stream("intake_sweeps"), UNTIL_DRAINED).awaitTermination()
-    return job.read().select("row_number", *CELLS, "urgency_flag")
+    results = VersionTriage(spark, new_folder(spark, "version-triage")).drain(Tables(spark, data_dir))
+    return results.select("row_number", *CELLS, "urgency_flag")
 
 
 _ROW_VERSIONS = f"(SELECT DISTINCT row_number, {sql.CELLS}, struct_pack({sql.CELLS}) AS cells FROM {sql.READINGS})"
@@ -136,9 +131,8 @@ STREAM_TRIAGE_DEDUPLICATED_SQL = f"SELECT row_number, cells.*, urgency_flag FROM
 
 def audit_trail_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permanent record of every triaged item, which replays and restarts cannot double."""
-    job = AuditTrail(spark, new_folder(spark, "audit-trail"))
-    job.start(Tables(spark, data_dir).stream("intake_feed"), UNTIL_DRAINED).awaitTermination()
-    return job.read().select("item_id", "row_number", "polled_at", "client_name", "urgency_flag", "batch_id")
+    records = AuditTrail(spark, new_folder(spark, "audit-trail")).drain(Tables(spark, data_dir))
+    return records.select("item_id", "row_number", "polled_at", "client_name", "urgency_flag", "batch_id")
 
 
 # A new trail takes all the files that are already there as its first batch.

@@ -15,10 +15,9 @@ from pyspark.sql.types import StructType
 
 from leadloom.functions.dates import month_label, month_start
 from leadloom.functions.numbers import rounded_percent, sum_money
-from leadloom.operators.relational import last_per_key
-from leadloom.operators.sizes import sized
+from leadloom.operators.relational import last_per_key, require, union_all
 from leadloom.sales.deals import closed, has_known_stage, is_won
-from leadloom.schemas import DEAL_FIELDS, FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
+from leadloom.schemas import DEAL_FIELDS, DEALS, FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
 from leadloom.sources.stores import KeyedTable, TotalsTable
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -28,42 +27,31 @@ MONTHLY_SUMS = record(close_month=TEXT, deals=LONG, wins=LONG, revenue=MONEY_TOT
 class DealLedger:
     """The stored state of every deal, limited to ``fields``.
 
-    A deleted deal stays as a marker, so that an older change arriving later cannot bring it back. Each changed
-    row also keeps the state it ``replaced``, which is what a summary has to take back.
+    A deleted deal stays as a marker, so that an older change arriving later cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = tuple(DEAL_FIELDS.names)):
         self._fields = list(fields)
-        state = StructType([DEAL_FIELDS[name] for name in fields])
-        schema = record(
-            record(opportunity_id=TEXT),
-            state,
-            last_change_id=LONG,
-            last_changed_at=TIME,
-            is_deleted=FLAG,
-            replaced=state,
-        )
-        self._table = KeyedTable(spark, path, schema, ["opportunity_id"])
+        deal = StructType([DEALS[name] for name in ("opportunity_id", *fields)])
+        self._schema = record(deal, last_change_id=LONG, last_changed_at=TIME, is_deleted=FLAG)
+        self._table = KeyedTable(spark, path, self._schema, ["opportunity_id"])
 
     def load(self, deals: DataFrame) -> None:
         """Start from the export. Does nothing once the ledger is in use."""
-        unchanged = dict.fromkeys(("last_change_id", "last_changed_at", "replaced"), F.lit(None))
-        self._table.load(deals.withColumns({**unchanged, "is_deleted": F.lit(False)}))
+        unchanged = {"last_change_id": F.lit(None), "last_changed_at": F.lit(None), "is_deleted": F.lit(False)}
+        self._table.load(deals.withColumns(unchanged))
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Store those of ``changes`` that are newer than the state of their deal."""
         if self._table.has(batch_id):
             return
-        needed = changes.select("opportunity_id", *CHANGE_ORDER, "is_deleted", *self._fields)
-        newest = sized(last_per_key(needed, ["opportunity_id"], CHANGE_ORDER))
-        stored = self._table.lookup(newest).select(
-            "opportunity_id",
-            F.struct(*[F.col(f"last_{name}").alias(name) for name in CHANGE_ORDER]).alias("stored"),
-            F.when(~F.col("is_deleted"), F.struct(*self._fields)).alias("replaced"),
-        )
-        is_newer = F.col("stored.change_id").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored"))
-        winners = newest.join(stored, "opportunity_id", "left").where(is_newer)
-        self._table.upsert(batch_id, winners.withColumnsRenamed({name: f"last_{name}" for name in CHANGE_ORDER}))
+        incoming = changes.withColumnsRenamed({name: f"last_{name}" for name in CHANGE_ORDER})
+        # Only deals that changed before can outrank a change. The scan skips the export by its statistics.
+        rivals = require(self._table.versions(changes), "last_change_id")
+        is_stored = F.col("batch_id").isNotNull()
+        candidates = union_all([incoming.select(*self._schema.names), rivals])
+        newest = last_per_key(candidates, ["opportunity_id"], ["last_changed_at", "last_change_id", is_stored])
+        self._table.upsert(batch_id, newest.where(~is_stored))
 
     def current(self) -> DataFrame:
         """The deals that exist now, with the change that last set each."""
@@ -72,9 +60,11 @@ class DealLedger:
 
     def movements(self, batch_id: int) -> DataFrame:
         """What the newest batch did: the states it ended with ``sign`` -1 and those it began with +1."""
-        changed = self._table.changed_by(batch_id)
-        ended = changed.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
-        return ended.unionByName(changed.where(~F.col("is_deleted")).select(*self._fields, F.lit(1).alias("sign")))
+        states = {-1: self._table.replaced_by(batch_id), 1: self._table.changed_by(batch_id)}
+        return union_all(
+            rows.where(~F.col("is_deleted")).select(*self._fields, F.lit(sign).alias("sign"))
+            for sign, rows in states.items()
+        )
 
 
 class DealSummary(ABC):
@@ -97,8 +87,8 @@ class DealSummary(ABC):
         self._ledger.load(deals)
         self.table.load(self.sums(deals.withColumn("sign", F.lit(1))))
 
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Take in a batch. After a stop between its two writes, applying it again completes it."""
+    def merge(self, batch_id: int, changes: DataFrame) -> None:
+        """Take in a batch. After a stop between its two writes, merging it again completes it."""
         if not self.table.has(batch_id):
             self._ledger.merge(batch_id, changes)
             self.table.add(batch_id, self.sums(self._ledger.movements(batch_id)))

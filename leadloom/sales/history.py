@@ -126,6 +126,6 @@ def month_end_stage_volume(deals: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce(F.add_months(F.lead(month).over(calendar), -1), month).alias("holds_through"),
         *[F.sum(name).over(calendar).alias(name) for name in STAGES],
     )
-    gapless = require(levels, "month").select(F.explode(months_spanning(month, "holds_through")).alias("month"), *STAGES)
+    gapless = require(levels, "month").withColumn("month", F.explode(months_spanning(month, "holds_through")))
     labelled = gapless.select(month_label(month).alias("as_of_month"), *STAGES)
     return labelled.unpivot("as_of_month", list(STAGES), "deal_stage", "deals")

@@ -17,8 +17,8 @@ from leadloom.operators.relational import union_all, with_evaluated
 from leadloom.operators.sizes import sized
 from leadloom.schemas import LONG, TEXT, record
 from leadloom.sources.csv_files import read_csv_inferred
+from leadloom.sources.outputs import publish
 from leadloom.sources.stores import BatchLog
-from leadloom.sources.tables import publish
 
 LINE_KEY = ["file_name", "line_no"]
 LOADED_DEALS = record(record(file_name=TEXT, line_no=LONG), schemas.DEALS)

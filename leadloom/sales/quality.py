@@ -11,7 +11,7 @@ from leadloom.operators.fuzzy import nearest_names
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require, with_evaluated
 from leadloom.sales.deals import has_known_stage, is_closed, is_won, with_product_key
-from leadloom.sources.tables import publish
+from leadloom.sources.outputs import publish
 from leadloom.sources.workspace import materialize
 
 

@@ -12,9 +12,10 @@ from leadloom.schemas import LONG, TEXT
 from leadloom.sources import paths
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With a null marker that no text holds (a Unicode noncharacter), a bare empty field reads as null while a
-# quoted one stays empty.
-_NULL_MARKER = "￿"
+# Two reader defaults lose data: a quoted empty field counts as null, and NUL acts as an escape inside quotes.
+# Both roles go to a Unicode noncharacter instead, which no text holds.
+_NONCHARACTER = chr(0xFFFF)
+_LOSSLESS = {"nullValue": _NONCHARACTER, "charToEscapeQuoteEscaping": _NONCHARACTER}
 _LONG_DIGITS = 18
 _DECIMAL_DIGITS = 38
 
@@ -36,7 +37,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     """
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
-    reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, **_LOSSLESS, multiLine=multiline, enforceSchema=False)
     return reader.csv(path)
 
 

@@ -6,7 +6,6 @@ are never changed or removed. Each table has one writer at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.operators.relational import last_per_key, union_all
+from leadloom.operators.sizes import fits_broadcast
 from leadloom.schemas import LONG, record
-from leadloom.sources import paths
+from leadloom.sources.outputs import current_folders, folder_number, write_version
+from leadloom.sources.tables import no_rows
+from leadloom.sources.workspace import materialize
 
 # The batch id of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_LOAD = -1
 BATCHES_PER_SNAPSHOT = 32
 
+_ANY = "*"
+
 
 class BatchLog:
     """An append-only table with one folder per batch, ``<path>/batch_id=<n>``."""
@@ -33,8 +37,7 @@ class BatchLog:
 
     def batch_ids(self) -> list[int]:
         """The complete batches, in ascending order."""
-        markers = paths.matching(self._spark, f"{self._folder('*')}/_SUCCESS")
-        return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
+        return sorted(self._folders())
 
     def next_batch_id(self) -> int:
         """An id after those of all complete batches."""
@@ -42,27 +45,26 @@ class BatchLog:
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is complete."""
-        return paths.exists(self._spark, f"{self._folder(batch_id)}/_SUCCESS")
+        return bool(self._folders(batch_id))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as the batch, unless it is already complete."""
         if self.has(batch_id):
             return
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        writer = typed.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").save(self._folder(batch_id))
+        write_version(typed, f"{self._path}/batch_id={batch_id}", file_format=self._format)
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given complete batches, or of all, with their ``batch_id``."""
-        folders = [self._folder(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
-        schema = record(self._schema, batch_id=LONG)
+    def read(self, batch_id: int | str = _ANY) -> DataFrame:
+        """The rows of all complete batches, or of the given one, with their ``batch_id``."""
+        folders, schema = list(self._folders(batch_id).values()), record(self._schema, batch_id=LONG)
         if not folders:
-            # The limit tells the optimizer that there are no rows, so joins with this table cost nothing.
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).format(self._format).option("basePath", self._path).load(folders)
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).format(self._format).option("basePath", self._path)
+        return reader.load(folders).select(*schema.names)
 
-    def _folder(self, batch_id: int | str) -> str:
-        return f"{self._path}/batch_id={batch_id}"
+    def _folders(self, batch_id: int | str = _ANY) -> dict[int, str]:
+        complete = current_folders(self._spark, f"{self._path}/batch_id={batch_id}")
+        return {folder_number(batch): folder for batch, folder in complete.items()}
 
 
 class KeyedTable:
@@ -104,44 +106,61 @@ class KeyedTable:
         """Make ``rows``, one per key, current. Does nothing if the table has already reached this batch."""
         if self.has(batch_id):
             return
-        unfolded = self._current_parts()[1].batch_ids()
+        unfolded = self._changes().batch_ids()
         if len(unfolded) >= self._batches_per_snapshot:
             self._snapshots.append(unfolded[-1], self.read())
-        self._current_parts()[1].append(batch_id, rows)
+        self._changes().append(batch_id, rows)
 
     def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch since the last snapshot made current. The newest batch is always among those."""
-        return self._current_parts()[1].read([batch_id]).drop("batch_id")
+        """The rows that the newest batch made current."""
+        return self._changes().read(batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
-        """All current rows."""
-        snapshot_ids, changes = self._current_parts()
-        return self._overlay(self._snapshots.read(snapshot_ids), changes.read())
+        """All current rows. Only the changed ones are regrouped."""
+        snapshot, changed = self._stored_rows()
+        unchanged = self._match_keys(snapshot, changed, "left_anti")
+        return unchanged.drop("batch_id").unionByName(self._newest(changed))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. If that is small, the table is scanned but not shuffled."""
-        snapshot_ids, changes = self._current_parts()
-        return self._overlay(
-            self._join_keys(self._snapshots.read(snapshot_ids), wanted, "left_semi"),
-            self._join_keys(changes.read(), wanted, "left_semi"),
-        )
+        """The current rows of the keys in ``wanted``."""
+        return self._newest(self.versions(wanted))
+
+    def replaced_by(self, batch_id: int) -> DataFrame:
+        """The rows that were current until the newest batch replaced them."""
+        return self._newest(self.versions(self.changed_by(batch_id)).where(F.col("batch_id") < batch_id))
+
+    def versions(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the keys in ``wanted`` from the last snapshot on, each with its ``batch_id``.
+
+        If there are few such keys, the table is scanned but not shuffled.
+        """
+        return self._match_keys(union_all(self._stored_rows()), wanted, "left_semi")
+
+    def _snapshot_id(self) -> int:
+        return max(self._snapshots.batch_ids(), default=INITIAL_LOAD)
+
+    def _changes_since(self, snapshot_id: int) -> BatchLog:
+        return BatchLog(self._spark, f"{self._path}/changes/since_{snapshot_id}", self._schema)
+
+    def _changes(self) -> BatchLog:
+        return self._changes_since(self._snapshot_id())
 
     def _batch_ids(self) -> list[int]:
-        snapshot_ids, changes = self._current_parts()
-        return snapshot_ids + changes.batch_ids()
+        return self._snapshots.batch_ids() + self._changes().batch_ids()
 
-    def _current_parts(self) -> tuple[list[int], BatchLog]:
-        snapshot_ids = self._snapshots.batch_ids()[-1:]
-        since = snapshot_ids[0] if snapshot_ids else INITIAL_LOAD
-        return snapshot_ids, BatchLog(self._spark, f"{self._path}/changes/since_{since}", self._schema)
+    def _stored_rows(self) -> tuple[DataFrame, DataFrame]:
+        """The last snapshot and the changes since, which fit together even while the writer adds a snapshot."""
+        snapshot_id = self._snapshot_id()
+        return self._snapshots.read(snapshot_id), self._changes_since(snapshot_id).read()
 
-    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = self._join_keys(snapshot, changes, "left_anti")
-        return unchanged.unionByName(last_per_key(changes, self._keys, ["batch_id"])).drop("batch_id")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self._keys, ["batch_id"]).drop("batch_id")
 
-    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        other_keys = other.select(*[F.col(key).alias(f"_other_{key}") for key in self._keys])
-        return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys], how)
+    def _match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.select(*[F.col(key).alias(f"_other_{key}") for key in self._keys])
+        if not fits_broadcast(keys):
+            keys = materialize(keys.distinct())
+        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys], how)
 
 
 class TotalsTable(KeyedTable):

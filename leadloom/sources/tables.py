@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom import schemas
@@ -13,10 +14,14 @@ from leadloom.sources import paths
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each CRM and intake table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each CRM and intake table as ``<name>.parquet``, a file or a folder of files.
+
+    ``files_per_batch`` limits how many of a table's files one batch of a stream takes.
+    """
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def path(self, name: str) -> str:
         """Where the table lies."""
@@ -25,31 +30,17 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream: first the files it has, then those that land in it."""
-        return stream_files(self.spark, self.path(name), schemas.TABLES[name], files_per_batch=files_per_batch)
-
-
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """A stream of the files that land anywhere below ``path``."""
-    if paths.is_file(spark, path):
-        # The file source takes a folder or a glob, so a lone file is given as a glob of itself.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
-
-
-def publish(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), file_format: str = "parquet") -> DataFrame:
-    """Write ``rows`` as the whole new content of a job's output table and return that table."""
-    writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path).select(*rows.columns)
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream: first the files it has, then those that land anywhere below its folder."""
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if paths.is_file(self.spark, self.path(name)):
+            # The file source takes a folder or a glob, so a lone file is given as a glob of itself.
+            return reader.parquet(self.path(f"{{{name}}}"))
+        return reader.parquet(self.path(name))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops joins and unions with it."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

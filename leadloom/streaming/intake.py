@@ -4,148 +4,146 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from leadloom.inference.backends import Backend
 from leadloom.inference.batch import ACCEPTED, REJECTED, all_results
 from leadloom.inference.calls import ModelCalls, outcomes
 from leadloom.inference.prompts import with_prompt
+from leadloom.intake.leads import LeadTable
 from leadloom.intake.profiles import combine_readings
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
-from leadloom.schemas import CELLS, INTAKE_FEED, INTAKE_SHEET, LONG, TEXT, TIME, TRIAGE_RESULT, record
+from leadloom.schemas import CELLS, INTAKE_SHEET, LONG, TABLES, TEXT, TIME, TRIAGE_RESULT, record
 from leadloom.sources.stores import BatchLog
-from leadloom.streaming.job import EVERY_MINUTE, UNTIL_DRAINED, first_arrivals, start_appending, start_batches
+from leadloom.sources.tables import Tables
+from leadloom.streaming.job import AppendingJob, BatchingJob, DeduplicatingJob
 
-SWEEP_RESULT = record(record(swept_at=TIME, row_number=LONG), TRIAGE_RESULT)
-READING_RESULT = record(record(origin=TEXT, item_id=LONG, row_number=LONG), TRIAGE_RESULT)
-VERSION_RESULT = record(INTAKE_SHEET, TRIAGE_RESULT)
-AUDIT_RECORD = record(record(item_id=LONG, row_number=LONG, polled_at=TIME), TRIAGE_RESULT)
 
+def _readings(tables: Tables) -> DataFrame:
+    return combine_readings(tables.stream("intake_feed"), tables.stream("intake_sweeps"))
 
-class RawIntake:
-    """Appends every row of one intake source, unchanged, to the table ``<folder>/raw``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType = INTAKE_FEED):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
+class RawIntake(AppendingJob):
+    """Keeps every row that lands in one intake source, unchanged."""
 
-    def start(self, rows: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
-        return start_appending(rows, f"{self._folder}/raw", self._folder, interval)
+    def __init__(self, spark: SparkSession, folder: str, source: str = "intake_feed"):
+        super().__init__(spark, folder)
+        self.source = source
+        self.schema = TABLES[source]
+
+    def stream(self, tables: Tables) -> DataFrame:
+        return tables.stream(self.source)
 
-    def read(self) -> DataFrame:
-        """The rows taken in so far."""
-        return self._spark.read.schema(self._schema).parquet(f"{self._folder}/raw")
 
+class RuleTriage(AppendingJob):
+    """Triages every polled and swept row by the rules, each time it is read."""
 
-class SweepTriage:
-    """The fail-safe for rows that the feed misses: triages every row of each full export by the rules."""
+    schema = record(record(origin=TEXT, item_id=LONG, row_number=LONG), TRIAGE_RESULT)
 
     def __init__(self, spark: SparkSession, folder: str, rules: TriageRules = DEFAULT_RULES):
-        self._spark = spark
-        self._folder = folder
-        self._rules = rules
+        super().__init__(spark, folder)
+        self.rules = rules
 
-    def start(self, sweeps: DataFrame, interval: str | None = UNTIL_DRAINED) -> StreamingQuery:
-        """Take the sweeps that no earlier run has taken, then stop. Meant to be started by a scheduler."""
-        results = triage(sweeps, self._rules).select(*SWEEP_RESULT.names)
-        return start_appending(results, f"{self._folder}/results", self._folder, interval, partition_by=("swept_at",))
+    def stream(self, tables: Tables) -> DataFrame:
+        return triage(_readings(tables), self.rules).select(*self.schema.names)
 
-    def read(self) -> DataFrame:
-        """The results so far, one per sweep and lead."""
-        return self._spark.read.schema(SWEEP_RESULT).parquet(f"{self._folder}/results").select(*SWEEP_RESULT.names)
 
+class SweepTriage(RuleTriage):
+    """Triages every row of each full export again, as the fail-safe for rows that the feed misses.
 
-class RuleTriage:
-    """Triages every polled and swept row by the rules, each time it is read."""
+    A scheduler drains it after each export. The results are divided by sweep.
+    """
+
+    schema = record(record(swept_at=TIME, row_number=LONG), TRIAGE_RESULT)
+    partition_by = ("swept_at",)
+
+    def stream(self, tables: Tables) -> DataFrame:
+        return triage(tables.stream("intake_sweeps"), self.rules).select(*self.schema.names)
+
+
+class VersionTriage(DeduplicatingJob):
+    """Triages each version of a sheet row once, so that sweeps add only the rows that were missed or edited.
+
+    Each result is stored beside its raw cells.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TriageRules = DEFAULT_RULES):
-        self._spark = spark
-        self._folder = folder
-        self._rules = rules
+        super().__init__(spark, folder)
+        self.rules = rules
+        self.table = BatchLog(spark, f"{folder}/results", record(INTAKE_SHEET, TRIAGE_RESULT))
 
-    def start(self, feed: DataFrame, sweeps: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
-        results = triage(combine_readings(feed, sweeps), self._rules).select(*READING_RESULT.names)
-        return start_appending(results, f"{self._folder}/results", self._folder, interval)
+    def stream(self, tables: Tables) -> DataFrame:
+        return _readings(tables).select(*INTAKE_SHEET.names)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        triaged = triage(rows.withColumn("raw", F.struct(*CELLS)), self.rules)
+        self.table.append(batch_id, triaged.select("row_number", "raw.*", *TRIAGE_RESULT.names))
 
     def read(self) -> DataFrame:
-        """The results so far, one per reading."""
-        return self._spark.read.schema(READING_RESULT).parquet(f"{self._folder}/results")
+        return self.table.read().drop("batch_id")
+
 
+class AuditTrail(DeduplicatingJob):
+    """Keeps a permanent record of each feed item's triage by the rules, which replays and restarts cannot double.
 
-class VersionTriage:
-    """Triages each version of a sheet row once, so that sweeps add only the rows that were missed or edited."""
+    Each record has the ``batch_id`` that stored it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TriageRules = DEFAULT_RULES):
-        self._folder = folder
-        self._rules = rules
-        self._results = BatchLog(spark, f"{folder}/results", VERSION_RESULT)
+        super().__init__(spark, folder)
+        self.rules = rules
+        item = record(item_id=LONG, row_number=LONG, polled_at=TIME)
+        self.table = BatchLog(spark, f"{folder}/records", record(item, TRIAGE_RESULT))
 
-    def start(self, feed: DataFrame, sweeps: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job. The versions seen so far are part of its checkpoint."""
-        versions = first_arrivals(combine_readings(feed, sweeps).select(*INTAKE_SHEET.names))
-        return start_batches(versions, self.process, self._folder, interval)
+    def stream(self, tables: Tables) -> DataFrame:
+        return tables.stream("intake_feed")
 
-    def process(self, versions: DataFrame, batch_id: int) -> None:
-        """Store the results of one batch of new versions beside their raw cells."""
-        triaged = triage(versions.withColumn("raw", F.struct(*CELLS)), self._rules)
-        self._results.append(batch_id, triaged.select("row_number", "raw.*", *TRIAGE_RESULT.names))
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.append(batch_id, triage(rows, self.rules))
 
     def read(self) -> DataFrame:
-        """The results so far, one per version."""
-        return self._results.read().drop("batch_id")
+        return self.table.read()
 
 
-class AuditTrail:
-    """A permanent record of each feed item's triage by the rules, which replays and restarts cannot double."""
+class CurrentLeads(BatchingJob):
+    """Keeps one current triage record per lead."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: TriageRules = DEFAULT_RULES):
-        self._folder = folder
-        self._rules = rules
-        self._records = BatchLog(spark, f"{folder}/records", AUDIT_RECORD)
+        super().__init__(spark, folder)
+        self._leads = LeadTable(spark, f"{folder}/leads", rules)
 
-    def start(self, feed: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job. The items seen so far are part of its checkpoint."""
-        return start_batches(first_arrivals(feed), self.process, self._folder, interval)
+    def stream(self, tables: Tables) -> DataFrame:
+        return _readings(tables)
 
-    def process(self, items: DataFrame, batch_id: int) -> None:
-        """Record one batch of new items."""
-        self._records.append(batch_id, triage(items, self._rules))
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self._leads.merge(rows)
 
     def read(self) -> DataFrame:
-        """The records so far, each with the ``batch_id`` that stored it."""
-        return self._records.read()
+        return self._leads.current()
 
 
-class ModelTriage:
+class ModelTriage(BatchingJob):
     """Has the model triage every polled and swept row, each time it is read.
 
-    Below ``folder``, ``results`` gets the valid results as JSON lines, ``rejected`` the rows that stayed invalid
+    Below the folder, ``results`` gets the valid results as JSON lines, ``rejected`` the rows that stayed invalid
     with their last reply, and ``calls`` the evidence. A batch that is replayed reuses its stored calls.
     """
 
     def __init__(self, spark: SparkSession, folder: str, backend: Backend, max_retries: int = 1):
-        self._folder = folder
-        self._backend = backend
-        self._max_retries = max_retries
+        super().__init__(spark, folder)
+        self.backend = backend
+        self.max_retries = max_retries
         origin = record(origin=TEXT)
-        self._accepted = BatchLog(spark, f"{folder}/results", record(origin, ACCEPTED), file_format="json")
-        self._rejected = BatchLog(spark, f"{folder}/rejected", record(origin, REJECTED))
+        self.accepted = BatchLog(spark, f"{folder}/results", record(origin, ACCEPTED), file_format="json")
+        self.rejected = BatchLog(spark, f"{folder}/rejected", record(origin, REJECTED))
 
-    def start(self, feed: DataFrame, sweeps: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
-        return start_batches(with_prompt(combine_readings(feed, sweeps)), self.process, self._folder, interval)
+    def stream(self, tables: Tables) -> DataFrame:
+        return _readings(tables)
 
-    def process(self, requests: DataFrame, batch_id: int) -> None:
-        """Ask the model about one batch of prompts and store what comes of each."""
-        model = ModelCalls(self._backend, f"{self._folder}/calls", batch_id)
-        final = outcomes(model.ask(requests, self._max_retries))
-        self._accepted.append(batch_id, final.where("is_valid"))
-        self._rejected.append(batch_id, final.where("NOT is_valid"))
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        model = ModelCalls(self.backend, f"{self.folder}/calls", batch_id)
+        final = outcomes(model.ask(with_prompt(rows), self.max_retries))
+        self.accepted.append(batch_id, final.where("is_valid"))
+        self.rejected.append(batch_id, final.where("NOT is_valid"))
 
     def read(self) -> DataFrame:
-        """One row per reading so far, valid or not."""
-        return all_results(self._accepted.read(), self._rejected.read(), "origin", "item_id", "row_number", "attempts")
+        return all_results(self.accepted.read(), self.rejected.read(), "origin", "item_id", "row_number", "attempts")

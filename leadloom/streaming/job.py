@@ -1,16 +1,19 @@
-"""What the streaming jobs share: starting and resuming, and dropping repeats."""
+"""What the streaming jobs share: starting, draining and resuming, and dropping repeats."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from leadloom.session import default_settings
+from leadloom.sources.stores import BatchLog, KeyedTable
+from leadloom.sources.tables import Tables
 
 EVERY_MINUTE = "1 minute"
-UNTIL_DRAINED = None
-"""As an interval: take whatever has arrived, then stop."""
 
 # Without a watermark the state grows with the input, so it has to live on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -18,38 +21,89 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def start_appending(
-    stream: DataFrame, path: str, folder: str, interval: str | None, partition_by: tuple[str, ...] = ()
-) -> StreamingQuery:
-    """Append each row of ``stream`` to the Parquet table at ``path`` exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return _scheduled(writer.partitionBy(*partition_by) if partition_by else writer, folder, interval).start()
+class StreamJob(ABC):
+    """A job over the files that land in some of the tables. Its output and checkpoint lie below ``folder``."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
-def start_batches(stream: DataFrame, process, folder: str, interval: str | None) -> StreamingQuery:
-    """Call ``process(rows, batch_id)`` with the new or updated rows of each batch.
+    @abstractmethod
+    def stream(self, tables: Tables) -> DataFrame:
+        """The streaming rows that reach the job's sink."""
 
-    After a stop, the last batch may come again with the same id and rows.
-    """
-    writer = _scheduled(stream.writeStream.outputMode("update").foreachBatch(process), folder, interval)
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
-        return writer.start()
+    @abstractmethod
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """The writer that takes ``stream`` to where its rows go."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+
+    def start(self, tables: Tables, interval: str = EVERY_MINUTE) -> StreamingQuery:
+        """Start or resume the job, looking for new files once per ``interval`` until it is stopped."""
+        return self._launch(tables, processingTime=interval)
+
+    def drain(self, tables: Tables) -> DataFrame:
+        """Take the files that no earlier run has taken, then stop. Returns all that the job has stored."""
+        self._launch(tables, availableNow=True).awaitTermination()
+        return self.read()
+
+    def _launch(self, tables: Tables, **trigger) -> StreamingQuery:
+        writer = self.sink(self.stream(tables)).option("checkpointLocation", f"{self.folder}/checkpoint")
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
+
+
+class AppendingJob(StreamJob):
+    """Appends each row of its stream exactly once to the Parquet table ``<folder>/rows``."""
 
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
 
-def _scheduled(writer: DataStreamWriter, folder: str, interval: str | None) -> DataStreamWriter:
-    resumable = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    return resumable.trigger(processingTime=interval) if interval else resumable.trigger(availableNow=True)
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        to_files = stream.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        return to_files.partitionBy(*self.partition_by) if self.partition_by else to_files
 
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows").select(*self.schema.names)
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of ``stream`` once, in the batch that first brings it. For :func:`start_batches`.
 
-    ``dropDuplicates`` would send every copy of a row to the same task, while an aggregation collapses copies
-    before the shuffle. A row is new if all its sightings have the timestamp of one batch.
+class BatchingJob(StreamJob):
+    """Hands the rows of each batch to :meth:`process`."""
+
+    @abstractmethod
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch. After a stop, the last batch may come again with the same id and rows."""
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.process)
+
+
+class DeduplicatingJob(BatchingJob):
+    """Hands each distinct row to :meth:`process` once, in the batch that first brings it.
+
+    The rows seen so far are part of the checkpoint. ``dropDuplicates`` would send every copy of a row to the same
+    task, while an aggregation collapses copies before the shuffle. So a row counts as new if all its sightings
+    have the timestamp of one batch.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+
+    table: BatchLog | KeyedTable
+    """Where :meth:`process` stores its batches."""
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        is_new = F.min("_batch_time") == F.max("_batch_time")
+        stamped = stream.withColumn("_batch_time", F.current_timestamp())
+        new_rows = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+        return new_rows.writeStream.outputMode("update").foreachBatch(self._process_or_replay)
+
+    def _process_or_replay(self, rows: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # Nothing is left to store, but Spark saves the state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.process(rows, batch_id)

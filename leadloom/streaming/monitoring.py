@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.numbers import ratio
 from leadloom.inference.validation import validate
@@ -16,7 +15,8 @@ from leadloom.operators.relational import require, union_all
 from leadloom.operators.sizes import sized
 from leadloom.schemas import FLAG, LONG, TEXT, TIME, record
 from leadloom.sources.stores import BatchLog, KeyedTable, TotalsTable
-from leadloom.streaming.job import EVERY_MINUTE, first_arrivals, start_batches
+from leadloom.sources.tables import Tables
+from leadloom.streaming.job import BatchingJob, DeduplicatingJob
 
 HEALTH_WINDOW = record(window_start=TIME, model_name=TEXT, calls=LONG, failed=LONG, invalid=LONG)
 ALERT = record(item_id=LONG, row_number=LONG, polled_at=TIME, deadline=TIME)
@@ -24,36 +24,33 @@ ALERT = record(item_id=LONG, row_number=LONG, polled_at=TIME, deadline=TIME)
 REVIEW_EVENT = record(ALERT, sent_at=TIME, arrived_at=TIME)
 
 
-class ModelHealth:
+class ModelHealth(DeduplicatingJob):
     """Counts each model's calls, failures and invalid replies over sliding windows, each call once."""
 
     def __init__(self, spark: SparkSession, folder: str, window: str = "1 hour", slide: str = "15 minutes"):
-        self._folder = folder
+        super().__init__(spark, folder)
         self._window = F.window("requested_at", window, slide)
-        self._counts = TotalsTable(spark, f"{folder}/windows", HEALTH_WINDOW, ["window_start", "model_name"])
+        self.table = TotalsTable(spark, f"{folder}/windows", HEALTH_WINDOW, ["window_start", "model_name"])
 
-    def start(self, log: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
+    def stream(self, tables: Tables) -> DataFrame:
         failed = F.col("error_message").isNotNull()
-        # Replies are judged first, so that the state holds a few flags per call and not its text.
-        calls = validate(log).select(
-            "reply_id", "requested_at", "model_name", failed.alias("failed"), (~failed & ~F.col("is_valid")).alias("invalid")
-        )
-        return start_batches(first_arrivals(calls), self.process, self._folder, interval)
+        flags = [failed.alias("failed"), (~failed & ~F.col("is_valid")).alias("invalid")]
+        # Replies are judged first, so that the state holds two flags per call and not its text.
+        return validate(tables.stream("model_replies")).select("reply_id", "requested_at", "model_name", *flags)
 
-    def process(self, calls: DataFrame, batch_id: int) -> None:
+    def process(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of new calls to their windows. A window is readable at once and never closes."""
-        counts = calls.groupBy(self._window.alias("period"), "model_name").agg(
+        counts = rows.groupBy(self._window.alias("period"), "model_name").agg(
             F.count("*").alias("calls"), F.count_if("failed").alias("failed"), F.count_if("invalid").alias("invalid")
         )
-        self._counts.add(batch_id, counts.withColumn("window_start", F.col("period.start")).drop("period"))
+        self.table.add(batch_id, counts.withColumn("window_start", F.col("period.start")).drop("period"))
 
     def read(self) -> DataFrame:
         """All windows so far, with the ``bad_share`` of calls that failed or were invalid."""
-        return self._counts.read().withColumn("bad_share", ratio(F.col("failed") + F.col("invalid"), F.col("calls")))
+        return self.table.read().withColumn("bad_share", ratio(F.col("failed") + F.col("invalid"), F.col("calls")))
 
 
-class ReviewDeadlines:
+class ReviewDeadlines(BatchingJob):
     """Raises an alert for each item on which no lawyer sends a verdict within ``allowed`` of its poll.
 
     The job's clock is the latest arrival on either stream, and an item is judged once the clock passes its
@@ -62,23 +59,23 @@ class ReviewDeadlines:
     """
 
     def __init__(self, spark: SparkSession, folder: str, allowed: timedelta = timedelta(hours=24)):
-        self._folder = folder
+        super().__init__(spark, folder)
         self._allowed = allowed
         self._events = BatchLog(spark, f"{folder}/events", REVIEW_EVENT)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", record(ALERT, is_raised=FLAG), ["item_id"])
 
-    def start(self, feed: DataFrame, messages: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
+    def stream(self, tables: Tables) -> DataFrame:
+        feed, messages = tables.stream("intake_feed"), tables.stream("review_messages")
         polled_at = F.col("polled_at")
         items = feed.select("item_id", "row_number", "polled_at").withColumns(
             {"deadline": polled_at + F.lit(self._allowed), "arrived_at": polled_at}
         )
         replies = verdicts(messages).select("item_id", "sent_at", F.col("received_at").alias("arrived_at"))
-        return start_batches(union_all([items, replies]), self.process, self._folder, interval)
+        return union_all([items, replies])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of events, and judge the items that it brings, answers or makes due."""
-        self._events.append(batch_id, batch.distinct())
+        self._events.append(batch_id, rows.distinct())
         events = self._events.read()
         is_new, deadline = F.col("batch_id") == batch_id, F.col("deadline")
         was_waiting = is_new | (deadline >= _clock(events.where(~is_new)))
@@ -95,7 +92,7 @@ class ReviewDeadlines:
 
     def _judge(self, due: DataFrame, new_verdicts: DataFrame) -> None:
         """Write the alerts whose state changes. Judging the same items again therefore writes nothing."""
-        standing = self._alerts.lookup(sized(union_all([due, new_verdicts]).select("item_id").distinct()))
+        standing = self._alerts.lookup(union_all([due, new_verdicts]))
         cases = sized(
             union_all([due.select(*ALERT.names, F.lit(False).alias("is_raised")), standing])
             .groupBy(*ALERT.names)

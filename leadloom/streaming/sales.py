@@ -1,63 +1,69 @@
-"""Sales figures that follow the CRM as its files land."""
+"""Deals and sales figures that follow the CRM as its files land."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.sales.changes import MONTHLY_SUMS, AgentFunnel, monthly_sums, with_win_rate
+from leadloom.sales.changes import MONTHLY_SUMS, AgentFunnel, DealLedger, MonthlyKpis, monthly_sums, with_win_rate
 from leadloom.sales.deals import closed, in_offices
 from leadloom.schemas import TEXT, record
 from leadloom.sources.stores import TotalsTable
-from leadloom.streaming.job import EVERY_MINUTE, start_batches
+from leadloom.sources.tables import Tables
+from leadloom.streaming.job import BatchingJob
 
 
-class LiveFunnel:
-    """Keeps each agent's funnel current as deals are created, moved, handed over and deleted."""
+class LiveDeals(BatchingJob):
+    """Keeps the exported deal table current as the CRM's changes land."""
+
+    table_type: type = DealLedger
 
-    def __init__(self, spark: SparkSession, folder: str, exported_deals: DataFrame):
-        self._folder = folder
-        self._exported_deals = exported_deals
-        self._funnel = AgentFunnel(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = self.table_type(spark, f"{folder}/table")
 
-    def start(self, changes: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start from the export, or resume."""
-        self._funnel.load(self._exported_deals)
-        return start_batches(changes, self.process, self._folder, interval)
+    def stream(self, tables: Tables) -> DataFrame:
+        self._table.load(tables["deals"])
+        return tables.stream("deal_changes")
 
-    def process(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch of changes to the stored funnel."""
-        self._funnel.apply(batch_id, changes)
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.merge(batch_id, rows)
 
     def read(self) -> DataFrame:
-        """The deals per agent and stage now."""
-        return self._funnel.current()
+        return self._table.current()
+
+
+class LiveFunnel(LiveDeals):
+    """Keeps each agent's funnel current as deals are created, moved, handed over and deleted."""
+
+    table_type = AgentFunnel
+
+
+class LiveMonthlyKpis(LiveDeals):
+    """Keeps the monthly win rate and revenue current, restating past months as their deals change."""
+
+    table_type = MonthlyKpis
 
 
-class RegionalKpis:
+class RegionalKpis(BatchingJob):
     """Keeps each office's monthly win rate and revenue current as files of new deals land.
 
     The stored sums are the only state, so a deal for a month long past counts like any other.
     """
 
     def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
-        self._folder = folder
+        super().__init__(spark, folder)
         self._teams = teams
         schema = record(record(regional_office=TEXT), MONTHLY_SUMS)
         self._sums = TotalsTable(spark, f"{folder}/metrics", schema, ["regional_office", "close_month"])
 
-    def start(self, deals: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
+    def stream(self, tables: Tables) -> DataFrame:
         # Spark does not prune a stream by what a batch function reads, so the columns are chosen here.
-        needed = closed(deals, "close_date").select("sales_agent", "deal_stage", "close_date", "close_value")
-        return start_batches(needed, self.process, self._folder, interval)
+        return closed(tables.stream("deals")).select("sales_agent", "deal_stage", "close_date", "close_value")
 
-    def process(self, deals: DataFrame, batch_id: int) -> None:
-        """Add one batch of deals to the offices and months that it affects."""
-        placed = in_offices(deals, self._teams).withColumn("sign", F.lit(1))
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        placed = in_offices(rows, self._teams).withColumn("sign", F.lit(1))
         self._sums.add(batch_id, monthly_sums(placed, "regional_office"))
 
     def read(self) -> DataFrame:
-        """The metrics per office and month now."""
         return with_win_rate(self._sums.read())

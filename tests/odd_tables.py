@@ -26,9 +26,9 @@ ACCOUNTS = ["Big Co", "big co ", "Bg Co", "Line\nBreak", "\U0001f33f Ltd", "Ａ
 STAGES = ["Won", "Lost", "Lost", "Engaging", "Engaging", "Prospecting", "won", "Won ", "", None]
 AMOUNTS = [*map(Decimal, ["100.00", "0.00", "0.50", "2.50", "-0.30", "-1234.50", "98765432109876.53"]), None]
 NAMES = ["Ann Lee", " ann \t LEE\n", "Ann Lee", 'Q "x", \\ y', "a\r\nb\x01\x1f\x7f", "\U0001f33f", "n/a", " ", "", None]
-AGES = ["45", "44", "64", "65", "045", " 45 yrs", "\v70.9", "+30", "-3", "1e2", "45\n", "４２", "2147483648", "x", "", None]
+AGES = ["45", "44", "64", "65", "045", " 45 yrs", "\v70.9", "+30", "-3", "1e2", "45\n", "４２", "2147483648", "", None]
 MARITAL = ["Married", "Single", "married", "Married ", "", None]
-FLAGS = ["", "TRUE", "true", "FALSE", " no\t", "F", "n", "0", "0.0", " ", " ", "maybe", None]
+FLAGS = ["", "TRUE", "true", "FALSE", " no\t", "F", "n", "0", "0.0", " ", "\xa0", "maybe", None]
 
 _GOOD = '{"client_name":"Ann Lee","recommended_instruments":["Pour-Over Will"],"rationale":"r.","urgency_flag":"Low"}'
 ODD_REPLIES = [
@@ -109,7 +109,10 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]] | None = No
 def write_rows(path: Path, schema, rows: Sequence[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    # A running stream must not see the file before it is whole.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden)
+    hidden.rename(path)
 
 
 def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
