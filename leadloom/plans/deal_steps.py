@@ -1,7 +1,6 @@
 """The dashboard's steps one at a time, to trace a figure back to the deals behind it.
 
-The charts here count each deal once, so they also show what repeated roster and catalogue rows add to the
-dashboard's.
+The charts here ignore repeated roster and catalogue rows, so they also show what those add to the dashboard's.
 """
 
 from __future__ import annotations

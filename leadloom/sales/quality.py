@@ -15,7 +15,7 @@ from leadloom.sources.outputs import publish
 from leadloom.sources.workspace import materialize
 
 
-def _checks() -> dict[str, Column]:
+def _failures() -> dict[str, Column]:
     """When a deal fails each check, given how many rows list its agent, product and account."""
     listings = {subject: F.col(f"{subject}_rows") for subject in ("agent", "product", "account")}
     return {
@@ -39,7 +39,7 @@ def failing_deals(deals: DataFrame, teams: DataFrame, products: DataFrame, accou
         ("account", accounts, "account"),
     ):
         looked_up = lookup_join(looked_up, table.groupBy(key).agg(F.count("*").alias(f"{subject}_rows")), [key])
-    checked = with_evaluated(looked_up, "failed_checks", labels_where(_checks()))
+    checked = with_evaluated(looked_up, "failed_checks", labels_where(_failures()))
     return checked.where(F.size("failed_checks") > 0).select(*deals.columns, "failed_checks")
 
 
@@ -48,7 +48,7 @@ def quality_report(
 ) -> DataFrame:
     """Write the failing deals to ``<output_dir>/failing_deals`` and count them per check."""
     failing = publish(failing_deals(deals, teams, products, accounts), f"{output_dir}/failing_deals")
-    counts = failing.agg(*[F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in _checks()])
+    counts = failing.agg(*[F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in _failures()])
     per_check = counts.unpivot([], counts.columns, "check_name", "failed")
     return per_check.withColumn("checked", deals.agg(F.count("*")).scalar())
 

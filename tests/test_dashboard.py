@@ -69,7 +69,7 @@ def test_the_average_win_rate_is_not_the_pooled_rate(facts):
 
 
 def test_charts_come_in_order(facts):
-    assert [tuple(row) for row in kpis.won_by_region(facts).collect()] == [(1, "East", 1, 25.0), (2, "Central", 3, 75.0)]
+    assert kpis.won_by_region(facts).collect() == [(1, "East", 1, 25.0), (2, "Central", 3, 75.0)]
     assert [row.position for row in kpis.stage_volume(facts).collect()] == [1, 2, 3, 4]
 
 

@@ -30,9 +30,7 @@ def nearest(text: str, listed: dict[str, str], limit: int) -> tuple:
     return (name, distance) if distance <= limit else (None, None)
 
 
-@pytest.mark.parametrize(
-    ("max_distance", "pairs_per_bucket"), [(2, 10**6), (2, 4), (1, 4), (3, 200)], ids=lambda value: str(value)
-)
+@pytest.mark.parametrize(("max_distance", "pairs_per_bucket"), [(2, 10**6), (2, 4), (1, 4), (3, 200)])
 def test_no_near_name_is_missed_however_often_buckets_split(spark, max_distance, pairs_per_bucket):
     chance = random.Random(max_distance)
 
@@ -55,7 +53,8 @@ def test_no_near_name_is_missed_however_often_buckets_split(spark, max_distance,
 def test_account_suggestions(spark, request, tables):
     folder = request.getfixturevalue(tables)
     named = F.col("account").isNotNull()
-    listed = {row.account: row.account.strip(" ").lower() for row in Tables(spark, folder)["accounts"].where(named).collect()}
+    accounts = Tables(spark, folder)["accounts"].where(named).collect()
+    listed = {row.account: row.account.strip(" ").lower() for row in accounts}
     counts = Tables(spark, folder)["deals"].where(named).groupBy("account").count().collect()
     expected = [
         (name, deals, *nearest(name.strip(" ").lower(), listed, 2)) for name, deals in counts if name not in listed

@@ -71,7 +71,8 @@ def test_validation_agrees_with_a_strict_parser_on_corrupted_replies(spark):
 
 def test_a_prompt_holds_the_whole_cleaned_row(spark):
     name = 'Zoë "Z" \\ /\n\x01🌿' + "x" * 50_000
-    prompt = with_prompt(spark.createDataFrame([(2, name, " 45 yrs", None, "no", "x", None)], INTAKE_SHEET)).first().prompt
+    raw = spark.createDataFrame([(2, name, " 45 yrs", None, "no", "x", None)], INTAKE_SHEET)
+    prompt = with_prompt(raw).first().prompt
     profile = dict(zip(INTAKE_SHEET.names, (2, name, 45, None, False, True, False)))
     assert prompt == "Client Profile to Analyze:\n" + json.dumps(profile, separators=(",", ":"), ensure_ascii=False)
 
@@ -108,10 +109,10 @@ def calls_made(folder) -> list[list[str]]:
 @pytest.mark.parametrize("retries", [0, 1, 2])
 def test_only_bad_replies_are_retried_and_reading_causes_no_calls(spark, sheet, backend, tmp_path, retries):
     results = triage_with_model(sheet, str(tmp_path / "out"), backend, retries)
-    valid, invalid = (True, *RESULT.values()), (False, None, None, None, None)
-    sloppy = (2, *valid) if retries else (1, *invalid)
+    valid, given_up = (True, *RESULT.values()), (retries + 1, False, None, None, None, None)
+    sloppy = (2, *valid) if retries else given_up
     for _ in range(2):
-        assert_rows(results, [(0, 0, 1, *valid), (1, 1, *sloppy), (2, 2, retries + 1, *invalid), (3, 3, retries + 1, *invalid)])
+        assert_rows(results, [(0, 0, 1, *valid), (1, 1, *sloppy), (2, 2, *given_up), (3, 3, *given_up)])
     assert len(calls_made(tmp_path)) == [4, 7, 9][retries]
     assert {system_message for system_message, _ in calls_made(tmp_path)} == {SYSTEM_MESSAGE}
     rejected = read_output(spark, f"{tmp_path}/out/rejected").where("item_id > 1")
@@ -180,7 +181,8 @@ def test_legal_context_equals_scoring_every_passage(spark):
     # Made-up law: random runs of legal words.
     words = "Will trust, BUSINESS succession guardianship probate court shall the of Testament".split()
     texts = [" ".join(chance.choices(words, k=chance.randrange(12))) for _ in range(60)]
-    passages = [(n, chance.choice(["north", "south", None]), text) for n, text in enumerate([*texts, *texts[:20], None])]
+    texts += [*texts[:20], None]
+    passages = [(n, chance.choice(["north", "south", None]), text) for n, text in enumerate(texts)]
     cells = [("70", "Single", "x", None, "x"), ("30", None, None, None, None)]
     leads = spark.createDataFrame(
         [(n, n, "Ann", *cells[n % 2], place) for n, place in enumerate(["north", "north", "south", "east", None])],

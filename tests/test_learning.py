@@ -93,7 +93,7 @@ def test_deal_scores_ignore_later_outcomes_and_the_order_of_rows(spark, odd_dir,
     tables = Tables(spark, odd_dir)
     deals, is_later = tables["deals"], (F.col("deal_stage") == "Won") & (F.col("close_date") >= F.lit(DEAL_CUTOFF))
     hidden = {"deal_stage": "Engaging", "close_date": None, "close_value": None}
-    blinded = deals.withColumns({name: F.when(is_later, value).otherwise(F.col(name)) for name, value in hidden.items()})
+    blinded = deals.withColumns({name: F.when(is_later, hidden[name]).otherwise(F.col(name)) for name in hidden})
     for predict, names in [(predict_wins, ["products", "accounts"]), (predict_cycles, ["products"])]:
         dimensions = [tables[name] for name in ["sales_teams", *names]]
         seen, unseen = (

@@ -105,7 +105,8 @@ def random_parents(seed: int) -> dict[str, str | None]:
     parents |= {f"spoke{n}": "hub" for n in range(100)}
     parents |= {f"ring{n}": f"ring{(n + 1) % 19}" for n in range(19)} | {"a_tail": "ring3"}
     free = [f"free{n}" for n in range(80)]
-    return parents | {node: chance.choice([other for other in [*free, "ring0", None] if other != node]) for node in free}
+    targets = [*free, "ring0", None]
+    return parents | {node: chance.choice([other for other in targets if other != node]) for node in free}
 
 
 def path_up(parents: dict, node: str) -> list[str]:
@@ -129,7 +130,8 @@ def test_roots_equal_those_found_by_walking(spark, graph):
     expected = []
     for node, parent in parents.items():
         path = path_up(parents, node)
-        expected.append((node, parent, None, None) if parents.get(path[-1]) else (node, parent, path[-1], len(path) - 1))
+        root_and_depth = (None, None) if parents.get(path[-1]) else (path[-1], len(path) - 1)
+        expected.append((node, parent, *root_and_depth))
     assert_rows(find_roots(spark.createDataFrame(parents.items(), "node string, parent string")), expected)
 
 
@@ -144,9 +146,10 @@ def test_subtree_sums_equal_those_found_by_walking(spark, graph):
 
 
 def test_stratified_sample_is_exact_even_and_repeatable(spark):
-    rows = spark.range(4001).withColumn("stratum", F.expr("CASE WHEN id = 0 THEN 'one' WHEN id <= 3000 THEN 'many' END"))
+    rows = spark.range(4001).withColumn("stratum", F.when(F.col("id") == 0, "one").when(F.col("id") <= 3000, "many"))
     sample = stratified_sample(rows, "stratum", "id", one_in=20).collect()
-    assert Counter((row.stratum, row.stratum_size) for row in sample) == {("one", 1): 1, ("many", 3000): 150, (None, 1000): 50}
+    drawn = Counter((row.stratum, row.stratum_size) for row in sample)
+    assert drawn == {("one", 1): 1, ("many", 3000): 150, (None, 1000): 50}
     assert abs(sum(0 < row.id <= 1500 for row in sample) - 75) <= 1.5 * math.sqrt(150)
     assert_rows(stratified_sample(rows.orderBy(F.desc("id")).repartition(3), "stratum", "id", one_in=20), sample)
     assert set(stratified_sample(rows, "stratum", "id", one_in=20, seed=1).collect()) != set(sample)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from leadloom.cli import main
 from leadloom.plans.catalogue import PLANS
+from leadloom.sources.outputs import read_output
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_tables
 
@@ -33,3 +35,10 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, PLANS[name].sql, empty_dir)
     else:
         assert not any(value for row in result.collect() for value in row)
+
+
+def test_the_command_line_lists_plans_and_publishes_a_result(spark, odd_dir, tmp_path, capsys):
+    main(["list"])
+    assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
+    main(["run", "kpi_headline", odd_dir, str(tmp_path)])
+    assert_matches_sql(read_output(spark, str(tmp_path)), PLANS["kpi_headline"].sql, odd_dir)

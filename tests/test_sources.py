@@ -64,7 +64,10 @@ def test_only_decimal_numerals_are_inferred_as_numbers(spark, tmp_path):
     assert table.columns == ["count", "list.price", "code", "day", "unused"]
     assert_rows(
         table,
-        [(7, Decimal("0.1"), "1e3", "2024-01-01", None), (None, Decimal("-12345678901234567.8"), "2", "2024-01-02", None)],
+        [
+            (7, Decimal("0.1"), "1e3", "2024-01-01", None),
+            (None, Decimal("-12345678901234567.8"), "2", "2024-01-02", None),
+        ],
     )
 
 

@@ -122,7 +122,7 @@ def test_alerts_follow_the_clock_and_a_late_arrival_withdraws_one(spark, landing
     def overdue_after(polls: dict[int, int], approvals: list[tuple[int, int, int]]) -> set[int]:
         land(landing, "intake_feed", [(item, item, hour(at), *[None] * 6) for item, at in polls.items()])
         # The approvals are made up for the test.
-        messages = [(item, item, "Kim", hour(sent), hour(came), "Approved", None, None) for item, sent, came in approvals]
+        messages = [(n, n, "Kim", hour(sent), hour(came), "Approved", None, None) for n, sent, came in approvals]
         land(landing, "review_messages", messages)
         return {row.item_id for row in job.drain(landing).collect()}
 
@@ -137,8 +137,8 @@ def test_the_command_line_drains_a_job_file_by_file(spark, odd_dir, landing, tmp
     for table in INTAKE:
         for part in range(2):
             land(landing, table, ROWS[table][part::2])
-    replay = ["--replay", f"{odd_dir}/model_replies.parquet"]
-    main(["stream", "model-triage", landing.folder, str(tmp_path / "job"), "--drain", "--files-per-batch", "1", *replay])
+    options = ["--drain", "--files-per-batch", "1", "--replay", f"{odd_dir}/model_replies.parquet"]
+    main(["stream", "model-triage", landing.folder, str(tmp_path / "job"), *options])
     job = intake.ModelTriage(spark, str(tmp_path / "job"), backend=None)
     assert job.accepted.batch_ids() == [0, 1]
     assert_final(job, "stream_triage_with_model", odd_dir)

@@ -48,12 +48,12 @@ def test_typical_clients(spark, cells, urgency, instrument_numbers):
 
 def test_extended_rules_use_minor_children_and_complex_assets(spark):
     sheet = spark.createDataFrame(
-        [("minors", "30", "Single", True, 0), ("assets", "30", "Single", None, 2), ("neither", "30", "Single", None, 1)],
+        [("a", "30", "Single", True, 0), ("b", "30", "Single", None, 2), ("c", "30", "Single", None, 1)],
         "name string, age string, marital_status string, has_minor_children boolean, complex_asset_count int",
     )
     assert_rows(
         triage(sheet, EXTENDED_RULES).select("name", "urgency_flag", "reasons"),
-        [("minors", "High", ["minor_children"]), ("assets", "High", ["complex_assets"]), ("neither", "Low", ["straightforward"])],
+        [("a", "High", ["minor_children"]), ("b", "High", ["complex_assets"]), ("c", "Low", ["straightforward"])],
     )
 
 
@@ -81,7 +81,10 @@ def test_every_result_would_pass_as_a_model_reply(all_kinds):
 
 @pytest.mark.parametrize(
     ("mistake", "complaint"),
-    [({"instrument_conditions": {"Magic Trust": "true"}}, "Magic Trust"), ({"urgency_conditions": {"Now": "true"}}, "urgency_flag")],
+    [
+        ({"instrument_conditions": {"Magic Trust": "true"}}, "Magic Trust"),
+        ({"urgency_conditions": {"Now": "true"}}, "urgency_flag"),
+    ],
 )
 def test_a_mistake_in_the_rules_stops_the_job(all_kinds, tmp_path, mistake, complaint):
     with pytest.raises(Exception, match=f"is invalid: {complaint}"):
