@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,7 @@ from leadloom.intake.profiles import latest_sweep
 from leadloom.intake.rules import DEFAULT_RULES
 from leadloom.plans.catalogue import PLANS
 from leadloom.sales.dashboard import CrmExport, publish_dashboard
+from leadloom.sales.ingest import DIMENSIONS, DealUploads, load_dimensions
 from leadloom.session import build_session
 from leadloom.sources.csv_files import MissingColumnsError
 from leadloom.sources.outputs import current_folder, write_version
@@ -107,9 +111,26 @@ def _stream(args: argparse.Namespace) -> None:
         job.start(tables, args.every).awaitTermination()
 
 
+def _load_uploads(args: argparse.Namespace) -> None:
+    """Add a Parquet table of uploaded CSV lines to the typed deal table and its quarantine."""
+    spark = build_session()
+    DealUploads(spark, args.output).load(spark.read.schema(schemas.DEAL_CSV_LINES).parquet(args.input))
+
+
+def _load_dimensions(args: argparse.Namespace) -> None:
+    """Load hand-kept CSV tables with inferred types and show what each column came out as."""
+    csv_paths = {name: f"{args.input}/{name}.csv" for name in args.tables}
+    for column in load_dimensions(build_session(), csv_paths, args.output).collect():
+        print(json.dumps(column.asDict()))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one of the ready-made plans over a folder of tables and publish its result as Parquet."""
-    print(write_version(PLANS[args.plan].run(build_session(), args.input), args.output))
+    plan = PLANS[args.plan].run
+    days = {name: day for name, day in (("as_of", args.as_of), ("cutoff", args.cutoff)) if day}
+    if not days.keys() <= inspect.signature(plan).parameters.keys():
+        raise UsageError(f"{args.plan} takes no such date")
+    print(write_version(plan(build_session(), args.input, **days), args.output))
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -161,7 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most files that a batch takes from one table")
     _add_backend_options(stream)
 
-    command("run", _run, plan={"choices": PLANS, "metavar": "plan", "help": "one of those that `list` shows"})
+    command("load-uploads", _load_uploads)
+    dimensions = command("load-dimensions", _load_dimensions)
+    dimensions.add_argument("--tables", nargs="+", default=DIMENSIONS, help="names of the CSV files, without .csv")
+
+    plan = command("run", _run, plan={"choices": PLANS, "metavar": "plan", "help": "one of those that `list` shows"})
+    plan.add_argument("--as-of", type=date.fromisoformat, help="the day of the export, for plans about open deals")
+    plan.add_argument("--cutoff", type=date.fromisoformat, help="the first day that a model does not learn from")
     return parser
 
 

@@ -16,7 +16,7 @@ from leadloom.schemas import CELLS
 def missed_leads(sweeps: DataFrame, delivered: DataFrame) -> DataFrame:
     """The leads of the current sheet whose ``row_number`` is nowhere in ``delivered``, and since when."""
     sightings = sweeps.groupBy("row_number").agg(
-        F.min("swept_at").alias("first_swept_at"), F.count("*").alias("sweeps_seen")
+        F.min("swept_at").alias("first_swept_at"), F.count_distinct("swept_at").alias("sweeps_seen")
     )
     missed = sightings.join(delivered.select("row_number").distinct(), "row_number", "left_anti")
     return missed.join(latest_sweep(sweeps).select("row_number", *CELLS), "row_number")

@@ -1,7 +1,7 @@
 """Following parent links to any depth, in graphs that may hold rings.
 
 Both operators double the distance that each node looks ahead on every pass, so a chain of depth d takes about
-log2(d) passes with one row per node. Pairs of nodes and ancestors are never listed.
+log2(d) passes, each of which writes one row per unfinished node. Pairs of nodes and ancestors are never listed.
 """
 
 from __future__ import annotations
@@ -30,16 +30,18 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.col("parent").isNotNull().cast("long").alias("depth"),
         F.col("parent").isNull().alias("at_root"),
     )
-    climbing_before = None
+    arrived, climbing_before = [], None
     while True:
         state, measured = materialize_and_measure(state, climbing=F.count_if(~F.col("at_root")))
+        everyone = union_all([state, *arrived])
         # While a root is within reach of any climbing node, a pass brings at least one of them to it.
         if measured["climbing"] in (0, climbing_before):
             break
         climbing_before = measured["climbing"]
-        state = _climb(state)
+        arrived.append(state.where("at_root"))
+        state = _climb(state.where("NOT at_root"), everyone)
     at_root = F.col("at_root")
-    return state.select(
+    return everyone.select(
         "node",
         "parent",
         F.when(at_root, F.col("ancestor")).alias("root"),
@@ -47,16 +49,20 @@ def find_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _climb(state: DataFrame) -> DataFrame:
-    onward = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("onward"))
-    climbed = lookup_join(state.where(~F.col("at_root")), onward, ["ancestor"]).select(
+def _climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+    return _with_onward(climbing, everyone, "depth", "at_root").select(
         "node",
         "parent",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
         F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
     )
-    return state.where("at_root").unionByName(climbed)
+
+
+def _with_onward(rows: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
+    """Add the struct ``onward``: the ancestor's own ancestor, and its ``columns``."""
+    onward = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", *columns).alias("onward"))
+    return lookup_join(rows, onward, ["ancestor"])
 
 
 def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -79,7 +85,8 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.lit(True).alias("received"),
         F.lit(False).alias("renamed"),
     )
-    receiving_before = None
+    is_active = F.col("received") | F.col("ancestor").isNotNull()
+    finished, receiving_before = [], None
     while True:
         state, measured = materialize_and_measure(
             state, receiving=F.count_if("received"), renamed=F.count_if(F.col("received") & F.col("renamed"))
@@ -87,23 +94,17 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         if measured["receiving"] in (0, receiving_before) and not measured["renamed"]:
             break
         receiving_before = measured["receiving"]
-        state = _hand_up(state, measures)
-    off_rings = state.where(~F.col("received")).select("node", "own", *measures)
+        finished.append(state.where(~is_active))
+        state = _hand_up(state.where(is_active), measures)
+    off_rings = union_all([state.where("NOT received"), *finished]).select("node", "own", *measures)
     return off_rings.unionByName(_ring_sums(state, measures)) if measured["receiving"] else off_rings
 
 
-def _onward(state: DataFrame) -> DataFrame:
-    return state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "smallest").alias("onward"))
-
-
 def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
-    climbing = require(state, "ancestor")
-    handed = climbing.groupBy(F.col("ancestor").alias("node")).agg(
+    handed = require(state, "ancestor").groupBy(F.col("ancestor").alias("node")).agg(
         F.struct(*[F.sum(name).alias(name) for name in measures]).alias("handed")
     )
-    looking_ahead = union_all(
-        [lookup_join(climbing, _onward(state), ["ancestor"]), state.where(F.col("ancestor").isNull())]
-    )
+    looking_ahead = _with_onward(state, state, "smallest")
     smallest = F.least("smallest", "onward.smallest")
     return looking_ahead.join(handed, "node", "left").select(
         "node",
@@ -118,7 +119,7 @@ def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _ring_sums(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Every node that leads into a ring reaches all nodes on it, so these share one total."""
-    entering = lookup_join(require(state, "ancestor").select("ancestor", "own"), _onward(state), ["ancestor"])
+    entering = _with_onward(require(state, "ancestor"), state, "smallest")
     totals = entering.groupBy(F.col("onward.smallest").alias("smallest")).agg(
         *[F.sum(F.col("own")[name]).alias(name) for name in measures]
     )

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import schemas
 from leadloom.plans import sql
 from leadloom.sales import quality
-from leadloom.sales.ingest import DealUploads, load_dimensions
+from leadloom.sales.ingest import DIMENSIONS, DealUploads, load_dimensions
+from leadloom.session import map_concurrently
 from leadloom.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import new_folder
 
-DIMENSIONS = ("sales_teams", "products", "accounts")
 _MISSING = "('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null', 'None')"
 _NUMERAL = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 
@@ -41,8 +41,8 @@ SCAN_CSV_INFERRED_SQL = rf"SELECT CASE WHEN COLUMNS(*)::VARCHAR NOT IN {_MISSING
 
 def ingest_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster, catalogue and accounts loaded from CSV with inferred types, and what each column came out as."""
-    exports = {table: _export(spark, data_dir, table) for table in DIMENSIONS}
-    return load_dimensions(spark, exports, new_folder(spark, "dimensions"))
+    exports = map_concurrently(spark, lambda table: _export(spark, data_dir, table), DIMENSIONS)
+    return load_dimensions(spark, dict(zip(DIMENSIONS, exports)), new_folder(spark, "dimensions"))
 
 
 INGEST_DIMENSION_CSV_SQL = " UNION ALL ".join(

@@ -8,6 +8,7 @@ from leadloom.plans import sql
 from leadloom.sales import kpis
 from leadloom.sales.dashboard import publish_dashboard, publish_metrics
 from leadloom.sales.deals import enrich, won_cycles
+from leadloom.session import map_concurrently
 from leadloom.sources.csv_files import write_csv
 from leadloom.sources.tables import Tables
 from leadloom.sources.workspace import materialize, new_folder
@@ -172,8 +173,8 @@ GROUP BY regional_office
 def sales_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sales job: export the CRM tables as CSV, read those files and publish the five metrics."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "dashboard")
-    for name in ("deals", "sales_teams", "products"):
-        write_csv(tables[name], f"{folder}/export/{name}.csv")
+    names = ("deals", "sales_teams", "products")
+    map_concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/export/{name}.csv"), names)
     return publish_dashboard(spark, f"{folder}/export", folder).metrics
 
 

@@ -135,7 +135,7 @@ def audit_trail_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("item_id", "row_number", "polled_at", "client_name", "urgency_flag", "batch_id")
 
 
-# A new trail takes all the files that are already there as its first batch.
+# This holds for a feed that is small enough to be taken in one batch.
 AUDIT_TRAIL_SINK_SQL = f"""
 SELECT item_id, row_number, polled_at, client_name, urgency_flag, 0::BIGINT AS batch_id
 FROM {sql.triaged(sql.FEED_ITEMS)}

@@ -14,12 +14,14 @@ from leadloom.functions.dates import parse_date
 from leadloom.functions.numbers import parse_money
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import union_all, with_evaluated
-from leadloom.operators.sizes import sized
+from leadloom.operators.sizes import fits_broadcast, sized
 from leadloom.schemas import LONG, TEXT, record
+from leadloom.session import map_concurrently
 from leadloom.sources.csv_files import read_csv_inferred
 from leadloom.sources.outputs import publish
 from leadloom.sources.stores import BatchLog
 
+DIMENSIONS = ("sales_teams", "products", "accounts")
 LINE_KEY = ["file_name", "line_no"]
 LOADED_DEALS = record(record(file_name=TEXT, line_no=LONG), schemas.DEALS)
 QUARANTINED_LINES = record(schemas.DEAL_CSV_LINES, reason=TEXT)
@@ -69,10 +71,13 @@ class DealUploads:
     def load(self, lines: DataFrame) -> None:
         """Store the lines that neither table has yet, so that a repeated or interrupted load is harmless."""
         stored = union_all(table.read().select(*LINE_KEY) for table in (self.deals, self.quarantine))
+        if not fits_broadcast(stored):
+            # Only the lines of files that come again are shuffled, not those of all uploads ever made.
+            stored = lookup_join(stored, sized(lines.select("file_name").distinct()), ["file_name"], "left_semi")
         new = parse_deal_lines(lines).join(stored, LINE_KEY, "left_anti")
         readable = F.col("reason").isNull()
         for table, rows in ((self.deals, new.where(readable)), (self.quarantine, new.where(~readable))):
-            table.append(table.next_batch_id(), rows)
+            table.append(table.last_batch_id() + 1, rows)
 
     def statuses(self) -> DataFrame:
         """Every stored line with its ``status``, loaded or quarantined, and the deal if it was loaded."""
@@ -83,12 +88,12 @@ class DealUploads:
 
 def load_dimensions(spark: SparkSession, csv_paths: Mapping[str, str], output_dir: str) -> DataFrame:
     """Load each named CSV table with inferred types into ``<output_dir>/<name>`` and profile its columns."""
-    return union_all(
-        profile_columns(publish(read_csv_inferred(spark, path), f"{output_dir}/{name}")).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, path in csv_paths.items()
-    )
+
+    def load(name: str) -> DataFrame:
+        table = publish(read_csv_inferred(spark, csv_paths[name]), f"{output_dir}/{name}")
+        return profile_columns(table).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map_concurrently(spark, load, csv_paths))
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

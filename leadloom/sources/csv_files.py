@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, Struc
 
 from leadloom.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from leadloom.functions.numbers import DECIMAL_NUMERAL
+from leadloom.operators.sizes import spread
 from leadloom.schemas import LONG, TEXT
 from leadloom.sources import paths
 
@@ -26,7 +27,7 @@ class MissingColumnsError(ValueError):
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as a new folder of UTF-8 CSV files, each with a header."""
-    rows.write.options(**_DIALECT).csv(path)
+    spread(rows).write.options(**_DIALECT).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

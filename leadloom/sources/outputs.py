@@ -7,12 +7,15 @@ deleted. Superseded versions are left to the storage's own retention rules.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.sources import paths
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_SUCCESS"
 
 
@@ -48,6 +51,7 @@ def write_version(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     folder = f"{path}/version={max(started, default=0) + 1}"
     writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).save(folder)
+    log.info("Wrote %s", folder)
     return folder
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.operators.relational import last_per_key, union_all
-from leadloom.operators.sizes import fits_broadcast
+from leadloom.operators.sizes import estimated_bytes, fits_broadcast
 from leadloom.schemas import LONG, record
 from leadloom.sources.outputs import current_folders, folder_number, write_version
 from leadloom.sources.tables import no_rows
@@ -21,7 +21,9 @@ from leadloom.sources.workspace import materialize
 
 # The batch id of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_LOAD = -1
-BATCHES_PER_SNAPSHOT = 32
+BATCHES_PER_COMPACTION = 32
+# A snapshot is rewritten only once the changes since have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 _ANY = "*"
 
@@ -39,9 +41,9 @@ class BatchLog:
         """The complete batches, in ascending order."""
         return sorted(self._folders())
 
-    def next_batch_id(self) -> int:
-        """An id after those of all complete batches."""
-        return max(self.batch_ids(), default=INITIAL_LOAD) + 1
+    def last_batch_id(self) -> int:
+        """The id of the newest complete batch, and at least that of the initial load."""
+        return max(self._folders(), default=INITIAL_LOAD)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is complete."""
@@ -70,8 +72,9 @@ class BatchLog:
 class KeyedTable:
     """One current row per key, where null is a key like any other.
 
-    A batch stores only the rows that it changes, and reading lays those over the last snapshot. A new snapshot
-    is written every ``batches_per_snapshot`` batches, after which the earlier folders are no longer read.
+    A batch stores only the rows that it changes, and reading lays those over the last snapshot. Every
+    ``batches_per_compaction`` batches, the changes are folded into one folder or, if they have grown large, into a
+    new snapshot. The folders that they came from are no longer read.
     """
 
     def __init__(
@@ -80,14 +83,15 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
-        self._batches_per_snapshot = batches_per_snapshot
+        self._batches_per_compaction = batches_per_compaction
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._folded = BatchLog(spark, f"{path}/folded", schema)
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows, one per key. Does nothing to a table that is already in use."""
@@ -107,8 +111,8 @@ class KeyedTable:
         if self.has(batch_id):
             return
         unfolded = self._changes().batch_ids()
-        if len(unfolded) >= self._batches_per_snapshot:
-            self._snapshots.append(unfolded[-1], self.read())
+        if len(unfolded) >= self._batches_per_compaction:
+            self._compact(unfolded[-1])
         self._changes().append(batch_id, rows)
 
     def changed_by(self, batch_id: int) -> DataFrame:
@@ -136,22 +140,29 @@ class KeyedTable:
         """
         return self._match_keys(union_all(self._stored_rows()), wanted, "left_semi")
 
-    def _snapshot_id(self) -> int:
-        return max(self._snapshots.batch_ids(), default=INITIAL_LOAD)
-
-    def _changes_since(self, snapshot_id: int) -> BatchLog:
-        return BatchLog(self._spark, f"{self._path}/changes/since_{snapshot_id}", self._schema)
+    def _changes_since(self, batch_id: int) -> BatchLog:
+        return BatchLog(self._spark, f"{self._path}/changes/since_{batch_id}", self._schema)
 
     def _changes(self) -> BatchLog:
-        return self._changes_since(self._snapshot_id())
+        return self._changes_since(max(self._snapshots.last_batch_id(), self._folded.last_batch_id()))
 
     def _batch_ids(self) -> list[int]:
-        return self._snapshots.batch_ids() + self._changes().batch_ids()
+        return self._snapshots.batch_ids() + self._folded.batch_ids() + self._changes().batch_ids()
 
     def _stored_rows(self) -> tuple[DataFrame, DataFrame]:
-        """The last snapshot and the changes since, which fit together even while the writer adds a snapshot."""
-        snapshot_id = self._snapshot_id()
-        return self._snapshots.read(snapshot_id), self._changes_since(snapshot_id).read()
+        """The last snapshot and all changes since."""
+        folded_id, snapshot_id = self._folded.last_batch_id(), self._snapshots.last_batch_id()
+        changed = self._changes_since(max(folded_id, snapshot_id)).read()
+        if folded_id > snapshot_id:
+            changed = changed.unionByName(self._folded.read(folded_id))
+        return self._snapshots.read(snapshot_id), changed
+
+    def _compact(self, through_batch_id: int) -> None:
+        snapshot, changed = self._stored_rows()
+        if estimated_bytes(changed) >= REWRITE_SHARE * estimated_bytes(snapshot):
+            self._snapshots.append(through_batch_id, self.read())
+        else:
+            self._folded.append(through_batch_id, self._newest(changed))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self._keys, ["batch_id"]).drop("batch_id")

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom import schemas
+from leadloom.session import parallelism
 from leadloom.sources import paths
 
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each CRM and intake table as ``<name>.parquet``, a file or a folder of files.
 
-    ``files_per_batch`` limits how many of a table's files one batch of a stream takes.
+    A stream works through a backlog in batches of limited size, so that a stop loses little work.
+    ``files_per_batch`` sets that limit in files instead of bytes.
     """
 
     spark: SparkSession
@@ -35,6 +39,8 @@ class Tables:
         reader = self.spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(self.spark))
         if paths.is_file(self.spark, self.path(name)):
             # The file source takes a folder or a glob, so a lone file is given as a glob of itself.
             return reader.parquet(self.path(f"{{{name}}}"))

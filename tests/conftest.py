@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny jobs finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

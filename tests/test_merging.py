@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.cli import main
 from leadloom.intake.leads import LeadTable
 from leadloom.intake.profiles import combine_readings
 from leadloom.operators.batches import split_by_time
@@ -48,10 +49,11 @@ def test_readings_merged_newest_first_and_twice(spark, odd_dir, tmp_path):
     assert_matches_sql(leads.current(), PLANS["upsert_current_triage"].sql, odd_dir)
 
 
-def test_uploads_loaded_again_add_no_rows_and_the_quarantine_says_why(spark, odd_dir, tmp_path):
+def test_uploads_loaded_again_add_no_rows_and_the_quarantine_says_why(spark, odd_dir, tmp_path, no_broadcasts):
     lines, uploads = Tables(spark, odd_dir)["deal_csv_lines"], DealUploads(spark, str(tmp_path))
-    for part in (lines.where("line_no < 10"), lines, lines):
+    for part in (lines.where("line_no < 10"), lines):
         uploads.load(part)
+    main(["load-uploads", f"{odd_dir}/deal_csv_lines.parquet", str(tmp_path)])
     assert_matches_sql(uploads.statuses(), PLANS["ingest_deal_csv"].sql, odd_dir)
     reasons = {",,,,,,,,": "more fields than the header", 'i,"cut off': "broken quoting", "q,Ada": "no readable header"}
     examples = uploads.quarantine.read().where(F.col("line_text").isin(*reasons))

@@ -42,3 +42,11 @@ def test_the_command_line_lists_plans_and_publishes_a_result(spark, odd_dir, tmp
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
     main(["run", "kpi_headline", odd_dir, str(tmp_path)])
     assert_matches_sql(read_output(spark, str(tmp_path)), PLANS["kpi_headline"].sql, odd_dir)
+
+
+def test_the_command_line_passes_dates_to_the_plans_that_take_them(spark, odd_dir, tmp_path):
+    main(["run", "open_deal_aging", odd_dir, str(tmp_path), "--as-of", "2025-01-01"])
+    statement = PLANS["open_deal_aging"].sql.replace("2024-06-30", "2025-01-01")
+    assert_matches_sql(read_output(spark, str(tmp_path)), statement, odd_dir)
+    with pytest.raises(SystemExit, match="takes no such date"):
+        main(["run", "kpi_headline", odd_dir, str(tmp_path), "--as-of", "2025-01-01"])

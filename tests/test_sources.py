@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import date
 from decimal import Decimal
@@ -11,6 +12,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom.cli import main
 from leadloom.schemas import DATE, INTAKE_SHEET, LONG, TEXT, record
 from leadloom.sources import workspace
 from leadloom.sources.csv_files import MissingColumnsError, read_csv, read_csv_inferred, write_csv
@@ -71,6 +73,14 @@ def test_only_decimal_numerals_are_inferred_as_numbers(spark, tmp_path):
     )
 
 
+def test_the_command_line_loads_and_profiles_a_dimension(spark, tmp_path, capsys):
+    (tmp_path / "prices.csv").write_text("name,price\na,1.0\nNA,1\n")
+    main(["load-dimensions", str(tmp_path), str(tmp_path / "out"), "--tables", "prices"])
+    profiles = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert_rows(profiles, [("prices", "name", "text", 2, 1, 1), ("prices", "price", "number", 2, 0, 1)])
+    assert_rows(read_output(spark, f"{tmp_path}/out/prices"), [("a", 1), (None, 1)])
+
+
 @pytest.mark.parametrize("file_format", SHEET_FORMATS)
 def test_a_sheet_survives_its_export(spark, tmp_path, file_format):
     rows = [(n, cell, "045", cell, "TRUE", "n/a", cell) for n, cell in enumerate(awkward_texts(100))]
@@ -104,9 +114,11 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
     assert_rows(log.read(), [("a", 1, 0), ("b", 1, 1)])
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    chance, state = random.Random(0), {"a": 0, None: 0, "untouched": 0}
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], batches_per_snapshot=2)
+@pytest.mark.parametrize(("untouched", "snapshots"), [(1, 3), (20_000, 1)], ids=["rewritten", "folded"])
+def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, untouched, snapshots):
+    chance = random.Random(0)
+    state = {"a": 0, None: 0} | {str(chance.random()): 0 for _ in range(untouched)}
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], batches_per_compaction=2)
     table.load(spark.createDataFrame(state.items(), PAIR))
     for batch_id in range(6):
         batch = dict.fromkeys(chance.sample(["a", "b", "c", "", None], 2), batch_id + 1)
@@ -114,6 +126,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
         assert_rows(table.replaced_by(batch_id), [(key, state[key]) for key in batch if key in state])
         state |= batch
         assert_rows(table.read(), state.items())
+    assert len(list(tmp_path.glob("snapshots/*"))) == snapshots
 
     table.load(spark.createDataFrame([("a", -1)], PAIR))
     table.upsert(1, spark.createDataFrame([("a", -1)], PAIR))
