@@ -13,7 +13,7 @@ from leadloom.inference.validation import validate
 from leadloom.operators.relational import first_per_key, union_all
 from leadloom.schemas import TEXT
 from leadloom.sources.stores import BatchLog
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 _REPLY_COLUMNS = ("attempt", "reply_id", *COMPLETION.names, "is_valid", "errors", "output")
 

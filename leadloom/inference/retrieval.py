@@ -13,7 +13,7 @@ from leadloom.inference.prompts import profile_prompt
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.sizes import sized
-from leadloom.sources.workspace import materialize_and_measure
+from leadloom.workspace import materialize_and_measure
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much a passage's length counts.
 SATURATION = 1.2

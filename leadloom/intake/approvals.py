@@ -13,7 +13,7 @@ from leadloom.operators.quantiles import interpolated_quantile, ranked_histogram
 from leadloom.operators.relational import first_per_key, require
 from leadloom.operators.sampling import stratified_sample
 from leadloom.sources.outputs import publish
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 APPROVED, EDITED, PENDING = "approved", "edited", "pending"
 

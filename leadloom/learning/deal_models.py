@@ -1,39 +1,34 @@
 """Which deals will be won, and how long they will take.
 
+A deal's estimate is the overall one plus the effects of its three *parties*: product, agent and account. Those
+are learned on one row per party, so the deals are read once to be tallied and once to be scored.
+
 Both models learn from deals closed before a cutoff and score the others. The stage, close date and value of a
 scored deal serve only to measure the model afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.learning.nested_means import OVERALL, NestedMeans
-from leadloom.learning.runs import ModelRun
+from leadloom.learning.runs import ModelRun, finish_run
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.quantiles import interpolated_quantile, ranked_histogram
-from leadloom.operators.relational import require
+from leadloom.operators.relational import require, union_all
 from leadloom.operators.sizes import sized
 from leadloom.sales.deals import cycle_days, is_closed, is_engaging, is_won, with_product_key
 from leadloom.sources.outputs import publish
+from leadloom.workspace import materialize
 
-WIN_MODEL = NestedMeans(
-    {
-        "by_product": {"price_band": 50, "product_key": 20},
-        "by_seller": {"manager": 60, "sales_agent": 20},
-        "by_customer": {"sector": 30, "account": 300},
-        "by_customer_size": {"size_band": 300},
-    }
-)
-CYCLE_MODEL = NestedMeans(
-    {
-        "by_product": {"price_band": 2, "product_key": 20},
-        "by_seller": {"manager": 60, "sales_agent": 20},
-    }
-)
+# A party is rated like its family (a price band, a manager's team or a sector) until its own record says more.
+WIN_MODEL = NestedMeans({"kin": {"role": 1, "family": 30, "member": 20}, "size": {"role": 1, "size_band": 300}})
+# Cycles differ severalfold between price bands, so a few deals are enough to go by a band.
+CYCLE_MODEL = NestedMeans({"kin": {"role": 1, "family": "if(role = 'product_key', 2, 60)", "member": 20}})
 # Keeps a probability strictly between 0 and 1, however one-sided the history is.
 MAX_LOG_ODDS = 12.0
 
@@ -43,94 +38,132 @@ def predict_wins(
 ) -> ModelRun:
     """Score the ``win_probability`` of every deal not closed before ``cutoff``.
 
-    Product, seller and customer each shift the overall log odds. The report sets the log loss on deals closed
-    since beside that of going by each product's past win rate.
+    Effects add up as log odds. The report sets the log loss on deals closed since beside that of going by each
+    product's past win rate.
     """
-    is_example = F.coalesce(is_closed() & (F.col("close_date") < F.lit(cutoff)), F.lit(False))
-    examples, others = deals.where(is_example), deals.where(~is_example)
-
-    def described(rows: DataFrame) -> DataFrame:
-        return _with_customer(_with_product_and_seller(rows, teams, products), accounts)
-
-    WIN_MODEL.fit(described(examples), [is_won().cast("int")], f"{output_dir}/model")
-    estimates = WIN_MODEL.score(described(others), f"{output_dir}/model", fallback=[0.5])
-    log_odds = _clamped(_combined(WIN_MODEL, _log_odds), -MAX_LOG_ODDS, MAX_LOG_ODDS)
-    scored = estimates.select(
+    is_example = is_closed() & (F.col("close_date") < F.lit(cutoff))
+    labelled = with_product_key(deals).withColumn("label", F.when(is_example, is_won().cast("int")))
+    roles = {"product_key": _products(products), "sales_agent": _agents(teams), "account": _customers(accounts)}
+    estimated = _estimate_unlabelled(labelled, roles, WIN_MODEL, _log_odds, 0.5, f"{output_dir}/model")
+    scored = estimated.select(
         "opportunity_id",
-        (1 / (1 + F.exp(-log_odds))).alias("win_probability"),
+        (1 / (1 + F.exp(-_clamped(F.col("estimate"), -MAX_LOG_ODDS, MAX_LOG_ODDS)))).alias("win_probability"),
         "product_key",
         F.when(is_closed(), is_won()).alias("was_won"),
     )
     scores = publish(scored, f"{output_dir}/scores")
-
-    def log_loss(probability: Column) -> Column:
-        return F.avg(-F.log(F.when(F.col("was_won"), probability).otherwise(1 - probability)))
-
-    # Inside a struct, the deals without a product match each other.
-    product = F.struct("product_key").alias("product")
-    smoothed_rate = (F.count_if(is_won()) + 1) / (F.count("*") + 2)
-    rates = with_product_key(examples).groupBy(product).agg(smoothed_rate.alias("rate"))
-    report = lookup_join(require(scores, "was_won").select("*", product), sized(rates), ["product"]).agg(
-        F.count("*").alias("held_out_deals"),
-        log_loss(F.col("win_probability")).alias("log_loss"),
-        log_loss(F.coalesce("rate", F.lit(0.5))).alias("baseline_log_loss"),
-    )
-    return ModelRun(scores.select("opportunity_id", "win_probability"), publish(report, f"{output_dir}/report"))
+    report = _win_report(scores, require(labelled, "label"))
+    return finish_run(scores.select("opportunity_id", "win_probability"), report, output_dir)
 
 
 def predict_cycles(deals: DataFrame, teams: DataFrame, products: DataFrame, cutoff: date, output_dir: str) -> ModelRun:
     """Give ``predicted_days`` from engagement to close for deals in negotiation and those won since ``cutoff``.
 
-    Product and seller each scale the typical cycle. Working on logarithms aims at the median and keeps a few
-    endless deals from inflating it. The report sets the mean absolute error on the later wins beside that of
-    going by each product's median.
+    Effects add up as logarithms, which aims at the median and keeps a few endless deals from inflating it. The
+    report sets the mean absolute error on the later wins beside that of going by each product's median.
     """
     engaged = require(deals.where(is_won() | is_engaging()), "engage_date").withColumn("days", cycle_days())
-    is_example = F.coalesce(is_won() & (F.col("close_date") < F.lit(cutoff)), F.lit(False))
-    examples, others = engaged.where(is_example), engaged.where(~is_example)
-
+    is_example = is_won() & (F.col("close_date") < F.lit(cutoff))
     # A close before the engagement is taken for a mix-up of the two dates.
     log_days = F.log1p(F.abs("days")).cast("decimal(8,6)")
-    CYCLE_MODEL.fit(_with_product_and_seller(examples, teams, products), [log_days], f"{output_dir}/model")
-    described = _with_product_and_seller(others, teams, products)
-    estimates = CYCLE_MODEL.score(described, f"{output_dir}/model", fallback=[0.0])
-    scored = estimates.select(
+    labelled = with_product_key(engaged).withColumn("label", F.when(is_example, log_days))
+    roles = {"product_key": _products(products), "sales_agent": _agents(teams)}
+    estimated = _estimate_unlabelled(labelled, roles, CYCLE_MODEL, lambda mean: mean, 0.0, f"{output_dir}/model")
+    scored = estimated.select(
         "opportunity_id",
-        F.greatest(F.expm1(_combined(CYCLE_MODEL, lambda mean: mean)), F.lit(0.0)).alias("predicted_days"),
+        F.greatest(F.expm1("estimate"), F.lit(0.0)).alias("predicted_days"),
         "product_key",
         F.when(is_won(), F.col("days")).alias("actual_days"),
     )
     scores = publish(scored, f"{output_dir}/scores")
+    report = _cycle_report(scores, require(labelled, "label"))
+    return finish_run(scores.select("opportunity_id", "predicted_days"), report, output_dir)
 
-    def medians(*keys: str) -> DataFrame:
-        histogram = ranked_histogram(with_product_key(examples), keys, "days", few_values=True)
-        return histogram.groupBy(*keys).agg(interpolated_quantile("days", 0.5).alias("median"))
 
-    actual, baseline = F.col("actual_days"), F.coalesce("median", F.lit(medians().first()["median"]))
-    report = lookup_join(require(scores, "actual_days"), sized(medians("product_key")), ["product_key"]).agg(
-        F.count("*").alias("held_out_deals"),
-        F.avg(F.abs(actual - F.col("predicted_days"))).alias("mean_error_days"),
-        F.avg(F.abs(actual - baseline)).alias("baseline_mean_error_days"),
-    )
-    return ModelRun(scores.select("opportunity_id", "predicted_days"), publish(report, f"{output_dir}/report"))
+def _products(products: DataFrame) -> DataFrame:
+    bands = with_product_key(products).groupBy("product_key").agg(_band(F.max("sales_price")).alias("family"))
+    return bands.withColumn("member", F.col("product_key"))
 
 
-def _with_product_and_seller(deals: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:
-    managers = teams.groupBy("sales_agent").agg(F.min("manager").alias("manager"))
-    prices = with_product_key(products).groupBy("product_key").agg(_band(F.max("sales_price")).alias("price_band"))
-    return lookup_join(lookup_join(with_product_key(deals), prices, ["product_key"]), managers, ["sales_agent"])
+def _agents(teams: DataFrame) -> DataFrame:
+    return teams.groupBy("sales_agent").agg(F.min("manager").alias("family")).withColumn("member", F.col("sales_agent"))
 
 
-def _with_customer(deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    customers = accounts.groupBy("account").agg(
-        F.min("sector").alias("sector"), _band(F.max("employees")).alias("size_band")
-    )
-    return lookup_join(deals, customers, ["account"])
+def _customers(accounts: DataFrame) -> DataFrame:
+    """Most accounts have too few deals for a record of their own, so they go by sector and size alone."""
+    size_band = _band(F.max("employees"))
+    return accounts.groupBy("account").agg(F.min("sector").alias("family"), size_band.alias("size_band"))
 
 
 def _band(amount: Column) -> Column:
     """The order of magnitude in powers of two; null unless the amount is positive."""
-    return F.floor(F.log2(amount))
+    return F.floor(F.log2(amount)).cast("string")
+
+
+def _estimate_unlabelled(
+    deals: DataFrame,
+    roles: Mapping[str, DataFrame],
+    model: NestedMeans,
+    scale: Callable[[Column], Column],
+    fallback: float,
+    model_path: str,
+) -> DataFrame:
+    """Fit ``model`` to the deals that have a ``label`` and give the others an ``estimate`` from its saved copy.
+
+    ``roles`` maps each deal column that names a party to what is known of those parties. The estimate is on the
+    ``scale`` where effects add up, and is that of ``fallback`` if no deal has a label.
+    """
+    named = [F.struct(F.lit(role).alias("role"), F.col(role).alias("party")) for role in roles]
+    tallies = (
+        deals.select(F.inline(F.array(*named)), "label")
+        .groupBy("role", "party")
+        .agg(F.count("label").alias("labelled_deals"), F.coalesce(F.sum("label"), F.lit(0)).alias("label_sum"))
+    )
+    known = union_all(roles[role].withColumnRenamed(role, "party").withColumn("role", F.lit(role)) for role in roles)
+    parties = materialize(tallies.join(known, ["role", "party"], "left"))
+    model.fit(parties.where("labelled_deals > 0"), [F.col("label_sum")], model_path, weight=F.col("labelled_deals"))
+
+    # Each party carries an equal part of the overall estimate, plus its departures from it.
+    overall = scale(F.col(OVERALL)[0])
+    part = sum((scale(F.col(chain)[0]) - overall for chain in model.chains), overall / len(roles))
+    parts = materialize(model.score(parties, model_path, [fallback]).select("role", "party", part.alias("part")))
+    estimated = deals.where(F.col("label").isNull()).withColumn("estimate", F.lit(0.0))
+    for role in roles:
+        role_parts = parts.where(F.col("role") == role).select(F.col("party").alias(role), "part")
+        found = _lookup_with_nulls(estimated, role_parts, role)
+        estimated = found.withColumn("estimate", F.col("estimate") + F.col("part")).drop("part")
+    return estimated
+
+
+def _lookup_with_nulls(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join in which a null key finds the row of the null key, as it does inside a struct."""
+    boxed = F.struct(key).alias("_key")
+    return lookup_join(rows.select("*", boxed), sized(table.select("*", boxed).drop(key)), ["_key"]).drop("_key")
+
+
+def _win_report(scores: DataFrame, examples: DataFrame) -> DataFrame:
+    def log_loss(probability: Column) -> Column:
+        return F.avg(-F.log(F.when(F.col("was_won"), probability).otherwise(1 - probability)))
+
+    rates = examples.groupBy("product_key").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("rate"))
+    return _lookup_with_nulls(require(scores, "was_won"), rates, "product_key").agg(
+        F.count("*").alias("held_out_deals"),
+        log_loss(F.col("win_probability")).alias("log_loss"),
+        log_loss(F.coalesce("rate", F.lit(0.5))).alias("baseline_log_loss"),
+    )
+
+
+def _cycle_report(scores: DataFrame, examples: DataFrame) -> DataFrame:
+    def medians(*keys: str) -> DataFrame:
+        histogram = ranked_histogram(examples, keys, "days", few_values=True)
+        return histogram.groupBy(*keys).agg(interpolated_quantile("days", 0.5).alias("median"))
+
+    actual, baseline = F.col("actual_days"), F.coalesce("median", F.lit(medians().first()["median"]))
+    return lookup_join(require(scores, "actual_days"), sized(medians("product_key")), ["product_key"]).agg(
+        F.count("*").alias("held_out_deals"),
+        F.avg(F.abs(actual - F.col("predicted_days"))).alias("mean_error_days"),
+        F.avg(F.abs(actual - baseline)).alias("baseline_mean_error_days"),
+    )
 
 
 def _clamped(value: Column, lowest: float, highest: float) -> Column:
@@ -140,9 +173,3 @@ def _clamped(value: Column, lowest: float, highest: float) -> Column:
 def _log_odds(probability: Column) -> Column:
     inside = _clamped(probability, 1e-9, 1 - 1e-9)
     return F.log(inside / (1 - inside))
-
-
-def _combined(model: NestedMeans, scale) -> Column:
-    """The overall estimate plus each chain's departure from it, on the scale where such effects add up."""
-    overall = scale(F.col(OVERALL)[0])
-    return sum((scale(F.col(chain)[0]) - overall for chain in model.chains), overall)

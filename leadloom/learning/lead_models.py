@@ -16,10 +16,10 @@ from leadloom.inference.validation import answers, replies_to
 from leadloom.intake.profiles import normalize
 from leadloom.intake.rules import URGENCIES
 from leadloom.learning.nested_means import OVERALL, NestedMeans
-from leadloom.learning.runs import ModelRun
+from leadloom.learning.runs import ModelRun, finish_run
 from leadloom.operators.relational import require
 from leadloom.sources.outputs import publish
-from leadloom.sources.workspace import materialize, materialize_and_measure
+from leadloom.workspace import materialize, materialize_and_measure
 
 URGENCY_MODEL = NestedMeans(
     {"chances": {"has_business": 1, "age_band": 2, "owns_property": 8, "is_married": 4, "has_children": 8}}
@@ -56,7 +56,7 @@ def classify_urgency(items: DataFrame, log: DataFrame, cutoff: date, output_dir:
             F.count_if(F.col("commonest") != answer).alias("baseline_errors"),
         )
     )
-    return ModelRun(scores.drop("commonest", "urgency_flag"), publish(report, f"{output_dir}/report"))
+    return finish_run(scores.drop("commonest", "urgency_flag"), report, output_dir)
 
 
 def recommend_instruments(
@@ -91,7 +91,7 @@ def recommend_instruments(
             F.avg((F.col("share") - F.col("was_listed")) ** 2).alias("baseline_squared_error"),
         )
     )
-    return ModelRun(scores.select("item_id", "instrument", "probability"), publish(report, f"{output_dir}/report"))
+    return finish_run(scores.select("item_id", "instrument", "probability"), report, output_dir)
 
 
 def instrument_bundles(log: DataFrame, min_percent: int = 5) -> DataFrame:

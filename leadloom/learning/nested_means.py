@@ -5,8 +5,8 @@ at each level, moves toward the mean of the row's group by as much as the size o
 (Micci-Barreca, SIGKDD Explorations 2001). A new agent is thus rated like the manager's team, and a null is a
 value like any other.
 
-The model is a table of counts and sums from one aggregation. It can have a row for each of a billion accounts,
-which a coefficient vector cannot, and since the sums are exact, every run gives the same scores.
+The model is a table of counts and sums from one aggregation. It is never collected, so it may have any number
+of groups, and since the sums are exact, every run gives the same scores.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from leadloom import paths
 from leadloom.operators.joins import lookup_join
 from leadloom.schemas import LONG, TEXT_LIST, record
-from leadloom.sources import paths
 from leadloom.sources.outputs import current_folder, write_version
 from leadloom.sources.tables import no_rows
 
@@ -30,12 +30,20 @@ _GROUP = record(group=TEXT_LIST, examples=LONG, sums=ArrayType(DoubleType()))
 
 @dataclass(frozen=True)
 class NestedMeans:
-    """The shape of a model. A chain maps each of its columns to the number of examples that its prior is worth."""
+    """The shape of a model.
 
-    chains: Mapping[str, Mapping[str, float]]
+    A chain maps each of its columns to the number of examples that the estimate so far is worth at that level:
+    a constant, or an SQL expression over the scored row.
+    """
 
-    def fit(self, examples: DataFrame, targets: Sequence[Column], path: str) -> None:
-        """Learn the means of non-null integer or decimal ``targets`` and save the model at ``path``."""
+    chains: Mapping[str, Mapping[str, float | str]]
+
+    def fit(self, examples: DataFrame, targets: Sequence[Column], path: str, weight: Column | None = None) -> None:
+        """Learn the means of non-null integer or decimal ``targets`` and save the model at ``path``.
+
+        A row may stand for ``weight`` examples, and its targets are then their sums.
+        """
+        count = (F.lit(1) if weight is None else weight).alias("examples")
         names = [f"target_{place}" for place in range(len(targets))]
         features = list(dict.fromkeys(column for chain in self.chains.values() for column in chain))
         levels = {OVERALL: [], **{level: columns for name in self.chains for level, columns in self._levels(name)}}
@@ -43,10 +51,10 @@ class NestedMeans:
             F.struct(F.lit(level).alias("level"), _group(columns).alias("group")) for level, columns in levels.items()
         ]
         model = (
-            examples.select(*features, *[target.alias(name) for target, name in zip(targets, names)])
-            .select(F.inline(F.array(*memberships)), *names)
+            examples.select(*features, count, *[target.alias(name) for target, name in zip(targets, names)])
+            .select(F.inline(F.array(*memberships)), "examples", *names)
             .groupBy("level", "group")
-            .agg(F.count("*").alias("examples"), F.array(*map(F.sum, names)).cast("array<double>").alias("sums"))
+            .agg(F.sum("examples").alias("examples"), F.array(*map(F.sum, names)).cast("array<double>").alias("sums"))
         )
         # Each level is a folder of its own, so that small levels are broadcast however large the others are.
         write_version(model, path, partition_by=("level",))
@@ -66,7 +74,8 @@ class NestedMeans:
             for level, columns in self._levels(name):
                 groups = _saved_groups(spark, saved, level).select("group", F.struct("examples", "sums").alias(level))
                 matched = lookup_join(matched.withColumn("group", _group(columns)), groups, ["group"])
-                estimates[name] = [_shrunk(F.col(level), n, estimates[name][n], chain[columns[-1]]) for n in places]
+                prior_weight = F.expr(str(chain[columns[-1]]))
+                estimates[name] = [_shrunk(F.col(level), n, estimates[name][n], prior_weight) for n in places]
         arrays = [F.array(*values).cast("array<double>").alias(name) for name, values in estimates.items()]
         return matched.select(*rows.columns, *arrays)
 
@@ -86,7 +95,7 @@ def _saved_groups(spark: SparkSession, path: str, level: str) -> DataFrame:
     return spark.read.schema(_GROUP).parquet(folder)
 
 
-def _shrunk(group: Column, target: int, prior: Column, prior_weight: float) -> Column:
+def _shrunk(group: Column, target: int, prior: Column, prior_weight: Column) -> Column:
     """The mean of one target over a saved group, which may be null, and ``prior_weight`` examples at ``prior``."""
     total, examples = F.coalesce(group["sums"][target], F.lit(0)), F.coalesce(group["examples"], F.lit(0))
     return (total + prior * prior_weight) / (examples + prior_weight)

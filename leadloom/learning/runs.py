@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from leadloom.sources.outputs import publish
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ModelRun:
@@ -13,3 +18,12 @@ class ModelRun:
 
     scores: DataFrame
     report: DataFrame
+
+
+def finish_run(scores: DataFrame, report: DataFrame, output_dir: str) -> ModelRun:
+    """Publish and log the few rows of a held-out ``report``."""
+    published = publish(report, f"{output_dir}/report")
+    if log.isEnabledFor(logging.INFO):
+        for row in published.collect():
+            log.info("Held out: %s", row.asDict())
+    return ModelRun(scores, published)

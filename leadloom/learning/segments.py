@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require
 from leadloom.sources.outputs import publish
-from leadloom.sources.workspace import materialize_and_measure
+from leadloom.workspace import materialize_and_measure
 
 AXES = ("log_revenue", "log_employees", "year_established")
 POINTS_PER_TASK = 50_000
@@ -21,7 +21,8 @@ TOLERANCE = 0.005
 def segment_accounts(accounts: DataFrame, output_dir: str, segments: int = 6, seed: int = 7) -> DataFrame:
     """Each fully described account's ``segment``, from 1, and its ``distance`` from that segment's centre.
 
-    Distances are in standard deviations of each axis. Centres and sizes are written to ``<output_dir>/centres``.
+    Distances are in standard deviations of each axis. ``<output_dir>/centres`` gets each segment's size and
+    centre, both on that scale and as the revenue, employees and founding year of a typical account.
     """
     points, count = _standardized_points(accounts)
     if count:
@@ -33,15 +34,19 @@ def segment_accounts(accounts: DataFrame, output_dir: str, segments: int = 6, se
         assigned = points.withColumn("segment", F.lit(1))
 
     means = assigned.groupBy("segment").agg(
-        F.count("*").alias("accounts"), F.struct(*[F.avg(axis).alias(axis) for axis in AXES]).alias("centre")
+        F.count("*").alias("accounts"),
+        F.struct(*[F.avg(F.col("point")[axis]).alias(axis) for axis in AXES]).alias("centre"),
+        F.exp(F.avg("log_revenue")).alias("typical_revenue"),
+        F.exp(F.avg("log_employees")).alias("typical_employees"),
+        F.avg("year_established").alias("typical_year"),
     )
     centres = publish(means, f"{output_dir}/centres")
-    distance = F.sqrt(sum((F.col(axis) - F.col("centre")[axis]) ** 2 for axis in AXES))
+    distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in AXES))
     return lookup_join(assigned, centres, ["segment"]).select("account", "segment", distance.alias("distance"))
 
 
 def _standardized_points(accounts: DataFrame) -> tuple[DataFrame, int]:
-    """One point per account with each axis scaled to mean 0 and deviation 1, and the number of points."""
+    """One ``point`` per account with each axis scaled to mean 0 and deviation 1, and the number of points."""
     # The logarithm of a size that is not positive is null, which drops the account.
     raw = accounts.groupBy("account").agg(
         F.log(F.max("revenue")).alias("log_revenue"),
@@ -53,8 +58,9 @@ def _standardized_points(accounts: DataFrame) -> tuple[DataFrame, int]:
         count=F.count("*"),
         **{axis: F.array(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in AXES},
     )
-    scaled = {}
+    scaled = []
     for axis in AXES:
         mean, deviation = measured[axis]
-        scaled[axis] = (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-    return points.withColumns(scaled).withColumn("features", array_to_vector(F.array(*AXES))), measured["count"]
+        scaled.append(((F.col(axis) - mean) / deviation if deviation else F.lit(0.0)).alias(axis))
+    located = points.withColumns({"point": F.struct(*scaled), "features": array_to_vector(F.array(*scaled))})
+    return located, measured["count"]

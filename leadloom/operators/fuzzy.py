@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key, union_all
-from leadloom.sources.workspace import materialize, materialize_and_measure
+from leadloom.workspace import materialize, materialize_and_measure
 
 # A bucket with more pairs than this is split instead of compared.
 PAIRS_PER_BUCKET = 50_000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require, union_all
 from leadloom.operators.sizes import sized
-from leadloom.sources.workspace import materialize_and_measure
+from leadloom.workspace import materialize_and_measure
 
 
 def find_roots(links: DataFrame) -> DataFrame:

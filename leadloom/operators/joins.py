@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from leadloom.operators.sizes import fits_broadcast
 from leadloom.session import parallelism
 
-# A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
-# Enough to bring a key with half of all rows below the hot share.
+# A key is hot if it has a quarter of a task's fair share of the rows, and at least this share. So there are
+# never more than 1,000 hot keys.
+MIN_HOT_SHARE = 0.001
+# Enough to bring a key with half of all rows below that share.
 MAX_SALTS = 512
 
 
@@ -31,14 +32,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         # Too few rows for any key to overload a task.
         return rows.join(table, list(keys), how)
 
-    salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys))
+    tasks = parallelism(rows.sparkSession)
+    salts = min(tasks, MAX_SALTS)
+    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys, share=max(0.25 / tasks, MIN_HOT_SHARE)))
     # The partition number, unlike a random salt, is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return salted.join(table.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
     """The ``xxhash64`` of every key with more than ``share`` of the rows, among at most ``1 / share`` hashes."""
     return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]

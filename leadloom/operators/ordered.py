@@ -12,11 +12,13 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from leadloom.operators.joins import lookup_join
+from leadloom.operators.relational import with_evaluated
 from leadloom.operators.sizes import sized
 from leadloom.session import parallelism
 
@@ -25,10 +27,6 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -118,15 +116,14 @@ class OrderedGroups:
         self._point = F.struct(*keys, *order)
         self._group = F.xxhash64(*keys) if keys else F.lit(0)
 
-        cuts = self._sample_cuts(rows)
+        points = rows.select(*keys, *order, self._group.alias("_group"))
+        cuts = _sample_cuts(points)
         # A group that holds one cut at most is no larger than two slices, and stays whole.
-        self._large_groups = [group for group, hits in Counter(cut.group for cut in cuts).items() if hits > 1]
+        self._large_groups = [group for group, hits in Counter(cuts["_group"].to_pylist()).items() if hits > 1]
         self._cut_count = len(cuts)
-        self._cuts = F.from_json(
-            F.lit(f"[{','.join(cut.point for cut in cuts)}]"),
-            ArrayType(rows.select(*keys, *order).schema),
-            _EXACT_TIMES,
-        )
+        # As a subquery the cuts are sent to the tasks once, where a literal would be copied all over the plan.
+        cut_table = rows.sparkSession.createDataFrame(cuts, points.schema)
+        self._cuts = cut_table.agg(F.sort_array(F.collect_list(self._point))).scalar()
 
     def annotate(self, rows: DataFrame, **functions: GroupFunction) -> DataFrame:
         """Add one column per function. Rows of large groups are read twice, so costly ones should be stored."""
@@ -154,7 +151,8 @@ class OrderedGroups:
         for power in reversed(range(self._cut_count.bit_length())):
             is_beyond = F.get(self._cuts, passed + (2**power - 1)) < self._point
             sliced = sliced.withColumn(_SLICE, F.when(is_beyond, passed + 2**power).otherwise(passed))
-        return sliced
+        # Left in view, the steps would be expanded into one another when the optimizer traces a join key.
+        return with_evaluated(sliced, _SLICE, passed)
 
     def _carried(self, sliced: DataFrame, functions: dict[str, GroupFunction]) -> DataFrame:
         place = F.struct(*self._order)
@@ -167,13 +165,13 @@ class OrderedGroups:
         received = [fn.across_slices(F.col("_summary")[name], slices).alias(name) for name, fn in functions.items()]
         return summaries.select(F.struct(*self._keys, _SLICE).alias("_into"), F.struct(*received).alias("_carried"))
 
-    def _sample_cuts(self, rows: DataFrame) -> list:
-        wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES) * SAMPLES_PER_SLICE
-        points = rows.select(*self._keys, *self._order)
-        sample = points.sample(min(1.0, wanted / max(points.count(), 1)), seed=0)
-        ordered = sample.orderBy(*points.columns).limit(2 * wanted)
-        encoded = ordered.select(self._group.alias("group"), F.to_json(self._point, _EXACT_TIMES).alias("point"))
-        return encoded.collect()[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
+
+def _sample_cuts(points: DataFrame) -> pa.Table:
+    """Evenly spaced rows of a sorted sample, whose size depends on the cluster and not on the data."""
+    wanted = min(SLICES_PER_TASK * parallelism(points.sparkSession), MAX_SLICES) * SAMPLES_PER_SLICE
+    drawn = points.sample(min(1.0, wanted / max(points.count(), 1)), seed=0)
+    sample = drawn.orderBy(*points.columns).limit(2 * wanted).toArrow()
+    return sample.take(np.arange(SAMPLES_PER_SLICE - 1, len(sample), SAMPLES_PER_SLICE))
 
 
 def annotate_groups(

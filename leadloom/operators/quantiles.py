@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.ordered import annotate_groups, group_sum, running_sum
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 
 def ranked_histogram(

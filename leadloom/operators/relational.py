@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose: Callable) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in keys])
     chosen = rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_chosen"))
     return chosen.select(*[name if name in keys else f"_chosen.{name}" for name in rows.columns])

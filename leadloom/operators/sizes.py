@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from leadloom.session import parallelism
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 # Spark reads files below this size with only a task or two, however many cores there are.
 FEW_TASKS_BYTES = 16 * 2**20

@@ -9,8 +9,8 @@ from leadloom.intake.profiles import distinct_items
 from leadloom.intake.rules import triage
 from leadloom.plans import sql
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.monitoring import ReviewDeadlines
+from leadloom.workspace import new_folder
 
 _VERDICTS = f"""
 verdicts AS (

@@ -11,7 +11,7 @@ from leadloom.sales.ingest import DIMENSIONS, DealUploads, load_dimensions
 from leadloom.session import map_concurrently
 from leadloom.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
+from leadloom.workspace import new_folder
 
 _MISSING = "('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null', 'None')"
 _NUMERAL = r"'[+-]?[0-9]+(\.[0-9]+)?'"

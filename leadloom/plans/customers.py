@@ -8,7 +8,7 @@ from leadloom.plans import sql
 from leadloom.sales import accounts, ownership, sketches
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
+from leadloom.workspace import new_folder
 
 
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:

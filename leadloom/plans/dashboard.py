@@ -11,7 +11,7 @@ from leadloom.sales.deals import enrich, won_cycles
 from leadloom.session import map_concurrently
 from leadloom.sources.csv_files import write_csv
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import materialize, new_folder
+from leadloom.workspace import materialize, new_folder
 
 
 def enrich_deals(spark: SparkSession, data_dir: str) -> DataFrame:

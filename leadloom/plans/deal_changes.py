@@ -12,8 +12,8 @@ from leadloom.sales import history
 from leadloom.sales.changes import DealLedger, MonthlyKpis
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.sales import LiveFunnel
+from leadloom.workspace import new_folder
 
 _VERSIONS = """
 versions AS (

@@ -13,8 +13,8 @@ from leadloom.plans import sql
 from leadloom.schemas import CELLS, FLAG_CELLS
 from leadloom.sources.sheet import SHEET_FORMATS, empty_cells_as_null, export_sheet, read_sheet
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.intake import RawIntake
+from leadloom.workspace import new_folder
 
 
 def scan_intake_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from leadloom.intake.profiles import combine_readings, distinct_items
 from leadloom.intake.rules import INSTRUMENTS, triage
 from leadloom.plans import sql
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.monitoring import ModelHealth
+from leadloom.workspace import new_folder
 
 _ALL_ITEMS = f"(SELECT DISTINCT * FROM {sql.READINGS})"
 

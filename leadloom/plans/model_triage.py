@@ -13,8 +13,8 @@ from leadloom.intake.profiles import distinct_items, latest_sweep
 from leadloom.plans import sql
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.intake import ModelTriage
+from leadloom.workspace import new_folder
 
 
 def _feed_requests(tables: Tables) -> DataFrame:

@@ -8,8 +8,8 @@ from leadloom.plans import sql
 from leadloom.sales import pricing, sketches, teams
 from leadloom.sales.deals import enrich
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.sales import RegionalKpis
+from leadloom.workspace import new_folder
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

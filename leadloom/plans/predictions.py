@@ -10,7 +10,7 @@ from leadloom.intake.profiles import distinct_items
 from leadloom.learning import deal_models, lead_models
 from leadloom.learning.segments import segment_accounts
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
+from leadloom.workspace import new_folder
 
 # The models learn from what happened before these days and are measured on the rest.
 DEAL_CUTOFF = date(2024, 1, 1)

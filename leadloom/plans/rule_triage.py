@@ -13,8 +13,8 @@ from leadloom.plans import sql
 from leadloom.schemas import CELLS
 from leadloom.sources.sheet import export_sheet
 from leadloom.sources.tables import Tables
-from leadloom.sources.workspace import new_folder
 from leadloom.streaming.intake import AuditTrail, RuleTriage, SweepTriage, VersionTriage
+from leadloom.workspace import new_folder
 
 
 def _current_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

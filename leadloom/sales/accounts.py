@@ -11,7 +11,7 @@ from leadloom.operators.ordered import annotate_groups, group_sum, position, pre
 from leadloom.operators.relational import require
 from leadloom.sales.deals import closed, in_offices, is_won, won, won_revenue
 from leadloom.schemas import MONEY_TOTAL
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 
 def sector_performance(deals: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from leadloom.sales import kpis
 from leadloom.sales.deals import enrich
 from leadloom.sources.csv_files import read_csv
 from leadloom.sources.outputs import publish
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 

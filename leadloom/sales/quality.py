@@ -12,7 +12,7 @@ from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require, with_evaluated
 from leadloom.sales.deals import has_known_stage, is_closed, is_won, with_product_key
 from leadloom.sources.outputs import publish
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 
 def _failures() -> dict[str, Column]:

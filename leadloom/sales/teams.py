@@ -10,7 +10,7 @@ from leadloom.functions.numbers import count_or_zero, exact_product, money_or_ze
 from leadloom.operators.ordered import with_rank
 from leadloom.operators.relational import require, union_all
 from leadloom.sales.deals import closed, cycle_days, in_offices, is_closed, is_won, won_revenue
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 ROLLUP_LEVELS = {"manager": ("regional_office", "manager"), "office": ("regional_office",), "total": ()}
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StructField, StructType
 
+from leadloom import paths
 from leadloom.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from leadloom.functions.numbers import DECIMAL_NUMERAL
 from leadloom.operators.sizes import spread
 from leadloom.schemas import LONG, TEXT
-from leadloom.sources import paths
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Two reader defaults lose data: a quoted empty field counts as null, and NUL acts as an escape inside quotes.

@@ -12,7 +12,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.sources import paths
+from leadloom import paths
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from leadloom.operators.sizes import estimated_bytes, fits_broadcast
 from leadloom.schemas import LONG, record
 from leadloom.sources.outputs import current_folders, folder_number, write_version
 from leadloom.sources.tables import no_rows
-from leadloom.sources.workspace import materialize
+from leadloom.workspace import materialize
 
 # The batch id of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_LOAD = -1

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom import schemas
+from leadloom import paths
 from leadloom.session import parallelism
-from leadloom.sources import paths
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
 

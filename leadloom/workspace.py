@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from leadloom.sources import paths
+from leadloom import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -46,3 +47,33 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    return {}
+
+
+@pytest.fixture(scope="session")
+def pool(spark):
+    threads = ThreadPoolExecutor(6)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, pool, started_cases):
+    """Runs ``check(session, **parameters)`` for this case of a parametrized test.
+
+    Tiny Spark jobs leave most cores idle. So the first case starts all selected ones, each in a session of its
+    own, and every case then waits for its own outcome.
+    """
+
+    def run(check) -> None:
+        if request.node not in started_cases:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started_cases[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        started_cases[request.node].result()
+
+    return run

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -52,9 +53,10 @@ def test_lookup_refuses_joins_that_salting_would_break(skewed):
         lookup_join(skewed, skewed, ["key"], "full")
 
 
-@pytest.mark.parametrize("keys", [["key"], [], ["id"]], ids=["hot groups", "one group", "tiny groups"])
+@pytest.mark.parametrize("keys", [["key"], [], ["pair"]], ids=["hot groups", "one group", "tiny groups"])
 def test_group_functions_equal_plain_windows(skewed, keys):
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
+    skewed = skewed.withColumn("pair", F.floor(F.col("id") / 2))
     window = Window.partitionBy(*keys).orderBy("step", "id")
     actual = ordered.annotate_groups(
         skewed,
@@ -82,6 +84,15 @@ def test_no_slice_is_anywhere_near_as_large_as_a_hot_group(skewed):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 300
 
 
+def test_planning_stays_quick_with_the_slices_of_a_large_cluster(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "5000")
+    started = time.monotonic()
+    numbered = ordered.annotate_groups(cluster.range(300_000), [], ["id"], place=ordered.position())
+    assert numbered.where("place = id + 1").count() == 300_000
+    assert time.monotonic() - started < 60
+
+
 def test_ties_share_a_rank(skewed):
     valued = skewed.where("value IS NOT NULL")
     expected = valued.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))

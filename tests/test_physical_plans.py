@@ -51,7 +51,8 @@ def test_top_accounts_are_cut_down_before_the_shuffle(explain):
 
 @pytest.mark.parametrize("name", ["account_repeat_wins", "account_revenue_concentration", "review_queue"])
 def test_large_ordered_groups_are_shuffled_by_slice(explain, name):
-    last_shuffle = re.findall(r"Arguments: (.*), ENSURE_REQUIREMENTS", explain(name))[-1]
+    main_plan = explain(name).partition("===== Subqueries =====")[0]
+    last_shuffle = re.findall(r"Arguments: (.*), ENSURE_REQUIREMENTS", main_plan)[-1]
     assert "_slice" in last_shuffle
 
 

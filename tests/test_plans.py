@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from leadloom.cli import main
@@ -18,23 +20,29 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+def check_plan(session, name: str, data_dir: str, broadcast_limit: str = "10m") -> None:
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    assert_matches_sql(PLANS[name].run(session, data_dir), PLANS[name].sql, data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_the_sample_tables(side_by_side, sample_dir, name):
+    side_by_side(partial(check_plan, data_dir=sample_dir))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name].run(spark, sample_dir), PLANS[name].sql, sample_dir)
+def test_on_odd_tables_without_broadcasts(side_by_side, odd_dir, name):
+    side_by_side(partial(check_plan, data_dir=odd_dir, broadcast_limit="-1"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, no_broadcasts, name):
-    assert_matches_sql(PLANS[name].run(spark, odd_dir), PLANS[name].sql, odd_dir)
+def test_on_empty_tables(side_by_side, empty_dir, name):
+    side_by_side(partial(check_plan, data_dir=empty_dir))
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name].run(spark, empty_dir)
-    if PLANS[name].sql:
-        assert_matches_sql(result, PLANS[name].sql, empty_dir)
-    else:
-        assert not any(value for row in result.collect() for value in row)
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in WITH_SQL])
+def test_plans_without_sql_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert not any(value for row in PLANS[name].run(spark, empty_dir).collect() for value in row)
 
 
 def test_the_command_line_lists_plans_and_publishes_a_result(spark, odd_dir, tmp_path, capsys):

@@ -12,9 +12,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom import workspace
 from leadloom.cli import main
 from leadloom.schemas import DATE, INTAKE_SHEET, LONG, TEXT, record
-from leadloom.sources import workspace
 from leadloom.sources.csv_files import MissingColumnsError, read_csv, read_csv_inferred, write_csv
 from leadloom.sources.outputs import publish, read_output
 from leadloom.sources.sheet import SHEET_FORMATS, export_sheet, read_sheet

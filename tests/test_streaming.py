@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -61,13 +62,13 @@ def assert_final(job, plan: str, odd_dir: str) -> None:
     assert_rows(job.read().select(*columns), expected)
 
 
-@pytest.mark.parametrize(("job_type", "sources", "plan"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_shuffled_arrivals_restarts_and_replays(spark, odd_dir, landing, tmp_path, job_type, sources, plan):
-    static = Tables(spark, odd_dir)
+def check_restarts(spark, job_type: type, sources: tuple[str, ...], plan: str, odd_dir: str, root: Path) -> None:
+    folder = root / job_type.__name__
+    static, landing = Tables(spark, odd_dir), Tables(spark, f"{folder}-landing")
     extras = {intake.ModelTriage: [ReplayBackend(static["model_replies"])], sales.RegionalKpis: [static["sales_teams"]]}
 
     def restarted():
-        return job_type(spark, str(tmp_path / "job"), *extras.get(job_type, []))
+        return job_type(spark, str(folder), *extras.get(job_type, []))
 
     if "deals" not in sources:
         land(landing, "deals", ROWS["deals"])
@@ -76,7 +77,7 @@ def test_shuffled_arrivals_restarts_and_replays(spark, odd_dir, landing, tmp_pat
             land(landing, table, ROWS[table][part::3])
         restarted().drain(landing)
         if part == 1:
-            forget_last_commit(tmp_path / "job")
+            forget_last_commit(folder)
     job = restarted()
     job.drain(landing)
     if job_type is monitoring.ReviewDeadlines:
@@ -84,6 +85,11 @@ def test_shuffled_arrivals_restarts_and_replays(spark, odd_dir, landing, tmp_pat
     assert_final(job, plan, odd_dir)
 
 
+@pytest.mark.parametrize(("job_type", "sources", "plan"), JOBS, ids=[job[0].__name__ for job in JOBS])
+def test_shuffled_arrivals_restarts_and_replays(side_by_side, odd_dir, tmp_path, job_type, sources, plan):
+    side_by_side(partial(check_restarts, odd_dir=odd_dir, root=tmp_path))
+
+
 def test_a_stop_between_the_ledger_and_its_summary_loses_nothing(spark, odd_dir, landing, tmp_path, monkeypatch):
     land(landing, "deals", ROWS["deals"])
     land(landing, "deal_changes", ROWS["deal_changes"])
