@@ -13,7 +13,7 @@ from leadloom.inference import clients
 from leadloom.inference.clients import Client, complete_batches
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key
-from leadloom.operators.sizes import fits_broadcast
+from leadloom.operators.sizes import fits_broadcast, spread
 from leadloom.schemas import INT, LONG, TEXT, record
 from leadloom.session import parallelism
 
@@ -48,8 +48,8 @@ class ClientBackend:
 
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
         client, threads = self.client, self.threads
-        spread = requests.repartition(self.tasks or parallelism(requests.sparkSession))
-        completed = spread.mapInArrow(
+        dealt_out = requests.repartition(self.tasks or parallelism(requests.sparkSession))
+        completed = dealt_out.mapInArrow(
             lambda batches: complete_batches(client, system_message, threads, batches),
             record(requests.schema, COMPLETION),
         )
@@ -71,6 +71,6 @@ class ReplayBackend:
         if fits_broadcast(asked):
             # A small batch need not shuffle the whole log.
             logged = lookup_join(logged, asked, ["item_id"], "left_semi")
-        completed = lookup_join(requests, first_per_key(logged, ["item_id"], ["reply_id"]), ["item_id"])
+        completed = lookup_join(spread(requests), first_per_key(logged, ["item_id"], ["reply_id"]), ["item_id"])
         error = F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error_message"))
         return completed.withColumn("error_message", error)

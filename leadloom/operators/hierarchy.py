@@ -101,9 +101,8 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
-    handed = require(state, "ancestor").groupBy(F.col("ancestor").alias("node")).agg(
-        F.struct(*[F.sum(name).alias(name) for name in measures]).alias("handed")
-    )
+    sums = F.struct(*[F.sum(name).alias(name) for name in measures])
+    handed = require(state, "ancestor").groupBy(F.col("ancestor").alias("node")).agg(sums.alias("handed"))
     looking_ahead = _with_onward(state, state, "smallest")
     smallest = F.least("smallest", "onward.smallest")
     return looking_ahead.join(handed, "node", "left").select(

@@ -29,8 +29,9 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if fits_broadcast(rows):
-        # Too few rows for any key to overload a task.
-        return rows.join(table, list(keys), how)
+        # Too few rows for any key to overload a task, and most of the table can be dropped where it lies.
+        needed = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        return rows.join(needed, list(keys), how)
 
     tasks = parallelism(rows.sparkSession)
     salts = min(tasks, MAX_SALTS)

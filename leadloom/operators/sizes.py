@@ -10,7 +10,7 @@ from leadloom.workspace import materialize
 # Spark reads files below this size with only a task or two, however many cores there are.
 FEW_TASKS_BYTES = 16 * 2**20
 # The least compressed input that is worth a task of its own for costly work.
-TASK_BYTES = 128 * 2**10
+TASK_BYTES = 48 * 2**10
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -19,6 +19,7 @@ from leadloom.operators.hierarchy import find_roots, subtree_sums
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.quantiles import interpolated_quantile, ranked_histogram
 from leadloom.operators.sampling import stratified_sample
+from leadloom.operators.sizes import fits_broadcast
 from leadloom.session import default_settings
 from tests.comparing import assert_rows
 
@@ -40,6 +41,14 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcasts, how):
     assert_rows(lookup_join(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
+    rows = spark.range(-2, 6).select(F.nullif(F.floor(F.col("id") / 2), F.lit(0)).alias("key"))
+    table = spark.range(2_000_000).select(F.floor(F.col("id") / 2).alias("key"), "id")
+    assert fits_broadcast(rows) and not fits_broadcast(table)
+    assert_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
 def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, skewed, no_broadcasts):
     table = spark.createDataFrame([("hot", 1)], "key string, n int")
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
