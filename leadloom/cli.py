@@ -20,7 +20,7 @@ from leadloom.inference.batch import triage_with_model
 from leadloom.inference.clients import ChatClient
 from leadloom.intake.batch import triage_sheet
 from leadloom.intake.profiles import latest_sweep
-from leadloom.intake.rules import DEFAULT_RULES
+from leadloom.intake.rules import DEFAULT_RULES, TriageRules
 from leadloom.plans.catalogue import PLANS
 from leadloom.sales.dashboard import CrmExport, publish_dashboard
 from leadloom.sales.ingest import DIMENSIONS, DealUploads, load_dimensions
@@ -32,6 +32,8 @@ from leadloom.sources.tables import Tables
 from leadloom.streaming import intake, monitoring, sales
 from leadloom.streaming.job import EVERY_MINUTE
 
+log = logging.getLogger(__name__)
+
 STREAM_JOBS = {
     "raw-intake": intake.RawIntake,
     "rule-triage": intake.RuleTriage,
@@ -79,8 +81,8 @@ def _dashboard(args: argparse.Namespace) -> None:
 
 def _triage(args: argparse.Namespace) -> None:
     """Triage an exported intake sheet by the rules."""
-    spark, rules = build_session(), replace(DEFAULT_RULES, flag_reading=FlagReading(args.flags))
-    triage_sheet(spark, args.input, args.output, args.format, rules)
+    spark = build_session()
+    triage_sheet(spark, args.input, args.output, args.format, _rules(args))
     print(current_folder(spark, f"{args.output}/results"))
 
 
@@ -91,7 +93,9 @@ def _triage_with_model(args: argparse.Namespace) -> None:
         items = latest_sweep(spark.read.schema(schemas.INTAKE_SWEEPS).parquet(args.input))
     else:
         items = read_sheet(spark, args.input, args.format)
-    triage_with_model(items, args.output, _backend(spark, args), args.retries)
+    results = triage_with_model(items, args.output, _backend(spark, args), args.retries, FlagReading(args.flags))
+    counts = dict(results.groupBy("is_valid").count().collect())
+    log.info("%d leads got a valid result and %d were rejected", counts.get(True, 0), counts.get(False, 0))
     print(current_folder(spark, f"{args.output}/results"))
 
 
@@ -100,7 +104,9 @@ def _stream(args: argparse.Namespace) -> None:
     spark, job_type = build_session(), STREAM_JOBS[args.job]
     tables = Tables(spark, args.input, args.files_per_batch)
     if job_type is intake.ModelTriage:
-        job = job_type(spark, args.output, _backend(spark, args), args.retries)
+        job = job_type(spark, args.output, _backend(spark, args), args.retries, FlagReading(args.flags))
+    elif "rules" in inspect.signature(job_type).parameters:
+        job = job_type(spark, args.output, _rules(args))
     elif job_type is sales.RegionalKpis:
         job = job_type(spark, args.output, tables["sales_teams"])
     else:
@@ -139,6 +145,10 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name}: {plan.purpose}")
 
 
+def _rules(args: argparse.Namespace) -> TriageRules:
+    return replace(DEFAULT_RULES, flag_reading=FlagReading(args.flags))
+
+
 def _backend(spark: SparkSession, args: argparse.Namespace) -> Backend:
     if args.replay:
         return ReplayBackend(spark.read.schema(schemas.MODEL_REPLIES).parquet(args.replay))
@@ -169,7 +179,6 @@ def _parser() -> argparse.ArgumentParser:
 
     triage = command("triage", _triage)
     triage.add_argument("--format", choices=SHEET_FORMATS, default="csv")
-    triage.add_argument("--flags", choices=[reading.value for reading in FlagReading], default="lexical")
 
     with_model = command("triage-with-model", _triage_with_model)
     with_model.add_argument("--format", choices=[*SHEET_FORMATS, "sweeps"], default="csv")
@@ -182,6 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most files that a batch takes from one table")
     _add_backend_options(stream)
 
+    readings = [reading.value for reading in FlagReading]
+    for options in (triage, with_model, stream):
+        options.add_argument("--flags", choices=readings, default="lexical", help="how yes/no cells are read")
+
     command("load-uploads", _load_uploads)
     dimensions = command("load-dimensions", _load_dimensions)
     dimensions.add_argument("--tables", nargs="+", default=DIMENSIONS, help="names of the CSV files, without .csv")

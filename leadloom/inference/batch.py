@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.cells import FlagReading
 from leadloom.inference.backends import Backend
 from leadloom.inference.calls import ModelCalls, outcomes
 from leadloom.inference.prompts import with_prompt
@@ -19,7 +20,13 @@ ACCEPTED = record(_OUTCOME, output=TRIAGE_RESULT)
 REJECTED = record(_OUTCOME, errors=TEXT_LIST, raw_response=TEXT, error_message=TEXT)
 
 
-def triage_with_model(items: DataFrame, output_dir: str, backend: Backend, max_retries: int = 1) -> DataFrame:
+def triage_with_model(
+    items: DataFrame,
+    output_dir: str,
+    backend: Backend,
+    max_retries: int = 1,
+    reading: FlagReading = FlagReading.LEXICAL,
+) -> DataFrame:
     """Have the model triage raw ``items`` and return one row for each, valid or not.
 
     Below ``output_dir``, ``results`` gets the valid results as JSON lines and ``rejected`` the items that stayed
@@ -29,7 +36,7 @@ def triage_with_model(items: DataFrame, output_dir: str, backend: Backend, max_r
     if "item_id" not in items.columns:
         items = items.withColumn("item_id", F.col("row_number"))
     model = ModelCalls(backend, f"{output_dir}/calls/{uuid.uuid4().hex}")
-    final = outcomes(model.ask(with_prompt(items), max_retries))
+    final = outcomes(model.ask(with_prompt(items, reading), max_retries))
     accepted = publish(final.where("is_valid").select(*ACCEPTED.names), f"{output_dir}/results", file_format="json")
     rejected = publish(final.where("NOT is_valid").select(*REJECTED.names), f"{output_dir}/rejected")
     return all_results(accepted, rejected, *_OUTCOME.names)

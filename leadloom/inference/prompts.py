@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.cells import FlagReading
 from leadloom.functions.strict_json import row_as_json
 from leadloom.intake.profiles import normalize
 from leadloom.intake.rules import INSTRUMENTS
@@ -32,9 +33,9 @@ def profile_prompt(heading: str = PROFILE_HEADING) -> Column:
     return F.concat(F.lit(f"{heading}\n"), row_as_json(*INTAKE_SHEET.names))
 
 
-def with_prompt(raw: DataFrame) -> DataFrame:
+def with_prompt(raw: DataFrame, reading: FlagReading = FlagReading.LEXICAL) -> DataFrame:
     """Replace the cells by the ``prompt`` for the cleaned profile and the struct ``input`` of the raw cells."""
-    profiles = normalize(raw.withColumn("input", F.struct(*CELLS)))
+    profiles = normalize(raw.withColumn("input", F.struct(*CELLS)), reading)
     return profiles.withColumn("prompt", profile_prompt()).drop(*CELLS)
 
 

@@ -32,7 +32,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._existing(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: first the files it has, then those that land anywhere below its folder."""
@@ -44,7 +44,12 @@ class Tables:
         if paths.is_file(self.spark, self.path(name)):
             # The file source takes a folder or a glob, so a lone file is given as a glob of itself.
             return reader.parquet(self.path(f"{{{name}}}"))
-        return reader.parquet(self.path(name))
+        return reader.parquet(self._existing(name))
+
+    def _existing(self, name: str) -> str:
+        if not paths.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"No table at {self.path(name)}")
+        return self.path(name)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.functions.cells import FlagReading
 from leadloom.inference.backends import Backend
 from leadloom.inference.batch import ACCEPTED, REJECTED, all_results
 from leadloom.inference.calls import ModelCalls, outcomes
@@ -128,10 +129,18 @@ class ModelTriage(BatchingJob):
     with their last reply, and ``calls`` the evidence. A batch that is replayed reuses its stored calls.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, backend: Backend, max_retries: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        backend: Backend,
+        max_retries: int = 1,
+        reading: FlagReading = FlagReading.LEXICAL,
+    ):
         super().__init__(spark, folder)
         self.backend = backend
         self.max_retries = max_retries
+        self.reading = reading
         origin = record(origin=TEXT)
         self.accepted = BatchLog(spark, f"{folder}/results", record(origin, ACCEPTED), file_format="json")
         self.rejected = BatchLog(spark, f"{folder}/rejected", record(origin, REJECTED))
@@ -141,7 +150,7 @@ class ModelTriage(BatchingJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         model = ModelCalls(self.backend, f"{self.folder}/calls", batch_id)
-        final = outcomes(model.ask(with_prompt(rows), self.max_retries))
+        final = outcomes(model.ask(with_prompt(rows, self.reading), self.max_retries))
         self.accepted.append(batch_id, final.where("is_valid"))
         self.rejected.append(batch_id, final.where("NOT is_valid"))
 

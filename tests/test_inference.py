@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom.cli import main
+from leadloom.functions.cells import FlagReading
 from leadloom.inference.backends import ClientBackend
 from leadloom.inference.batch import triage_with_model
 from leadloom.inference.calls import ModelCalls, evidence, repair_logged_replies
@@ -75,6 +76,7 @@ def test_a_prompt_holds_the_whole_cleaned_row(spark):
     prompt = with_prompt(raw).first().prompt
     profile = dict(zip(INTAKE_SHEET.names, (2, name, 45, None, False, True, False)))
     assert prompt == "Client Profile to Analyze:\n" + json.dumps(profile, separators=(",", ":"), ensure_ascii=False)
+    assert '"has_children":true' in with_prompt(raw, FlagReading.TRUTHY).first().prompt
 
 
 def test_the_system_message_names_every_instrument_and_field():
@@ -139,12 +141,14 @@ def test_logged_replies_can_be_repaired_by_a_live_model(spark, backend, tmp_path
     assert len(calls_made(tmp_path)) == 3
 
 
-def test_the_command_line_needs_a_backend_and_can_replay_a_log(spark, odd_dir, tmp_path):
+def test_the_command_line_needs_a_backend_and_can_replay_a_log(spark, odd_dir, tmp_path, caplog):
     command = ["triage-with-model", f"{odd_dir}/intake_sweeps.parquet", str(tmp_path), "--format", "sweeps"]
     with pytest.raises(SystemExit, match="--replay"):
         main(command)
     main([*command, "--replay", f"{odd_dir}/model_replies.parquet"])
-    assert read_output(spark, f"{tmp_path}/results", "json").where("output.urgency_flag IS NOT NULL").count() > 0
+    valid = read_output(spark, f"{tmp_path}/results", "json").where("output.urgency_flag IS NOT NULL").count()
+    rejected = read_output(spark, f"{tmp_path}/rejected").count()
+    assert valid > 0 and f"{valid} leads got a valid result and {rejected} were rejected" in caplog.text
 
 
 def chat_client(statuses: list[int], seen: list) -> ChatClient:

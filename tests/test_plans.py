@@ -58,3 +58,8 @@ def test_the_command_line_passes_dates_to_the_plans_that_take_them(spark, odd_di
     assert_matches_sql(read_output(spark, str(tmp_path)), statement, odd_dir)
     with pytest.raises(SystemExit, match="takes no such date"):
         main(["run", "kpi_headline", odd_dir, str(tmp_path), "--as-of", "2025-01-01"])
+
+
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No table at .*deals.parquet"):
+        main(["run", "kpi_headline", str(tmp_path), str(tmp_path / "out")])

@@ -148,3 +148,9 @@ def test_the_command_line_drains_a_job_file_by_file(spark, odd_dir, landing, tmp
     job = intake.ModelTriage(spark, str(tmp_path / "job"), backend=None)
     assert job.accepted.batch_ids() == [0, 1]
     assert_final(job, "stream_triage_with_model", odd_dir)
+
+
+def test_the_command_line_passes_the_flag_reading_to_a_job(spark, landing, tmp_path):
+    land(landing, "intake_sweeps", [(1, 2, datetime(2024, 7, 8), "Ann", "30", None, None, None, "FALSE")])
+    main(["stream", "sweep-triage", landing.folder, str(tmp_path / "job"), "--drain", "--flags", "truthy"])
+    assert intake.SweepTriage(spark, str(tmp_path / "job")).read().first().urgency_flag == "High"
