@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from leadloom.operators.sizes import fits_broadcast
+from leadloom.operators.sizes import fits_broadcast, looks_small
 from leadloom.session import parallelism
 
 # A key is hot if it has a quarter of a task's fair share of the rows, and at least this share. So there are
@@ -17,29 +18,47 @@ MIN_HOT_SHARE = 0.001
 MAX_SALTS = 512
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int | None = None
+) -> DataFrame:
     """Equi-join ``rows`` to ``table``; ``how`` is left, inner, left_semi or left_anti.
 
-    A table that is known to be small is broadcast. Otherwise both sides are shuffled, and each hot key of
-    ``rows`` is spread over many tasks, every one of which gets a copy of that key's rows of ``table``. Finding
-    the hot keys takes one more pass over the keys of ``rows``.
+    A table that measures no more than ``broadcast_bytes``, or else the session's limit, is broadcast. Otherwise
+    both sides are shuffled, and each hot key of ``rows`` is spread over many tasks, every one of which gets a copy
+    of that key's rows of ``table``. Finding the hot keys takes one more pass over the keys of ``rows``, so rows
+    that are costly to compute should be stored first.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps rows of its left side only, so it cannot be a {how} join")
-    if fits_broadcast(table):
+    if fits_broadcast(table, broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
-    if fits_broadcast(rows):
+    wanted = rows.select(*keys)
+    if looks_small(rows) and fits_broadcast(wanted):
         # Too few rows for any key to overload a task, and most of the table can be dropped where it lies.
-        needed = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-        return rows.join(needed, list(keys), how)
+        needed = table.join(F.broadcast(wanted), list(keys), "left_semi")
+        return rows.join(_shuffled(needed), list(keys), how)
 
     tasks = parallelism(rows.sparkSession)
     salts = min(tasks, MAX_SALTS)
     is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys, share=max(0.25 / tasks, MIN_HOT_SHARE)))
-    # The partition number, unlike a random salt, is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(_scatter(rows, keys), salts)).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(table.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(_shuffled(table.withColumn("_salt", F.explode(copies))), [*keys, "_salt"], how).drop("_salt")
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """A table that is too large to broadcast, marked so where Spark's own estimate says otherwise."""
+    return table.hint("merge") if looks_small(table) else table
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of a row's partition and of its first plain column beside the keys, which is usually its id.
+
+    Unlike a random number it is the same when a lost task runs again. The partition spreads rows that are copies
+    of each other, and the column those that arrive together.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    return F.hash(F.spark_partition_id(), *[F.col(f"`{name}`") for name in plain if name not in keys][:1])
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:

@@ -8,12 +8,11 @@ The sample only balances the work: results are exact wherever the cuts fall.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import with_evaluated
 from leadloom.operators.sizes import sized
 from leadloom.session import parallelism
+from leadloom.workspace import materialize_and_measure
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 16_384
@@ -104,26 +104,27 @@ def following(value: Column) -> GroupFunction:
 
 
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted ascending by ``order``, which must not tie within a group.
+    """Rows grouped by ``keys`` and sorted ascending by ``order``, then by ``tie_break``.
 
-    Without keys the table is one group. Constructing the object samples ``rows`` to find the large groups; it
-    can then annotate those rows or any others that are spread much like them.
+    Only rows that are equal throughout may tie on both. Groups are cut by ``order`` alone, so long values belong
+    in ``tie_break``. Without keys the table is one group. Constructing the object samples ``rows`` to find the
+    large groups; it can then annotate those rows or any others that are spread much like them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tie_break: Sequence[str] = ()):
         self._keys = list(keys)
-        self._order = list(order)
+        self._order = [*order, *tie_break]
         self._point = F.struct(*keys, *order)
         self._group = F.xxhash64(*keys) if keys else F.lit(0)
 
-        points = rows.select(*keys, *order, self._group.alias("_group"))
-        cuts = _sample_cuts(points)
+        cuts = _sample_cuts(rows.select(self._point.alias("point"), self._group.alias("group")))
+        stored, seen = materialize_and_measure(cuts, groups=F.first(F.to_json("cuts.group")))
+        cuts_per_group = Counter(json.loads(seen["groups"]))
         # A group that holds one cut at most is no larger than two slices, and stays whole.
-        self._large_groups = [group for group, hits in Counter(cuts["_group"].to_pylist()).items() if hits > 1]
-        self._cut_count = len(cuts)
+        self._large_groups = [group for group, hits in cuts_per_group.items() if hits > 1]
+        self._cut_count = cuts_per_group.total()
         # As a subquery the cuts are sent to the tasks once, where a literal would be copied all over the plan.
-        cut_table = rows.sparkSession.createDataFrame(cuts, points.schema)
-        self._cuts = cut_table.agg(F.sort_array(F.collect_list(self._point))).scalar()
+        self._cuts = stored.select("cuts.point").scalar()
 
     def annotate(self, rows: DataFrame, **functions: GroupFunction) -> DataFrame:
         """Add one column per function. Rows of large groups are read twice, so costly ones should be stored."""
@@ -166,12 +167,12 @@ class OrderedGroups:
         return summaries.select(F.struct(*self._keys, _SLICE).alias("_into"), F.struct(*received).alias("_carried"))
 
 
-def _sample_cuts(points: DataFrame) -> pa.Table:
-    """Evenly spaced rows of a sorted sample, whose size depends on the cluster and not on the data."""
+def _sample_cuts(points: DataFrame) -> DataFrame:
+    """One array of evenly spaced rows of a sorted sample, whose size depends on the cluster and not on the data."""
     wanted = min(SLICES_PER_TASK * parallelism(points.sparkSession), MAX_SLICES) * SAMPLES_PER_SLICE
     drawn = points.sample(min(1.0, wanted / max(points.count(), 1)), seed=0)
-    sample = drawn.orderBy(*points.columns).limit(2 * wanted).toArrow()
-    return sample.take(np.arange(SAMPLES_PER_SLICE - 1, len(sample), SAMPLES_PER_SLICE))
+    sample = F.sort_array(F.collect_list(F.struct(*points.columns)))
+    return drawn.agg(F.filter(sample, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0).alias("cuts"))
 
 
 def annotate_groups(

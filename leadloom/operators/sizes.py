@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from leadloom.session import parallelism
 from leadloom.workspace import materialize
@@ -11,6 +13,11 @@ from leadloom.workspace import materialize
 FEW_TASKS_BYTES = 16 * 2**20
 # The least compressed input that is worth a task of its own for costly work.
 TASK_BYTES = 48 * 2**10
+# What a row and each of its values take in memory, apart from the content of strings and arrays.
+SLOT_BYTES = 8
+REMEMBERED_SIZES = 1024
+
+_measured: dict[tuple, int] = {}
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -18,10 +25,46 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+def measured_bytes(table: DataFrame) -> int:
+    """What the rows of ``table`` take in memory, by a pass over them. The same view of the same files is read once."""
+    key = (table.sparkSession.sparkContext.applicationId, table.semanticHash(), estimated_bytes(table))
+    key += (hash(frozenset(table.inputFiles())),)
+    size = _measured.get(key)
+    if size is None:
+        rows = table.select(F.struct("*").alias("row"))
+        size = rows.coalesce(1).agg(F.sum(_value_bytes(F.col("row"), table.schema))).first()[0] or 0
+        if len(_measured) >= REMEMBERED_SIZES:
+            _measured.clear()
+        _measured[key] = size
+    return size
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, (ArrayType, MapType)):
+        content = F.size(value) * SLOT_BYTES + F.octet_length(value.cast("string"))
+    else:
+        content = F.lit(0)
+    return SLOT_BYTES + F.coalesce(content, F.lit(0))
+
+
+def broadcast_limit(table: DataFrame) -> int:
+    """The ``spark.sql.autoBroadcastJoinThreshold`` of the table's session, in bytes."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def looks_small(table: DataFrame) -> bool:
+    """Whether Spark would broadcast ``table`` by its estimate, which for compressed files can be far too low."""
+    return estimated_bytes(table) <= broadcast_limit(table)
+
+
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``table`` is within ``limit`` bytes, or else the session's, both as estimated and as measured."""
+    limit = broadcast_limit(table) if limit is None else limit
+    return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -30,7 +73,7 @@ def sized(table: DataFrame) -> DataFrame:
     An aggregate is estimated to be about as large as its input. Unless that is already small, the table is
     written out, so that a short result is broadcast and the other side of the join is never shuffled.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if looks_small(table) else materialize(table)
 
 
 def spread(rows: DataFrame) -> DataFrame:

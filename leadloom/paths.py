@@ -22,6 +22,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Refuses one that is already there."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
@@ -35,3 +51,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` ahead of time. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

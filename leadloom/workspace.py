@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +15,8 @@ from leadloom import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may fall back to a temporary one."""
@@ -18,10 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='leadloom-')}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -30,14 +40,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that lasts until the application ends.
+    """Compute ``rows`` once, into a table in the shared folder.
 
     Unlike a cache, the table survives the loss of executors. Unlike a checkpoint, it is read by column and
-    has a known size, which later joins use to decide on broadcasting.
+    has a known size, which later joins use to decide on broadcasting. It lasts until the enclosing
+    :func:`temporary_tables` block ends, or else the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "temporary")
     paths.make_temporary_folder(spark, folder)
+    _made_in_block.get([]).append(folder)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -47,3 +59,19 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     table = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return table, observation.get
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized within the block when it ends.
+
+    The block is given a :func:`materialize` of its own, for a result that is to outlast it.
+    """
+    outside, made = copy_context(), []
+    token = _made_in_block.set(made)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            paths.remove_temporary_folder(spark, folder)
