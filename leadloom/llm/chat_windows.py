@@ -136,7 +136,7 @@ def _choose_spans(max_tokens: int, history_tokens: int) -> Column:
     def add_turn(windows: Column, index: Column) -> Column:
         turn = turns[index]
         current = F.try_element_at(windows, F.lit(-1))
-        fits = turn["end"] - turns[current["history"]]["start"] <= room
+        fits = turn["end"] - F.get(turns, current["history"])["start"] <= room
         earliest = F.greatest(turn["start"] - history_tokens, turn["end"] - room)
         history = F.least(index, F.size(F.filter(turns, lambda other: other["start"] < earliest)))
         opened = F.array_append(windows, window(history, index))

@@ -62,8 +62,7 @@ ALLOW_LIST = (
     # Numbers, and words or names in one case with only separators between them
     r"^([0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+)$",
     # Identifiers, paths and slugs: real words, with numbers only on their own or at the end of one
-    r"^(?=.{0,200}$)(?>[A-Z]?[a-z]{3,}|[A-Z][a-z](?=[A-Z][a-z]{2})|(?<![^/_-])[a-z]+(?=\d*([/_-]|$))|\d+(?=[/_-]|$)"
-    r"|[/_-])+$",
+    r"^(?:[A-Za-z][a-z]++|\d++(?![A-Za-z])|[/_-])++$",
     # Placeholders and spelled-out alphabets
     r"(?i)example|placeholder|abcdefgh|01234567",
     # Subresource integrity hashes, which are public
@@ -163,7 +162,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     def slide(symbols: Column) -> Column:
         def step(before: Column, place: Column) -> Column:
             counts, entering, leaving = before["counts"], symbols[place], F.get(symbols, place - window)
-            lost = F.coalesce(gain[counts[leaving] - 1], F.lit(0.0))
+            lost = F.when(place >= window, gain[counts[leaving] - 1]).otherwise(0.0)
             total = before["total"] + gain[counts[entering]] - lost
             updated = F.transform(
                 counts,
