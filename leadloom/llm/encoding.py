@@ -61,6 +61,8 @@ class Encoder:
         joined = b"".join(texts)
         text_offsets = np.cumsum([0, *map(len, texts)])
         is_cut = _safe_cuts(joined)
+        # What follows a text's last byte belongs to the next text, and must not cause a cut before it.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
