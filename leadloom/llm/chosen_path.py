@@ -52,7 +52,7 @@ class Forest:
     def shared_branches(self, sets: DataFrame) -> DataFrame:
         """The first level of all trees: ``doc_id``, ``node`` and its ``size``, for the nodes that hold several sets."""
         roots = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
-        places = self._branch(roots)
+        places = self.branch(roots)
         shared = places.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         return materialize(lookup_join(places, materialize(shared), ["node"], "inner"))
 
@@ -73,7 +73,7 @@ class Forest:
             crowded = lookup_join(places, nodes.where(is_crowded).select("node"), ["node"], "left_semi")
             paths = crowded.groupBy("doc_id", "label").agg(F.collect_list("node").alias("nodes"))
             sets = materialize(sets.select("doc_id", "signature").join(paths, "doc_id"))
-            places = self._branch(sets.select("doc_id", "label", "signature", F.explode("nodes").alias("node")))
+            places = self.branch(sets.select("doc_id", "label", "signature", F.explode("nodes").alias("node")))
         return union_all(finished)
 
     def tiles(self, leaves: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class Forest:
         tile = F.xxhash64("node", F.least("block", "partner"), F.greatest("block", "partner"))
         return paired.where(F.col("block") != F.col("partner")).select(tile.alias("tile"), "doc_id", "label")
 
-    def _branch(self, places: DataFrame) -> DataFrame:
+    def branch(self, places: DataFrame) -> DataFrame:
         """Replace each ``node`` by the children that the row's ``signature`` leads to."""
         width = F.floor(1 / self.threshold + F.pmod(F.xxhash64("node"), _DRAWS) / _DRAWS)
         chosen = places.withColumn("choice", F.explode(F.sequence(F.lit(1), width)))

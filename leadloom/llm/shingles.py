@@ -62,6 +62,7 @@ def are_similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
         holds = np.zeros((len(sets), places.max(initial=0) + 1), np.float32)
         holds[rows, places] = 1
         common += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(common, sizes)
     needed = Fraction(threshold).limit_denominator(10_000)
     return (common > 0) & (common * needed.denominator >= (sizes[:, None] + sizes - common) * needed.numerator)
 
