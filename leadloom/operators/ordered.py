@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import with_evaluated
-from leadloom.operators.sizes import sized
+from leadloom.operators.sizes import fits_broadcast, sized
 from leadloom.session import parallelism
 from leadloom.workspace import materialize_and_measure
 
@@ -184,6 +184,8 @@ def annotate_groups(
 
 def with_rank(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add 1 plus the number of rows with a smaller non-null ``value``. Ties, however many, are ranked as one row."""
+    if fits_broadcast(rows):
+        return rows.withColumn(name, F.rank().over(Window.orderBy(value)).cast("long"))
     valued = rows.withColumn("_value", value)
     ties = valued.groupBy("_value").count()
     counted = annotate_groups(ties, [], ["_value"], through=running_sum(F.col("count")))

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or back quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def project(rows: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
     """Keep ``columns``, in that order, and give some of them new names."""
     return rows.select(*columns).withColumnsRenamed(dict(renames or {}))

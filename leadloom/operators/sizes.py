@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from leadloom.operators.relational import named
 from leadloom.session import parallelism
 from leadloom.workspace import materialize
 
@@ -25,20 +26,25 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """What the rows of ``table`` take in memory, by a pass over them. The same view of the same files is read once."""
+def _measured_bytes(table: DataFrame) -> int:
+    """What a table that looks small takes in memory. The same view of the same files is measured only once."""
     key = (table.sparkSession.sparkContext.applicationId, table.semanticHash(), estimated_bytes(table))
     key += (hash(frozenset(table.inputFiles())),)
     size = _measured.get(key)
     if size is None:
-        rows = table.select(F.struct("*").alias("row"))
-        size = rows.coalesce(1).agg(F.sum(_value_bytes(F.col("row"), table.schema))).first()[0] or 0
+        size = table.coalesce(1).agg(total_bytes(table)).first()[0]
         if len(_measured) >= REMEMBERED_SIZES:
             _measured.clear()
         _measured[key] = size
     return size
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: what the rows of ``table`` take in memory."""
+    row = sum((_value_bytes(named(field.name), field.dataType) for field in table.schema), F.lit(SLOT_BYTES))
+    return F.coalesce(F.sum(row), F.lit(0))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
@@ -64,7 +70,7 @@ def looks_small(table: DataFrame) -> bool:
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     """Whether ``table`` is within ``limit`` bytes, or else the session's, both as estimated and as measured."""
     limit = broadcast_limit(table) if limit is None else limit
-    return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
+    return estimated_bytes(table) <= limit and _measured_bytes(table) <= limit
 
 
 def sized(table: DataFrame) -> DataFrame:

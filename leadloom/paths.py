@@ -44,6 +44,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The length of a file, or of each file in a folder."""
+    file_system, location = _resolve(spark, path)
+    return [status.getLen() for status in file_system.listStatus(location)]
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. Refuses one that is already there."""
     file_system, location = _resolve(spark, path)

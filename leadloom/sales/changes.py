@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from leadloom.functions.dates import month_label, month_start
 from leadloom.functions.numbers import rounded_percent, sum_money
-from leadloom.operators.relational import last_per_key, require, union_all
-from leadloom.sales.deals import closed, has_known_stage, is_won
+from leadloom.operators.relational import union_all
+from leadloom.sales.deals import closed, has_known_stage, in_offices, is_won
 from leadloom.schemas import DEAL_FIELDS, DEALS, FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
 from leadloom.sources.stores import KeyedTable, TotalsTable
 
@@ -27,31 +27,38 @@ MONTHLY_SUMS = record(close_month=TEXT, deals=LONG, wins=LONG, revenue=MONEY_TOT
 class DealLedger:
     """The stored state of every deal, limited to ``fields``.
 
-    A deleted deal stays as a marker, so that an older change arriving later cannot bring it back.
+    A deleted deal stays as a marker, so that an older change arriving later cannot bring it back. Each change is stored
+    with the state that it ``replaced``, so that what follows from it needs no second look at the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = tuple(DEAL_FIELDS.names)):
         self._fields = list(fields)
-        deal = StructType([DEALS[name] for name in ("opportunity_id", *fields)])
-        self._schema = record(deal, last_change_id=LONG, last_changed_at=TIME, is_deleted=FLAG)
-        self._table = KeyedTable(spark, path, self._schema, ["opportunity_id"])
+        deal = StructType([DEALS[name] for name in fields])
+        self._state = record(deal, last_change_id=LONG, last_changed_at=TIME, is_deleted=FLAG)
+        schema = record(record(opportunity_id=TEXT), self._state, replaced=deal)
+        self._table = KeyedTable(spark, path, schema, ["opportunity_id"])
 
     def load(self, deals: DataFrame) -> None:
         """Start from the export. Does nothing once the ledger is in use."""
-        unchanged = {"last_change_id": F.lit(None), "last_changed_at": F.lit(None), "is_deleted": F.lit(False)}
-        self._table.load(deals.withColumns(unchanged))
+        unchanged = dict.fromkeys(["last_change_id", "last_changed_at", "replaced"], F.lit(None))
+        self._table.load(deals.withColumns(unchanged | {"is_deleted": F.lit(False)}))
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Store those of ``changes`` that are newer than the state of their deal."""
         if self._table.has(batch_id):
             return
         incoming = changes.withColumnsRenamed({name: f"last_{name}" for name in CHANGE_ORDER})
-        # Only deals that changed before can outrank a change. The scan skips the export by its statistics.
-        rivals = require(self._table.versions(changes), "last_change_id")
-        is_stored = F.col("batch_id").isNotNull()
-        candidates = union_all([incoming.select(*self._schema.names), rivals])
-        newest = last_per_key(candidates, ["opportunity_id"], ["last_changed_at", "last_change_id", is_stored])
-        self._table.upsert(batch_id, newest.where(~is_stored))
+        is_stored = F.col("batch_id").isNotNull().alias("is_stored")
+        recency = F.struct("last_changed_at", "last_change_id", is_stored)
+        newest = F.max_by(F.struct(*self._state.names, is_stored), recency)
+        replaced = F.max_by(F.when(~F.col("is_deleted"), F.struct(*self._fields)), "batch_id")
+        merged = (
+            union_all([incoming.select("opportunity_id", *self._state.names), self._table.versions(changes)])
+            .groupBy("opportunity_id")
+            .agg(newest.alias("newest"), replaced.alias("replaced"))
+            .select("opportunity_id", "newest.*", "replaced")
+        )
+        self._table.upsert(batch_id, merged.where(~F.col("is_stored")))
 
     def current(self) -> DataFrame:
         """The deals that exist now, with the change that last set each."""
@@ -60,11 +67,9 @@ class DealLedger:
 
     def movements(self, batch_id: int) -> DataFrame:
         """What the newest batch did: the states it ended with ``sign`` -1 and those it began with +1."""
-        states = {-1: self._table.replaced_by(batch_id), 1: self._table.changed_by(batch_id)}
-        return union_all(
-            rows.where(~F.col("is_deleted")).select(*self._fields, F.lit(sign).alias("sign"))
-            for sign, rows in states.items()
-        )
+        begun = F.when(~F.col("is_deleted"), F.struct(*self._fields))
+        states = F.array(F.col("replaced").withField("sign", F.lit(-1)), begun.withField("sign", F.lit(1)))
+        return self._table.changed_by(batch_id).select(F.inline(states)).where(F.col("sign").isNotNull())
 
 
 class DealSummary(ABC):
@@ -133,6 +138,21 @@ class MonthlyKpis(DealSummary):
         return with_win_rate(super().current())
 
 
+class OfficeKpis(MonthlyKpis):
+    """Win rate and revenue per office and close month. A deal that is handed over moves to its new agent's office."""
+
+    fields = ("sales_agent", *MonthlyKpis.fields)
+    keys = ("regional_office", "close_month")
+    schema = record(record(regional_office=TEXT), MONTHLY_SUMS)
+
+    def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
+        super().__init__(spark, folder)
+        self._teams = teams
+
+    def sums(self, signed_deals: DataFrame) -> DataFrame:
+        return monthly_sums(in_offices(closed(signed_deals, "close_date"), self._teams), "regional_office")
+
+
 class AgentFunnel(DealSummary):
     """The number of deals that each agent has in each stage."""
 

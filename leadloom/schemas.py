@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -34,6 +36,12 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def dates_as_text(schema: StructType) -> StructType:
+    """``schema`` for a file whose dates are parsed in a later step."""
+    return record(**{field.name: TEXT if field.dataType == DATE else field.dataType for field in schema})
+
+
+DEAL_DATES = ("engage_date", "close_date")
 DEAL_FIELDS = record(
     sales_agent=TEXT,
     product=TEXT,
@@ -67,6 +75,15 @@ RAW_CELLS = record(**dict.fromkeys(CELLS, TEXT))
 INTAKE_SHEET = record(record(row_number=LONG), RAW_CELLS)
 INTAKE_FEED = record(record(item_id=LONG, row_number=LONG, polled_at=TIME), RAW_CELLS)
 INTAKE_SWEEPS = record(record(item_id=LONG, row_number=LONG, swept_at=TIME), RAW_CELLS)
+# What the poll and the sweeps add to a sheet row when they read it.
+READING_COLUMNS = ("item_id", "origin", "polled_at", "swept_at", "read_at")
+
+
+def further_cells(columns: Sequence[str]) -> list[str]:
+    """Those of a sheet's columns that go beyond the usual ones. A table with an ``item_id`` holds readings of one."""
+    usual = [*INTAKE_SHEET.names, *(READING_COLUMNS if "item_id" in columns else ())]
+    return [name for name in columns if name not in usual]
+
 
 TRIAGE_RESULT = record(client_name=TEXT, recommended_instruments=TEXT_LIST, rationale=TEXT, urgency_flag=TEXT)
 MODEL_REPLIES = record(

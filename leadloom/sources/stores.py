@@ -1,80 +1,168 @@
 """Tables that grow by whole batches, so that a replayed or interrupted batch does no harm.
 
 A batch is a folder of its own and counts only once Spark has marked its write as complete. Complete batches
-are never changed or removed. Each table has one writer at a time.
+are never changed or removed, but from time to time they are folded into a larger folder that is read in their place.
+So the folders that a table lists and reads stay few however long it is written to. Each table has one writer at a
+time, which brings its batches in ascending order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom import paths
 from leadloom.operators.relational import last_per_key, union_all
-from leadloom.operators.sizes import estimated_bytes, fits_broadcast
+from leadloom.operators.sizes import estimated_bytes, sized, total_bytes
 from leadloom.schemas import LONG, record
+from leadloom.session import parallelism
 from leadloom.sources.outputs import current_folders, folder_number, write_version
 from leadloom.sources.tables import no_rows
-from leadloom.workspace import materialize
+from leadloom.workspace import materialize, materialize_and_measure
 
 # The batch id of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_LOAD = -1
 BATCHES_PER_COMPACTION = 32
 # A snapshot is rewritten only once the changes since have grown to this share of its size.
 REWRITE_SHARE = 0.25
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS = 8
+# Keys hash to this many slots. The number of buckets is a power of two, so a key's slot tells its bucket.
+SLOTS = 2**20
+# The most that a lookup broadcasts at once.
+KEY_BYTES = 32 * 2**20
 
 _ANY = "*"
+_LAYOUT = ("buckets", "bucket")
+
+
+class _Generation(NamedTuple):
+    """A complete write that holds a table's batches up to ``through``."""
+
+    number: int = 0
+    through: int = INITIAL_LOAD - 1
+    folder: str | None = None
+
+
+class _Generations:
+    """Writes that are numbered from 1 without gaps, so that the newest is found without listing them all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def get(self, number: int) -> _Generation | None:
+        for output, folder in current_folders(self._spark, f"{self._path}/generation={number}/through=*").items():
+            return _Generation(number, folder_number(output), folder)
+        return None
+
+    def newest(self) -> _Generation:
+        beyond = 1
+        while self.get(beyond):
+            beyond *= 2
+        first_absent = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self.get(number))
+        return self.get(first_absent - 1) if first_absent > 1 else _Generation()
+
+    def add(self, through: int, rows: DataFrame, **layout) -> None:
+        write_version(rows, f"{self._path}/generation={self.newest().number + 1}/through={through}", **layout)
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema.toNullable()])
 
 
 class BatchLog:
-    """An append-only table with one folder per batch, ``<path>/batch_id=<n>``."""
+    """An append-only table. Every ``fold_every`` batches are folded into one folder, and as many of those again."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        fold_every: int = BATCHES_PER_COMPACTION,
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._format = file_format
+        self._fold_every = max(fold_every, 2)
+        self._folds = _Generations(spark, f"{path}/folded")
 
     def batch_ids(self) -> list[int]:
-        """The complete batches, in ascending order."""
-        return sorted(self._folders())
+        """The complete batches since the last fold, in ascending order."""
+        return sorted(self._recent(self._folds.newest()))
 
     def last_batch_id(self) -> int:
         """The id of the newest complete batch, and at least that of the initial load."""
-        return max(self._folders(), default=INITIAL_LOAD)
+        fold = self._folds.newest()
+        return max(INITIAL_LOAD, fold.through, *self._recent(fold))
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is complete."""
-        return bool(self._folders(batch_id))
+        fold = self._folds.newest()
+        return batch_id <= fold.through or bool(self._recent(fold, batch_id))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as the batch, unless it is already complete."""
-        if self.has(batch_id):
+        fold = self._folds.newest()
+        recent = self._recent(fold)
+        if batch_id <= fold.through or batch_id in recent:
             return
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        write_version(typed, f"{self._path}/batch_id={batch_id}", file_format=self._format)
+        if len(recent) >= self._fold_every:
+            reach = fold.number + 1 - self._span(fold.number + 1)
+            absorbed = [earlier for earlier in self._live_folds(fold) if earlier.number > reach]
+            self._folds.add(max(recent), self._load(fold, recent, absorbed).hint("rebalance"), file_format=self._format)
+            fold = self._folds.newest()
+        folder = f"{self._recent_path(fold)}/batch_id={batch_id}"
+        write_version(_typed(rows, self._schema), folder, file_format=self._format)
 
     def read(self, batch_id: int | str = _ANY) -> DataFrame:
         """The rows of all complete batches, or of the given one, with their ``batch_id``."""
-        folders, schema = list(self._folders(batch_id).values()), record(self._schema, batch_id=LONG)
-        if not folders:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).format(self._format).option("basePath", self._path)
-        return reader.load(folders).select(*schema.names)
+        fold = self._folds.newest()
+        is_recent = batch_id != _ANY and batch_id > fold.through
+        rows = self._load(fold, self._recent(fold, batch_id), [] if is_recent else list(self._live_folds(fold)))
+        return rows if batch_id == _ANY or is_recent else rows.where(F.col("batch_id") == batch_id)
 
-    def _folders(self, batch_id: int | str = _ANY) -> dict[int, str]:
-        complete = current_folders(self._spark, f"{self._path}/batch_id={batch_id}")
+    def _recent_path(self, fold: _Generation) -> str:
+        return f"{self._path}/after_fold_{fold.number}"
+
+    def _recent(self, fold: _Generation, batch_id: int | str = _ANY) -> dict[int, str]:
+        complete = current_folders(self._spark, f"{self._recent_path(fold)}/batch_id={batch_id}")
         return {folder_number(batch): folder for batch, folder in complete.items()}
 
+    def _span(self, number: int) -> int:
+        """How many folds the one of this number stands for, itself included."""
+        return 1 if number % self._fold_every else self._fold_every * self._span(number // self._fold_every)
+
+    def _live_folds(self, newest: _Generation) -> Iterator[_Generation]:
+        number = newest.number
+        while number:
+            yield self._folds.get(number)
+            number -= self._span(number)
+
+    def _load(self, newest: _Generation, recent: dict[int, str], folds: list[_Generation]) -> DataFrame:
+        schema = record(self._schema, batch_id=LONG)
+        sources = [
+            (list(recent.values()), {"basePath": self._recent_path(newest)}),
+            ([fold.folder for fold in folds], {"recursiveFileLookup": True}),
+        ]
+        parts = [self._spark.read.load(found, self._format, schema, **options) for found, options in sources if found]
+        return union_all(part.select(*schema.names) for part in parts) if parts else no_rows(self._spark, schema)
+
 
 class KeyedTable:
     """One current row per key, where null is a key like any other.
 
     A batch stores only the rows that it changes, and reading lays those over the last snapshot. Every
     ``batches_per_compaction`` batches, the changes are folded into one folder or, if they have grown large, into a
-    new snapshot. The folders that they came from are no longer read.
+    new snapshot. Both are divided into buckets by key and sorted, so a lookup opens only the buckets of its keys.
     """
 
     def __init__(
@@ -90,39 +178,43 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
         self._batches_per_compaction = batches_per_compaction
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._folded = BatchLog(spark, f"{path}/folded", schema)
+        self._slot = F.pmod(F.xxhash64(*keys), SLOTS)
+        self._snapshots = _Generations(spark, f"{path}/snapshots")
+        self._folded = _Generations(spark, f"{path}/folded")
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows, one per key. Does nothing to a table that is already in use."""
         if not self.has(INITIAL_LOAD):
-            self._snapshots.append(INITIAL_LOAD, rows)
+            self._add_bucketed(self._snapshots, INITIAL_LOAD, rows)
 
     def next_batch_id(self) -> int:
         """An id after those of all complete batches."""
-        return max(self._batch_ids(), default=INITIAL_LOAD) + 1
+        return max(self._reached(), INITIAL_LOAD) + 1
 
     def has(self, batch_id: int) -> bool:
-        """Whether the table has reached this batch. Batches are applied in ascending order."""
-        return any(batch_id <= stored for stored in self._batch_ids())
+        """Whether the table has reached this batch."""
+        return batch_id <= self._reached()
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows``, one per key, current. Does nothing if the table has already reached this batch."""
-        if self.has(batch_id):
+        snapshot, folded, changes = self._parts()
+        unfolded = changes.batch_ids()
+        if batch_id <= max(snapshot.through, folded.through, *unfolded):
             return
-        unfolded = self._changes().batch_ids()
         if len(unfolded) >= self._batches_per_compaction:
             self._compact(unfolded[-1])
-        self._changes().append(batch_id, rows)
+            *_, changes = self._parts()
+        changes.append(batch_id, rows)
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch made current."""
-        return self._changes().read(batch_id).drop("batch_id")
+        *_, changes = self._parts()
+        return changes.read(batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
         """All current rows. Only the changed ones are regrouped."""
         snapshot, changed = self._stored_rows()
-        unchanged = self._match_keys(snapshot, changed, "left_anti")
+        unchanged = self._match_keys(snapshot, sized(changed.select(*self._keys)), "left_anti")
         return unchanged.drop("batch_id").unionByName(self._newest(changed))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -136,50 +228,101 @@ class KeyedTable:
     def versions(self, wanted: DataFrame) -> DataFrame:
         """The rows of the keys in ``wanted`` from the last snapshot on, each with its ``batch_id``.
 
-        If there are few such keys, the table is scanned but not shuffled.
+        The table is never shuffled: the keys are broadcast to their buckets. If they are too many for that, they go
+        in several turns, each to other buckets.
         """
-        return self._match_keys(union_all(self._stored_rows()), wanted, "left_semi")
-
-    def _changes_since(self, batch_id: int) -> BatchLog:
-        return BatchLog(self._spark, f"{self._path}/changes/since_{batch_id}", self._schema)
-
-    def _changes(self) -> BatchLog:
-        return self._changes_since(max(self._snapshots.last_batch_id(), self._folded.last_batch_id()))
-
-    def _batch_ids(self) -> list[int]:
-        return self._snapshots.batch_ids() + self._folded.batch_ids() + self._changes().batch_ids()
-
-    def _stored_rows(self) -> tuple[DataFrame, DataFrame]:
-        """The last snapshot and all changes since."""
-        folded_id, snapshot_id = self._folded.last_batch_id(), self._snapshots.last_batch_id()
-        changed = self._changes_since(max(folded_id, snapshot_id)).read()
-        if folded_id > snapshot_id:
-            changed = changed.unionByName(self._folded.read(folded_id))
-        return self._snapshots.read(snapshot_id), changed
+        keys = _typed(wanted, StructType([self._schema[key] for key in self._keys]))
+        buckets = max(map(self._bucket_count, self._parts()[:2]))
+        size, slots = keys.agg(total_bytes(keys), F.collect_set(self._slot % buckets)).first()
+        if size <= KEY_BYTES:
+            return self._match_keys(union_all(self._stored_rows(slots)), F.broadcast(keys), "left_semi")
+        keys, found = materialize_and_measure(keys.distinct(), size=total_bytes(keys))
+        turns = _power_of_two(found["size"] / KEY_BYTES)
+
+        def one_turn(turn: int) -> DataFrame:
+            own_slots = [slot for slot in slots if (slot - turn) % min(turns, buckets) == 0]
+            own_keys = F.broadcast(keys.where(self._slot % turns == turn))
+            return materialize(self._match_keys(union_all(self._stored_rows(own_slots)), own_keys, "left_semi"))
+
+        return union_all(map(one_turn, range(turns)))
+
+    def _parts(self) -> tuple[_Generation, _Generation, BatchLog]:
+        """The last snapshot, the changes since that have been folded, and those that have not."""
+        snapshot, folded = self._snapshots.newest(), self._folded.newest()
+        path = f"{self._path}/changes/since_{max(snapshot.through, folded.through, INITIAL_LOAD)}"
+        changes = BatchLog(self._spark, path, self._schema, fold_every=self._batches_per_compaction + 1)
+        return snapshot, folded if folded.through > snapshot.through else _Generation(), changes
+
+    def _reached(self) -> int:
+        snapshot, folded, changes = self._parts()
+        return max(snapshot.through, folded.through, *changes.batch_ids())
+
+    def _stored_rows(self, slots: Collection[int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """The last snapshot and all changes since, without the buckets that hold none of ``slots``."""
+        snapshot, folded, changes = self._parts()
+        changed = changes.read()
+        if folded.folder:
+            changed = changed.unionByName(self._read_bucketed(folded, slots))
+        return self._read_bucketed(snapshot, slots), changed
+
+    def _add_bucketed(self, generations: _Generations, through: int, rows: DataFrame) -> None:
+        buckets = self._buckets_for(rows)
+        laid_out = _typed(rows, self._schema).withColumns({"buckets": F.lit(buckets), "bucket": self._slot % buckets})
+        dealt = laid_out.repartition(min(buckets, parallelism(self._spark)), "bucket")
+        generations.add(through, dealt.sortWithinPartitions(*_LAYOUT, *self._keys), partition_by=_LAYOUT)
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return min(_power_of_two(max(rows.count() / BUCKET_ROWS, MIN_BUCKETS)), SLOTS)
+
+    def _bucket_count(self, generation: _Generation) -> int:
+        layout = paths.matching(self._spark, f"{generation.folder}/buckets=*") if generation.folder else []
+        return max(map(folder_number, layout), default=1)
+
+    def _read_bucketed(self, generation: _Generation, slots: Collection[int] | None) -> DataFrame:
+        folders = paths.matching(self._spark, f"{generation.folder}/buckets=*/bucket=*") if generation.folder else []
+        if slots is not None:
+            buckets = self._bucket_count(generation)
+            wanted = {slot % buckets for slot in slots}
+            folders = [folder for folder in folders if folder_number(folder) in wanted]
+        if not folders:
+            return no_rows(self._spark, record(self._schema, batch_id=LONG))
+        rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        return rows.withColumn("batch_id", F.lit(generation.through).cast(LONG))
 
     def _compact(self, through_batch_id: int) -> None:
         snapshot, changed = self._stored_rows()
         if estimated_bytes(changed) >= REWRITE_SHARE * estimated_bytes(snapshot):
-            self._snapshots.append(through_batch_id, self.read())
+            self._add_bucketed(self._snapshots, through_batch_id, self.read())
         else:
-            self._folded.append(through_batch_id, self._newest(changed))
+            self._add_bucketed(self._folded, through_batch_id, self._newest(changed))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self._keys, ["batch_id"]).drop("batch_id")
 
-    def _match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.select(*[F.col(key).alias(f"_other_{key}") for key in self._keys])
-        if not fits_broadcast(keys):
-            keys = materialize(keys.distinct())
-        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys], how)
+    def _match_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        other = keys.toDF(*[f"_other_{key}" for key in self._keys])
+        return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys], how)
+
+
+def _power_of_two(at_least: float) -> int:
+    return 2 ** math.ceil(math.log2(max(at_least, 1)))
 
 
 class TotalsTable(KeyedTable):
-    """A keyed table of aggregates, whose other columns are sums that each batch adds to."""
+    """A keyed table of aggregates, whose other columns are sums that each batch adds to. It is short and read whole."""
 
     def add(self, batch_id: int, amounts: DataFrame) -> None:
         """Add ``amounts``, which may be negative. They are computed once, and only their keys are rewritten."""
-        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._keys]
-        terms = union_all([self.read(), amounts.withColumn("_affected", F.lit(True))])
-        totals = terms.groupBy(*self._keys).agg(*sums, F.bool_or("_affected").alias("_affected"))
+        is_added = F.isnull("batch_id")
+
+        def total(name: str) -> Column:
+            stored = F.coalesce(F.max_by(name, "batch_id"), F.lit(0))
+            return (stored + F.sum(F.when(is_added, F.col(name)))).alias(name)
+
+        sums = [total(name) for name in self._schema.names if name not in self._keys]
+        terms = union_all([*self._stored_rows(), amounts])
+        totals = terms.groupBy(*self._keys).agg(*sums, F.bool_or(is_added).alias("_affected"))
         self.upsert(batch_id, totals.where("_affected"))
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return 1

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,17 +39,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/leadloom/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing :func:`temporary_tables` block ends, or else the application."""
+    folder = new_folder(spark, "temporary")
+    paths.make_temporary_folder(spark, folder)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder.
+    """Compute ``rows`` once, into a table in a :func:`temporary_folder`.
 
     Unlike a cache, the table survives the loss of executors. Unlike a checkpoint, it is read by column and
-    has a known size, which later joins use to decide on broadcasting. It lasts until the enclosing
-    :func:`temporary_tables` block ends, or else the application.
+    has a known size, which later joins use to decide on broadcasting.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "temporary")
-    paths.make_temporary_folder(spark, folder)
-    _made_in_block.get([]).append(folder)
+    folder = temporary_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -61,6 +66,11 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return table, observation.get
 
 
+def materialize_for_run(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` into a table that lasts until the application ends, whatever block asks for it."""
+    return Context().run(materialize, rows)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that are materialized within the block when it ends.

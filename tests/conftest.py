@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from leadloom.session import build_session
 from tests.odd_tables import write_tables
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -49,6 +52,24 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def opened_files(monkeypatch):
+    """The files behind every table that is opened for reading during the test."""
+    files = []
+
+    def recording(read):
+        def recorded(*args, **options):
+            table = read(*args, **options)
+            files.extend(table.inputFiles())
+            return table
+
+        return recorded
+
+    for method in ("load", "parquet"):
+        monkeypatch.setattr(DataFrameReader, method, recording(getattr(DataFrameReader, method)))
+    return files
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     return {}

@@ -15,6 +15,7 @@ from leadloom.operators.batches import split_by_time
 from leadloom.plans.catalogue import PLANS
 from leadloom.sales.changes import DealLedger, MonthlyKpis
 from leadloom.sales.ingest import DealUploads
+from leadloom.sources.stores import KeyedTable
 from leadloom.sources.tables import Tables
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -41,6 +42,18 @@ def test_a_change_restates_only_its_months(spark, tmp_path):
     assert_rows(monthly.current(), [(month, 1, 1, 100.0, 10) for month in ("2024-02", "2024-03")])
 
 
+def test_a_small_batch_makes_one_lookup_in_part_of_the_deals(spark, odd_dir, tmp_path, opened_files, monkeypatch):
+    tables, monthly, lookups = Tables(spark, odd_dir), MonthlyKpis(spark, str(tmp_path)), []
+    monthly.load(tables["deals"])
+    changes = tables["deal_changes"].join(tables["deals"], "opportunity_id", "left_semi").take(1)
+    versions = KeyedTable.versions
+    monkeypatch.setattr(KeyedTable, "versions", lambda table, wanted: lookups.append(table) or versions(table, wanted))
+    monthly.merge(0, spark.createDataFrame(changes, tables["deal_changes"].select(*changes[0].asDict()).schema))
+    assert len(lookups) == 1
+    assert sum("/deals/snapshots/" in file for file in opened_files) == 1
+    assert len(list(tmp_path.glob("deals/snapshots/**/*.parquet"))) == 8
+
+
 def test_readings_merged_newest_first_and_twice(spark, odd_dir, tmp_path):
     tables, leads = Tables(spark, odd_dir), LeadTable(spark, str(tmp_path))
     early, middle, late = split_by_time(combine_readings(tables["intake_feed"], tables["intake_sweeps"]), "read_at", 3)

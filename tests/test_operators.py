@@ -19,8 +19,9 @@ from leadloom.operators.hierarchy import find_roots, subtree_sums
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.quantiles import interpolated_quantile, ranked_histogram
 from leadloom.operators.sampling import stratified_sample
-from leadloom.operators.sizes import fits_broadcast
+from leadloom.operators.sizes import fits_broadcast, looks_small
 from leadloom.session import default_settings
+from leadloom.workspace import materialize
 from tests.comparing import assert_rows
 
 
@@ -57,6 +58,21 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, skewed, no_broadcasts
         assert len({task for found, task in placed if found == key}) > 2
 
 
+def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark, no_broadcasts):
+    rows = spark.range(3000, numPartitions=1).withColumn("key", F.least("id", F.lit(1)))
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = lookup_join(rows, spark.range(2).toDF("key"), ["key"]).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 3
+
+
+def test_a_highly_compressed_table_is_not_broadcast(spark, skewed, tmp_path):
+    notes = spark.range(3000).select(F.lit("k7").alias("key"), F.repeat(F.lit("x"), 9000).alias("note"))
+    notes.write.save(f"{tmp_path}/t")
+    table = spark.read.load(f"{tmp_path}/t")
+    assert looks_small(table) and not fits_broadcast(table) and fits_broadcast(table.select("key"))
+    assert "Broadcast" not in lookup_join(skewed, table, ["key"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookup_refuses_joins_that_salting_would_break(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, skewed, ["key"], "full")
@@ -105,7 +121,8 @@ def test_planning_stays_quick_with_the_slices_of_a_large_cluster(spark):
 def test_ties_share_a_rank(skewed):
     valued = skewed.where("value IS NOT NULL")
     expected = valued.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
-    assert_rows(ordered.with_rank(valued, "rank", -F.col("value")), expected)
+    for rows in (valued, materialize(valued)):
+        assert_rows(ordered.with_rank(rows, "rank", -F.col("value")), expected)
 
 
 @pytest.mark.parametrize("few_values", [True, False])
