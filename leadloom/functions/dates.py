@@ -6,6 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The ways in which exports write dates, with the pattern of each for parse_date. The earlier one wins a tie.
+DATE_STYLES = {
+    "iso": None,
+    "month_first": "M/d/yyyy",
+    "day_first": "d/M/yyyy",
+    "year_first": "yyyy/MM/dd",
+    "month_name": "d MMM yyyy",
+}
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -54,3 +54,10 @@ def sum_money(amount: Column | str) -> Column:
 def parse_money(text: Column) -> Column:
     """The amount that a plain decimal numeral spells, rounded half up to cents; null for anything else."""
     return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast(MONEY))
+
+
+def shortest_numeral(numeral: Column) -> Column:
+    """A decimal numeral of any length without its needless sign and zeros, so that ``+01.50`` gives ``1.5``."""
+    unpadded = F.regexp_replace(numeral, r"^(?:\+|(-))?0*(?=[0-9])", "$1")
+    trimmed = F.when(numeral.contains("."), F.rtrim(F.rtrim(unpadded, F.lit("0")), F.lit("."))).otherwise(unpadded)
+    return F.regexp_replace(trimmed, r"^-0\z", "0")

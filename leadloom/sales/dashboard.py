@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom import schemas
+from leadloom.functions.dates import DATE_STYLES, parse_date
 from leadloom.sales import kpis
 from leadloom.sales.deals import enrich
 from leadloom.sources.csv_files import read_csv
+from leadloom.sources.date_styles import find_date_styles
 from leadloom.sources.outputs import publish
 from leadloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
+class UnreadableDatesError(ValueError):
+    """A date column is filled, but none of its cells can be read."""
+
+
 @dataclass(frozen=True)
 class CrmExport:
-    """The names and dialect of the CRM's CSV exports. Each name is a file or a folder of files."""
+    """The names and dialect of the CRM's CSV exports. Each name is a file or a folder of files.
+
+    Without a ``date_pattern``, each date column is read in the style that fits most of its cells.
+    """
 
     deals: str = "deals.csv"
     sales_teams: str = "sales_teams.csv"
@@ -32,11 +43,12 @@ class CrmExport:
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The published metrics, and how many deals went into them."""
+    """The published metrics, how many deals went into them, and how many cells of each date column were no dates."""
 
     metrics: DataFrame
     total_deals: int
     won_count: int
+    unreadable_dates: Mapping[str, int]
 
 
 def publish_dashboard(
@@ -44,26 +56,60 @@ def publish_dashboard(
 ) -> Dashboard:
     """Read the exports in ``input_dir`` and publish the metrics in ``output_dir``.
 
-    Raises ``FileNotFoundError`` or ``MissingColumnsError`` before anything is written if an export is incomplete.
+    Raises ``FileNotFoundError``, ``MissingColumnsError`` or ``UnreadableDatesError`` before anything is published.
     """
 
     def read(name: str, schema: StructType, *needed: str) -> DataFrame:
-        columns = StructType([schema[column] for column in needed])
-        path = f"{input_dir}/{name}"
-        return read_csv(spark, path, columns, export.missing_tokens, export.date_pattern, export.multiline)
+        columns = schemas.dates_as_text(StructType([schema[column] for column in needed]))
+        return read_csv(spark, f"{input_dir}/{name}", columns, export.missing_tokens, multiline=export.multiline)
 
     deals = read(
         export.deals, schemas.DEALS, "sales_agent", "product", "deal_stage", "engage_date", "close_date", "close_value"
     )
     teams = read(export.sales_teams, schemas.SALES_TEAMS, "sales_agent", "regional_office")
     products = read(export.products, schemas.PRODUCTS, "product", "series")
-    return publish_metrics(deals, teams, products, output_dir)
+
+    patterns = dict.fromkeys(schemas.DEAL_DATES, export.date_pattern)
+    facts, cells = _dated_facts(deals, teams, products, patterns)
+    # No cell fits both the ISO style and another, so the search is needed only if that one reads under half of them.
+    if not export.date_pattern and any(2 * readable < filled for filled, readable in cells.values()):
+        for found in find_date_styles(deals, schemas.DEAL_DATES).where(F.col("style").isNotNull()).collect():
+            log.info("Reading %s in the style %s", found.column_name, found.style)
+            patterns[found.column_name] = DATE_STYLES[found.style]
+        facts, cells = _dated_facts(deals, teams, products, patterns)
+
+    for name, (filled, readable) in cells.items():
+        if filled and not readable:
+            raise UnreadableDatesError(f"None of the {filled:,} values of {name} is a date; give their pattern")
+        if readable < filled:
+            log.warning("%s of the %s values of %s are no dates", f"{filled - readable:,}", f"{filled:,}", name)
+    unreadable = {name: filled - readable for name, (filled, readable) in cells.items()}
+    return _publish(facts, products, output_dir, unreadable)
+
+
+def _dated_facts(
+    deals: DataFrame, teams: DataFrame, products: DataFrame, patterns: Mapping[str, str | None]
+) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The facts of deals whose dates are text, and from the same pass each date column's filled and readable cells."""
+    dates = {name: parse_date(F.col(name), pattern) for name, pattern in patterns.items()}
+    dated = deals.withColumns({f"has_{name}": F.col(name) != "" for name in dates} | dates)
+    counts = [F.count_if(f"has_{name}").alias(f"has_{name}") for name in dates]
+    seen = Observation()
+    facts = _facts(dated.observe(seen, *counts, *[F.count(name).alias(name) for name in dates]), teams, products)
+    return facts, {name: (seen.get[f"has_{name}"], seen.get[name]) for name in dates}
 
 
 def publish_metrics(deals: DataFrame, teams: DataFrame, products: DataFrame, output_dir: str) -> Dashboard:
     """Write the five metrics to ``<output_dir>/metrics``, divided by ``metric_no``, in place of the earlier ones."""
-    facts = materialize(kpis.condense(kpis.deal_facts(enrich(deals, teams, products))))
+    return _publish(_facts(deals, teams, products), products, output_dir, unreadable_dates={})
+
+
+def _facts(deals: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:
+    return materialize(kpis.condense(kpis.deal_facts(enrich(deals, teams, products))))
+
+
+def _publish(facts: DataFrame, products: DataFrame, output_dir: str, unreadable_dates: Mapping[str, int]) -> Dashboard:
     metrics = publish(kpis.metric_table(facts, products), f"{output_dir}/metrics", partition_by=("metric_no",))
     total_deals, won_count = kpis.totals(facts).first()
     log.info("Published the metrics of %s deals, %s of them won", f"{total_deals:,}", f"{won_count:,}")
-    return Dashboard(metrics, total_deals, won_count)
+    return Dashboard(metrics, total_deals, won_count, unreadable_dates)

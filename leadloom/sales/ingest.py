@@ -1,4 +1,4 @@
-"""Loading CSV uploads: deals line by line with a quarantine, and hand-kept dimensions with inferred types."""
+"""Loading CSV uploads: deals with a quarantine or with undeclared date styles, and dimensions with inferred types."""
 
 from __future__ import annotations
 
@@ -6,20 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from leadloom import schemas
+from leadloom import paths, schemas
 from leadloom.functions.csv_fields import null_if_missing, split_fields, unquote
 from leadloom.functions.dates import parse_date
 from leadloom.functions.numbers import parse_money
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import union_all, with_evaluated
-from leadloom.operators.sizes import fits_broadcast, sized
+from leadloom.operators.sizes import looks_small, sized
 from leadloom.schemas import LONG, TEXT, record
 from leadloom.session import map_concurrently
-from leadloom.sources.csv_files import read_csv_inferred
+from leadloom.sources.csv_files import holds_numbers, read_csv, read_csv_inferred
+from leadloom.sources.date_styles import date_in_style, find_date_styles
 from leadloom.sources.outputs import publish
 from leadloom.sources.stores import BatchLog
+from leadloom.workspace import materialize, temporary_tables
 
 DIMENSIONS = ("sales_teams", "products", "accounts")
 LINE_KEY = ["file_name", "line_no"]
@@ -71,13 +72,14 @@ class DealUploads:
     def load(self, lines: DataFrame) -> None:
         """Store the lines that neither table has yet, so that a repeated or interrupted load is harmless."""
         stored = union_all(table.read().select(*LINE_KEY) for table in (self.deals, self.quarantine))
-        if not fits_broadcast(stored):
+        if not looks_small(stored):
             # Only the lines of files that come again are shuffled, not those of all uploads ever made.
             stored = lookup_join(stored, sized(lines.select("file_name").distinct()), ["file_name"], "left_semi")
-        new = parse_deal_lines(lines).join(stored, LINE_KEY, "left_anti")
-        readable = F.col("reason").isNull()
-        for table, rows in ((self.deals, new.where(readable)), (self.quarantine, new.where(~readable))):
-            table.append(table.last_batch_id() + 1, rows)
+        with temporary_tables(lines.sparkSession):
+            new = materialize(parse_deal_lines(lines).join(stored, LINE_KEY, "left_anti"))
+            readable = F.col("reason").isNull()
+            for table, rows in ((self.deals, new.where(readable)), (self.quarantine, new.where(~readable))):
+                table.append(table.last_batch_id() + 1, rows)
 
     def statuses(self) -> DataFrame:
         """Every stored line with its ``status``, loaded or quarantined, and the deal if it was loaded."""
@@ -86,6 +88,33 @@ class DealUploads:
         return union_all([loaded, quarantined])
 
 
+def load_deal_exports(spark: SparkSession, input_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load every ``<upload>.csv`` in ``input_dir``, reading each of its date columns in the style that fits it best.
+
+    Publishes and returns ``deals``, the typed rows of all uploads with the styles that they were read in, and
+    ``date_styles``, which has each upload's and column's style and its numbers of filled and unreadable cells.
+    """
+
+    def read(path: str) -> DataFrame:
+        upload = F.lit(path.rpartition("/")[2].removesuffix(".csv")).alias("upload")
+        return read_csv(spark, path, schemas.dates_as_text(schemas.DEALS)).select(upload, "*")
+
+    uploads = paths.matching(spark, f"{input_dir}/*.csv")
+    if not uploads:
+        raise FileNotFoundError(f"No CSV file or folder in {input_dir}")
+    text = union_all(map_concurrently(spark, read, uploads))
+    report = publish(find_date_styles(text, schemas.DEAL_DATES, by=["upload"]), f"{output_dir}/date_styles")
+
+    style_of = {name: name.replace("_date", "_style") for name in schemas.DEAL_DATES}
+    styles = report.groupBy("upload").agg(
+        *[F.max(F.when(F.col("column_name") == name, F.col("style"))).alias(style) for name, style in style_of.items()]
+    )
+    typed = lookup_join(text, styles, ["upload"]).withColumns(
+        {name: date_in_style(F.col(name), F.col(style)) for name, style in style_of.items()}
+    )
+    return publish(typed, f"{output_dir}/deals"), report
+
+
 def load_dimensions(spark: SparkSession, csv_paths: Mapping[str, str], output_dir: str) -> DataFrame:
     """Load each named CSV table with inferred types into ``<output_dir>/<name>`` and profile its columns."""
 
@@ -102,7 +131,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     profiles = [
         F.struct(
             F.lit(field.name).alias("column_name"),
-            F.lit("number" if isinstance(field.dataType, NumericType) else "text").alias("kind"),
+            F.lit("number" if holds_numbers(field) else "text").alias("kind"),
             F.count("*").alias("n_rows"),
             (F.count("*") - F.count(column)).alias("n_null"),
             F.count_distinct(column).alias("n_distinct"),

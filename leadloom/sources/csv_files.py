@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, NumericType, StructField, StructType
 
 from leadloom import paths
 from leadloom.functions.csv_fields import MISSING_TOKENS, null_if_missing
-from leadloom.functions.numbers import DECIMAL_NUMERAL
+from leadloom.functions.dates import parse_date
+from leadloom.functions.numbers import DECIMAL_NUMERAL, shortest_numeral
 from leadloom.operators.sizes import spread
-from leadloom.schemas import LONG, TEXT
+from leadloom.schemas import LONG
+from leadloom.sources import csv_splits
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Two reader defaults lose data: a quoted empty field counts as null, and NUL acts as an escape inside quotes.
@@ -19,6 +23,7 @@ _NONCHARACTER = chr(0xFFFF)
 _LOSSLESS = {"nullValue": _NONCHARACTER, "charToEscapeQuoteEscaping": _NONCHARACTER}
 _LONG_DIGITS = 18
 _DECIMAL_DIGITS = 38
+_NUMERAL_TEXT = {"kind": "number"}
 
 
 class MissingColumnsError(ValueError):
@@ -30,16 +35,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
     spread(rows).write.options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """All columns of a CSV file or folder, as unchanged text.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True, needed: Iterable[str] = ()) -> DataFrame:
+    """All columns of a CSV file or folder, as unchanged text. Raises if one of the ``needed`` ones is not among them.
 
-    A file whose fields may hold line breaks has to be read by one task. Large exports should therefore come as
-    many files, or be read with ``multiline=False``.
+    A large file is read by many tasks. That takes a pass to look for line breaks within fields, which
+    ``multiline=False`` spares, and a temporary copy if there are any. In a file whose lines end in CR LF, Spark's
+    parser reads those within a field as LF.
     """
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
-    reader = spark.read.options(**_DIALECT, **_LOSSLESS, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path)
+
+    def read(location: str, schema: StructType | None = None, **options) -> DataFrame:
+        return spark.read.options(**_DIALECT, **_LOSSLESS, enforceSchema=False, **options).csv(location, schema)
+
+    text = read(path, multiLine=multiline)
+    absent = [name for name in needed if name not in text.columns]
+    if absent:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
+    if not multiline or not csv_splits.has_large_file(spark, path):
+        return text
+    if not csv_splits.has_quoted_line_break(spark, path):
+        return read(path, text.schema)
+    pieces = csv_splits.cut_at_records(spark, path, text.columns)
+    return read(pieces, text.schema, multiLine=True, recursiveFileLookup=True)
 
 
 def read_csv(
@@ -51,15 +69,12 @@ def read_csv(
     multiline: bool = True,
 ) -> DataFrame:
     """The columns of ``schema``, found by name in the header and typed. A value that does not fit is null."""
-    text = read_csv_text(spark, path, multiline)
-    absent = [name for name in schema.names if name not in text.columns]
-    if absent:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
+    text = read_csv_text(spark, path, multiline, needed=schema.names)
 
     def typed(field: StructField) -> Column:
         value = null_if_missing(text[field.name], missing_tokens)
-        if date_pattern and isinstance(field.dataType, DateType):
-            return F.try_to_date(value, date_pattern)
+        if isinstance(field.dataType, DateType):
+            return parse_date(value, date_pattern)
         return value.try_cast(field.dataType)
 
     return text.select(*[typed(field).alias(field.name) for field in schema])
@@ -71,15 +86,20 @@ def read_csv_inferred(
     """A CSV table whose columns are numbers if all their values are decimal numerals, and text otherwise.
 
     Spark's own inference knows only one token for a missing value and reads money as floating point. Here one
-    aggregate pass over all rows finds the exact type of each column.
+    aggregate pass over all rows finds the exact type of each column. Numbers too long for any of Spark's types stay
+    exact as text, in which equal numbers are spelt alike; see :func:`holds_numbers`.
     """
     text = read_csv_text(spark, path, multiline)
     # Header names may hold dots or back quotes, so the columns go by position until the end.
     numbered = text.toDF(*[f"c{place}" for place in range(len(text.columns))])
     values = [null_if_missing(F.col(name), missing_tokens) for name in numbered.columns]
     shapes = numbered.agg(*[_numeral_shape(value) for value in values]).first()
-    typed = [value.cast(_fitting_type(shape)) for value, shape in zip(values, shapes)]
-    return numbered.select(*typed).toDF(*text.columns)
+    return numbered.select(*map(_fitted, values, shapes, text.columns))
+
+
+def holds_numbers(field: StructField) -> bool:
+    """Whether :func:`read_csv_inferred` found the column to be numeric."""
+    return isinstance(field.dataType, NumericType) or field.metadata == _NUMERAL_TEXT
 
 
 def _numeral_shape(value: Column) -> Column:
@@ -90,10 +110,11 @@ def _numeral_shape(value: Column) -> Column:
     )
 
 
-def _fitting_type(shape: Row) -> DataType:
+def _fitted(value: Column, shape: Row, name: str) -> Column:
     if not shape.numeric:
-        return TEXT
+        return value.alias(name)
     digits = shape.whole_digits + shape.decimals
-    if shape.decimals == 0 and digits <= _LONG_DIGITS:
-        return LONG
-    return DecimalType(digits, shape.decimals) if digits <= _DECIMAL_DIGITS else DoubleType()
+    if digits > _DECIMAL_DIGITS:
+        return shortest_numeral(value).alias(name, metadata=_NUMERAL_TEXT)
+    fits_long = shape.decimals == 0 and digits <= _LONG_DIGITS
+    return value.cast(LONG if fits_long else DecimalType(digits, shape.decimals)).alias(name)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.schemas import CELLS, INTAKE_SHEET
-from leadloom.sources.csv_files import read_csv, write_csv
+from leadloom.operators.relational import named
+from leadloom.schemas import CELLS, INTAKE_SHEET, LONG, TEXT, further_cells, record
+from leadloom.sources.csv_files import read_csv_text, write_csv
 
 SHEET_FORMATS = ("csv", "json")
 
@@ -14,7 +15,7 @@ SHEET_FORMATS = ("csv", "json")
 def export_sheet(sheet: DataFrame, path: str, file_format: str) -> None:
     """Write the sheet to a new folder, as CSV with a header or as JSON lines that omit null cells."""
     _check_format(file_format)
-    rows = sheet.select(*INTAKE_SHEET.names)
+    rows = sheet.select(*INTAKE_SHEET.names, *map(named, further_cells(sheet.columns)))
     if file_format == "csv":
         write_csv(rows, path)
     else:
@@ -22,11 +23,24 @@ def export_sheet(sheet: DataFrame, path: str, file_format: str) -> None:
 
 
 def read_sheet(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """An exported sheet with its cells as unchanged text, null if missing. Row numbers come from the files."""
+    """An exported sheet with its cells as unchanged text, null if missing. Row numbers come from the files.
+
+    The usual columns come first, and then whichever others the files have, in their order there.
+    """
     _check_format(file_format)
-    if file_format == "csv":
-        return read_csv(spark, path, INTAKE_SHEET)
-    return spark.read.json(path, INTAKE_SHEET, mode="FAILFAST")
+    if file_format == "json":
+        schema = record(INTAKE_SHEET, **dict.fromkeys(_other_keys(spark, path), TEXT))
+        return spark.read.json(path, schema, mode="FAILFAST")
+    text = read_csv_text(spark, path, needed=INTAKE_SHEET.names)
+    others = [named(name) for name in text.columns if name not in INTAKE_SHEET.names]
+    return text.select(F.col("row_number").try_cast(LONG), *CELLS, *others)
+
+
+def _other_keys(spark: SparkSession, path: str) -> list[str]:
+    keys = spark.read.text(path).select(F.posexplode(F.json_object_keys("value")).alias("place", "key"))
+    # A line leaves out its null cells, so a key's true place is the furthest at which it is seen.
+    places = keys.where(~F.col("key").isin(INTAKE_SHEET.names)).groupBy("key").agg(F.max("place")).collect()
+    return [key for _, key in sorted((place, key) for key, place in places)]
 
 
 def empty_cells_as_null(sheet: DataFrame) -> DataFrame:

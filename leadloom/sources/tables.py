@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadloom import schemas
-from leadloom import paths
+from leadloom import paths, schemas
 from leadloom.session import parallelism
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
@@ -20,23 +19,25 @@ class Tables:
     """A folder that holds each CRM and intake table as ``<name>.parquet``, a file or a folder of files.
 
     A stream works through a backlog in batches of limited size, so that a stop loses little work.
-    ``files_per_batch`` sets that limit in files instead of bytes.
+    ``files_per_batch`` sets that limit in files instead of bytes. With ``whole_rows``, the two intake tables also have
+    whichever further cells their files hold, which takes a look at those files.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    whole_rows: bool = False
 
     def path(self, name: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._existing(name))
+        return self.spark.read.schema(self._schema(name)).parquet(self._existing(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: first the files it has, then those that land anywhere below its folder."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self._schema(name)).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -46,6 +47,16 @@ class Tables:
             return reader.parquet(self.path(f"{{{name}}}"))
         return reader.parquet(self._existing(name))
 
+    def _schema(self, name: str) -> StructType:
+        declared = schemas.TABLES[name]
+        if not self.whole_rows or declared not in (schemas.INTAKE_FEED, schemas.INTAKE_SWEEPS):
+            return declared
+        options = {"recursiveFileLookup": True, "mergeSchema": True}
+        if not self.spark.read.schema(declared).parquet(self._existing(name), **options).inputFiles():
+            return declared
+        stored = self.spark.read.parquet(self.path(name), **options).schema
+        return schemas.record(declared, **{cell: stored[cell].dataType for cell in schemas.further_cells(stored.names)})
+
     def _existing(self, name: str) -> str:
         if not paths.exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"No table at {self.path(name)}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import random
 from datetime import date
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from leadloom import workspace
 from leadloom.cli import main
+from leadloom.sales.ingest import load_dimensions
 from leadloom.schemas import DATE, INTAKE_SHEET, LONG, TEXT, record
+from leadloom.session import default_settings
+from leadloom.sources import stores
 from leadloom.sources.csv_files import MissingColumnsError, read_csv, read_csv_inferred, write_csv
 from leadloom.sources.outputs import publish, read_output
 from leadloom.sources.sheet import SHEET_FORMATS, export_sheet, read_sheet
@@ -50,6 +54,59 @@ def test_csv_columns_are_found_by_name_and_typed(spark, tmp_path, multiline):
     assert_rows(table, [(None, date(2024, 1, 31)), (7, None)])
 
 
+@pytest.mark.parametrize(("breaks", "ending"), [(False, "\n"), (True, "\n"), (True, "\r\n")])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, breaks, ending):
+    texts = [text for text in awkward_texts(20_000)[3:] if breaks or not {"\r", "\n"} & set(text)]
+    texts.insert(5000, ("a line\n" if breaks else "no end") * 20_000)
+    with open(tmp_path / "t.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=ending).writerows([("amount", "key"), *enumerate(texts)])
+    small_splits = {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "30k"}
+    with default_settings(spark, small_splits):
+        rows = read_csv(spark, str(tmp_path / "t.csv"), PAIR).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:2] for row in rows], read_csv(spark, str(tmp_path / "t.csv"), PAIR))
+    assert_rows([(row.amount, row.key) for row in rows], enumerate(text.replace(ending, "\n") for text in texts))
+    assert len({row.task for row in rows}) > 4
+
+
+def test_only_whole_real_days_are_dates(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("day\n2017\n2017-01-05 junk\n2017-02-30\n2017-01-05\n")
+    assert_rows(read_csv(spark, str(tmp_path / "t.csv"), record(day=DATE)), [(None,)] * 3 + [(date(2017, 1, 5),)])
+
+
+def test_each_date_column_of_each_upload_is_read_in_its_own_style(spark, tmp_path, capsys):
+    uploads = {
+        "a": [("3/7/2023", "7/3/2023"), ("2023", "13/3/2023"), ("", "3/13/2023 x")],
+        "b": [("7 Mar 2023", "2023/03/07"), ("2023-03-07", "2023/02/30"), ("1 Apr 2023", "")],
+        "c": [("2023-03-07", "soon"), ("3/7/2023", "")],
+    }
+    for name, days in uploads.items():
+        header = "engage_date,close_date,opportunity_id,sales_agent,product,account,deal_stage,close_value"
+        lines = [f"{engaged},{closed},{name}{n},,,,," for n, (engaged, closed) in enumerate(days)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]))
+    main(["load-exports", str(tmp_path), str(tmp_path / "out")])
+    assert [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()] == [
+        ("a", "close_date", "day_first", 3, 1),
+        ("a", "engage_date", "month_first", 2, 1),
+        ("b", "close_date", "year_first", 2, 1),
+        ("b", "engage_date", "month_name", 3, 1),
+        ("c", "close_date", None, 1, 1),
+        ("c", "engage_date", "iso", 2, 1),
+    ]
+    day, loaded = date(2023, 3, 7), read_output(spark, f"{tmp_path}/out/deals")
+    dated = loaded.select("opportunity_id", "engage_date", "close_date").dropna(thresh=2)
+    partly = [("a1", None, date(2023, 3, 13)), ("b2", date(2023, 4, 1), None), ("c0", day, None)]
+    assert_rows(dated, [("a0", day, day), ("b0", day, day), *partly])
+
+
+def test_numbers_too_long_for_any_type_stay_exact(spark, tmp_path):
+    long = "1" + "0" * 38
+    lines = [f"{long}1,{'9' * 21}", f"{long}2,0.{'0' * 18}1", f"{long}0,-0.00", f"+0{long}0.0,0"]
+    (tmp_path / "t.csv").write_text("\n".join(["code,mixed", *lines]))
+    profile = load_dimensions(spark, {"t": str(tmp_path / "t.csv")}, str(tmp_path / "out"))
+    assert_rows(profile, [("t", "code", "number", 4, 0, 3), ("t", "mixed", "number", 4, 0, 3)])
+    assert sorted(row.code for row in read_output(spark, f"{tmp_path}/out/t").collect()) == [long + n for n in "0012"]
+
+
 def test_missing_files_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="t.csv"):
         read_csv(spark, str(tmp_path / "t.csv"), PAIR)
@@ -88,6 +145,16 @@ def test_a_sheet_survives_its_export(spark, tmp_path, file_format):
     assert_rows(read_sheet(spark, str(tmp_path / "sheet"), file_format), rows)
 
 
+@pytest.mark.parametrize("file_format", SHEET_FORMATS)
+def test_a_sheet_keeps_its_further_columns_in_order(spark, tmp_path, file_format):
+    schema = record(INTAKE_SHEET, **dict.fromkeys(["z. notes", "origin", "a`b"], TEXT))
+    rows = [(2, *"abcdef", "one", "", "three"), (3, *[None] * 8, "only")]
+    export_sheet(spark.createDataFrame(rows, schema), str(tmp_path / "sheet"), file_format)
+    sheet = read_sheet(spark, str(tmp_path / "sheet"), file_format)
+    assert sheet.columns == schema.names
+    assert_rows(sheet, rows)
+
+
 def test_typed_json_cells_are_read_as_text(spark, tmp_path):
     (tmp_path / "sheet.json").write_text('{"row_number": 2, "age": 68, "has_children": true, "has_business": false}')
     assert_rows(read_sheet(spark, str(tmp_path), "json"), [(2, None, "68", None, "true", None, "false")])
@@ -114,6 +181,27 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
     assert_rows(log.read(), [("a", 1, 0), ("b", 1, 1)])
 
 
+def test_a_batch_log_is_folded_so_that_it_reads_few_folders(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), record(id=LONG), fold_every=2)
+    for batch_id in [*range(15), 3]:
+        log.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert_rows(log.read(), [(n, n) for n in range(15)])
+    assert_rows(log.read(3), [(3, 3)])
+    assert (log.last_batch_id(), log.has(3), log.has(15)) == (14, True, False)
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
+
+
+@pytest.mark.parametrize("key_bytes", [2**20, 400], ids=["at once", "in turns"])
+def test_a_lookup_opens_only_its_buckets_and_shuffles_nothing(spark, tmp_path, monkeypatch, no_broadcasts, key_bytes):
+    monkeypatch.setattr(stores, "KEY_BYTES", key_bytes)
+    table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])
+    table.load(spark.range(1000))
+    assert 0 < len(table.versions(spark.range(2)).inputFiles()) <= len(table.read().inputFiles()) / 4
+    versions = table.versions(spark.range(950, 1050))
+    assert "Exchange hash" not in versions._jdf.queryExecution().executedPlan().toString()
+    assert_rows(versions, [(n, -1) for n in range(950, 1000)])
+
+
 @pytest.mark.parametrize(("untouched", "snapshots"), [(1, 3), (20_000, 1)], ids=["rewritten", "folded"])
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, untouched, snapshots):
     chance = random.Random(0)
@@ -148,6 +236,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_removes_its_temporary_tables_but_not_its_result(spark):
+    with workspace.temporary_tables(spark) as keep:
+        step = workspace.materialize(spark.range(3))
+        files, result = step.inputFiles(), keep(step.where("id > 0"))
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert_rows(result, [(1,), (2,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
