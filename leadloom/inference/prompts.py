@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.cells import FlagReading
 from leadloom.functions.strict_json import row_as_json
 from leadloom.intake.profiles import normalize
-from leadloom.intake.rules import INSTRUMENTS
-from leadloom.schemas import CELLS, INTAKE_SHEET
+from leadloom.intake.rules import INSTRUMENTS, URGENCIES
+from leadloom.operators.relational import named
+from leadloom.schemas import CELLS, INTAKE_SHEET, TRIAGE_RESULT, further_cells
 
 # The line that opens every prompt.
 PROFILE_HEADING = "Client Profile to Analyze:"
@@ -27,16 +30,37 @@ Rate a client High from age 65, or with a business, minor children or several co
 them Medium from age 45, when married with property, or when their affairs are moderately complex. Rate the
 rest Low."""
 
+# The JSON Schema that the model is held to. Validation checks the same.
+REPLY_SCHEMA = {
+    "type": "object",
+    "properties": {
+        "client_name": {"type": "string"},
+        "recommended_instruments": {"type": "array", "items": {"type": "string"}},
+        "rationale": {"type": "string"},
+        "urgency_flag": {"type": "string", "enum": list(URGENCIES)},
+    },
+    "required": TRIAGE_RESULT.names,
+}
+
+
+def profile_prompt(further: Sequence[Column] = (), heading: str = PROFILE_HEADING) -> Column:
+    """The heading, then the sheet row with its ``further`` cells as one line of JSON."""
+    return F.concat(F.lit(f"{heading}\n"), row_as_json(*INTAKE_SHEET.names, *further))
 
-def profile_prompt(heading: str = PROFILE_HEADING) -> Column:
-    """The heading, then the sheet row as one line of JSON."""
-    return F.concat(F.lit(f"{heading}\n"), row_as_json(*INTAKE_SHEET.names))
 
+def with_prompt(
+    raw: DataFrame, reading: FlagReading = FlagReading.LEXICAL, further: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace the cells by the ``prompt`` for the cleaned profile and the struct ``input`` of the raw cells.
 
-def with_prompt(raw: DataFrame, reading: FlagReading = FlagReading.LEXICAL) -> DataFrame:
-    """Replace the cells by the ``prompt`` for the cleaned profile and the struct ``input`` of the raw cells."""
-    profiles = normalize(raw.withColumn("input", F.struct(*CELLS)), reading)
-    return profiles.withColumn("prompt", profile_prompt()).drop(*CELLS)
+    ``further`` names the cells beyond the usual ones, which go into both as they are. By default they are all that
+    the sheet has.
+    """
+    further = further_cells(raw.columns) if further is None else further
+    kept = [named(name) for name in raw.columns if name not in further]
+    profiles = normalize(raw.select(*kept, F.struct(*CELLS, *map(named, further)).alias("input")), reading)
+    prompt = profile_prompt([F.col("input")[name].alias(name) for name in further])
+    return profiles.withColumn("prompt", prompt).drop(*CELLS)
 
 
 def repair_prompt(prompt: Column, raw_response: Column, errors: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.cells import FlagReading, leading_int, to_flag
-from leadloom.operators.relational import union_all
-from leadloom.schemas import FLAG_CELLS
+from leadloom.operators.relational import named, union_all
+from leadloom.schemas import FLAG_CELLS, INTAKE_SHEET, further_cells
 
 FEED, SWEEP = "feed", "sweep"
 
@@ -37,3 +39,8 @@ def normalize(raw: DataFrame, reading: FlagReading = FlagReading.LEXICAL) -> Dat
         for name in FLAG_CELLS
     }
     return raw.withColumns({"age": leading_int(F.col("age")), **flags})
+
+
+def version_digest(columns: Sequence[str]) -> Column:
+    """A SHA-256 of a sheet row's number and all its raw cells, in which null differs from empty."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*INTAKE_SHEET.names, *map(named, further_cells(columns)))), 256))

@@ -1,19 +1,20 @@
 """Triage by written rules: urgency, legal instruments and the reasons for both.
 
-Rules are SQL conditions over a cleaned profile, so an office can replace them without touching the jobs. The
+Rules are SQL conditions over a cleaned profile, so an office can replace them without touching the jobs. They may use
+``has_minor_children`` and ``complex_asset_count``, which are false and null for a sheet without that column. The
 defaults are a starting point for a lawyer's review and not legal advice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.arrays import labels_where
-from leadloom.functions.cells import FlagReading
+from leadloom.functions.cells import FlagReading, leading_int, to_flag
 from leadloom.intake.profiles import normalize
 
 # The levels of urgency, most urgent first.
@@ -33,7 +34,10 @@ INSTRUMENTS = (
     "Guardianship Designation",
 )
 
+OPTIONAL_CELLS = ("has_minor_children", "complex_asset_count")
+
 _SENIOR = "age >= 65"
+_COMPLEX_ASSETS = "complex_asset_count >= 2"
 _HAS_ASSETS = "(owns_property OR has_business)"
 _MARRIED_WITH_PROPERTY = "(marital_status = 'Married' AND owns_property)"
 _UNMARRIED_PARENT = "(has_children AND marital_status <> 'Married')"
@@ -87,7 +91,7 @@ class TriageRules:
 
 DEFAULT_RULES = TriageRules(
     urgency_conditions={
-        HIGH: f"{_SENIOR} OR has_business",
+        HIGH: f"{_SENIOR} OR has_business OR has_minor_children OR {_COMPLEX_ASSETS}",
         # An unknown age is never rated lowest.
         MEDIUM: f"age >= 45 OR age IS NULL OR {_MARRIED_WITH_PROPERTY}",
     },
@@ -110,35 +114,29 @@ DEFAULT_RULES = TriageRules(
         Reason("property", "owns_property", "owns property"),
         Reason("married_with_property", _MARRIED_WITH_PROPERTY, "is married with property to pass on"),
         Reason("unmarried_parent", _UNMARRIED_PARENT, "is an unmarried parent"),
-    ),
-)
-
-# For sheets that also have the typed columns `has_minor_children` and `complex_asset_count`.
-EXTENDED_RULES = replace(
-    DEFAULT_RULES,
-    urgency_conditions={
-        **DEFAULT_RULES.urgency_conditions,
-        HIGH: f"{DEFAULT_RULES.urgency_conditions[HIGH]} OR has_minor_children OR complex_asset_count >= 2",
-    },
-    explanations=(
-        *DEFAULT_RULES.explanations,
         Reason("minor_children", "has_minor_children", "has minor children"),
-        Reason("complex_assets", "complex_asset_count >= 2", "holds several complex assets"),
+        Reason("complex_assets", _COMPLEX_ASSETS, "holds several complex assets"),
     ),
 )
 
 
 def triage(raw: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
     """Clean raw rows and add the four fields of a triage result and its ``reasons``. Works on streams too."""
-    return normalize(raw, rules.flag_reading).withColumns(
-        {
-            "client_name": F.coalesce("name", F.lit("")),
-            "recommended_instruments": rules.instruments(),
-            "rationale": rules.rationale(),
-            "urgency_flag": rules.urgency(),
-            "reasons": rules.reasons(),
-        }
-    )
+    absent = [name for name in OPTIONAL_CELLS if name not in raw.columns]
+    whole = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    minors, assets = OPTIONAL_CELLS
+    optional = {
+        minors: to_flag(F.col(minors), rules.flag_reading, whole.schema[minors].dataType),
+        assets: leading_int(F.col(assets)),
+    }
+    results = {
+        "client_name": F.coalesce("name", F.lit("")),
+        "recommended_instruments": rules.instruments(),
+        "rationale": rules.rationale(),
+        "urgency_flag": rules.urgency(),
+        "reasons": rules.reasons(),
+    }
+    return normalize(whole, rules.flag_reading).withColumns(optional).withColumns(results).drop(*absent)
 
 
 def urgency_rank(urgency: Column) -> Column:

@@ -23,7 +23,8 @@ def _current_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How urgent each lead of the current sheet is."""
-    return rules.triage(_current_sheet(spark, data_dir)).select("row_number", "urgency_flag")
+    sheet = latest_sweep(Tables(spark, data_dir, whole_rows=True)["intake_sweeps"])
+    return rules.triage(sheet).select("row_number", "urgency_flag")
 
 
 TRIAGE_URGENCY_SQL = f"SELECT row_number, urgency_flag FROM {sql.triaged(sql.LATEST_SWEEP)}"

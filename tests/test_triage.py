@@ -16,8 +16,9 @@ from leadloom.functions.text import sentence_count
 from leadloom.inference.validation import validate
 from leadloom.intake.batch import publish_results
 from leadloom.intake.profiles import normalize
-from leadloom.intake.rules import DEFAULT_RULES, EXTENDED_RULES, INSTRUMENTS, triage, unknown_instruments
+from leadloom.intake.rules import DEFAULT_RULES, INSTRUMENTS, triage, unknown_instruments
 from leadloom.schemas import INTAKE_SHEET, TRIAGE_RESULT
+from leadloom.sources.outputs import read_output
 from tests.comparing import assert_rows
 
 
@@ -46,13 +47,13 @@ def test_typical_clients(spark, cells, urgency, instrument_numbers):
     assert result.recommended_instruments == [INSTRUMENTS[number - 1] for number in instrument_numbers]
 
 
-def test_extended_rules_use_minor_children_and_complex_assets(spark):
+def test_the_rules_use_minor_children_and_complex_assets(spark):
     sheet = spark.createDataFrame(
         [("a", "30", "Single", True, 0), ("b", "30", "Single", None, 2), ("c", "30", "Single", None, 1)],
         "name string, age string, marital_status string, has_minor_children boolean, complex_asset_count int",
     )
     assert_rows(
-        triage(sheet, EXTENDED_RULES).select("name", "urgency_flag", "reasons"),
+        triage(sheet).select("name", "urgency_flag", "reasons"),
         [("a", "High", ["minor_children"]), ("b", "High", ["complex_assets"]), ("c", "Low", ["straightforward"])],
     )
 
@@ -99,3 +100,16 @@ def test_the_command_line_writes_one_envelope_per_client(spark, tmp_path, capsys
         (line,) = [json.loads(text) for file in folder.glob("*.json") for text in file.read_text().splitlines()]
         assert list(line["output"]) == TRIAGE_RESULT.names
         assert (line["row_number"], line["output"]["urgency_flag"]) == (2, urgency)
+
+
+@pytest.mark.parametrize(
+    ("column", "high", "low"), [("has_minor_children", "x", "No"), ("complex_asset_count", "2 or 3", "1")]
+)
+def test_a_further_column_alone_reaches_the_rules_and_the_prompt(spark, tmp_path, column, high, low):
+    lines = [",".join([*INTAKE_SHEET.names, column, "prompt"]), f"2,Ann,30,,,,,{high},mine", f"3,Bo,30,,,,,{low},"]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    main(["triage-cases", str(tmp_path / "sheet.csv"), str(tmp_path / "out")])
+    ann, bo = read_output(spark, f"{tmp_path}/out/cases").orderBy("row_number").collect()
+    assert (ann.urgency_flag, bo.urgency_flag, ann.input.prompt) == ("High", "Low", "mine")
+    assert ann.prompt.endswith(f'"has_business":false,"{column}":"{high}","prompt":"mine"}}')
+    assert bo.prompt.endswith(f'"{column}":"{low}","prompt":null}}')
