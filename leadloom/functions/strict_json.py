@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from leadloom.functions import large_json
+from leadloom.functions.large_json import read_objects
 from leadloom.functions.text import trim_white_space
-from leadloom.schemas import TEXT, TEXT_LIST
+from leadloom.schemas import TEXT, TEXT_LIST, record
 
 # How Spark names the JSON values that fit a type. An empty array has no element type.
 _JSON_TYPES = {TEXT: ("STRING",), TEXT_LIST: ("ARRAY<STRING>", "ARRAY<VOID>")}
+# Spark's parser gives up on a number of 1,000 characters, on 1,000 levels of nesting and on a key of 50,000 characters.
+# Its other limits lie beyond these.
+_NEAR_NUMBER_OR_DEPTH_LIMIT = 990
+_NEAR_LENGTH_LIMIT = 49_000
+
+# The code travels with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(large_json)
 
 
 def is_plain_rendering(text: Column, value: Column, schema: StructType) -> Column:
@@ -67,6 +78,19 @@ class StrictJson:
         value = F.try_variant_get(self.sealed, path, field.dataType.simpleString())
         return F.when(found_type.isin(*_JSON_TYPES[field.dataType]), value)
 
+    def second_opinion(self, schema: StructType, is_rejected: Column) -> Column:
+        """Python's reading of a rejected text that may only have been too large for Spark's parser; else null.
+
+        It is a struct of the ``fault``, if any, and the ``members`` of ``schema``. No other text leaves the JVM.
+        """
+        size, limit = F.octet_length(self.text), _NEAR_NUMBER_OR_DEPTH_LIMIT
+        long_number = self.text.rlike(f"(?<![0-9.eE+-])[0-9.eE+-]{{{limit}}}")
+        deep = F.regexp_count(self.text, F.lit(r"[\[{]")) >= limit
+        is_doubtful = is_rejected & (size >= limit) & ((size >= _NEAR_LENGTH_LIMIT) | long_number | deep)
+        fields = to_arrow_type(schema)
+        reread = F.arrow_udf(lambda texts: read_objects(texts, fields), record(fault=TEXT, members=schema))
+        return reread(F.when(is_doubtful, trim_white_space(self.text)))
+
 
 def row_as_json(*columns: Column | str) -> Column:
     """One compact JSON object of ``columns``, in order, with nulls written out."""

@@ -12,6 +12,7 @@ from leadloom.intake.profiles import FEED, SWEEP
 from leadloom.intake.rules import URGENCIES, unknown_instruments
 from leadloom.operators.joins import lookup_join
 from leadloom.schemas import CELLS
+from leadloom.workspace import materialize
 
 MAX_SENTENCES = 3
 
@@ -37,7 +38,7 @@ def content_checks(log: DataFrame, items: DataFrame) -> DataFrame:
     names = items.select("item_id", fold("name").alias("name")).distinct()
     name_matches = F.col("named").eqNullSafe(F.col("name"))
     usable_list = (F.col("instruments") > 0) & (F.col("repeated_instruments") == 0)
-    return lookup_join(measured.distinct(), names, ["item_id"], "inner").select(
+    return lookup_join(materialize(measured.distinct()), names, ["item_id"], "inner").select(
         "reply_id",
         "item_id",
         name_matches.alias("name_matches"),

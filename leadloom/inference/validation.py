@@ -1,4 +1,4 @@
-"""Checking model replies against the reply schema, inside the JVM."""
+"""Checking model replies against the reply schema."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ def validate(replies: DataFrame) -> DataFrame:
     """Add the ``errors`` in each ``raw_response``, ``is_valid``, and the decoded ``output`` if it is valid.
 
     The errors are ``not_json``, ``not_object``, or the names of the fields that are missing or wrong. Nothing is
-    coerced, so the number 5 is no name. Extra keys are allowed.
+    coerced, so the number 5 is no name. Extra keys are allowed. A reply that is nested some 10,000 levels deep cannot
+    be judged and gets ``too_deep``.
     """
     reply = StrictJson(F.col("raw_response"), F.col("_sealed"))
     quick, is_plain, result = F.col("_quick"), F.col("_is_plain"), F.col("_result")
@@ -28,13 +29,16 @@ def validate(replies: DataFrame) -> DataFrame:
         .withColumn("_quick", F.from_json(reply.text, TRIAGE_RESULT))
         .withColumn("_is_plain", is_plain_rendering(reply.text, quick, TRIAGE_RESULT))
         .withColumn("_sealed", F.when(~is_plain, parse_sealed(reply.text)))
-        .withColumn("_result", F.when(is_plain, quick).otherwise(members))
+        .withColumn("_is_rejected", ~is_plain & ~reply.is_json())
+        .withColumn("_reread", reply.second_opinion(TRIAGE_RESULT, F.col("_is_rejected")))
+        .withColumn("_result", F.when(is_plain, quick).otherwise(F.coalesce("_reread.members", members)))
     )
-    errors = (
-        F.when(~is_plain & ~reply.is_json(), F.array(F.lit("not_json")))
-        .when(~is_plain & ~reply.is_object(), F.array(F.lit("not_object")))
-        .otherwise(faulty_fields(result))
+    fault = (
+        F.when(F.col("_reread").isNotNull(), F.col("_reread.fault"))
+        .when(F.col("_is_rejected"), "not_json")
+        .when(~is_plain & ~reply.is_object(), "not_object")
     )
+    errors = F.when(fault.isNull(), faulty_fields(result)).otherwise(F.array(fault))
     is_valid = F.size("errors") == 0
     return with_evaluated(parsed, "errors", errors).select(
         *replies.columns, is_valid.alias("is_valid"), "errors", F.when(is_valid, result).alias("output")
@@ -55,3 +59,11 @@ def answers(log: DataFrame, *fields: str) -> DataFrame:
     """Per ``item_id``, the given fields of its first valid reply by attempt and then arrival."""
     order = ["attempt", "reply_id"]
     return first_per_key(valid_replies(log).select("item_id", *order, *fields), ["item_id"], order).drop(*order)
+
+
+def logged_advice(log: DataFrame, max_retries: int = 1) -> DataFrame:
+    """Per ``item_id``, the valid result that a job replaying the log would end with, and its ``model_name``."""
+    asked = log.where(F.col("attempt").between(1, max_retries + 1))
+    calls = asked.select("item_id", "attempt", "reply_id", "model_name", "raw_response")
+    valid = valid_replies(first_per_key(calls, ["item_id", "attempt"], ["reply_id"])).drop("reply_id", "raw_response")
+    return first_per_key(valid, ["item_id"], ["attempt"]).drop("attempt")

@@ -56,8 +56,17 @@ def test_large_ordered_groups_are_shuffled_by_slice(explain, name):
     assert "_slice" in last_shuffle
 
 
-@pytest.mark.parametrize(
-    "name", ["normalize_profiles", "render_prompts", "validate_responses", "open_deals_by_day", "sweep_snapshot_diff"]
-)
+def test_only_rejected_replies_near_a_size_limit_reach_python(explain):
+    plan = explain("validate_responses")
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
+    (call,) = re.findall(r"^\(\d+\) ArrowEvalPython\n.*\nArguments: (.*)", plan, re.MULTILINE)
+    assert re.search(r"CASE WHEN \(\(_is_rejected#\d+ AND \(octet_length\(raw_response#\d+\) >= 990", call)
+
+
+def test_checked_replies_are_stored_before_they_are_looked_up(explain, no_broadcasts):
+    assert "from_json(" not in explain("reply_content_checks")
+
+
+@pytest.mark.parametrize("name", ["normalize_profiles", "render_prompts", "open_deals_by_day", "sweep_snapshot_diff"])
 def test_no_python_and_no_cross_join(explain, name):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", explain(name))
