@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark import cloudpickle
@@ -13,9 +14,9 @@ from leadloom.inference import clients
 from leadloom.inference.clients import Client, complete_batches
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key
-from leadloom.operators.sizes import fits_broadcast, spread
 from leadloom.schemas import INT, LONG, TEXT, record
 from leadloom.session import parallelism
+from leadloom.workspace import materialize_for_run
 
 COMPLETION = record(raw_response=TEXT, error_message=TEXT, prompt_tokens=INT, completion_tokens=INT)
 NO_REPLY = "no reply"
@@ -27,10 +28,13 @@ cloudpickle.register_pickle_by_value(clients)
 class Backend(Protocol):
     """Answers prompts, one call per row."""
 
+    calls_per_commit: int | None
+    """About how many calls a stop may cost. ``None`` if calls are free to repeat."""
+
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
         """``requests``, which have an ``item_id`` and a ``prompt``, with a ``reply_id`` and a completion each.
 
-        A call that fails sets ``error_message`` and does not raise.
+        A call that fails sets ``error_message`` and does not raise, unless no call at all can succeed.
         """
 
 
@@ -45,6 +49,7 @@ class ClientBackend:
     client: Client
     tasks: int | None = None
     threads: int = 8
+    calls_per_commit: int = 10_000
 
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
         client, threads = self.client, self.threads
@@ -60,17 +65,22 @@ class ClientBackend:
 class ReplayBackend:
     """Answers from a log of earlier calls, to rerun or audit a job without paying for the model again.
 
-    A call gets the first reply logged for its item and attempt, and fails with ``no reply`` if there is none.
+    A call gets the first reply logged for its item and attempt, and fails with ``no reply`` if there is none. The log
+    is read once, at the first call. After that a batch reads only the stored replies within its range of item ids.
     """
 
     log: DataFrame
+    calls_per_commit = None
 
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
-        logged = self.log.where(F.col("attempt") == attempt).select("item_id", "reply_id", *COMPLETION.names)
-        asked = requests.select("item_id")
-        if fits_broadcast(asked):
-            # A small batch need not shuffle the whole log.
-            logged = lookup_join(logged, asked, ["item_id"], "left_semi")
-        completed = lookup_join(spread(requests), first_per_key(logged, ["item_id"], ["reply_id"]), ["item_id"])
+        first, last = requests.agg(F.min("item_id"), F.max("item_id")).first()
+        logged = self._first_replies.where((F.col("attempt") == attempt) & F.col("item_id").between(first, last))
+        completed = lookup_join(requests, logged.drop("attempt"), ["item_id"])
         error = F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error_message"))
         return completed.withColumn("error_message", error)
+
+    @cached_property
+    def _first_replies(self) -> DataFrame:
+        call = ["attempt", "item_id"]
+        replies = first_per_key(self.log.select(*call, "reply_id", *COMPLETION.names), call, ["reply_id"])
+        return materialize_for_run(replies.sortWithinPartitions(*call))

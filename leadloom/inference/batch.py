@@ -1,19 +1,21 @@
-"""The intake job with a model, run once over a set of items."""
+"""The intake jobs that run once over a set of items: with a model, or by the rules with each prompt beside."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.cells import FlagReading
 from leadloom.inference.backends import Backend
-from leadloom.inference.calls import ModelCalls, outcomes
+from leadloom.inference.calls import ModelCalls, fingerprint, outcomes
 from leadloom.inference.prompts import with_prompt
+from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
 from leadloom.operators.relational import union_all
-from leadloom.schemas import INT, LONG, TEXT, TEXT_LIST, TRIAGE_RESULT, record
-from leadloom.sources.outputs import publish
+from leadloom.schemas import CELLS, INT, INTAKE_SHEET, LONG, TEXT, TEXT_LIST, TRIAGE_RESULT, record
+from leadloom.sources.outputs import current_folders, folder_number, publish
+from leadloom.sources.sheet import read_sheet
 
 _OUTCOME = record(row_number=LONG, item_id=LONG, attempts=INT)
 ACCEPTED = record(_OUTCOME, output=TRIAGE_RESULT)
@@ -32,16 +34,44 @@ def triage_with_model(
     Below ``output_dir``, ``results`` gets the valid results as JSON lines and ``rejected`` the items that stayed
     invalid, both in place of an earlier run's. ``calls`` keeps the evidence of all runs. Rows of a plain sheet
     export, which has no ``item_id``, go by their row number.
+
+    A run that is stopped, for example by a refused key, leaves the earlier results current. Running it again on
+    the same items takes it up where it stopped.
     """
-    if "item_id" not in items.columns:
-        items = items.withColumn("item_id", F.col("row_number"))
-    model = ModelCalls(backend, f"{output_dir}/calls/{uuid.uuid4().hex}")
-    final = outcomes(model.ask(with_prompt(items, reading), max_retries))
+    requests = with_prompt(items, reading)
+    if "item_id" not in requests.columns:
+        requests = requests.withColumn("item_id", F.col("row_number"))
+    model = ModelCalls(backend, f"{output_dir}/calls/{_run_id(requests, output_dir, backend)}")
+    final = outcomes(model.ask(requests, max_retries))
     accepted = publish(final.where("is_valid").select(*ACCEPTED.names), f"{output_dir}/results", file_format="json")
     rejected = publish(final.where("NOT is_valid").select(*REJECTED.names), f"{output_dir}/rejected")
     return all_results(accepted, rejected, *_OUTCOME.names)
 
 
+def _run_id(requests: DataFrame, output_dir: str, backend: Backend) -> str:
+    """The same until a run over these requests has published its results. Calls that are free need no resuming."""
+    if not backend.calls_per_commit:
+        return uuid.uuid4().hex
+    finished = current_folders(requests.sparkSession, f"{output_dir}/rejected").values()
+    return f"after-{max(map(folder_number, finished), default=0)}-{fingerprint(requests)}"
+
+
+def triage_whole_rows(
+    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv", rules: TriageRules = DEFAULT_RULES
+) -> DataFrame:
+    """Triage an exported sheet by the rules, and publish each result with all that it rests on.
+
+    ``<output_dir>/cases`` gets the ``row_number``, the raw cells of the whole row as ``input``, the ``prompt`` that a
+    model would be sent for it, and the four result fields.
+    """
+    sheet = read_sheet(spark, input_dir, file_format)
+    further = sheet.columns[len(INTAKE_SHEET) :]
+    prompted = with_prompt(sheet, rules.flag_reading, further)
+    cells = [F.col("input")[name].alias(name) for name in (*CELLS, *further) if name.lower() not in prompted.columns]
+    results = triage(prompted.select("*", *cells), rules).select(*prompted.columns, *TRIAGE_RESULT.names)
+    return publish(results, f"{output_dir}/cases")
+
+
 def all_results(accepted: DataFrame, rejected: DataFrame, *columns: str) -> DataFrame:
     """Both outputs as one table of ``columns``, ``is_valid`` and the result fields, which are null if invalid."""
     return union_all([accepted, rejected]).select(*columns, F.col("output").isNotNull().alias("is_valid"), "output.*")

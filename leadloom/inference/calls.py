@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom import paths
 from leadloom.inference.backends import COMPLETION, Backend
 from leadloom.inference.prompts import SYSTEM_MESSAGE, repair_prompt
 from leadloom.inference.validation import validate
 from leadloom.operators.relational import first_per_key, union_all
-from leadloom.schemas import TEXT
+from leadloom.schemas import FLAG, INT, LONG, TEXT, TEXT_LIST, TRIAGE_RESULT, record
+from leadloom.sources.outputs import folder_number
 from leadloom.sources.stores import BatchLog
-from leadloom.workspace import materialize
+from leadloom.workspace import materialize, temporary_tables
 
-_REPLY_COLUMNS = ("attempt", "reply_id", *COMPLETION.names, "is_valid", "errors", "output")
+_REPLY = record(record(attempt=INT, reply_id=LONG), COMPLETION, is_valid=FLAG, errors=TEXT_LIST, output=TRIAGE_RESULT)
 
 
 @dataclass(frozen=True)
@@ -24,7 +28,8 @@ class ModelCalls:
 
     Calls cost money and do not repeat exactly, while Spark recomputes whatever it needs twice. So every attempt
     is stored below ``folder`` with its verdict before anything reads it, and sending the same batch again reads
-    the stored replies.
+    the stored replies. A large batch is stored in buckets, one after the other, so that a run which is stopped and
+    started again repeats only the bucket that it was in.
     """
 
     backend: Backend
@@ -34,16 +39,25 @@ class ModelCalls:
 
     def send(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         """One validated call per request. The requests' own columns are kept."""
-        completed = self.backend.complete(requests, self.system_message, attempt)
-        calls = validate(completed.withColumn("attempt", F.lit(attempt)))
-        stored = BatchLog(requests.sparkSession, f"{self.folder}/attempt_{attempt}", calls.schema)
-        stored.append(self.batch_id, calls)
-        return stored.read(self.batch_id).drop("batch_id")
+        spark, folder = requests.sparkSession, f"{self.folder}/attempt_{attempt}/batch_{self.batch_id}"
+        begun = paths.matching(spark, f"{folder}/buckets=*")
+        buckets = folder_number(begun[0]) if begun else self._buckets_for(requests)
+        stored = BatchLog(spark, f"{folder}/buckets={buckets}", record(requests.schema, _REPLY))
+        unfinished = range(stored.last_batch_id() + 1, buckets)
+        with temporary_tables(spark):
+            for bucket, some in zip(unfinished, _in_buckets(requests, buckets, unfinished)):
+                completed = self.backend.complete(some, self.system_message, attempt)
+                stored.append(bucket, validate(completed.withColumn("attempt", F.lit(attempt))))
+        return stored.read().drop("batch_id")
+
+    def _buckets_for(self, requests: DataFrame) -> int:
+        size = self.backend.calls_per_commit
+        return max(1, math.ceil(requests.count() / size)) if size else 1
 
     def retry(self, calls: DataFrame, attempt: int) -> DataFrame:
         """Send each invalid reply among ``calls`` back with what is wrong with it."""
         prompt = repair_prompt(F.col("prompt"), F.col("raw_response"), F.col("errors"))
-        return self.send(calls.where(~F.col("is_valid")).withColumn("prompt", prompt).drop(*_REPLY_COLUMNS), attempt)
+        return self.send(calls.where(~F.col("is_valid")).withColumn("prompt", prompt).drop(*_REPLY.names), attempt)
 
     def ask(self, requests: DataFrame, max_retries: int = 1) -> DataFrame:
         """All calls made to get a valid reply to each request. ``is_final`` marks each request's last call."""
@@ -53,6 +67,22 @@ class ModelCalls:
         return union_all(attempts).withColumn("is_final", F.col("is_valid") | (F.col("attempt") > max_retries))
 
 
+def _in_buckets(requests: DataFrame, buckets: int, wanted: range) -> Iterator[DataFrame]:
+    if buckets == 1:
+        yield requests
+        return
+    dealt = requests.withColumn("_bucket", F.pmod(F.xxhash64("item_id"), buckets))
+    stored = materialize(dealt.repartition("_bucket").sortWithinPartitions("_bucket"))
+    yield from (stored.where(F.col("_bucket") == bucket).drop("_bucket") for bucket in wanted)
+
+
+def fingerprint(requests: DataFrame) -> str:
+    """A name that is the same for the same requests, in whatever order they come."""
+    content = F.xxhash64("item_id", "prompt").cast("decimal(38,0)")
+    count, total = requests.agg(F.count("*"), F.sum(content)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def outcomes(calls: DataFrame) -> DataFrame:
     """The last call of each request, with the number of ``attempts`` it took."""
     return calls.where("is_final").withColumnRenamed("attempt", "attempts")

@@ -1,18 +1,23 @@
-"""Clients that send one prompt to a model. This is the only module whose code runs in Python workers."""
+"""Clients that send one prompt to a model. This code runs in Python workers."""
 
 from __future__ import annotations
 
 import json
 import os
+import random
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from email.utils import mktime_tz, parsedate_tz
+from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
 
+from leadloom.inference.prompts import REPLY_SCHEMA
+
 _COMPLETION_COLUMNS = pa.schema(
     {
         "raw_response": pa.string(),
@@ -22,7 +27,14 @@ _COMPLETION_COLUMNS = pa.schema(
     }
 )
 # HTTP statuses with which a service asks to be called again later.
-_BUSY_STATUSES = (429, 500, 502, 503, 504)
+_BUSY_STATUSES = (408, 429, 500, 502, 503, 504)
+_DENIED_STATUSES = (401, 403)
+_LONGEST_PAUSE_SECONDS = 300.0
+_REPLY_FUNCTION = "record_triage"
+
+
+class AccessDeniedError(Exception):
+    """The key is missing or refused. Every other call would fail alike, so this stops the job."""
 
 
 @dataclass(frozen=True)
@@ -49,7 +61,9 @@ def post(request: Request, timeout: float) -> bytes:
 class ChatClient:
     """A hosted model behind the chat-completions protocol that most model servers speak.
 
-    The key is read from the executors' environment, so that it appears in no plan or log.
+    The key is read from the executors' environment, so that it appears in no plan or log. The model is made to call
+    a function whose parameters are ``reply_schema``, or without one just to answer in JSON. A busy service, a timeout
+    or a dropped connection is tried again after each of the pauses, or after as long as the service asks.
     """
 
     url: str
@@ -58,43 +72,76 @@ class ChatClient:
     timeout_seconds: float = 60.0
     pauses_when_busy: tuple[float, ...] = (1.0, 4.0, 16.0)
     transport: Callable[[Request, float], bytes] = post
+    reply_schema: Mapping | None = field(default_factory=REPLY_SCHEMA.copy)
 
     def __call__(self, system_message: str, prompt: str) -> Completion:
-        body = {
-            "model": self.model,
-            "messages": [{"role": "system", "content": system_message}, {"role": "user", "content": prompt}],
-            "response_format": {"type": "json_object"},
-        }
-        headers = {"Content-Type": "application/json"}
-        if self.key_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
-        reply = json.loads(self._send(Request(self.url, json.dumps(body).encode(), headers)))
+        messages = [{"role": "system", "content": system_message}, {"role": "user", "content": prompt}]
+        body = {"model": self.model, "messages": messages, **self._reply_format()}
+        reply = json.loads(self._send(Request(self.url, json.dumps(body).encode(), self._headers())))
         usage = reply.get("usage") or {}
         return Completion(
-            raw_response=reply["choices"][0]["message"]["content"],
+            raw_response=_reply_text(reply["choices"][0]["message"]),
             prompt_tokens=usage.get("prompt_tokens"),
             completion_tokens=usage.get("completion_tokens"),
         )
 
+    def _reply_format(self) -> dict:
+        if not self.reply_schema:
+            return {"response_format": {"type": "json_object"}}
+        return {
+            "tools": [{"type": "function", "function": {"name": _REPLY_FUNCTION, "parameters": self.reply_schema}}],
+            "tool_choice": {"type": "function", "function": {"name": _REPLY_FUNCTION}},
+        }
+
+    def _headers(self) -> dict[str, str]:
+        headers = {"Content-Type": "application/json"}
+        if not self.key_variable:
+            return headers
+        if not os.environ.get(self.key_variable):
+            raise AccessDeniedError(f"{self.key_variable} is not set on the executors")
+        return headers | {"Authorization": f"Bearer {os.environ[self.key_variable]}"}
+
     def _send(self, request: Request) -> bytes:
-        for pause in self.pauses_when_busy:
+        pauses = iter(self.pauses_when_busy)
+        while True:
             try:
                 return self.transport(request, self.timeout_seconds)
-            except HTTPError as refusal:
-                if refusal.code not in _BUSY_STATUSES:
+            except (OSError, HTTPException) as failure:
+                status = failure.code if isinstance(failure, HTTPError) else None
+                if status in _DENIED_STATUSES:
+                    raise AccessDeniedError(f"The service refused the key with status {status}") from None
+                pause = next(pauses, None)
+                if pause is None or status not in (None, *_BUSY_STATUSES):
                     raise
-            time.sleep(pause)
-        return self.transport(request, self.timeout_seconds)
+                # The random part keeps all threads from coming back at the same moment.
+                time.sleep(_requested_pause(failure) + pause * random.uniform(0.5, 1.5))
+
+
+def _requested_pause(failure: Exception) -> float:
+    """The seconds that a refusal's ``Retry-After`` asks for, which it gives as a number or as a date."""
+    asked = (getattr(failure, "headers", None) or {}).get("Retry-After", "").strip()
+    date = parsedate_tz(asked)
+    seconds = int(asked) if asked.isdecimal() else mktime_tz(date) - time.time() if date else 0
+    return min(max(seconds, 0), _LONGEST_PAUSE_SECONDS)
+
+
+def _reply_text(message: dict) -> str | None:
+    """The arguments of the message's function call, beside which its text is empty, or else that text."""
+    calls = [call["function"] for call in message.get("tool_calls") or ()] or [message.get("function_call")]
+    reply = calls[0]["arguments"] if calls[0] else message.get("content")
+    return reply if reply is None or isinstance(reply, str) else json.dumps(reply)
 
 
 def complete_batches(
     client: Client, system_message: str, threads: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add a completion to each row's ``prompt``. A call that raises is recorded as that row's error."""
+    """Add a completion to each row's ``prompt``. Any failure but a denied access is recorded as that row's error."""
 
     def complete(prompt: str) -> dict:
         try:
             return asdict(client(system_message, prompt))
+        except AccessDeniedError:
+            raise
         except Exception as failure:
             return {"error_message": f"{type(failure).__name__}: {failure}"}
 

@@ -30,34 +30,48 @@ def verdicts(messages: DataFrame) -> DataFrame:
     return require(messages.withColumns({"edited_urgency": urgency, "status": status}), "item_id", "status")
 
 
-def _decisions(messages: DataFrame, *columns: str) -> DataFrame:
+def decisions(messages: DataFrame, *columns: str) -> DataFrame:
     """The verdict that decides each item: the first one sent."""
     needed = verdicts(messages).select("item_id", "message_id", "sent_at", "status", "reviewer", *columns)
     return first_per_key(needed, ["item_id"], ["sent_at", "message_id"])
 
 
-def apply_decisions(proposals: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each triaged item as approved, edited or still pending, with the lawyer's replacements in place."""
-    decisions = _decisions(messages, "edited_urgency", "edited_instruments")
-    return proposals.join(decisions, "item_id", "left").select(
+def apply_decisions(proposals: DataFrame, messages: DataFrame, *more: Column) -> DataFrame:
+    """Each triaged item as approved, edited or still pending, with the lawyer's replacements in place.
+
+    ``more`` columns may use the proposal, ``edited_urgency`` and ``edited_instruments``.
+    """
+    return proposals.join(decisions(messages, "edited_urgency", "edited_instruments"), "item_id", "left").select(
         "item_id",
         "row_number",
         F.coalesce("status", F.lit(PENDING)).alias("status"),
         "reviewer",
         F.col("sent_at").alias("decided_at"),
+        "client_name",
         F.coalesce("edited_instruments", "recommended_instruments").alias("recommended_instruments"),
+        "rationale",
         F.coalesce("edited_urgency", "urgency_flag").alias("urgency_flag"),
+        *more,
     )
 
 
+def is_released() -> Column:
+    """Whether a lawyer has approved or edited the result."""
+    return F.col("status").isin(APPROVED, EDITED)
+
+
 def publish_gate(proposals: DataFrame, messages: DataFrame, output_dir: str) -> DataFrame:
-    """Write decided results to ``<output_dir>/results/gate=released`` and the rest to ``gate=pending``.
+    """Apply the lawyers' decisions and publish the results; see :func:`publish_by_gate`."""
+    return publish_by_gate(apply_decisions(proposals, messages), output_dir)
+
+
+def publish_by_gate(results: DataFrame, output_dir: str) -> DataFrame:
+    """Write decided results to ``<output_dir>/results/gate=released`` and the rest to ``gate=<their status>``.
 
-    Both come from one write, so that no result is ever in both or in neither. Returns all results.
+    All come from one write, so that no result is ever in two places or in none. Returns all results.
     """
-    gate = F.when(F.col("status") == PENDING, PENDING).otherwise("released")
-    results = apply_decisions(proposals, messages).withColumn("gate", gate)
-    return publish(results, f"{output_dir}/results", partition_by=("gate",)).drop("gate")
+    gated = results.withColumn("gate", F.when(is_released(), "released").otherwise(F.col("status")))
+    return publish(gated, f"{output_dir}/results", partition_by=("gate",)).drop("gate")
 
 
 def review_queue(proposals: DataFrame, messages: DataFrame) -> DataFrame:
@@ -74,7 +88,7 @@ def review_turnaround(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per lawyer, the items decided and edited, and the exact median and 90th percentile of their wait."""
     polls = feed.select("item_id", "polled_at").distinct()
     wait = seconds_between(F.col("polled_at"), F.col("sent_at"))
-    waits = _decisions(messages).join(polls, "item_id").withColumn("wait", wait)
+    waits = decisions(messages).join(polls, "item_id").withColumn("wait", wait)
     return (
         ranked_histogram(waits, ["reviewer"], "wait", F.count_if(F.col("status") == EDITED).alias("edits"))
         .groupBy("reviewer")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.inference import review
+from leadloom.inference.backends import ReplayBackend
 from leadloom.intake import approvals
 from leadloom.intake.profiles import distinct_items
 from leadloom.intake.rules import triage
@@ -29,7 +31,8 @@ def _proposals(tables: Tables) -> DataFrame:
 def approval_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each triage result held until a lawyer approves or edits it; the first such reply decides."""
     tables = Tables(spark, data_dir)
-    return approvals.publish_gate(_proposals(tables), tables["review_messages"], new_folder(spark, "gate"))
+    results = approvals.publish_gate(_proposals(tables), tables["review_messages"], new_folder(spark, "gate"))
+    return results.drop("client_name", "rationale")
 
 
 APPROVAL_GATE_SQL = f"""
@@ -41,6 +44,88 @@ FROM {sql.triaged(sql.FEED_ITEMS)} LEFT JOIN decisions USING (item_id)
 """
 
 
+def model_results_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's advice held until a lawyer decides, and whether the decision changes it or that of the rules."""
+    tables = Tables(spark, data_dir)
+    backend, folder = ReplayBackend(tables["model_replies"]), new_folder(spark, "model-gate")
+    return review.gate_model_advice(tables["intake_feed"], tables["review_messages"], backend, folder)
+
+
+def _as_set(instruments: str) -> str:
+    return f"list_sort(list_distinct({instruments}))"
+
+
+def _changes(proposal: str) -> str:
+    instruments = f"{proposal}.recommended_instruments"
+    return f"""if(verdict IS NULL, NULL, coalesce(new_urgency <> {proposal}.urgency_flag, false)
+        OR {_as_set(f"coalesce(edited_instruments, {instruments})")} <> {_as_set(instruments)})"""
+
+
+_ADVICE = f"""{sql.CHECKED_REPLIES}, {_VERDICTS},
+advice AS (
+    FROM calls WHERE is_valid AND attempt IN (1, 2) QUALIFY attempt = min(attempt) OVER (PARTITION BY item_id)
+)"""
+
+MODEL_RESULTS_APPROVAL_SQL = f"""
+WITH {_ADVICE}
+SELECT by_rules.item_id, row_number, if(is_valid, coalesce(verdict, 'pending'), 'invalid') AS status, reviewer,
+    sent_at AS decided_at, advice.client_name,
+    coalesce(edited_instruments, advice.recommended_instruments) AS recommended_instruments, rationale,
+    coalesce(new_urgency, advice.urgency_flag) AS urgency_flag,
+    {_changes("advice")} AS model_changed, {_changes("by_rules")} AS rules_changed
+FROM {sql.triaged(sql.FEED_ITEMS)} AS by_rules
+LEFT JOIN advice ON advice.item_id = by_rules.item_id
+LEFT JOIN decisions ON decisions.item_id = advice.item_id
+"""
+
+
+def instrument_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version scored by which instruments the lawyers keep, strike out or have to add."""
+    tables = Tables(spark, data_dir)
+    return review.instrument_edit_report(tables["intake_feed"], tables["model_replies"], tables["review_messages"])
+
+
+INSTRUMENT_EDIT_REPORT_SQL = f"""
+WITH {_ADVICE},
+cases AS (
+    SELECT model_name, count(*) OVER (PARTITION BY model_name) AS decided, recommended_instruments AS proposed,
+        {_as_set("coalesce(edited_instruments, recommended_instruments)")} AS settled
+    FROM advice JOIN decisions USING (item_id) SEMI JOIN intake_feed USING (item_id)
+)
+SELECT model_name, instrument, decided, count(*) FILTER (instrument IN proposed AND instrument IN settled) AS kept,
+    count(*) FILTER (instrument NOT IN settled) AS removed, count(*) FILTER (instrument NOT IN proposed) AS added,
+    kept / nullif(kept + removed, 0) AS precision, kept / nullif(kept + added, 0) AS recall
+FROM (SELECT *, unnest(list_distinct(proposed || settled)) AS instrument FROM cases)
+GROUP BY model_name, instrument, decided
+"""
+
+
+def lead_advice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each current lead, whether a lawyer released advice for the profile as it stands, or where it got stuck."""
+    tables = Tables(spark, data_dir)
+    return review.advice_coverage(
+        tables["intake_feed"], tables["intake_sweeps"], tables["model_replies"], tables["review_messages"]
+    )
+
+
+LEAD_ADVICE_COVERAGE_SQL = f"""
+WITH {_ADVICE},
+leads AS (SELECT row_number, swept_at, [{sql.CELLS}] AS standing FROM {sql.LATEST_SWEEP}),
+ranked AS (
+    SELECT row_number, item_id, read_at, origin = 'feed' AND verdict IS NOT NULL AS is_released,
+        [{sql.CELLS}] IS NOT DISTINCT FROM standing AS is_current,
+        CASE WHEN is_released THEN if(is_current, 1, 2) WHEN is_current THEN if(origin = 'feed', 3, 4) END AS step,
+        coalesce(if(is_released, new_urgency, NULL), urgency_flag) AS urgency_flag
+    FROM {sql.READINGS} JOIN leads USING (row_number) JOIN advice USING (item_id) LEFT JOIN decisions USING (item_id)
+    WHERE read_at <= swept_at AND step IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY row_number ORDER BY step, read_at DESC, item_id DESC) = 1
+)
+SELECT row_number, coalesce(['released', 'outdated', 'awaiting_review', 'sweep_only'][step], 'untriaged') AS status,
+    item_id, urgency_flag
+FROM leads LEFT JOIN ranked USING (row_number)
+"""
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads still waiting for a lawyer's decision, most urgent and oldest first."""
     tables = Tables(spark, data_dir)

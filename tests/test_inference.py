@@ -7,7 +7,9 @@ import math
 import random
 import re
 import uuid
-from urllib.error import HTTPError
+from dataclasses import replace
+from datetime import datetime
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,12 +19,13 @@ from leadloom.functions.cells import FlagReading
 from leadloom.inference.backends import ClientBackend
 from leadloom.inference.batch import triage_with_model
 from leadloom.inference.calls import ModelCalls, evidence, repair_logged_replies
-from leadloom.inference.clients import ChatClient, Completion
-from leadloom.inference.prompts import SYSTEM_MESSAGE, with_prompt
+from leadloom.inference.clients import AccessDeniedError, ChatClient, Completion
+from leadloom.inference.prompts import REPLY_SCHEMA, SYSTEM_MESSAGE, with_prompt
 from leadloom.inference.retrieval import with_legal_context
+from leadloom.inference.review import gate_model_advice
 from leadloom.inference.validation import validate
 from leadloom.intake.rules import INSTRUMENTS, triage
-from leadloom.schemas import INTAKE_SHEET, TRIAGE_RESULT
+from leadloom.schemas import INTAKE_FEED, INTAKE_SHEET, REVIEW_MESSAGES, TRIAGE_RESULT
 from leadloom.sources.outputs import read_output
 from tests.comparing import assert_rows
 from tests.odd_tables import ODD_REPLIES
@@ -70,6 +73,16 @@ def test_validation_agrees_with_a_strict_parser_on_corrupted_replies(spark):
     assert_rows(checked.select("raw_response", "errors", "output"), [(text, *judge(text)) for text in replies])
 
 
+def test_replies_beyond_the_limits_of_sparks_parser_are_judged_like_any_other(spark):
+    extras = [f'"n": {"7" * 1100}', f'"n": 0.{"7" * 9000}', f'"deep": {"[" * 1100}{"]" * 1100}', f'"{"k" * 60_000}": 1']
+    expected = [(f'[{"7" * 1100}]', ["not_object"], None), ("[" * 500_000 + "]" * 500_000, ["too_deep"], None)]
+    for reply in (f"{{{extra}, {json.dumps(RESULT)[1:]}" for extra in extras):
+        expected += [(reply, [], RESULT), (reply.replace('"C"', "5"), ["recommended_instruments"], None)]
+        expected += [(text, ["not_json"], None) for text in (reply + ",", reply.replace("client_name", "rationale"))]
+    replies = spark.createDataFrame([row[:1] for row in expected], "raw_response string")
+    assert_rows(validate(replies).select("raw_response", "errors", "output"), expected)
+
+
 def test_a_prompt_holds_the_whole_cleaned_row(spark):
     name = 'Zoë "Z" \\ /\n\x01🌿' + "x" * 50_000
     raw = spark.createDataFrame([(2, name, " 45 yrs", None, "no", "x", None)], INTAKE_SHEET)
@@ -131,6 +144,58 @@ def test_a_replayed_batch_reuses_its_calls_and_keeps_the_evidence(sheet, backend
     assert second.output.asDict() == RESULT
 
 
+def test_a_refused_key_stops_the_run_and_the_next_run_repeats_only_the_unfinished_bucket(spark, backend, tmp_path):
+    def client(system_message: str, prompt: str) -> Completion:
+        if (tmp_path / "expiring").exists() and len(list(tmp_path.glob("*.call"))) >= 26:
+            raise AccessDeniedError("the key has expired")
+        return backend_client(system_message, prompt)
+
+    backend_client, out = backend.client, str(tmp_path / "out")
+    backend = replace(backend, client=client, tasks=1, threads=1, calls_per_commit=10)
+    sheet = spark.createDataFrame([(n, "steady", *[None] * 5) for n in range(40)], INTAKE_SHEET)
+    triage_with_model(sheet.where("row_number = 0"), out, backend)
+    (tmp_path / "expiring").touch()
+    with pytest.raises(Exception, match="the key has expired"):
+        triage_with_model(sheet, out, backend)
+    assert read_output(spark, f"{out}/results", "json").count() == 1
+
+    (tmp_path / "expiring").unlink()
+    assert triage_with_model(sheet, out, backend).where("is_valid").count() == 40
+    largest_bucket = sheet.groupBy(F.pmod(F.xxhash64("row_number"), 4)).count().agg(F.max("count")).first()[0]
+    assert 41 <= len(calls_made(tmp_path)) < 41 + largest_bucket
+
+
+def test_further_columns_of_any_name_reach_the_model(spark, sheet, backend, tmp_path):
+    wider = sheet.where("name = 'steady'").withColumns({"errors": F.lit("none"), "origin": F.lit("web")})
+    assert triage_with_model(wider, str(tmp_path / "out"), backend).first().is_valid
+    assert calls_made(tmp_path)[0][1].endswith(',"errors":"none","origin":"web"}')
+
+
+def test_a_missing_key_is_reported_on_the_command_line(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text(",".join(INTAKE_SHEET.names) + "\n2,Ann,30,,,,\n")
+    model = ["--url", "https://model.invalid/chat", "--model", "m", "--key-variable", "KEY_THAT_IS_NOT_SET"]
+    with pytest.raises(SystemExit, match="KEY_THAT_IS_NOT_SET is not set"):
+        main(["triage-with-model", str(tmp_path / "sheet.csv"), str(tmp_path / "out"), *model])
+    assert not (tmp_path / "out/results").exists()
+
+
+def test_further_messages_release_the_models_advice_without_further_calls(spark, backend, tmp_path):
+    now, out = datetime(2024, 7, 1), str(tmp_path / "out")
+    names = ["steady", "steady", "hopeless"]
+    feed = spark.createDataFrame([(n, n, now, name, "30", *[None] * 4) for n, name in enumerate(names)], INTAKE_FEED)
+    messages = [(n, n, "Kim", now, now, "Approved", None, None) for n in (0, 2)]
+    gate_model_advice(feed, spark.createDataFrame(messages, REVIEW_MESSAGES), backend, out)
+    gates = read_output(spark, f"{out}/results").select("item_id", "gate")
+    assert_rows(gates, [(0, "released"), (1, "pending"), (2, "invalid")])
+
+    messages.append((3, 1, "Lou", now, now, "Same set", "Low", ["C", "B", "C", None]))
+    gate_model_advice(feed, spark.createDataFrame(messages, REVIEW_MESSAGES), backend, out)
+    released = read_output(spark, f"{out}/results").where("gate = 'released'")
+    assert_rows(released.select("status", "client_name", "rationale"), [("approved", "A", "D."), ("edited", "A", "D.")])
+    assert_rows(read_output(spark, f"{out}/edit_rates"), [("model", 2, 0, 0.0), ("rules", 2, 1, 0.5)])
+    assert len(calls_made(tmp_path)) == 4
+
+
 def test_logged_replies_can_be_repaired_by_a_live_model(spark, backend, tmp_path):
     log = spark.createDataFrame(
         [(1, 1, 1, json.dumps(RESULT)), (2, 2, 1, "{}"), (3, 3, 1, "hopeless"), (4, 4, 1, "unreachable")],
@@ -171,11 +236,34 @@ def test_the_chat_client_waits_out_a_busy_service(monkeypatch):
     assert [message["content"] for message in json.loads(seen[-1].data)["messages"]] == ["system", "prompt"]
 
 
-@pytest.mark.parametrize("statuses", [[401], [429, 429, 429]])
-def test_the_chat_client_gives_up(monkeypatch, statuses):
+def test_the_chat_client_sends_the_schema_retries_timeouts_and_reads_a_function_call(monkeypatch):
+    slept, bodies = [], []
+    busy = HTTPError("", 429, "busy", {"Retry-After": "30"}, None)
+    failures = [TimeoutError(), URLError(ConnectionResetError()), busy]
+
+    def transport(request, timeout):
+        bodies.append(json.loads(request.data))
+        if failures:
+            raise failures.pop(0)
+        call = {"type": "function", "function": {"name": "any", "arguments": json.dumps(RESULT)}}
+        return json.dumps({"choices": [{"message": {"content": "", "tool_calls": [call]}}]})
+
+    monkeypatch.setattr("leadloom.inference.clients.time.sleep", slept.append)
+    client = ChatClient("https://model.invalid/chat", "m", transport=transport)
+    assert client("system", "prompt") == Completion(json.dumps(RESULT))
+    (function,) = [tool["function"] for tool in bodies[0]["tools"]]
+    assert (function["parameters"], function["name"]) == (REPLY_SCHEMA, bodies[0]["tool_choice"]["function"]["name"])
+    assert 0.5 <= slept[0] <= 1.5 and 2 <= slept[1] <= 6 and slept[2] > 30
+
+
+@pytest.mark.parametrize(
+    ("statuses", "error"),
+    [([401], AccessDeniedError), ([503, 403], AccessDeniedError), ([400], HTTPError), ([429, 429, 429], HTTPError)],
+)
+def test_the_chat_client_gives_up(monkeypatch, statuses, error):
     monkeypatch.setenv("MODEL_KEY", "made-up-key")
     seen = []
-    with pytest.raises(HTTPError):
+    with pytest.raises(error):
         chat_client(list(statuses), seen)("system", "prompt")
     assert len(seen) == len(statuses)
 
