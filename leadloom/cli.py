@@ -6,24 +6,27 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from leadloom import schemas
 from leadloom.functions.cells import FlagReading
 from leadloom.functions.csv_fields import MISSING_TOKENS
 from leadloom.inference.backends import Backend, ClientBackend, ReplayBackend
-from leadloom.inference.batch import triage_with_model
-from leadloom.inference.clients import ChatClient
+from leadloom.inference.batch import triage_whole_rows, triage_with_model
+from leadloom.inference.clients import AccessDeniedError, ChatClient
+from leadloom.inference.review import gate_model_advice
 from leadloom.intake.batch import triage_sheet
 from leadloom.intake.profiles import latest_sweep
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules
 from leadloom.plans.catalogue import PLANS
-from leadloom.sales.dashboard import CrmExport, publish_dashboard
-from leadloom.sales.ingest import DIMENSIONS, DealUploads, load_dimensions
+from leadloom.sales.dashboard import CrmExport, UnreadableDatesError, publish_dashboard
+from leadloom.sales.ingest import DIMENSIONS, DealUploads, load_deal_exports, load_dimensions
 from leadloom.session import build_session
 from leadloom.sources.csv_files import MissingColumnsError
 from leadloom.sources.outputs import current_folder, write_version
@@ -40,6 +43,7 @@ STREAM_JOBS = {
     "sweep-triage": intake.SweepTriage,
     "version-triage": intake.VersionTriage,
     "model-triage": intake.ModelTriage,
+    "model-version-triage": intake.ModelVersionTriage,
     "audit-trail": intake.AuditTrail,
     "current-leads": intake.CurrentLeads,
     "model-health": monitoring.ModelHealth,
@@ -62,8 +66,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("leadloom").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, MissingColumnsError, UsageError) as problem:
+    except (FileNotFoundError, MissingColumnsError, UnreadableDatesError, UsageError) as problem:
         raise SystemExit(f"leadloom: {problem}") from None
+    except PySparkException as failure:
+        # An error on an executor arrives only as the text of its traceback.
+        denial = re.search(rf"{AccessDeniedError.__name__}: (.*)", str(failure))
+        if not denial:
+            raise
+        raise SystemExit(f"leadloom: {denial[1]}") from None
 
 
 def _dashboard(args: argparse.Namespace) -> None:
@@ -86,11 +96,18 @@ def _triage(args: argparse.Namespace) -> None:
     print(current_folder(spark, f"{args.output}/results"))
 
 
+def _triage_cases(args: argparse.Namespace) -> None:
+    """Triage an exported intake sheet by the rules, and keep each result with its whole row and its prompt."""
+    spark = build_session()
+    triage_whole_rows(spark, args.input, args.output, args.format, _rules(args))
+    print(current_folder(spark, f"{args.output}/cases"))
+
+
 def _triage_with_model(args: argparse.Namespace) -> None:
     """Have a model triage an exported intake sheet, or the newest sweep of a Parquet table."""
     spark = build_session()
     if args.format == "sweeps":
-        items = latest_sweep(spark.read.schema(schemas.INTAKE_SWEEPS).parquet(args.input))
+        items = latest_sweep(spark.read.parquet(args.input, mergeSchema=True))
     else:
         items = read_sheet(spark, args.input, args.format)
     results = triage_with_model(items, args.output, _backend(spark, args), args.retries, FlagReading(args.flags))
@@ -99,11 +116,22 @@ def _triage_with_model(args: argparse.Namespace) -> None:
     print(current_folder(spark, f"{args.output}/results"))
 
 
+def _release_advice(args: argparse.Namespace) -> None:
+    """Have a model advise on the polled items that are new to it, and release what the lawyers have decided."""
+    spark = build_session()
+    tables = Tables(spark, args.input, whole_rows=True)
+    feed, messages = tables["intake_feed"], tables["review_messages"]
+    gate_model_advice(feed, messages, _backend(spark, args), args.output, args.retries, _rules(args))
+    print(current_folder(spark, f"{args.output}/results"))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run an always-on job over the files that land in a folder of tables, or resume it."""
     spark, job_type = build_session(), STREAM_JOBS[args.job]
-    tables = Tables(spark, args.input, args.files_per_batch)
-    if job_type is intake.ModelTriage:
+    if args.close and not (args.drain and job_type is monitoring.ReviewDeadlines):
+        raise UsageError("--close goes with review-deadlines --drain")
+    tables = Tables(spark, args.input, args.files_per_batch, whole_rows=True)
+    if issubclass(job_type, intake.ModelTriage):
         job = job_type(spark, args.output, _backend(spark, args), args.retries, FlagReading(args.flags))
     elif "rules" in inspect.signature(job_type).parameters:
         job = job_type(spark, args.output, _rules(args))
@@ -115,6 +143,8 @@ def _stream(args: argparse.Namespace) -> None:
         job.drain(tables)
     else:
         job.start(tables, args.every).awaitTermination()
+    if args.close:
+        job.close()
 
 
 def _load_uploads(args: argparse.Namespace) -> None:
@@ -123,6 +153,13 @@ def _load_uploads(args: argparse.Namespace) -> None:
     DealUploads(spark, args.output).load(spark.read.schema(schemas.DEAL_CSV_LINES).parquet(args.input))
 
 
+def _load_exports(args: argparse.Namespace) -> None:
+    """Load a folder of deal exports with undeclared date styles, and show what was found in each date column."""
+    _, report = load_deal_exports(build_session(), args.input, args.output)
+    for column in report.orderBy("upload", "column_name").toLocalIterator():
+        print(json.dumps(column.asDict()))
+
+
 def _load_dimensions(args: argparse.Namespace) -> None:
     """Load hand-kept CSV tables with inferred types and show what each column came out as."""
     csv_paths = {name: f"{args.input}/{name}.csv" for name in args.tables}
@@ -153,7 +190,8 @@ def _backend(spark: SparkSession, args: argparse.Namespace) -> Backend:
     if args.replay:
         return ReplayBackend(spark.read.schema(schemas.MODEL_REPLIES).parquet(args.replay))
     if args.url and args.model:
-        return ClientBackend(ChatClient(args.url, args.model, args.key_variable), args.tasks, args.threads)
+        client = ChatClient(args.url, args.model, args.key_variable)
+        return ClientBackend(client, args.tasks, args.threads, args.calls_per_commit)
     raise UsageError("give either --replay, or --url and --model")
 
 
@@ -173,29 +211,35 @@ def _parser() -> argparse.ArgumentParser:
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("--deals", default=CrmExport.deals, help="name of the deal export (default: %(default)s)")
-    dashboard.add_argument("--date-pattern", help="a Spark date pattern, if dates are not yyyy-MM-dd")
+    dashboard.add_argument("--date-pattern", help="a Spark date pattern, instead of finding the style")
     dashboard.add_argument("--na-as-null", action="store_true", help="read NA, null and the like as missing")
-    dashboard.add_argument("--single-line", action="store_true", help="no field has a line break: split files")
+    dashboard.add_argument("--single-line", action="store_true", help="no field has a line break: skip that check")
 
-    triage = command("triage", _triage)
-    triage.add_argument("--format", choices=SHEET_FORMATS, default="csv")
+    triage, cases = command("triage", _triage), command("triage-cases", _triage_cases)
+    for options in (triage, cases):
+        options.add_argument("--format", choices=SHEET_FORMATS, default="csv")
 
     with_model = command("triage-with-model", _triage_with_model)
     with_model.add_argument("--format", choices=[*SHEET_FORMATS, "sweeps"], default="csv")
     _add_backend_options(with_model)
 
+    release = command("release-advice", _release_advice)
+    _add_backend_options(release)
+
     stream = command("stream", _stream, job={"choices": STREAM_JOBS})
     schedule = stream.add_mutually_exclusive_group()
     schedule.add_argument("--every", default=EVERY_MINUTE, help="how often to look for files (default: %(default)s)")
     schedule.add_argument("--drain", action="store_true", help="stop once the files that are there have been taken")
     stream.add_argument("--files-per-batch", type=int, help="the most files that a batch takes from one table")
+    stream.add_argument("--close", action="store_true", help="the streams have ended: judge the last deadlines too")
     _add_backend_options(stream)
 
     readings = [reading.value for reading in FlagReading]
-    for options in (triage, with_model, stream):
+    for options in (triage, cases, with_model, release, stream):
         options.add_argument("--flags", choices=readings, default="lexical", help="how yes/no cells are read")
 
     command("load-uploads", _load_uploads)
+    command("load-exports", _load_exports)
     dimensions = command("load-dimensions", _load_dimensions)
     dimensions.add_argument("--tables", nargs="+", default=DIMENSIONS, help="names of the CSV files, without .csv")
 
@@ -214,3 +258,6 @@ def _add_backend_options(options: argparse.ArgumentParser) -> None:
     model.add_argument("--tasks", type=int, help="how many tasks call the model")
     model.add_argument("--threads", type=int, default=ClientBackend.threads, help="calls in flight per task")
     model.add_argument("--retries", type=int, default=1, help="how often an invalid reply is sent back")
+    model.add_argument(
+        "--calls-per-commit", type=int, default=ClientBackend.calls_per_commit, help="how many calls a stop may cost"
+    )

@@ -9,11 +9,14 @@ from leadloom.inference.backends import ReplayBackend
 from leadloom.inference.calls import ModelCalls, evidence, repair_logged_replies
 from leadloom.inference.prompts import profile_prompt, with_prompt
 from leadloom.inference.validation import validate
-from leadloom.intake.profiles import distinct_items, latest_sweep
+from leadloom.intake.profiles import FEED, SWEEP, combine_readings, distinct_items, latest_sweep
+from leadloom.operators.batches import split_by_time
+from leadloom.operators.relational import named
 from leadloom.plans import sql
+from leadloom.schemas import further_cells
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import Tables
-from leadloom.streaming.intake import ModelTriage
+from leadloom.streaming.intake import ModelTriage, ModelVersionTriage
 from leadloom.workspace import new_folder
 
 
@@ -27,7 +30,9 @@ def _replayed_model(tables: Tables) -> ModelCalls:
 
 def fn_row_to_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model would be sent for each swept row if it were not cleaned first."""
-    return Tables(spark, data_dir)["intake_sweeps"].select("item_id", profile_prompt().alias("prompt"))
+    swept = Tables(spark, data_dir, whole_rows=True)["intake_sweeps"]
+    prompt = profile_prompt([named(cell) for cell in further_cells(swept.columns)])
+    return swept.select("item_id", prompt.alias("prompt"))
 
 
 FN_ROW_TO_PROMPT_SQL = f"SELECT item_id, {sql.PROMPT} AS prompt FROM intake_sweeps"
@@ -135,3 +140,23 @@ def stream_triage_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TRIAGE_WITH_MODEL_SQL = _with_last_call(sql.READINGS, "origin, item_id, row_number")
+
+
+def stream_model_triage_deduplicated(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Always-on model triage that pays once for each version of a sheet row, over readings that land in time order."""
+    tables, landing = Tables(spark, data_dir), Tables(spark, new_folder(spark, "landing"))
+    job = ModelVersionTriage(spark, new_folder(spark, "model-versions"), ReplayBackend(tables["model_replies"]))
+    readings = combine_readings(tables["intake_feed"], tables["intake_sweeps"])
+    for period in split_by_time(readings, "read_at", deliveries):
+        for origin, table, time in ((FEED, "intake_feed", "polled_at"), (SWEEP, "intake_sweeps", "swept_at")):
+            delivered = period.where(period.origin == origin).drop("origin").withColumnRenamed("read_at", time)
+            delivered.write.mode("append").parquet(landing.path(table))
+        job.drain(landing)
+    return job.read()
+
+
+_FIRST_READINGS = f"""(
+    FROM {sql.READINGS}
+    QUALIFY row_number() OVER (PARTITION BY row_number, {sql.CELLS} ORDER BY read_at, origin, item_id) = 1
+)"""
+STREAM_MODEL_TRIAGE_DEDUPLICATED_SQL = _with_last_call(_FIRST_READINGS, "origin, item_id, row_number, read_at")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.cells import FlagReading
@@ -11,12 +11,13 @@ from leadloom.inference.batch import ACCEPTED, REJECTED, all_results
 from leadloom.inference.calls import ModelCalls, outcomes
 from leadloom.inference.prompts import with_prompt
 from leadloom.intake.leads import LeadTable
-from leadloom.intake.profiles import combine_readings
+from leadloom.intake.profiles import combine_readings, version_digest
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
 from leadloom.schemas import CELLS, INTAKE_SHEET, LONG, TABLES, TEXT, TIME, TRIAGE_RESULT, record
 from leadloom.sources.stores import BatchLog
 from leadloom.sources.tables import Tables
 from leadloom.streaming.job import AppendingJob, BatchingJob, DeduplicatingJob
+from leadloom.workspace import materialize
 
 
 def _readings(tables: Tables) -> DataFrame:
@@ -73,7 +74,10 @@ class VersionTriage(DeduplicatingJob):
         self.table = BatchLog(spark, f"{folder}/results", record(INTAKE_SHEET, TRIAGE_RESULT))
 
     def stream(self, tables: Tables) -> DataFrame:
-        return _readings(tables).select(*INTAKE_SHEET.names)
+        return _readings(tables)
+
+    def identity(self, stream: DataFrame) -> Column:
+        return version_digest(stream.columns)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         triaged = triage(rows.withColumn("raw", F.struct(*CELLS)), self.rules)
@@ -98,6 +102,9 @@ class AuditTrail(DeduplicatingJob):
     def stream(self, tables: Tables) -> DataFrame:
         return tables.stream("intake_feed")
 
+    def identity(self, stream: DataFrame) -> Column:
+        return F.col("item_id")
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.table.append(batch_id, triage(rows, self.rules))
 
@@ -129,6 +136,9 @@ class ModelTriage(BatchingJob):
     with their last reply, and ``calls`` the evidence. A batch that is replayed reuses its stored calls.
     """
 
+    source = record(origin=TEXT)
+    """What is stored of where each row came from."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -141,9 +151,8 @@ class ModelTriage(BatchingJob):
         self.backend = backend
         self.max_retries = max_retries
         self.reading = reading
-        origin = record(origin=TEXT)
-        self.accepted = BatchLog(spark, f"{folder}/results", record(origin, ACCEPTED), file_format="json")
-        self.rejected = BatchLog(spark, f"{folder}/rejected", record(origin, REJECTED))
+        self.accepted = BatchLog(spark, f"{folder}/results", record(self.source, ACCEPTED), file_format="json")
+        self.rejected = BatchLog(spark, f"{folder}/rejected", record(self.source, REJECTED))
 
     def stream(self, tables: Tables) -> DataFrame:
         return _readings(tables)
@@ -156,3 +165,27 @@ class ModelTriage(BatchingJob):
 
     def read(self) -> DataFrame:
         return all_results(self.accepted.read(), self.rejected.read(), "origin", "item_id", "row_number", "attempts")
+
+
+class ModelVersionTriage(DeduplicatingJob, ModelTriage):
+    """Has the model triage each version of a sheet row once, so that sweeps pay only for missed or edited rows.
+
+    A version goes by its first reading, and is not sent again even if its replies stayed invalid.
+    """
+
+    source = record(origin=TEXT, read_at=TIME)
+    precedence = ("read_at", "origin", "item_id")
+
+    @property
+    def table(self) -> BatchLog:
+        return self.rejected
+
+    def identity(self, stream: DataFrame) -> Column:
+        return version_digest(stream.columns)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        super().process(materialize(rows), batch_id)
+
+    def read(self) -> DataFrame:
+        columns = ("origin", "item_id", "row_number", "read_at", "attempts")
+        return all_results(self.accepted.read(), self.rejected.read(), *columns)

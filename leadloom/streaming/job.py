@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from leadloom.operators.relational import union_all
 from leadloom.session import default_settings
 from leadloom.sources.stores import BatchLog, KeyedTable
 from leadloom.sources.tables import Tables
+from leadloom.workspace import temporary_tables
 
 EVERY_MINUTE = "1 minute"
 
@@ -74,36 +76,58 @@ class AppendingJob(StreamJob):
 
 
 class BatchingJob(StreamJob):
-    """Hands the rows of each batch to :meth:`process`."""
+    """Hands the rows of each batch to :meth:`process`, and then removes the temporary tables that it made."""
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch. After a stop, the last batch may come again with the same id and rows."""
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        return stream.writeStream.outputMode("update").foreachBatch(self._run_batch)
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            self.process(rows, batch_id)
 
 
 class DeduplicatingJob(BatchingJob):
-    """Hands each distinct row to :meth:`process` once, in the batch that first brings it.
+    """Hands one row of each identity to :meth:`process`, in the batch that first brings it.
 
-    The rows seen so far are part of the checkpoint. ``dropDuplicates`` would send every copy of a row to the same
-    task, while an aggregation collapses copies before the shuffle. So a row counts as new if all its sightings
-    have the timestamp of one batch.
+    The identities seen so far are part of the checkpoint; the rows themselves pass by the state. ``dropDuplicates``
+    would send every copy of a row to the same task, while an aggregation collapses copies before the shuffle. So an
+    identity counts as new if all its sightings have the timestamp of one batch.
     """
 
     table: BatchLog | KeyedTable
-    """Where :meth:`process` stores its batches."""
+    """What :meth:`process` writes last for each batch."""
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        is_new = F.min("_batch_time") == F.max("_batch_time")
-        stamped = stream.withColumn("_batch_time", F.current_timestamp())
-        new_rows = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-        return new_rows.writeStream.outputMode("update").foreachBatch(self._process_or_replay)
+    precedence: tuple[str, ...] = ()
+    """The columns by which the first of a batch's rows with one identity is chosen, if they can differ."""
+
+    @abstractmethod
+    def identity(self, stream: DataFrame) -> Column:
+        """A short value that is equal for rows which repeat each other."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What is kept of each row until its repeats are dropped. It must still have its identity."""
+        return stream
 
-    def _process_or_replay(self, rows: DataFrame, batch_id: int) -> None:
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        sightings = stream.select(self.identity(stream).alias("identity"), F.current_timestamp().alias("batch_time"))
+        verdicts = sightings.groupBy("identity").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        rows = self.prepare(stream).select(
+            self.identity(stream).alias("identity"),
+            F.struct("*").alias("row"),
+            F.struct(F.lit(0), *self.precedence).alias("precedence"),
+        )
+        return super().sink(union_all([verdicts.where("is_new"), rows]))
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             # Nothing is left to store, but Spark saves the state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.process(rows, batch_id)
+            return
+        firsts = rows.groupBy("identity").agg(
+            F.min_by("row", "precedence").alias("row"), F.max("is_new").alias("is_new")
+        )
+        super()._run_batch(firsts.where("is_new").select("row.*"), batch_id)

@@ -7,21 +7,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom import paths
 from leadloom.functions.numbers import ratio
 from leadloom.inference.validation import validate
 from leadloom.intake.approvals import verdicts
-from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require, union_all
-from leadloom.operators.sizes import sized
 from leadloom.schemas import FLAG, LONG, TEXT, TIME, record
 from leadloom.sources.stores import BatchLog, KeyedTable, TotalsTable
-from leadloom.sources.tables import Tables
+from leadloom.sources.tables import Tables, no_rows
 from leadloom.streaming.job import BatchingJob, DeduplicatingJob
+from leadloom.workspace import materialize_and_measure
 
 HEALTH_WINDOW = record(window_start=TIME, model_name=TEXT, calls=LONG, failed=LONG, invalid=LONG)
 ALERT = record(item_id=LONG, row_number=LONG, polled_at=TIME, deadline=TIME)
-# An item, with a deadline, or a verdict on one, with the time it was sent.
-REVIEW_EVENT = record(ALERT, sent_at=TIME, arrived_at=TIME)
+# What was known of an item at some point before its deadline, which is also given in microseconds as ``due``.
+FINDING = record(ALERT, due=LONG, is_met=FLAG)
+
+_MICROSECOND = timedelta(microseconds=1)
+_HOUR = timedelta(hours=1) // _MICROSECOND
+_BEFORE_ANY_TIME = -(2**62)
 
 
 class ModelHealth(DeduplicatingJob):
@@ -33,10 +37,16 @@ class ModelHealth(DeduplicatingJob):
         self.table = TotalsTable(spark, f"{folder}/windows", HEALTH_WINDOW, ["window_start", "model_name"])
 
     def stream(self, tables: Tables) -> DataFrame:
+        return tables.stream("model_replies")
+
+    def identity(self, stream: DataFrame) -> Column:
+        return F.col("reply_id")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Replies are judged first, so that two flags per call are shuffled and not its text."""
         failed = F.col("error_message").isNotNull()
         flags = [failed.alias("failed"), (~failed & ~F.col("is_valid")).alias("invalid")]
-        # Replies are judged first, so that the state holds two flags per call and not its text.
-        return validate(tables.stream("model_replies")).select("reply_id", "requested_at", "model_name", *flags)
+        return validate(stream).select("reply_id", "requested_at", "model_name", *flags)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of new calls to their windows. A window is readable at once and never closes."""
@@ -56,59 +66,95 @@ class ReviewDeadlines(BatchingJob):
     The job's clock is the latest arrival on either stream, and an item is judged once the clock passes its
     deadline. A verdict that was sent in time but arrives after that withdraws the alert. A watermarked join of
     the streams could not do so, because it forgets what it has emitted.
+
+    A batch costs the same however long the job has run. Items meet their verdicts in Spark's state, which hands on
+    only those that a batch touches. Those that are not yet due wait in a folder for the hour of their deadline.
     """
 
     def __init__(self, spark: SparkSession, folder: str, allowed: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._allowed = allowed
-        self._events = BatchLog(spark, f"{folder}/events", REVIEW_EVENT)
+        self._clock = BatchLog(spark, f"{folder}/clock", record(now=LONG))
         self._alerts = KeyedTable(spark, f"{folder}/alerts", record(ALERT, is_raised=FLAG), ["item_id"])
 
     def stream(self, tables: Tables) -> DataFrame:
-        feed, messages = tables.stream("intake_feed"), tables.stream("review_messages")
-        polled_at = F.col("polled_at")
-        items = feed.select("item_id", "row_number", "polled_at").withColumns(
-            {"deadline": polled_at + F.lit(self._allowed), "arrived_at": polled_at}
+        """Per item and period of the allowed length, its first and last verdict, however many it has.
+
+        The time allowed for an item lies within two such periods, and it is entered in both.
+        """
+
+        def period(time: str) -> Column:
+            length = max(self._allowed // _MICROSECOND, 1)
+            return F.floor(_microseconds(time).cast("decimal(19,0)") / length).cast(LONG)
+
+        feed, messages = tables.stream("intake_feed"), verdicts(tables.stream("review_messages"))
+        both_periods = F.explode(F.array(period("polled_at"), period("polled_at") + 1)).alias("period")
+        items = feed.select(
+            "item_id", "row_number", "polled_at", both_periods, _microseconds("polled_at").alias("came")
+        )
+        replies = messages.select(
+            "item_id", "sent_at", period("sent_at").alias("period"), _microseconds("received_at").alias("came")
+        )
+        known = [F.max(name).alias(name) for name in ("row_number", "polled_at", "came")]
+        return (
+            union_all([items, replies])
+            .groupBy("item_id", "period")
+            .agg(*known, F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
         )
-        replies = verdicts(messages).select("item_id", "sent_at", F.col("received_at").alias("arrived_at"))
-        return union_all([items, replies])
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch of events, and judge the items that it brings, answers or makes due."""
-        self._events.append(batch_id, rows.distinct())
-        events = self._events.read()
-        is_new, deadline = F.col("batch_id") == batch_id, F.col("deadline")
-        was_waiting = is_new | (deadline >= _clock(events.where(~is_new)))
-        self._judge(events.where(was_waiting & (deadline < _clock(events))), require(events.where(is_new), "sent_at"))
+        """Judge the items that the batch brings, answers or makes due. Doing so twice changes nothing."""
+        touched, found = materialize_and_measure(rows, latest=F.coalesce(F.max("came"), F.lit(_BEFORE_ANY_TIME)))
+        if self._clock.has(batch_id):
+            return
+        before = self._now()
+        now = max(before, found["latest"])
+
+        deadline = F.col("polled_at") + F.lit(self._allowed)
+        first, last = (F.col(sent).between(F.col("polled_at"), deadline) for sent in ("first_sent", "last_sent"))
+        findings = (
+            require(touched, "polled_at")
+            .groupBy("item_id", "row_number", "polled_at", deadline.alias("deadline"))
+            .agg((F.count_if(first | last) > 0).alias("is_met"), F.count("*").alias("periods"))
+            # One period without a timely verdict says nothing about the other.
+            .where(F.col("is_met") | (F.col("periods") == 2))
+            .select(*ALERT.names, _microseconds("deadline").alias("due"), "is_met")
+        )
+        self._judge(union_all([findings, self._waiting(before, now)]), now, known_until=before)
+        waiting = findings.where(F.col("due") >= now).withColumn("hour", F.floor(F.col("due") / _HOUR))
+        waiting.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(f"{self.folder}/waiting")
+        self._clock.append(batch_id, self.spark.range(1, numPartitions=1).select(F.lit(now).alias("now")))
 
     def close(self) -> None:
         """Judge the items whose deadline the clock has not reached. Call this once both streams have ended."""
-        events = self._events.read()
-        self._judge(events.where(F.col("deadline") >= _clock(events)), events.limit(0))
+        now, end = self._now(), -_BEFORE_ANY_TIME
+        self._judge(self._waiting(now, end), end, known_until=now)
 
     def read(self) -> DataFrame:
         """The alerts that stand now."""
         return self._alerts.read().where("is_raised").drop("is_raised")
 
-    def _judge(self, due: DataFrame, new_verdicts: DataFrame) -> None:
-        """Write the alerts whose state changes. Judging the same items again therefore writes nothing."""
-        standing = self._alerts.lookup(union_all([due, new_verdicts]))
-        cases = sized(
-            union_all([due.select(*ALERT.names, F.lit(False).alias("is_raised")), standing])
-            .groupBy(*ALERT.names)
-            .agg(F.bool_or("is_raised").alias("was_raised"))
-        )
-        all_verdicts = require(self._events.read(), "sent_at").select("item_id", "sent_at")
-        met = (
-            lookup_join(all_verdicts, cases, ["item_id"], "inner")
-            .where(F.col("sent_at").between(F.col("polled_at"), F.col("deadline")))
-            .groupBy("item_id")
-            .count()
-        )
-        judged = cases.join(met, "item_id", "left").withColumn("is_raised", F.col("count").isNull())
-        self._alerts.upsert(self._alerts.next_batch_id(), judged.where(F.col("is_raised") != F.col("was_raised")))
-
-
-def _clock(events: DataFrame) -> Column:
-    """The latest arrival among ``events``, as a constant that the scans can prune by."""
-    return F.lit(events.agg(F.max("arrived_at").cast("string")).first()[0]).cast(TIME)
+    def _now(self) -> int:
+        stored = self._clock.read(self._clock.last_batch_id()).first()
+        return stored.now if stored else _BEFORE_ANY_TIME
+
+    def _waiting(self, since: int, until: int) -> DataFrame:
+        """The findings that were stored by the time ``since`` and fall due from then up to ``until``."""
+        last = min(until, since + self._allowed // _MICROSECOND)
+        hours = [f"{self.folder}/waiting/hour={hour}" for hour in range(since // _HOUR, last // _HOUR + 1)]
+        folders = [folder for folder in hours if paths.exists(self.spark, folder)]
+        if not folders:
+            return no_rows(self.spark, FINDING)
+        findings = self.spark.read.schema(FINDING).parquet(*folders, recursiveFileLookup=True)
+        return findings.where((F.col("due") >= since) & (F.col("due") < until))
+
+    def _judge(self, findings: DataFrame, now: int, known_until: int) -> None:
+        """Raise what is overdue, and withdraw what is met unless it was polled too late to have been raised."""
+        items = findings.groupBy(*ALERT.names, "due").agg((~F.bool_or("is_met")).alias("is_raised"))
+        matters = F.when(F.col("is_raised"), F.col("due") < now).otherwise(_microseconds("polled_at") <= known_until)
+        self._alerts.upsert(self._alerts.next_batch_id(), items.where(matters))
+
+
+def _microseconds(time: str) -> Column:
+    """A zoneless timestamp as the microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(TIME), time)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from leadloom import schemas
 from leadloom.cli import main
-from leadloom.inference.backends import ReplayBackend
+from leadloom.inference.backends import ClientBackend, ReplayBackend
+from leadloom.inference.clients import Completion
 from leadloom.plans.catalogue import PLANS
 from leadloom.sources.stores import TotalsTable
 from leadloom.sources.tables import Tables
@@ -154,3 +156,49 @@ def test_the_command_line_passes_the_flag_reading_to_a_job(spark, landing, tmp_p
     land(landing, "intake_sweeps", [(1, 2, datetime(2024, 7, 8), "Ann", "30", None, None, None, "FALSE")])
     main(["stream", "sweep-triage", landing.folder, str(tmp_path / "job"), "--drain", "--flags", "truthy"])
     assert intake.SweepTriage(spark, str(tmp_path / "job")).read().first().urgency_flag == "High"
+
+
+def test_a_batch_of_deadlines_opens_no_more_files_as_the_job_runs_on_and_leaves_no_tables(
+    spark, landing, tmp_path, opened_files, monkeypatch
+):
+    for day in range(9):
+        noon = datetime(2024, 7, 1 + day, 12)
+        land(landing, "intake_feed", [(10 * day + n, n, noon, *[None] * 6) for n in range(2)])
+        # The approvals are made up for the test.
+        land(landing, "review_messages", [(day, 10 * day, "Kim", noon, noon, "Approved", None, None)])
+    process, opened = monitoring.ReviewDeadlines.process, []
+
+    def counting(job, rows, batch_id):
+        opened_files.clear()
+        process(job, rows, batch_id)
+        opened.append(sum("temporary-" not in file for file in opened_files))
+
+    def temporary_tables() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("leadloom/temporary-*"))
+
+    before = temporary_tables()
+    monkeypatch.setattr(monitoring.ReviewDeadlines, "process", counting)
+    options = ["--drain", "--close", "--files-per-batch", "1"]
+    main(["stream", "review-deadlines", landing.folder, f"{tmp_path}/job", *options])
+    assert len(opened) == 9 and 0 < opened[8] <= opened[3]
+    assert temporary_tables() == before
+    alerts = monitoring.ReviewDeadlines(spark, f"{tmp_path}/job").read()
+    assert_rows(alerts.select("item_id"), [(10 * day + 1,) for day in range(9)])
+
+
+def test_the_model_gets_one_first_attempt_per_row_version_across_restarts(spark, landing, tmp_path):
+    def client(system_message: str, prompt: str) -> Completion:
+        (tmp_path / f"{uuid.uuid4()}.{'retry' if 'Reply again' in prompt else 'first'}").touch()
+        return Completion("a reply that is made up, and invalid")
+
+    folder = tmp_path / "job"
+    for part in range(2):
+        for table in INTAKE:
+            land(landing, table, ROWS[table][part::2])
+        results = intake.ModelVersionTriage(spark, str(folder), ClientBackend(client, tasks=1)).drain(landing)
+        if part == 0:
+            forget_last_commit(folder)
+    versions = len({(row[1], *row[3:]) for table in INTAKE for row in ROWS[table]})
+    assert results.count() == len(list(tmp_path.glob("*.first"))) == len(list(tmp_path.glob("*.retry"))) == versions
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    assert state.select("key.*").dtypes == [("identity", "binary")] and "string" not in state.schema.simpleString()
