@@ -1,6 +1,6 @@
 """The dashboard's steps one at a time, to trace a figure back to the deals behind it.
 
-The charts here ignore repeated roster and catalogue rows, so they also show what those add to the dashboard's.
+The counts by stage and month are taken before any join, so they show what repeated roster and catalogue rows add.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from leadloom.functions.dates import month_label, month_start
 from leadloom.functions.display import days_label, dollars_label
 from leadloom.functions.numbers import count_or_zero, rounded_percent
-from leadloom.operators.charts import complete_domain, in_listed_order, in_order, with_share
+from leadloom.operators.charts import complete_domain, in_listed_order, in_order
 from leadloom.operators.relational import conditional_counts, project, require
-from leadloom.plans import sql
+from leadloom.plans import dashboard, sql
 from leadloom.sales import deals
 from leadloom.sources.tables import Tables
 
@@ -195,36 +195,17 @@ GROUP BY close_month
 """
 
 
-def _wins_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    offices = tables["sales_teams"].select("sales_agent", "regional_office").distinct()
-    placed = deals.in_offices(deals.won(tables["deals"]), offices)
-    return placed.groupBy(F.col("regional_office").alias("region")).agg(F.count("*").alias("deals"))
-
-
-_WINS_PER_REGION = """(
-    SELECT regional_office AS region, count(DISTINCT opportunity_id) AS deals
-    FROM deals JOIN sales_teams USING (sales_agent)
-    WHERE deal_stage = 'Won' AND regional_office IS NOT NULL
-    GROUP BY regional_office
-)"""
-
-
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offices from the fewest won deals to the most."""
-    return in_order(_wins_per_region(spark, data_dir), "deals", "region")
+    """Offices from the fewest won deals to the most, as the dashboard orders them."""
+    return dashboard.kpi_won_by_region(spark, data_dir).select("position", "region", "deals")
 
 
-SORT_BY_MEASURE_SQL = f"""
-SELECT (row_number() OVER (ORDER BY deals, region))::INTEGER AS position, * FROM {_WINS_PER_REGION}
-"""
+SORT_BY_MEASURE_SQL = f"SELECT position, region, deals FROM ({dashboard.KPI_WON_BY_REGION_SQL})"
 
 
 def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each office's percentage of the won deals."""
-    return with_share(_wins_per_region(spark, data_dir), "deals")
+    """Each office's percentage of the won deals, as the dashboard shows it."""
+    return dashboard.kpi_won_by_region(spark, data_dir).select("region", "deals", "share_pct")
 
 
-REGION_SHARE_SQL = f"""
-SELECT *, {sql.rounded_percent("deals", "sum(deals) OVER ()")} AS share_pct FROM {_WINS_PER_REGION}
-"""
+REGION_SHARE_SQL = f"SELECT region, deals, share_pct FROM ({dashboard.KPI_WON_BY_REGION_SQL})"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from leadloom import schemas
 from leadloom.cli import main
+from leadloom.plans.catalogue import PLANS
 from leadloom.sales import kpis
 from leadloom.sales.dashboard import publish_dashboard
 from leadloom.sales.deals import enrich
@@ -88,3 +91,27 @@ def test_an_incomplete_export_stops_the_job_before_it_writes(spark, export):
     with pytest.raises(SystemExit, match="products.csv lacks the columns series"):
         main(["dashboard", str(export), str(export / "out")])
     assert not (export / "out").exists()
+
+
+def test_dates_in_another_style_are_read_and_the_unreadable_ones_counted(spark, export):
+    month_first = re.sub(r"(\d{4})-0?(\d+)-0?(\d+)", r"\2/\3/\1", EXPORT["deals"])
+    (export / "deals.csv").write_text(month_first.replace("3/2/2017", "2017"))
+    dashboard = publish_dashboard(spark, str(export), str(export / "out"))
+    assert_rows(dashboard.metrics, METRICS)
+    assert dashboard.unreadable_dates == {"engage_date": 0, "close_date": 1}
+
+
+def test_a_column_without_a_readable_date_stops_the_job_until_its_pattern_is_given(spark, export):
+    (export / "deals.csv").write_text(EXPORT["deals"].replace("-", "."))
+    with pytest.raises(SystemExit, match="None of the 9 values of engage_date"):
+        main(["dashboard", str(export), str(export / "out")])
+    assert not (export / "out").exists()
+    main(["dashboard", str(export), str(export / "out"), "--date-pattern", "yyyy.MM.dd"])
+    assert read_output(spark, f"{export}/out/metrics").count() == len(METRICS)
+
+
+def test_the_regional_share_and_order_are_those_of_the_dashboard(spark, odd_dir):
+    chart = PLANS["kpi_won_by_region"].run(spark, odd_dir)
+    for name in ("region_share", "sort_by_measure"):
+        step = PLANS[name].run(spark, odd_dir)
+        assert_rows(step, chart.select(*step.columns))
