@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators.batches import split_by_time
 from leadloom.plans import sql
-from leadloom.sales import history
-from leadloom.sales.changes import DealLedger, MonthlyKpis
+from leadloom.plans.timing import EXPORT_DATE, OPEN_REVENUE_FORECAST_SQL
+from leadloom.sales import history, workload
+from leadloom.sales.changes import DealLedger, DealSummary, MonthlyKpis, OfficeKpis
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import Tables
 from leadloom.streaming.sales import LiveFunnel
@@ -24,18 +25,16 @@ _STAGED_CHANGES = f"(SELECT DISTINCT * FROM deal_changes WHERE NOT is_deleted AN
 _TIMELINE = "(PARTITION BY opportunity_id ORDER BY changed_at, change_id)"
 
 
-def _in_order_of_arrival(tables: Tables, batches: int) -> Iterable[tuple[int, DataFrame]]:
-    return enumerate(split_by_time(tables["deal_changes"], "received_at", batches))
+def _brought_up_to_date(stored: DealLedger | DealSummary, tables: Tables, batches: int) -> DataFrame:
+    stored.load(tables["deals"])
+    for batch_id, changes in enumerate(split_by_time(tables["deal_changes"], "received_at", batches)):
+        stored.merge(batch_id, changes)
+    return stored.current()
 
 
 def merge_deal_changes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The exported deals brought up to date by merging in the CRM's inserts, updates and deletions."""
-    tables = Tables(spark, data_dir)
-    ledger = DealLedger(spark, new_folder(spark, "deals"))
-    ledger.load(tables["deals"])
-    for batch_id, changes in _in_order_of_arrival(tables, batches):
-        ledger.merge(batch_id, changes)
-    return ledger.current()
+    return _brought_up_to_date(DealLedger(spark, new_folder(spark, "deals")), Tables(spark, data_dir), batches)
 
 
 MERGE_DEAL_CHANGES_SQL = f"""
@@ -47,12 +46,7 @@ FROM versions QUALIFY row_number() OVER (PARTITION BY opportunity_id {_NEWEST_FI
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Monthly win rate and revenue, restated batch by batch as deals change instead of rebuilt."""
-    tables = Tables(spark, data_dir)
-    monthly = MonthlyKpis(spark, new_folder(spark, "monthly-kpis"))
-    monthly.load(tables["deals"])
-    for batch_id, changes in _in_order_of_arrival(tables, batches):
-        monthly.merge(batch_id, changes)
-    return monthly.current()
+    return _brought_up_to_date(MonthlyKpis(spark, new_folder(spark, "monthly-kpis")), Tables(spark, data_dir), batches)
 
 
 INCREMENTAL_KPI_REFRESH_SQL = f"""
@@ -63,6 +57,51 @@ GROUP BY close_month
 """
 
 
+def regional_kpis_with_changes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Each office's monthly win rate and revenue, restated batch by batch as deals change and move between offices."""
+    tables = Tables(spark, data_dir)
+    offices = OfficeKpis(spark, new_folder(spark, "office-kpis"), tables["sales_teams"])
+    return _brought_up_to_date(offices, tables, batches)
+
+
+REGIONAL_KPIS_WITH_CHANGES_SQL = f"""
+SELECT regional_office, {sql.CLOSE_MONTH} AS close_month, count(*) AS deals, {sql.WINS} AS wins,
+    {sql.rounded_percent(sql.WINS, "count(*)")} AS win_rate, {sql.WON_REVENUE} AS revenue
+FROM ({MERGE_DEAL_CHANGES_SQL}) JOIN sales_teams USING (sales_agent)
+WHERE {sql.IS_CLOSED} AND close_date IS NOT NULL AND regional_office IS NOT NULL
+GROUP BY regional_office, close_month
+"""
+
+
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """The export day's revenue forecast beside what the very same deals brought in the months after."""
+    tables = Tables(spark, data_dir)
+    return workload.forecast_backtest(tables["deals"], tables["deal_changes"], start=as_of + timedelta(days=1))
+
+
+REVENUE_FORECAST_BACKTEST_SQL = f"""
+WITH forecast AS (SELECT * RENAME (expected_month AS month) FROM ({OPEN_REVENUE_FORECAST_SQL})),
+counted AS (
+    SELECT opportunity_id, {sql.PRODUCT_KEY} AS product_key FROM deals
+    WHERE deal_stage = 'Engaging' AND engage_date IS NOT NULL AND product_key IN (SELECT product_key FROM forecast)
+),
+actual AS (
+    SELECT product_key, {sql.CLOSE_MONTH} AS month, count(*) AS wins, {sql.WON_REVENUE} AS revenue
+    FROM ({MERGE_DEAL_CHANGES_SQL}) JOIN counted USING (opportunity_id)
+    WHERE deal_stage = 'Won' AND close_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(actual_revenue) OVER (one_key ORDER BY month) / nullif(sum(expected_revenue) OVER one_key, 0)
+    AS realized_share
+FROM (
+    SELECT product_key, month, coalesce(expected_wins, 0) AS expected_wins,
+        coalesce(expected_revenue, 0) AS expected_revenue, coalesce(wins, 0) AS actual_wins,
+        coalesce(revenue, 0) AS actual_revenue
+    FROM forecast FULL JOIN actual USING (product_key, month)
+)
+WINDOW one_key AS (PARTITION BY product_key)
+"""
+
+
 def stream_stage_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's live funnel, kept up from the stream of changes."""
     return LiveFunnel(spark, new_folder(spark, "funnel")).drain(Tables(spark, data_dir))

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import days_between, days_spanning, month_label
-from leadloom.functions.numbers import ratio
+from leadloom.functions.numbers import count_or_zero, money_or_zero, ratio, sum_money
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.quantiles import ranked_histogram, value_at_rank
-from leadloom.operators.relational import require
+from leadloom.operators.relational import last_per_key, require
 from leadloom.operators.sizes import sized
+from leadloom.sales.changes import CHANGE_ORDER
 from leadloom.sales.deals import cycle_days, in_offices, is_closed, is_engaging, is_won, with_product_key, won
+from leadloom.workspace import materialize
 
 
 def _worked(deals: DataFrame) -> DataFrame:
@@ -123,3 +125,32 @@ def open_revenue_forecast(deals: DataFrame, start: date) -> DataFrame:
             (expected_wins * F.max("mean_value")).alias("expected_revenue"),
         )
     )
+
+
+def forecast_backtest(deals: DataFrame, changes: DataFrame, start: date) -> DataFrame:
+    """Per product and month, the forecast beside the wins that its deals have become since.
+
+    A deal counts under the product that it was forecast for. ``realized_share`` is the revenue up to a month over
+    all that was expected.
+    """
+    forecast = materialize(open_revenue_forecast(deals, start).withColumnRenamed("expected_month", "month"))
+    negotiated = with_product_key(require(deals.where(is_engaging()), "engage_date", "product"))
+    outcome = changes.select("opportunity_id", *CHANGE_ORDER, "is_deleted", "deal_stage", "close_date", "close_value")
+    newest = last_per_key(outcome, ["opportunity_id"], CHANGE_ORDER).where(~F.col("is_deleted"))
+    actual = (
+        won(newest, "close_date")
+        .join(negotiated.select("opportunity_id", "product_key"), "opportunity_id")
+        .groupBy("product_key", month_label("close_date").alias("month"))
+        .agg(F.count("*").alias("actual_wins"), sum_money("close_value").alias("actual_revenue"))
+        .join(forecast, "product_key", "left_semi")
+    )
+    months = forecast.join(actual, ["product_key", "month"], "full").select(
+        "product_key",
+        "month",
+        *[F.coalesce(name, F.lit(0.0)).alias(name) for name in ("expected_wins", "expected_revenue")],
+        count_or_zero("actual_wins").alias("actual_wins"),
+        money_or_zero("actual_revenue").alias("actual_revenue"),
+    )
+    product = Window.partitionBy("product_key")
+    so_far = F.sum("actual_revenue").over(product.orderBy("month"))
+    return months.withColumn("realized_share", ratio(so_far, F.sum("expected_revenue").over(product)))
