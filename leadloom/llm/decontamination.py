@@ -108,7 +108,8 @@ class _WindowTable:
         keys = np.concatenate([hasher.keys(words, some, some + hasher.length) for some in _in_batches(starts)])
         order = np.argsort(keys, axis=None)
         distinct, counts = np.unique(keys, return_counts=True)
-        return cls(hasher, edits, distinct, Ragged.from_lengths(starts[order // keys.shape[1]].astype(np.int32), counts))
+        parts = Ragged.from_lengths(starts[order // keys.shape[1]].astype(np.int32), counts)
+        return cls(hasher, edits, distinct, parts)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a window's start and a part's start that share a key."""

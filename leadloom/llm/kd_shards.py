@@ -43,7 +43,8 @@ def assign_shards(
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either a positive target_bytes or a number of shards")
-    axes = [_Axis(f"axis_{n}", isinstance(documents.schema[name].dataType, NumericType)) for n, name in enumerate(dimensions)]
+    kinds = [documents.schema[name].dataType for name in dimensions]
+    axes = [_Axis(f"axis_{number}", isinstance(kind, NumericType)) for number, kind in enumerate(kinds)]
     described = documents.select(
         "doc_id",
         (F.length(utf8("text")) + 1).cast("long").alias("size"),
@@ -62,7 +63,7 @@ def assign_shards(
             F.sum("size").alias("weight"), *[first[axis.name].alias(axis.name) for axis in axes]
         )
         leaves = _grow_tree(units, axes, shards, total / shards)
-        placed = materialize(lookup_join(rows.select("doc_id", "size", "text_crc32", "content", "unit"), leaves, ["unit"]))
+        placed = materialize(lookup_join(rows.drop(*[axis.name for axis in axes]), leaves, ["unit"]))
         slotted = annotate_groups(placed, ["shard"], ["doc_id", "content", "unit"], place=position())
         return keep(slotted.select("doc_id", "size", "text_crc32", "shard", (F.col("place") - 1).alias("slot")))
 
@@ -90,7 +91,7 @@ def _with_unit(rows: DataFrame, shard_bytes: float) -> DataFrame:
     """Add the ``unit`` that a row moves with: its group of equal texts, or itself if that group fits in no shard."""
     groups = rows.groupBy("content").agg(F.sum("size").alias("oversize")).where(F.col("oversize") > shard_bytes)
     unit = F.when(F.isnull("oversize"), F.col("content")).otherwise(F.xxhash64("content", "serial"))
-    return lookup_join(rows, materialize(groups), ["content"]).withColumn("unit", unit)
+    return lookup_join(rows, materialize(groups), ["content"]).withColumn("unit", unit).drop("oversize")
 
 
 def _grow_tree(units: DataFrame, axes: Sequence[_Axis], shards: int, shard_bytes: float) -> DataFrame:
@@ -124,7 +125,8 @@ def _split_at_medians(units: DataFrame, axes: Sequence[_Axis], level: int, shard
             "label": along_widest(numeric=False),
         }
     )
-    summed = annotate_groups(lined_up, ["shard"], ["end", "number", "label", "unit"], through=running_sum(F.col("weight")))
+    order = ["end", "number", "label", "unit"]
+    summed = annotate_groups(lined_up, ["shard"], order, through=running_sum(F.col("weight")))
     # An odd number of shards is split unevenly, and so are its bytes.
     left_span = F.ceil(F.col("span") / 2).cast("int")
     goes_left = F.col("through") - F.col("weight") / 2 <= F.col("total") / F.col("span") * left_span

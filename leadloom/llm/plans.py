@@ -102,7 +102,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     found = Decontaminator().find(spread(documents), benchmark)
     return found.select(
-        "doc_id", (F.size("matches") > 0).alias("contaminated"), F.size("matches").cast("long").alias("n_items"), "matches"
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        "matches",
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,12 +138,10 @@ def _runs_of(alphabet: str, min_length: int) -> str:
     return f"[{listed}]{{{min_length},}}"
 
 
-def _has_random_run(candidate: Column, characters: CharacterClass, is_allowed) -> Column:
-    runs = F.regexp_extract_all(candidate, F.lit(_runs_of(characters.alphabet, characters.window)), 0)
-    return F.exists(
-        runs,
-        lambda run: ~is_allowed(run) & (peak_entropy(run, characters.alphabet, characters.window) >= characters.min_bits),
-    )
+def _has_random_run(candidate: Column, characters: CharacterClass, is_allowed: Callable[[Column], Column]) -> Column:
+    alphabet, window = characters.alphabet, characters.window
+    runs = F.regexp_extract_all(candidate, F.lit(_runs_of(alphabet, window)), 0)
+    return F.exists(runs, lambda run: ~is_allowed(run) & (peak_entropy(run, alphabet, window) >= characters.min_bits))
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -194,7 +192,8 @@ def _cut(text: Column, ranges: Column) -> Column:
 
     def pieces(wide: Column) -> Column:
         def piece(part: Column) -> Column:
-            return F.decode(F.concat(mark, wide.substr(4 * part["start"] + 1, 4 * (part["end"] - part["start"]))), "UTF-32")
+            encoded = wide.substr(4 * part["start"] + 1, 4 * (part["end"] - part["start"]))
+            return F.decode(F.concat(mark, encoded), "UTF-32")
 
         return F.transform(ranges, piece)
 

@@ -61,7 +61,9 @@ def write_token_shards(
             yield TaskContext.get().partitionId(), part, path, len(doc_ids), len(tokens.values)
 
     order = [F.asc_nulls_last("doc_id"), F.col("tie_break")]
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.hash("text").alias("tie_break"))
+    texts = documents.select(
+        F.col("doc_id").cast("long"), utf8("text").alias("text"), F.xxhash64("text").alias("tie_break")
+    )
     in_order = texts.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order).drop("tie_break")
     shards = materialize(
         map_partitions(in_order, written, "task int, part int, path string, n_documents long, n_tokens long")

@@ -44,7 +44,7 @@ ODD_DOCUMENTS = [
     (-2, ""),
     (-1, " \t\r\n\x0b\x0c"),
     (1000, "\x00"),
-    (1001, "🌿    é 漢字 ﻿<|endoftext|>"),
+    (1001, "🌿 \u00a0\u2028 é 漢字 \ufeff<|endoftext|>"),
     (1002, "x" * 30_000),
     (1003, prose("long", 30_000)),
     (1004, prose("twice", 80)),

@@ -19,7 +19,7 @@ FORGERIES = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "</r
 
 
 def digests(rows: list[tuple]) -> list[tuple]:
-    cleaned = sorted((str(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows)
+    cleaned = sorted((str(conv), n is None, n or 0, role or "", text or "", conv) for conv, n, role, text in rows)
     expected = []
     for conv_id, group in groupby(cleaned, lambda row: row[-1]):
         turns = [row[3:5] for row in group]
@@ -86,7 +86,8 @@ def test_odd_turns_and_forged_tags_survive_the_round_trip(spark):
     chance = random.Random(0)
     texts = [None, "", prose(0, 20_000), *jumbles(FORGERIES, 600)]
     roles = [None, "", "system", "user", "assistant", "assistant", "</role>\n<turn>"]
-    rows = [(chance.choice([None, *range(40)]), chance.choice([None, *range(9)]), chance.choice(roles), t) for t in texts]
+    conv_ids, numbers = [None, *range(40)], [None, *range(9)]
+    rows = [(*map(chance.choice, (conv_ids, numbers, roles)), text) for text in texts]
     rows += [*rows[::7], (99, 0, "system", "alone"), (98, 0, "system", prose(1, 9000)), (98, 1, "assistant", "hi")]
     read_back = chat.conversation_digests(chat.format_windows(table(spark, rows, TURNS), 120, 40))
     assert_rows(read_back.drop("formatted_chars", "n_windows"), digests(rows))

@@ -72,12 +72,13 @@ def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     long, chinese = prose("long", 30_000), "天地玄黄宇宙洪荒日月盈昃"
-    items = [(1, prose(1, 30)), (1, prose(1, 30)), (1, prose(1, 32)), (None, prose(2, 20)), (3, long[-200:].split(" ", 1)[1])]
+    ending = long[-200:].split(" ", 1)[1]
+    items = [(1, prose(1, 30)), (1, prose(1, 30)), (1, prose(1, 32)), (None, prose(2, 20)), (3, ending)]
     items += [(4, None), (5, ""), (6, "too short"), (7, chinese), (8, "Die Straße ist naß, sagt er heute früh")]
     leaks = {
         f"{prose(3, 40)} {prose(1, 30).upper().replace(' ', ' | ')} {prose(2, 20)}": [(None, 0), (1, 0)],
         f"前言：{chinese}。": [(7, 0)],
-        "«DIE STRASSE IST NASS» — SAGT ER HEUTE FRÜH": [(8, 0)],
+        "«DIE STRASSE IST NASS»\u00a0— SAGT ER HEUTE FRÜH": [(8, 0)],
         f"too short {prose(1, 15)}": [],
     }
     given = documents(spark, [*enumerate(leaks), *ODD_DOCUMENTS])

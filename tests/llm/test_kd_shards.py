@@ -40,7 +40,7 @@ def test_hot_values_and_a_third_of_copies_still_give_even_shards(spark, no_broad
     texts = ["copy " * 40] * 1000 + ["pair " * 30] * 200 + [f"{n} " * chance.randrange(80) for n in range(1800)]
     odd_numbers = [None, float("nan"), float("inf"), 1.0, 2.0, 3.0]
     rows = [
-        (doc_id, text, chance.choice([None, "en", "en", "de"]), chance.choice(["hot", str(doc_id)]), chance.choice(odd_numbers))
+        (doc_id, text, *map(chance.choice, ([None, "en", "en", "de"], ["hot", str(doc_id)], odd_numbers)))
         for doc_id, text in [*enumerate(texts, 2000), *ODD_DOCUMENTS[:5], *ODD_DOCUMENTS[7:]]
     ]
     shards = by_shard(assign_shards(table(spark, rows, DOCUMENTS), shards=5), rows)

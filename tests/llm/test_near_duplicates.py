@@ -6,8 +6,6 @@ import random
 import re
 from itertools import combinations
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from leadloom.llm import plans, shingles
@@ -65,7 +63,7 @@ def tangled_corpus() -> list[tuple]:
 
 
 def test_shingles_and_their_similarity_equal_those_of_plain_sets():
-    texts = jumbles(["a ", "A ", "b\n", "b", "\x00", "é ", "x" * 15, " ", " "], 150, longest=30)
+    texts = jumbles(["a ", "A ", "b\n", "b", "\x00", "é ", "x" * 15, "\u00a0", " "], 150, longest=30)
     hashed, plain = list(shingles.shingle_sets([text.encode() for text in texts], 5)), list(map(shingle_set, texts))
     assert list(map(len, hashed)) == list(map(len, plain))
     expected = [[bool(a & b) and 5 * len(a & b) >= len(a | b) for b in plain] for a in plain]
@@ -114,7 +112,8 @@ def test_tiles_pair_all_documents_of_different_labels_but_not_the_main_label_wit
         [(7, n, label, 0, 200, 30) for n, label in enumerate(labels)],
         "node long, doc_id long, label long, main_label long, insiders long, outsiders long",
     )
-    tiles = [row[1] for row in Forest(0.75, 10, 2, 1, 0).tiles(leaves).groupBy("tile").agg(F.collect_set("doc_id")).collect()]
+    tiled = Forest(0.75, leaf_size=10, depth=2, trees=1, min_agreement=0).tiles(leaves)
+    tiles = [row[1] for row in tiled.groupBy("tile").agg(F.collect_set("doc_id")).collect()]
     paired = {pair for tile in tiles for pair in combinations(sorted(tile), 2)}
     assert paired >= {(a, b) for a, b in combinations(range(230), 2) if labels[a] != labels[b]}
     assert len(tiles) == 3 + 3 * 20 and max(map(len, tiles)) < 40

@@ -74,5 +74,6 @@ def test_the_verdicts_on_the_sample_agree_with_labels_that_the_model_never_sees(
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert_rows(report.select(*BASE), [base_counts(*row) for row in rows])
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
-    agreed = [row.kept == labels[row.doc_id] for row in report.where("NOT base_failed").collect() if row.doc_id in labels]
+    judged = report.where("NOT base_failed").collect()
+    agreed = [row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]
     assert len(agreed) > 100 and sum(agreed) >= 0.99 * len(agreed)

@@ -21,7 +21,7 @@ PLAIN_PATTERNS = {
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
-PIECES = ["token", "API_key", "PassWD", "ſecret", "=", ": ", '"', " ", "🌿", "\n", "AKIA", "Z9Z9Z9Z9", "a1b2c3d4e5f6", "ab"]
+PIECES = [*"token API_key PassWD ſecret AKIA Z9Z9Z9Z9 a1b2c3d4e5f6 ab".split(), "=", ": ", '"', " ", "🌿", "\n"]
 
 
 def pattern_spans(text: str | None) -> list[tuple]:
@@ -50,7 +50,7 @@ def test_incremental_entropy_equals_counting_each_window_anew(spark):
         return -sum(n / 8 * math.log2(n / 8) for n in Counter(window).values())
 
     runs = [run for run in jumbles(list("aaaabbcdef-"), 300, longest=40) if run]
-    expected = [(n, max((entropy(run[at : at + 8]) for at in range(len(run) - 7)), default=None)) for n, run in enumerate(runs)]
+    expected = enumerate(max((entropy(run[at : at + 8]) for at in range(len(run) - 7)), default=None) for run in runs)
     assert_rows(documents(spark, enumerate(runs)).select("doc_id", peak_entropy(F.col("text"), "abcdef-", 8)), expected)
 
 
@@ -59,7 +59,8 @@ def test_random_strings_of_each_class_are_found_without_any_keyword(spark):
     rows = [(n, f"🌿 see {random_string(n, alphabets[n % 3], 40)}.") for n in range(300)]
     found = find_secrets(documents(spark, rows)).select("doc_id", F.inline("spans")).collect()
     assert {(row.start, row.end) for row in found} == {(6, 46)} and len(found) >= 294
-    assert {(row.doc_id % 3, row.kind) for row in found} >= {(0, "entropy_hex"), (1, "entropy_base32"), (2, "entropy_base64")}
+    kinds = ["entropy_hex", "entropy_base32", "entropy_base64"]
+    assert {(row.doc_id % 3, row.kind) for row in found} >= set(enumerate(kinds))
 
 
 def test_a_secret_inside_dull_padding_is_found_by_the_window(spark):
@@ -83,7 +84,7 @@ def test_the_allow_list_suppresses_entropy_findings_but_no_pattern(spark):
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest_alone(spark):
     key = random_string(3, "0123456789abcdef", 40)
     leaks = {
-        f'﻿🌿 token = "x{key}y"﻿ and {key}﻿': '﻿🌿 token = "[REDACTED]"﻿ and [REDACTED]﻿',
+        f'\ufeff🌿 token = "x{key}y"\ufeff and {key}\ufeff': '\ufeff🌿 token = "[REDACTED]"\ufeff and [REDACTED]\ufeff',
         key: "[REDACTED]",
         "secret:abcdef " * 5000: "secret:[REDACTED] " * 5000,
     }

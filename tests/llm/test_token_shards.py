@@ -17,7 +17,8 @@ from leadloom.llm.wavelet_matrix import BLOCK_BITS, WaveletShard, write_shard
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, jumbles, prose, sample_rows
 
-AWKWARD = [*" " * 4, *"\n\n\t\r\x0b\x1c\x00'.,!1é漢🌿\x85\xa0  　", "the", "'s", "'ll", "A", "<|endoftext|>"]
+AWKWARD = [*" " * 4, *"\n\n\t\r\x0b\x1c\x00'.,!1é漢🌿\x85\xa0\u2003\u2028\u3000"]
+AWKWARD += ["the", "'s", "'ll", "A", "<|endoftext|>"]
 
 
 def stored(tokens: np.ndarray) -> bytes:
@@ -89,9 +90,10 @@ def test_odd_documents_are_stored_in_order_and_can_be_queried(spark, tmp_path, t
 
     stream = [token for own in ids for token in own]
     assert shards.manifest.count() > 16
-    assert b"".join(row.ids for row in sorted(shards.between(1500, 9000).collect())) == np.array(stream[1500:9000], "<u4").tobytes()
+    fetched = b"".join(row.ids for row in sorted(shards.between(1500, 9000).collect()))
+    assert np.frombuffer(fetched, "<u4").tolist() == stream[1500:9000]
     assert_rows(shards.counts([0, 13, 50_000]), [(token, stream.count(token)) for token in (0, 13, 50_000)])
-    dots = [(row.start + at, row.doc_id, at) for row, own in zip(read, ids) for at, token in enumerate(own) if token == 13]
+    dots = [(row.start + at, row.doc_id, at) for row, own in zip(read, ids) for at in range(len(own)) if own[at] == 13]
     assert_rows(shards.occurrences(13), dots)
 
 

@@ -64,7 +64,7 @@ def test_members_are_found_where_the_zip_module_put_them(monkeypatch, zip64, com
         list(list_members(pa.BufferReader(bytes(data[:-1]))))
 
 
-@pytest.mark.parametrize(("pages", "min_bytes"), [(ODD_PAGES, 0), (ODD_PAGES, 20), ([], 0)], ids=["all", "long", "none"])
+@pytest.mark.parametrize(("pages", "min_bytes"), [(ODD_PAGES, 0), (ODD_PAGES, 20), ([], 0)])
 def test_pages_survive_the_round_trip(spark, tmp_path, no_broadcasts, pages, min_bytes):
     archives = web_archives.write_archives(table(spark, pages, PAGES), str(tmp_path), min_bytes, archive_bytes=50_000)
     records = web_archives.read_records(web_archives.read_index(archives, split_bytes=700))
