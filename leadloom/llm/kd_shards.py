@@ -20,8 +20,9 @@ from leadloom.operators.ordered import annotate_groups, position, running_sum
 from leadloom.workspace import materialize, materialize_and_measure, temporary_tables
 
 DIMENSIONS = ("lang", "source", "n_chars")
-# A group of equal texts is heavy from this share of a shard. On a median, it would put the cut that far off.
-HEAVY_SHARE = 0.01
+# From these shares of a shard, a group of equal texts or a single text is heavy: on a median, it would put the cut off.
+HEAVY_GROUP_SHARE = 0.01
+HEAVY_TEXT_SHARE = 0.05
 
 
 def assign_shards(
@@ -59,10 +60,13 @@ def assign_shards(
         shards = shards or max(1, math.ceil(total / target_bytes))
         rows = _with_unit(rows, total / shards)
         first = F.min(F.struct("doc_id", *[axis.name for axis in axes]))
+        heavy_share = F.when(F.count("*") > 1, HEAVY_GROUP_SHARE).otherwise(HEAVY_TEXT_SHARE)
         units = rows.groupBy("unit").agg(
-            F.sum("size").alias("weight"), *[first[axis.name].alias(axis.name) for axis in axes]
+            F.sum("size").alias("weight"),
+            (F.sum("size") > heavy_share * total / shards).alias("is_heavy"),
+            *[first[axis.name].alias(axis.name) for axis in axes],
         )
-        leaves = _grow_tree(units, axes, shards, total / shards)
+        leaves = _grow_tree(units, axes, shards)
         placed = materialize(lookup_join(rows.drop(*[axis.name for axis in axes]), leaves, ["unit"]))
         slotted = annotate_groups(placed, ["shard"], ["doc_id", "content", "unit"], place=position())
         return keep(slotted.select("doc_id", "size", "text_crc32", "shard", (F.col("place") - 1).alias("slot")))
@@ -94,7 +98,7 @@ def _with_unit(rows: DataFrame, shard_bytes: float) -> DataFrame:
     return lookup_join(rows, materialize(groups), ["content"]).withColumn("unit", unit).drop("oversize")
 
 
-def _grow_tree(units: DataFrame, axes: Sequence[_Axis], shards: int, shard_bytes: float) -> DataFrame:
+def _grow_tree(units: DataFrame, axes: Sequence[_Axis], shards: int) -> DataFrame:
     """The ``shard`` of each ``unit``. Until the end, that is the first of the ``span`` shards of its node."""
     rooted = units.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
     units, extents = materialize_and_measure(rooted, **{axis.name: axis.extent() for axis in axes})
@@ -107,11 +111,11 @@ def _grow_tree(units: DataFrame, axes: Sequence[_Axis], shards: int, shard_bytes
     for level in range((shards - 1).bit_length()):
         nodes = units.groupBy("shard").agg(widest.alias("widest"), F.sum("weight").alias("total"))
         measured = lookup_join(units, materialize(nodes), ["shard"], "inner")
-        units = materialize(_split_at_medians(measured, axes, level, shard_bytes).select(*units.columns))
+        units = materialize(_split_at_medians(measured, axes, level).select(*units.columns))
     return units.select("unit", "shard")
 
 
-def _split_at_medians(units: DataFrame, axes: Sequence[_Axis], level: int, shard_bytes: float) -> DataFrame:
+def _split_at_medians(units: DataFrame, axes: Sequence[_Axis], level: int) -> DataFrame:
     def along_widest(numeric: bool) -> Column:
         missing = F.lit(None).cast("double" if numeric else "string")
         return F.array(*[F.col(axis.name) if axis.is_numeric == numeric else missing for axis in axes])[F.col("widest")]
@@ -120,7 +124,7 @@ def _split_at_medians(units: DataFrame, axes: Sequence[_Axis], level: int, shard
     end = F.pmod(F.xxhash64("unit", F.lit(level)), 2) * 2 - 1
     lined_up = units.withColumns(
         {
-            "end": F.when(F.col("weight") > HEAVY_SHARE * shard_bytes, end).otherwise(0),
+            "end": F.when(F.col("is_heavy"), end).otherwise(0),
             "number": along_widest(numeric=True),
             "label": along_widest(numeric=False),
         }
