@@ -129,7 +129,7 @@ def _pattern_spans(text: Column, pattern: SecretPattern, rank: int) -> Column:
         lead = F.length(F.regexp_extract(found["match"], f"^(?:{pattern.lead})", 0))
         return _span(found["start"] + lead, rank, found["end"], pattern.kind)
 
-    spans = F.transform(find_matches(text, f"(?:{pattern.lead})(?:{pattern.value})".removeprefix("(?:)")), value_span)
+    spans = F.transform(find_matches(text, pattern.lead + pattern.value), value_span)
     return F.filter(spans, lambda span: span["end"] - span["start"] >= pattern.min_length)
 
 
