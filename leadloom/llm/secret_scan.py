@@ -32,7 +32,7 @@ class SecretPattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secret if some ``window`` of them has at least ``min_bits`` of entropy per character."""
+    """A run of the ASCII ``alphabet`` is secret if some ``window`` of it has ``min_bits`` of entropy per character."""
 
     kind: str
     alphabet: str
@@ -69,6 +69,8 @@ ALLOW_LIST = (
     r"^sha(256|384|512)-",
 )
 
+# A long run is scanned in overlapping stretches, up to the first random one.
+_WINDOWS_AT_ONCE = 256
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -139,9 +141,15 @@ def _runs_of(alphabet: str, min_length: int) -> str:
 
 
 def _has_random_run(candidate: Column, characters: CharacterClass, is_allowed: Callable[[Column], Column]) -> Column:
-    alphabet, window = characters.alphabet, characters.window
+    alphabet, window, min_bits = characters.alphabet, characters.window, characters.min_bits
+
+    def is_random(run: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(run) - window + 1, F.lit(_WINDOWS_AT_ONCE))
+        stretches = F.transform(starts, lambda start: F.substring(run, start, _WINDOWS_AT_ONCE + window - 1))
+        return F.exists(stretches, lambda one: peak_entropy(one.cast("string"), alphabet, window) >= min_bits)
+
     runs = F.regexp_extract_all(candidate, F.lit(_runs_of(alphabet, window)), 0)
-    return F.exists(runs, lambda run: ~is_allowed(run) & (peak_entropy(run, alphabet, window) >= characters.min_bits))
+    return F.exists(F.filter(runs, lambda run: ~is_allowed(run)).cast("array<binary>"), is_random)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:

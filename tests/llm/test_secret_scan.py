@@ -64,8 +64,8 @@ def test_random_strings_of_each_class_are_found_without_any_keyword(spark):
 
 
 def test_a_secret_inside_dull_padding_is_found_by_the_window(spark):
-    text = "A" * 300 + random_string(1, string.ascii_letters + string.digits, 30) + "A" * 300
-    assert_rows(find_secrets(documents(spark, [(1, text)])), [(1, [("entropy_base64", 0, 630)])])
+    rows = [(n, "A" * n + "Zq8Lm3Xv9Tb2Kd7Wc5Rh" + "A" * (600 - n)) for n in range(0, 601, 5)]
+    assert_rows(find_secrets(documents(spark, rows)), [(n, [("entropy_base64", 0, 620)]) for n, _ in rows])
 
 
 def test_the_allow_list_suppresses_entropy_findings_but_no_pattern(spark):
