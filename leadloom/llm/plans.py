@@ -1,8 +1,8 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as ``<name>.parquet``. Tokenizer files are taken from
-``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names. The reports hold
-checksums in place of bulky content, so that two runs are quick to compare.
+The folder holds ``documents``, ``conversations``, ``pages`` and ``benchmark`` as ``<name>.parquet``. Tokenizer files
+are taken from ``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names. The
+reports hold checksums in place of payloads and token ids, so that two runs are quick to compare.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm import web_archives
+from leadloom.llm.chat_windows import format_windows
 from leadloom.llm.decontamination import Decontaminator
 from leadloom.llm.kd_shards import assign_shards
 from leadloom.llm.near_duplicates import NearDuplicates
@@ -44,6 +45,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training windows with their loss masks."""
+    return format_windows(read_table(spark, data_dir, "conversations"))
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of pieces in each document's best-scoring segmentation."""
     vocabulary = UnigramVocabulary.from_file(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))

@@ -19,7 +19,7 @@ from leadloom.workspace import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# The driver fits the model on a count of each pattern of votes, of which there are at most 3 ** MAX_RULES.
+# The model is fitted on a count of each pattern of votes, of which there are at most 3 ** MAX_RULES.
 MAX_RULES = 12
 
 # What is believed before any document is seen, and for how many documents that belief counts.
