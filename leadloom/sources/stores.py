@@ -279,11 +279,10 @@ class KeyedTable:
         return max(map(folder_number, layout), default=1)
 
     def _read_bucketed(self, generation: _Generation, slots: Collection[int] | None) -> DataFrame:
-        folders = paths.matching(self._spark, f"{generation.folder}/buckets=*/bucket=*") if generation.folder else []
-        if slots is not None:
-            buckets = self._bucket_count(generation)
-            wanted = {slot % buckets for slot in slots}
-            folders = [folder for folder in folders if folder_number(folder) in wanted]
+        buckets = self._bucket_count(generation)
+        wanted = _ANY if slots is None else "{" + ",".join({str(slot % buckets) for slot in slots}) + "}"
+        pattern = f"{generation.folder}/buckets={buckets}/bucket={wanted}"
+        folders = paths.matching(self._spark, pattern) if generation.folder else []
         if not folders:
             return no_rows(self._spark, record(self._schema, batch_id=LONG))
         rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
