@@ -2,8 +2,7 @@
 
 An item-sized window starts at every word of a document. Windows and items are embedded by the same random walks,
 and those that share a sampled key are candidates; see :mod:`leadloom.llm.cgk`. The exact edit distance between the
-whole item and the text around the window decides. The index of the items travels to the documents, which are
-neither shuffled nor stored.
+whole item and the text around the window decides. The index of the items travels to the documents.
 """
 
 from __future__ import annotations
@@ -24,6 +23,9 @@ from leadloom.llm.columns import let, or_empty
 from leadloom.llm.ragged import Ragged
 from leadloom.llm.tasks import ROW_BYTES, map_values
 from leadloom.llm.words import SPLIT_AT_PUNCTUATION, hash_words, odd_multipliers
+from leadloom.operators.joins import lookup_join
+from leadloom.operators.relational import union_all
+from leadloom.workspace import materialize
 
 # Items are grouped under the longest of these windows that they fill. A longer item is indexed in several parts.
 WINDOW_LENGTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60)
@@ -59,29 +61,36 @@ class Decontaminator:
 
     def find(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row, ``doc_id`` and its ``matches``: the ``item_id`` and the fewest ``edits`` of each item it holds."""
-        return documents.select("doc_id", self._matches(benchmark).alias("matches"))
+
+        def closest_per_item(found: Column) -> Column:
+            return F.filter(found, lambda one, n: (n == 0) | ~one["item_id"].eqNullSafe(F.get(found, n - 1)["item_id"]))
+
+        searched = self._search(documents, F.col("doc_id"), benchmark)
+        return searched.select("doc_id", let(F.sort_array("matches"), closest_per_item).alias("matches"))
 
     def drop(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that hold no item, with all their columns."""
-        return documents.where(F.size(self._matches(benchmark)) == 0)
+        searched = self._search(documents, F.struct("*").alias("row"), benchmark)
+        return searched.where(F.size("matches") == 0).select("row.*")
 
-    def _matches(self, benchmark: DataFrame) -> Column:
-        spark = benchmark.sparkSession
+    def _search(self, documents: DataFrame, carried: Column, benchmark: DataFrame) -> DataFrame:
+        spark, rows = documents.sparkSession, documents.select(carried, or_empty("text").alias("text"))
         items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-        size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+        size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         blocks = math.ceil(size / self.block_bytes)
 
-        def searched(block: int) -> Column:
-            rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
-            index = spark.sparkContext.broadcast(ItemIndex(rows, self))
-            return map_values(spark, or_empty("text"), lambda texts: index.value.search(texts), _MATCHES)
-
-        def closest_per_item(found: Column) -> Column:
-            return F.filter(
-                found, lambda match, n: (n == 0) | ~match["item_id"].eqNullSafe(F.get(found, n - 1)["item_id"])
-            )
-
-        return let(F.sort_array(F.concat(F.array().cast(_MATCHES), *map(searched, range(blocks)))), closest_per_item)
+        def matches_in(block: int) -> Column:
+            some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
+            index = spark.sparkContext.broadcast(ItemIndex(some, self))
+            return map_values(spark, F.col("text"), lambda texts: index.value.search(texts), _MATCHES)
+
+        if blocks == 1:
+            return rows.withColumn("matches", matches_in(0))
+        # So that no task holds more than one block, each takes a pass of its own and stores what it finds.
+        rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        passes = [materialize(rows.select("digest", F.explode(matches_in(n)).alias("match"))) for n in range(blocks)]
+        found = union_all(passes).groupBy("digest").agg(F.collect_set("match").alias("matches"))
+        return lookup_join(rows, materialize(found), ["digest"]).withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def normalized_words(texts: Sequence[str]) -> Ragged:
