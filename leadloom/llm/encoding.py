@@ -6,8 +6,8 @@ import json
 import os
 import string
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from leadloom.llm.ragged import Ragged
 from leadloom.llm.tasks import in_pieces
@@ -23,6 +24,7 @@ from leadloom.llm.tasks import in_pieces
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 24 * 2**20
 
+_WORDS_PER_TEXT = 100
 _SPACE, _BREAK, _LETTER, _MARK, _VISIBLE = 1, 2, 4, 8, 16
 # The first bytes of the characters beyond ASCII, without those that begin some kind of white space.
 _VISIBLE_LEADS = set(range(0xC3, 0xF5)) - {0xE1, 0xE2, 0xE3}
@@ -79,10 +81,32 @@ class Encoder:
         rows[asked[known]] = known
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._words) + np.arange(len(new))
-        self._ids = self._ids.extended(self._tokenize(words.take(new).to_pylist()))
+        self._ids = self._ids.extended(self._tokenize_words(words.take(new)))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(rows)
 
+    def _tokenize_words(self, words: pa.Array) -> Ragged:
+        """A call costs more than a word does, so words are sent in runs.
+
+        One that starts with a space before something visible stands apart from whatever precedes it.
+        """
+        offsets = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        joined = words.buffers()[2].to_pybytes()[: offsets[-1]]
+        kinds = np.frombuffer(joined.translate(_BYTE_KINDS) + bytes(2), np.uint8)
+        stands_apart = (kinds[offsets] & _SPACE > 0) & (kinds[offsets + 1] & _VISIBLE > 0)
+        is_break = ~stands_apart | (np.diff(offsets, append=0) == 1)
+        is_break[::_WORDS_PER_TEXT] = is_break[-1] = True
+        ids = self._tokenize([joined[start:end].decode() for start, end in pairwise(offsets[is_break].tolist())]).values
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes.take(ids)), offsets, side="right"))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's text. A byte-level vocabulary spells each byte with one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
+
     def _tokenize(self, texts: list[str]) -> Ragged:
         ids = [
             encoding.ids
@@ -96,14 +120,15 @@ class Encoder:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether nothing but the byte-level pattern divides a text before the model sees it."""
-    splitting = definition["pre_tokenizer"] or {}
+    """Whether nothing but the byte-level pattern divides a text, and its tokens then spell it out exactly."""
+    splitting, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitting.get("type") == "ByteLevel"
         and splitting.get("use_regex", True)
         and not splitting["add_prefix_space"]
         and not definition["normalizer"]
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "unk_token")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )
 
