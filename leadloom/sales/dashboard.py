@@ -17,7 +17,7 @@ from leadloom.sales.deals import enrich
 from leadloom.sources.csv_files import read_csv
 from leadloom.sources.date_styles import find_date_styles
 from leadloom.sources.outputs import publish
-from leadloom.workspace import materialize
+from leadloom.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -95,17 +95,19 @@ def _dated_facts(
     dated = deals.withColumns({f"has_{name}": F.col(name) != "" for name in dates} | dates)
     counts = [F.count_if(f"has_{name}").alias(f"has_{name}") for name in dates]
     seen = Observation()
-    facts = _facts(dated.observe(seen, *counts, *[F.count(name).alias(name) for name in dates]), teams, products)
-    return facts, {name: (seen.get[f"has_{name}"], seen.get[name]) for name in dates}
+    watched = dated.observe(seen, *counts, *[F.count(name).alias(name) for name in dates])
+    facts, found = materialize_and_measure(_facts(watched, teams, products), count=F.count("*"))
+    # Spark drops a stage without rows from the plan, and the observation with it.
+    return facts, {name: (seen.get[f"has_{name}"], seen.get[name]) if found["count"] else (0, 0) for name in dates}
 
 
 def publish_metrics(deals: DataFrame, teams: DataFrame, products: DataFrame, output_dir: str) -> Dashboard:
     """Write the five metrics to ``<output_dir>/metrics``, divided by ``metric_no``, in place of the earlier ones."""
-    return _publish(_facts(deals, teams, products), products, output_dir, unreadable_dates={})
+    return _publish(materialize(_facts(deals, teams, products)), products, output_dir, unreadable_dates={})
 
 
 def _facts(deals: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:
-    return materialize(kpis.condense(kpis.deal_facts(enrich(deals, teams, products))))
+    return kpis.condense(kpis.deal_facts(enrich(deals, teams, products)))
 
 
 def _publish(facts: DataFrame, products: DataFrame, output_dir: str, unreadable_dates: Mapping[str, int]) -> Dashboard:
