@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadloom.cli import main
 from leadloom.functions.cells import FlagReading
-from leadloom.inference.backends import ClientBackend
+from leadloom.inference.backends import ClientBackend, ReplayBackend
 from leadloom.inference.batch import triage_with_model
 from leadloom.inference.calls import ModelCalls, evidence, repair_logged_replies
 from leadloom.inference.clients import AccessDeniedError, ChatClient, Completion
@@ -27,6 +27,8 @@ from leadloom.inference.validation import validate
 from leadloom.intake.rules import INSTRUMENTS, triage
 from leadloom.schemas import INTAKE_FEED, INTAKE_SHEET, REVIEW_MESSAGES, TRIAGE_RESULT
 from leadloom.sources.outputs import read_output
+from leadloom.sources.tables import Tables
+from leadloom.workspace import temporary_tables
 from tests.comparing import assert_rows
 from tests.odd_tables import ODD_REPLIES
 
@@ -196,6 +198,16 @@ def test_further_messages_release_the_models_advice_without_further_calls(spark,
     assert len(calls_made(tmp_path)) == 4
 
 
+def test_a_replay_reads_its_log_once_for_all_batches_and_attempts(spark, odd_dir):
+    backend, sources = ReplayBackend(Tables(spark, odd_dir)["model_replies"]), []
+    for attempt in (1, 2):
+        with temporary_tables(spark):
+            completed = backend.complete(spark.range(5).toDF("item_id"), "", attempt)
+        assert completed.count() == 5
+        sources.append(set(completed.inputFiles()))
+    assert sources[0] == sources[1] and not any("model_replies" in file for file in sources[0])
+
+
 def test_logged_replies_can_be_repaired_by_a_live_model(spark, backend, tmp_path):
     log = spark.createDataFrame(
         [(1, 1, 1, json.dumps(RESULT)), (2, 2, 1, "{}"), (3, 3, 1, "hopeless"), (4, 4, 1, "unreachable")],

@@ -15,7 +15,7 @@ from leadloom.operators.batches import split_by_time
 from leadloom.plans.catalogue import PLANS
 from leadloom.sales.changes import DealLedger, MonthlyKpis
 from leadloom.sales.ingest import DealUploads
-from leadloom.sources.stores import KeyedTable
+from leadloom.sources.stores import BatchLog, KeyedTable
 from leadloom.sources.tables import Tables
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -71,3 +71,10 @@ def test_uploads_loaded_again_add_no_rows_and_the_quarantine_says_why(spark, odd
     reasons = {",,,,,,,,": "more fields than the header", 'i,"cut off': "broken quoting", "q,Ada": "no readable header"}
     examples = uploads.quarantine.read().where(F.col("line_text").isin(*reasons))
     assert_rows(examples.select("line_text", "reason"), reasons.items())
+
+
+def test_an_upload_is_parsed_once_for_both_of_its_tables(spark, odd_dir, tmp_path, monkeypatch):
+    sources = []
+    monkeypatch.setattr(BatchLog, "append", lambda table, batch_id, rows: sources.append(rows.inputFiles()))
+    DealUploads(spark, str(tmp_path)).load(Tables(spark, odd_dir)["deal_csv_lines"])
+    assert sources[0] == sources[1] and not any("deal_csv_lines" in file for file in sources[0])

@@ -50,3 +50,5 @@ def test_a_result_moves_from_pending_to_released_with_its_first_verdict(spark, t
     publish_gate(triage(items), messages, str(tmp_path))
     assert_rows(gate("pending"), [(2, "pending", "Low")])
     assert_rows(gate("released"), [(1, "edited", "High")])
+    released = read_output(spark, f"{tmp_path}/results").where("gate = 'released'").first()
+    assert (released.client_name, released.rationale) == ("Ann", triage(items).first().rationale)
