@@ -12,10 +12,10 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES
+from leadloom.llm.shingles import MORE_TOKEN_BYTES, SIGNATURE_TOKENS
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import union_all
 from leadloom.workspace import materialize, materialize_and_measure
@@ -96,8 +96,9 @@ class Forest:
         width = F.floor(1 / self.threshold + F.pmod(F.xxhash64("node"), _DRAWS) / _DRAWS)
         chosen = places.withColumn("choice", F.explode(F.sequence(F.lit(1), width)))
         place = F.pmod(F.xxhash64("node", "choice"), SIGNATURE_TOKENS).cast("int")
-        token = F.substring("signature", place * TOKEN_BYTES + 1, TOKEN_BYTES)
-        return chosen.withColumn("node", F.xxhash64("node", "choice", token)).drop("choice", "signature")
+        first = F.substring("signature", place + 1, 1)
+        more = F.substring("signature", SIGNATURE_TOKENS + place * MORE_TOKEN_BYTES + 1, MORE_TOKEN_BYTES)
+        return chosen.withColumn("node", F.xxhash64("node", "choice", first, more)).drop("choice", "signature")
 
 
 def _survival(agreement: float, branching: float, depth: int) -> float:
@@ -110,6 +111,12 @@ def _survival(agreement: float, branching: float, depth: int) -> float:
     return together
 
 
+def as_leaves(places: DataFrame) -> DataFrame:
+    """``places`` in the form of :meth:`Forest.leaves`, with every node a leaf as it is."""
+    places = materialize(places)
+    return lookup_join(places, materialize(_mixed_nodes(places)), ["node"], "inner")
+
+
 def _mixed_nodes(places: DataFrame) -> DataFrame:
     """The nodes with several labels: the ``main_label`` of each, and its ``insiders`` and ``outsiders``."""
     labels = places.groupBy("node", "label").count()

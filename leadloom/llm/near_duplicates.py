@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm import shingles
-from leadloom.llm.chosen_path import Forest
+from leadloom.llm.chosen_path import Forest, as_leaves
 from leadloom.llm.columns import utf8
 from leadloom.llm.components import connected_components
 from leadloom.llm.tasks import in_pieces, map_groups, map_partitions
@@ -66,7 +66,9 @@ class NearDuplicates:
 
     def drop(self, documents: DataFrame) -> DataFrame:
         """The document with the smallest id of each group, with all its columns. Of repeats of it, one stays."""
-        verdicts = self._verdicts(documents).groupBy("row_key").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+        verdicts = (
+            self._verdicts(documents).groupBy("row_key").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+        )
         affected, found = materialize_and_measure(
             verdicts.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), repeated=F.count_if("kept")
         )
@@ -118,20 +120,24 @@ class NearDuplicates:
 
     def _links(self, forest: Forest, sets: DataFrame, texts: DataFrame) -> DataFrame:
         branches = forest.shared_branches(sets)
-        labels = self._confirm(_around_central_sets(forest, branches, sets), texts).toDF("doc_id", "label")
-
         paths = branches.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-        members = materialize(
-            sets.join(paths, "doc_id").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+        members = materialize(sets.join(paths, "doc_id"))
+        sketches = members.select("doc_id", F.substring("signature", 1, shingles.SIGNATURE_TOKENS).alias("sketch"))
+        labels = self._confirm(_around_central_sets(forest, branches, sketches), texts).toDF("doc_id", "label")
+
+        places = members.join(labels, "doc_id", "left").select(
+            "doc_id", F.coalesce("label", "doc_id").alias("label"), F.explode("nodes").alias("node")
         )
-        leaves = forest.leaves(members.select("doc_id", "label", F.explode("nodes").alias("node")), members)
-        tiles = forest.tiles(leaves).join(members.select("doc_id", "signature"), "doc_id")
+        tiles = forest.tiles(forest.leaves(places, members))
         close = map_groups(
-            tiles.select("tile", "doc_id", "label", "signature"),
+            tiles.join(sketches, "doc_id").select("tile", "doc_id", "label", "sketch"),
             partial(_close_groups, min_agreement=forest.min_agreement),
-            "group long, rank long, doc_id long, label long",
+            "node long, doc_id long, label long",
         )
-        return labels.union(self._confirm(close.distinct(), texts))
+        groups = forest.tiles(as_leaves(close.distinct())).select(
+            F.col("tile").alias("group"), F.col("doc_id").alias("rank"), "doc_id", "label"
+        )
+        return labels.union(self._confirm(groups, texts))
 
     def _confirm(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the full sets in each ``group``, and link each ``label`` to the first by ``rank`` that it reaches."""
@@ -154,7 +160,7 @@ def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text"))).cast("binary").alias("row_key")
 
 
-def _around_central_sets(forest: Forest, branches: DataFrame, sets: DataFrame) -> DataFrame:
+def _around_central_sets(forest: Forest, branches: DataFrame, sketches: DataFrame) -> DataFrame:
     """Groups of bounded size, each of some sets of one dense cluster and, ranked first, that cluster's medoid."""
     crowding = F.avg("size").over(Window.partitionBy("doc_id"))
     heads = (
@@ -175,8 +181,8 @@ def _around_central_sets(forest: Forest, branches: DataFrame, sets: DataFrame) -
     # The nodes of a head hold each of its followers many times, so their mean size bounds the cluster's.
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("choice.crowding") / forest.leaf_size))
     blocks = materialize(
-        chosen.join(sets, "doc_id").select(
-            F.xxhash64("choice.head", block).alias("group"), "doc_id", "choice.head", "signature"
+        chosen.join(sketches, "doc_id").select(
+            F.xxhash64("choice.head", block).alias("group"), "doc_id", "choice.head", "sketch"
         )
     )
     medoids = map_groups(blocks, _medoid, "head long, closeness double, doc_id long")
@@ -187,22 +193,25 @@ def _around_central_sets(forest: Forest, branches: DataFrame, sets: DataFrame) -
     return members.select("group", rank.alias("rank"), "doc_id", F.col("doc_id").alias("label"))
 
 
-def _medoid(doc_ids: Sequence[int], heads: Sequence[int], signatures: Sequence[bytes]) -> Iterator[tuple]:
-    closeness = (shingles.agreements(signatures).sum(axis=1) - shingles.SIGNATURE_TOKENS) / len(doc_ids)
+def _medoid(doc_ids: Sequence[int], heads: Sequence[int], sketches: Sequence[bytes]) -> Iterator[tuple]:
+    closeness = (shingles.agreements(sketches).sum(axis=1) - shingles.SIGNATURE_TOKENS) / len(doc_ids)
     yield heads[0], float(closeness.max()), doc_ids[closeness.argmax()]
 
 
 def _close_groups(
-    doc_ids: Sequence[int], labels: Sequence[int], signatures: Sequence[bytes], min_agreement: int
+    doc_ids: Sequence[int], labels: Sequence[int], sketches: Sequence[bytes], min_agreement: int
 ) -> Iterator[tuple]:
-    """The documents of a tile that are close to one of another label, in groups that are named by their members."""
+    """The documents of a tile that are close to one of another label, in connected groups.
+
+    A group goes by its most frequent label, so that what all the trees find around one label is confirmed together.
+    """
     doc_ids, labels = np.array(doc_ids), np.array(labels)
-    is_close = (shingles.agreements(signatures) >= min_agreement) & (labels[:, None] != labels)
+    is_close = (shingles.agreements(sketches) >= min_agreement) & (labels[:, None] != labels)
     if not is_close.any():
         return
     firsts = shingles.first_reachable(is_close)
     for first in np.flatnonzero(np.bincount(firsts) > 1):
         members = firsts == first
-        group = xxhash.xxh3_64_intdigest(doc_ids[members]) - 2**63
+        different, counts = np.unique(labels[members], return_counts=True)
         for doc_id, label in zip(doc_ids[members].tolist(), labels[members].tolist()):
-            yield group, doc_id, doc_id, label
+            yield int(different[counts.argmax()]), doc_id, label

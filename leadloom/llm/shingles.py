@@ -10,11 +10,14 @@ import numpy as np
 from leadloom.llm.words import SPLIT_AT_WHITE_SPACE, hash_words, mix, odd_multipliers
 
 SIGNATURE_TOKENS = 128
-TOKEN_BYTES = 4
+# A signature holds one byte of each token, which is enough for counting agreements, and then this many more of each.
+MORE_TOKEN_BYTES = 3
 
 _PERMUTATIONS = odd_multipliers(1, SIGNATURE_TOKENS, 1)
 # Shingles are worked on this many at a time, which bounds the memory that a long text takes.
 _STRIDE = 1024
+# Well below 2 ** 24, up to which single-precision sums of ones are exact.
+_SHINGLES_AT_ONCE = 2**20
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
@@ -36,12 +39,13 @@ def signature(shingles: np.ndarray) -> bytes:
     """A token for the least shingle under each permutation. Two sets share one as often as they are similar."""
     parts = range(0, len(shingles), _STRIDE)
     least = np.minimum.reduce([(_PERMUTATIONS * shingles[at : at + _STRIDE]).min(axis=1) for at in parts])
-    return mix(least).astype(f"<u{TOKEN_BYTES}").tobytes()
+    tokens = mix(least).astype("<u8").view(np.uint8).reshape(SIGNATURE_TOKENS, -1)
+    return tokens[:, 0].tobytes() + tokens[:, 1 : 1 + MORE_TOKEN_BYTES].tobytes()
 
 
-def agreements(signatures: Sequence[bytes]) -> np.ndarray:
-    """For every two signatures, the number of tokens that they share."""
-    tokens = np.frombuffer(b"".join(signatures), f"<u{TOKEN_BYTES}").reshape(-1, SIGNATURE_TOKENS)
+def agreements(first_bytes: Sequence[bytes]) -> np.ndarray:
+    """For every two signatures, given by the first byte of each token, at most how many tokens they share."""
+    tokens = np.frombuffer(b"".join(first_bytes), np.uint8).reshape(-1, SIGNATURE_TOKENS)
     rows = [(tokens[at : at + 16, None] == tokens).sum(axis=2, dtype=np.uint8) for at in range(0, len(tokens), 16)]
     return np.concatenate(rows)
 
@@ -49,22 +53,31 @@ def agreements(signatures: Sequence[bytes]) -> np.ndarray:
 def are_similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """For every two sets, whether their Jaccard similarity is at least ``threshold``. Empty ones resemble nothing."""
     sizes = np.array([len(shingles) for shingles in sets])
+    # Hashes are spread evenly, so ranges of them divide even the longest texts into parts of bounded size.
+    parts = int(sizes.sum()) // _SHINGLES_AT_ONCE + 1
+    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    common = sum(map(_common_counts, zip(*[np.split(own, np.searchsorted(own, bounds)) for own in sets])))
+    np.fill_diagonal(common, sizes)
+    needed = Fraction(threshold).limit_denominator(10_000)
+    return (common > 0) & (common * needed.denominator >= (sizes[:, None] + sizes - common) * needed.numerator)
+
+
+def _common_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """For every two different sets, the size of their intersection: a product of the table of who holds what."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     is_repeat = np.diff(shingles[order]) == 0
     is_shared = np.append(is_repeat, False) | np.append(False, is_repeat)
-    owners = np.repeat(np.arange(len(sets)), sizes)[order][is_shared[: len(order)]]
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order][is_shared[: len(order)]]
     columns = np.cumsum(np.append(True, ~is_repeat)[is_shared]) - 1
 
-    common = np.zeros((len(sets), len(sets)), np.int64)
+    common = np.zeros((len(sets), len(sets)), np.float32)
     bounds = np.flatnonzero(np.diff(columns // _STRIDE)) + 1
     for rows, places in zip(np.split(owners, bounds), np.split(columns % _STRIDE, bounds)):
         holds = np.zeros((len(sets), places.max(initial=0) + 1), np.float32)
         holds[rows, places] = 1
-        common += (holds @ holds.T).astype(np.int64)
-    np.fill_diagonal(common, sizes)
-    needed = Fraction(threshold).limit_denominator(10_000)
-    return (common > 0) & (common * needed.denominator >= (sizes[:, None] + sizes - common) * needed.numerator)
+        common += holds @ holds.T
+    return common.astype(np.int64)
 
 
 def first_reachable(linked: np.ndarray) -> np.ndarray:

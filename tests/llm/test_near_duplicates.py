@@ -62,7 +62,8 @@ def tangled_corpus() -> list[tuple]:
     return [*enumerate(texts), *ODD_DOCUMENTS]
 
 
-def test_shingles_and_their_similarity_equal_those_of_plain_sets():
+def test_shingles_and_their_similarity_equal_those_of_plain_sets(monkeypatch):
+    monkeypatch.setattr(shingles, "_SHINGLES_AT_ONCE", 5)
     texts = jumbles(["a ", "A ", "b\n", "b", "\x00", "é ", "x" * 15, "\u00a0", " "], 150, longest=30)
     hashed, plain = list(shingles.shingle_sets([text.encode() for text in texts], 5)), list(map(shingle_set, texts))
     assert list(map(len, hashed)) == list(map(len, plain))
