@@ -9,7 +9,7 @@ from leadloom.functions.arrays import labels_where
 from leadloom.functions.cells import FlagReading, leading_int, to_flag
 from leadloom.functions.text import name_key, trim_white_space
 from leadloom.intake.profiles import normalize
-from leadloom.intake.rules import DEFAULT_RULES, TriageRules
+from leadloom.intake.rules import DEFAULT_RULES, TriageRules, with_optional_cells
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import require
 from leadloom.operators.sizes import sized
@@ -63,7 +63,7 @@ def flag_reading_differences(sheet: DataFrame, rules: TriageRules = DEFAULT_RULE
     """The leads whose flags change when any non-empty cell counts as true, with the urgency under each reading."""
     lexical_flags = F.struct(*[to_flag(F.col(flag), FlagReading.LEXICAL).alias(flag) for flag in FLAG_CELLS])
     lexical = {flag: F.col("lexical")[flag] for flag in FLAG_CELLS}
-    truthy = normalize(sheet.withColumn("lexical", lexical_flags), FlagReading.TRUTHY).withColumns(
+    truthy = normalize(with_optional_cells(sheet).withColumn("lexical", lexical_flags), FlagReading.TRUTHY).withColumns(
         {
             "differing_flags": labels_where({flag: F.col(flag) != lexical[flag] for flag in FLAG_CELLS}),
             "truthy_urgency": rules.urgency(),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.arrays import labels_where
 from leadloom.functions.cells import FlagReading, leading_int, to_flag
 from leadloom.intake.profiles import normalize
+from leadloom.schemas import TEXT
 
 # The levels of urgency, most urgent first.
 HIGH, MEDIUM, LOW = URGENCIES = ("High", "Medium", "Low")
@@ -122,13 +123,6 @@ DEFAULT_RULES = TriageRules(
 
 def triage(raw: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
     """Clean raw rows and add the four fields of a triage result and its ``reasons``. Works on streams too."""
-    absent = [name for name in OPTIONAL_CELLS if name not in raw.columns]
-    whole = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-    minors, assets = OPTIONAL_CELLS
-    optional = {
-        minors: to_flag(F.col(minors), rules.flag_reading, whole.schema[minors].dataType),
-        assets: leading_int(F.col(assets)),
-    }
     results = {
         "client_name": F.coalesce("name", F.lit("")),
         "recommended_instruments": rules.instruments(),
@@ -136,7 +130,17 @@ def triage(raw: DataFrame, rules: TriageRules = DEFAULT_RULES) -> DataFrame:
         "urgency_flag": rules.urgency(),
         "reasons": rules.reasons(),
     }
-    return normalize(whole, rules.flag_reading).withColumns(optional).withColumns(results).drop(*absent)
+    profiles = with_optional_cells(normalize(raw, rules.flag_reading), rules.flag_reading)
+    return profiles.withColumns(results).drop(*[name for name in OPTIONAL_CELLS if name not in raw.columns])
+
+
+def with_optional_cells(sheet: DataFrame, reading: FlagReading = FlagReading.LEXICAL) -> DataFrame:
+    """``sheet`` with both optional cells in the form that the rules expect, whether it had them or not."""
+    whole = sheet.withColumns({name: F.lit(None).cast(TEXT) for name in OPTIONAL_CELLS if name not in sheet.columns})
+    minors, assets = OPTIONAL_CELLS
+    return whole.withColumns(
+        {minors: to_flag(F.col(minors), reading, whole.schema[minors].dataType), assets: leading_int(F.col(assets))}
+    )
 
 
 def urgency_rank(urgency: Column) -> Column:
