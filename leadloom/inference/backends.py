@@ -14,6 +14,7 @@ from leadloom.inference import clients
 from leadloom.inference.clients import Client, complete_batches
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key
+from leadloom.operators.sizes import spread
 from leadloom.schemas import INT, LONG, TEXT, record
 from leadloom.session import parallelism
 from leadloom.workspace import materialize_for_run
@@ -75,7 +76,7 @@ class ReplayBackend:
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
         first, last = requests.agg(F.min("item_id"), F.max("item_id")).first()
         logged = self._first_replies.where((F.col("attempt") == attempt) & F.col("item_id").between(first, last))
-        completed = lookup_join(requests, logged.drop("attempt"), ["item_id"])
+        completed = lookup_join(spread(requests), logged.drop("attempt"), ["item_id"])
         error = F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error_message"))
         return completed.withColumn("error_message", error)
 
