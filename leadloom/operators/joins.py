@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from leadloom.session import parallelism
 # A key is hot if it has a quarter of a task's fair share of the rows, and at least this share. So there are
 # never more than 1,000 hot keys.
 MIN_HOT_SHARE = 0.001
-# Enough to bring a key with half of all rows below that share.
-MAX_SALTS = 512
+# Fewer rows than this are no burden to a task, whatever their share.
+MIN_PART_ROWS = 16
 
 
 def lookup_join(
@@ -38,14 +39,23 @@ def lookup_join(
         needed = table.join(F.broadcast(wanted), list(keys), "left_semi")
         return rows.join(_shuffled(needed), list(keys), how)
 
-    tasks = parallelism(rows.sparkSession)
-    salts = min(tasks, MAX_SALTS)
-    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys, share=max(0.25 / tasks, MIN_HOT_SHARE)))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(_scatter(rows, keys), salts)).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salts = _salt_counts(rows, keys, share=max(0.25 / parallelism(rows.sparkSession), MIN_HOT_SHARE))
+    salted = rows.withColumn("_salt", F.pmod(_scatter(rows, keys), salts))
+    copies = F.sequence(F.lit(0), salts - 1)
     return salted.join(_shuffled(table.withColumn("_salt", F.explode(copies))), [*keys, "_salt"], how).drop("_salt")
 
 
+def _salt_counts(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
+    """Into how many parts a key must be split for none to have more than ``share`` of the rows. For most that is 1."""
+    key, most = F.xxhash64(*keys), math.ceil(1 / share)
+    frequent = F.call_function("approx_top_k", key, F.lit(most), F.lit(4 * most))
+    total, counted = rows.agg(F.count("*"), frequent).first()
+    part = max(share * total, MIN_PART_ROWS)
+    hot = {hashed: math.ceil(count / part) for hashed, count in counted if count > part}
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<int>"))
+    return F.when(key.isin(list(hot)), salts[key]).otherwise(1)
+
+
 def _shuffled(table: DataFrame) -> DataFrame:
     """A table that is too large to broadcast, marked so where Spark's own estimate says otherwise."""
     return table.hint("merge") if looks_small(table) else table

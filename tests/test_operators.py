@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import time
 from collections import Counter
 from datetime import datetime, timedelta
@@ -65,6 +66,12 @@ def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark, no_broad
     assert tasks > 3
 
 
+def test_only_keys_that_are_hot_have_their_rows_copied(spark, no_broadcasts):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(1000)).alias("key"), "id")
+    plan = lookup_join(rows, spark.range(3000).toDF("key"), ["key"])._jdf.queryExecution().analyzed().toString()
+    assert set(re.findall(r" IN \((.*?)\) THEN", plan)) == {str(rows.select(F.xxhash64("key")).first()[0])}
+
+
 def test_a_highly_compressed_table_is_not_broadcast(spark, skewed, tmp_path):
     notes = spark.range(3000).select(F.lit("k7").alias("key"), F.repeat(F.lit("x"), 9000).alias("note"))
     notes.write.save(f"{tmp_path}/t")
