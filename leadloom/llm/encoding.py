@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -23,6 +23,8 @@ from leadloom.llm.tasks import in_pieces
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 24 * 2**20
+# The words of this much text are looked up together, which takes a pass over all that are remembered.
+BATCH_BYTES = 6 * 2**20
 
 _WORDS_PER_TEXT = 100
 _SPACE, _BREAK, _LETTER, _MARK, _VISIBLE = 1, 2, 4, 8, 16
@@ -52,25 +54,27 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._works_by_word = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _token_lengths(self._tokenizer.get_vocab())
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
         self._forget()
 
-    def encode(self, texts: Sequence[bytes], end_id: int) -> Ragged:
-        """The ids of each UTF-8 text, followed by ``end_id``."""
-        ids = self._by_word(texts) if self._works_by_word else self._tokenize([text.decode() for text in texts])
-        return Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
-
-    def _by_word(self, texts: Sequence[bytes]) -> Ragged:
-        joined = b"".join(texts)
-        text_offsets = np.cumsum([0, *map(len, texts)])
-        is_cut = _safe_cuts(joined)
-        # What follows a text's last byte belongs to the next text, and must not cause a cut before it.
-        is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices.to_numpy().astype(np.int64))
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text_offsets)])
+    def encode(self, texts: Sequence[bytes], end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each UTF-8 text, followed by ``end_id``, in the narrowest type that holds the vocabulary."""
+        if not 0 <= end_id <= len(self._token_bytes):
+            raise ValueError(f"The end id {end_id} is neither in the vocabulary nor the first one after it")
+        for batch in in_pieces(texts, BATCH_BYTES, len):
+            pieces = list(in_pieces(batch, size=len))
+            whole = (self._tokenize([text.decode() for text in piece]) for piece in pieces)
+            for ids in self._by_word(pieces) if self._works_by_word else whole:
+                yield from Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+
+    def _by_word(self, pieces: list[list[bytes]]) -> Iterator[Ragged]:
+        words, text_offsets = zip(*map(_cut_into_words, pieces))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        known = self._look_up(words[0].dictionary.cast(pa.large_string()))
+        for piece, offsets in zip(words, text_offsets):
+            ids = known.take(piece.indices.to_numpy().astype(np.int64))
+            yield Ragged(ids.values, ids.offsets[offsets])
 
     def _look_up(self, words: pa.Array) -> Ragged:
         if self._words.nbytes > REMEMBERED_BYTES:
@@ -94,31 +98,30 @@ class Encoder:
         joined = words.buffers()[2].to_pybytes()[: offsets[-1]]
         kinds = np.frombuffer(joined.translate(_BYTE_KINDS) + bytes(2), np.uint8)
         stands_apart = (kinds[offsets] & _SPACE > 0) & (kinds[offsets + 1] & _VISIBLE > 0)
-        is_break = ~stands_apart | (np.diff(offsets, append=0) == 1)
+        is_break = ~stands_apart | (np.diff(offsets, append=0) <= 1)
         is_break[::_WORDS_PER_TEXT] = is_break[-1] = True
         ids = self._tokenize([joined[start:end].decode() for start, end in pairwise(offsets[is_break].tolist())]).values
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes.take(ids)), offsets, side="right"))
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """The length of each id's text. A byte-level vocabulary spells each byte with one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        return lengths
-
     def _tokenize(self, texts: list[str]) -> Ragged:
         ids = [
             encoding.ids
             for piece in in_pieces(texts, 2**14, len)
             for encoding in self._tokenizer.encode_batch_fast(piece, add_special_tokens=False)
         ]
-        return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), ID_TYPE), list(map(len, ids)))
+        return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), self._id_type), list(map(len, ids)))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), self._tokenize([])
 
 
+def _token_lengths(vocabulary: dict[str, int]) -> np.ndarray:
+    """The length of each id's text. A byte-level vocabulary spells each byte with one character."""
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether nothing but the byte-level pattern divides a text, and its tokens then spell it out exactly."""
     splitting, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -133,6 +136,19 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts``, and where among them each text begins. An empty word is added at the end."""
+    joined = b"".join(texts)
+    text_offsets = np.cumsum([0, *map(len, texts)])
+    is_cut = _safe_cuts(joined)
+    # What follows a text's last byte belongs to the next text, and must not cause a cut before it.
+    is_cut[text_offsets - 1] = False
+    is_cut[text_offsets] = True
+    cuts = np.append(np.flatnonzero(is_cut), len(joined)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return words, np.searchsorted(cuts, text_offsets)
+
+
 def _safe_cuts(data: bytes) -> np.ndarray:
     """Places where the byte-level pattern divides a text whatever else surrounds them.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -21,15 +23,17 @@ from leadloom import paths
 from leadloom.workspace import new_folder
 
 # How much text a task works on at once. The arrays that are made from it take some twenty times as much.
-PIECE_BYTES = 4 * 2**20
+PIECE_BYTES = 2**20
 # What a row counts for beside its strings, so that a piece of empty rows is bounded too.
 ROW_BYTES = 256
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors. One that was itself submitted as a zip file already is."""
     root = Path(leadloom.__file__).parent
     with _shipping:
@@ -45,6 +49,20 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    _ship_package(spark)
+    # By default 10,000 documents are sent to Python at once, and both sides keep the memory that this takes.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, PIECE_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def row_bytes(row: tuple) -> int:
     """About how much memory a row takes."""
     return ROW_BYTES + sum(len(value) for value in row if isinstance(value, (bytes, str, list)))
@@ -73,8 +91,13 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``rows.mapInArrow``, for a ``function`` of this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    _prepare_session(rows.sparkSession)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -106,7 +129,7 @@ def map_groups(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema
 
 def map_values(spark: SparkSession, value: Column, function: Callable[[list], Iterable], kind: str) -> Column:
     """The column that ``function`` makes of non-null strings or bytes, given a list of them at a time."""
-    ship_package(spark)
+    _prepare_session(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def over_batch(values: pa.Array) -> pa.Array:

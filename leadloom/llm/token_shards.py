@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadloom import paths
 from leadloom.llm import files
 from leadloom.llm.columns import utf8
-from leadloom.llm.encoding import share_tokenizer, task_encoder
+from leadloom.llm.encoding import BATCH_BYTES, share_tokenizer, task_encoder
 from leadloom.llm.ragged import Ragged
 from leadloom.llm.tasks import in_pieces, map_partitions
 from leadloom.llm.wavelet_matrix import WaveletShard, write_shard
@@ -46,7 +46,7 @@ def write_token_shards(
     shard_folder = paths.qualified(spark, f"{folder}/shards")
 
     def encoded(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for piece in in_pieces(rows):
+        for piece in in_pieces(rows, BATCH_BYTES):
             doc_ids, texts = zip(*piece)
             yield from zip(doc_ids, task_encoder(tokenizer.value).encode(texts, end_id))
 
