@@ -81,7 +81,7 @@ def in_pieces(items: Iterable, limit: int = PIECE_BYTES, size: Callable[..., int
         yield piece
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of ``batches`` as tuples, converted a few at a time."""
     for batch in batches:
         step = max(1, batch.num_rows * PIECE_BYTES // max(batch.nbytes, 1))
@@ -89,26 +89,17 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*[column.to_pylist() for column in batch.slice(start, step).columns])
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``rows.mapInArrow``, for a ``function`` of this library."""
-    _prepare_session(rows.sparkSession)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
-        release_memory()
-
-    return rows.mapInArrow(task, schema)
-
-
 def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Turn the rows of each partition into others. They stream through, so a partition may be of any size."""
+    _prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in in_pieces(function(rows_of(batches))):
+        for piece in in_pieces(function(_rows_of(batches))):
             yield pa.record_batch([list(column) for column in zip(*piece)], arrow_schema)
+        release_memory()
 
-    return map_batches(rows, over_batches, schema)
+    return rows.mapInArrow(over_batches, schema)
 
 
 def map_groups(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -133,7 +124,7 @@ def map_values(spark: SparkSession, value: Column, function: Callable[[list], It
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def over_batch(values: pa.Array) -> pa.Array:
-        pieces = in_pieces(rows_of([pa.record_batch([values], ["value"])]))
+        pieces = in_pieces(_rows_of([pa.record_batch([values], ["value"])]))
         return pa.array([result for piece in pieces for result in function([row[0] for row in piece])], arrow_type)
 
     return F.arrow_udf(over_batch, kind)(value)
