@@ -50,7 +50,8 @@ def write_version(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     started = map(folder_number, paths.matching(rows.sparkSession, f"{path}/version=*"))
     folder = f"{path}/version={max(started, default=0) + 1}"
     writer = rows.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).save(folder)
+    # By default, JSON would keep only the milliseconds of a time.
+    writer.partitionBy(*partition_by).save(folder, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     log.info("Wrote %s", folder)
     return folder
 
