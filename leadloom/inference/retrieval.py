@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from leadloom.inference.prompts import profile_prompt
 from leadloom.intake.rules import DEFAULT_RULES, TriageRules, triage
 from leadloom.operators.joins import lookup_join
+from leadloom.operators.relational import named
 from leadloom.operators.sizes import sized
 from leadloom.workspace import materialize_and_measure
+from leadloom.schemas import further_cells
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much a passage's length counts.
 SATURATION = 1.2
@@ -30,6 +32,8 @@ def with_legal_context(
     A lead for whom nothing matches keeps the plain prompt.
     """
     search = ["jurisdiction", "need"]
+    further = further_cells(leads.columns)
+    leads = leads.withColumn("_raw", F.struct(*map(named, further)))
     needs = triage(leads, rules).withColumn("need", F.array_join("recommended_instruments", " "))
     vocabulary = _words(F.lit(" ".join(rules.instrument_conditions)))
     scores = bm25_scores(needs.select(*search).distinct(), passages, vocabulary)
@@ -46,7 +50,7 @@ def with_legal_context(
         "row_number",
         "jurisdiction",
         F.coalesce("law.passage_id", F.array()).alias("passage_ids"),
-        F.concat_ws("\n\n", profile_prompt(), law).alias("prompt"),
+        F.concat_ws("\n\n", profile_prompt([F.col("_raw")[name].alias(name) for name in further]), law).alias("prompt"),
     )
 
 
