@@ -82,13 +82,14 @@ class SecretScanner:
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, with_leads: bool = True) -> Column:
         """The ``kind``, ``start`` and ``end`` of every secret, in code points from 0 with the end exclusive.
 
-        They are ordered by start, then by kind as listed. Spans of different kinds may overlap.
+        They are ordered by start, then by kind as listed. Spans of different kinds may overlap. The span of a pattern
+        is its whole match, such as ``token = abcdef``, or without ``with_leads`` only the value.
         """
         text = or_empty(text)
-        by_pattern = [_pattern_spans(text, pattern, rank) for rank, pattern in enumerate(self.patterns)]
+        by_pattern = [_pattern_spans(text, pattern, rank, with_leads) for rank, pattern in enumerate(self.patterns)]
         by_entropy = [self._entropy_spans(text)] if self.classes else []
         found = F.sort_array(F.concat(F.array().cast(_SPANS), *by_pattern, *by_entropy))
         return F.transform(found, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
@@ -114,25 +115,25 @@ class SecretScanner:
         return F.array_compact(F.transform(candidates, judged))
 
     def redacted(self, text: Column, replacement: str = REDACTION) -> Column:
-        """``text`` with each secret, or run of overlapping ones, replaced. Null stays null."""
+        """``text`` with each secret, or run of overlapping ones, replaced. Leads stay, and null stays null."""
 
         def rewritten(spans: Column) -> Column:
             return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_cut(text, _gaps(spans, text)), replacement))
 
-        return let(self.spans(text), rewritten)
+        return let(self.spans(text, with_leads=False), rewritten)
 
 
 def _span(start: Column, rank: int, end: Column, kind: str) -> Column:
     return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
 
 
-def _pattern_spans(text: Column, pattern: SecretPattern, rank: int) -> Column:
-    def value_span(found: Column) -> Column:
-        lead = F.length(F.regexp_extract(found["match"], f"^(?:{pattern.lead})", 0))
-        return _span(found["start"] + lead, rank, found["end"], pattern.kind)
+def _pattern_spans(text: Column, pattern: SecretPattern, rank: int, with_lead: bool) -> Column:
+    def span(found: Column) -> Column:
+        value_start = found["start"] + F.length(F.regexp_extract(found["match"], f"^(?:{pattern.lead})", 0))
+        start = found["start"] if with_lead else value_start
+        return F.when(found["end"] - value_start >= pattern.min_length, _span(start, rank, found["end"], pattern.kind))
 
-    spans = F.transform(find_matches(text, pattern.lead + pattern.value), value_span)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= pattern.min_length)
+    return F.array_compact(F.transform(find_matches(text, pattern.lead + pattern.value), span))
 
 
 def _runs_of(alphabet: str, min_length: int) -> str:

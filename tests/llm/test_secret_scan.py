@@ -24,9 +24,9 @@ PLAIN_PATTERNS = {
 PIECES = [*"token API_key PassWD ſecret AKIA Z9Z9Z9Z9 a1b2c3d4e5f6 ab".split(), "=", ": ", '"', " ", "🌿", "\n"]
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, group: int = 0) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -43,6 +43,8 @@ def test_patterns_find_what_python_finds(spark):
     rows.append((-8, "é token=abcdef " * 5000))
     found = find_secrets(documents(spark, rows), SecretScanner(classes=()))
     assert_rows(found, [(doc_id, pattern_spans(text)) for doc_id, text in rows])
+    values = documents(spark, rows).select("doc_id", SecretScanner(classes=()).spans(F.col("text"), with_leads=False))
+    assert_rows(values, [(doc_id, pattern_spans(text, group=1)) for doc_id, text in rows])
 
 
 def test_incremental_entropy_equals_counting_each_window_anew(spark):
@@ -78,7 +80,7 @@ def test_the_allow_list_suppresses_entropy_findings_but_no_pattern(spark):
     ]
     rows = documents(spark, [*enumerate(harmless), (9, "password = example")])
     assert find_secrets(rows, SecretScanner(allow_list=())).where("size(spans) > 0").count() == 6
-    assert_rows(find_secrets(rows).where("size(spans) > 0"), [(9, [("assign", 11, 18)])])
+    assert_rows(find_secrets(rows).where("size(spans) > 0"), [(9, [("assign", 0, 18)])])
 
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest_alone(spark):
