@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.cgk import WindowHasher, closest_match, hasher_for_recall
 from leadloom.llm.columns import let, or_empty
+from leadloom.llm.key_filter import filtered_join
 from leadloom.llm.ragged import Ragged
 from leadloom.llm.tasks import ROW_BYTES, map_values
 from leadloom.llm.words import SPLIT_AT_PUNCTUATION, hash_words, odd_multipliers
-from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import union_all
 from leadloom.workspace import materialize
 
@@ -90,7 +90,7 @@ class Decontaminator:
         rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
         passes = [materialize(rows.select("digest", F.explode(matches_in(n)).alias("match"))) for n in range(blocks)]
         found = union_all(passes).groupBy("digest").agg(F.collect_set("match").alias("matches"))
-        return lookup_join(rows, materialize(found), ["digest"]).withColumn("matches", F.coalesce("matches", F.array()))
+        return filtered_join(rows, materialize(found), "digest").withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def normalized_words(texts: Sequence[str]) -> Ragged:

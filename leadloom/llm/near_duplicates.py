@@ -27,13 +27,14 @@ from leadloom.llm import shingles
 from leadloom.llm.chosen_path import Forest, as_leaves
 from leadloom.llm.columns import utf8
 from leadloom.llm.components import connected_components
+from leadloom.llm.key_filter import filtered_join
 from leadloom.llm.tasks import in_pieces, map_groups, map_partitions
 from leadloom.operators.joins import lookup_join
 from leadloom.operators.relational import first_per_key
 from leadloom.operators.sizes import spread
 from leadloom.workspace import materialize, materialize_and_measure, temporary_tables
 
-# Up to this measured size, a table of ids is sent to the texts. Beyond it, the texts are shuffled to the ids.
+# Up to this measured size, a table of ids is sent to the texts. Beyond it, a Bloom filter of the ids is.
 ID_TABLE_BYTES = 64 * 2**20
 # The share of its first branches that a set must have in common with a central one to be tried against it.
 MIN_COMMON_BRANCHES = 0.4
@@ -73,9 +74,9 @@ class NearDuplicates:
             verdicts.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), repeated=F.count_if("kept")
         )
         rows = documents.select(_row_key(), F.struct("*").alias("row"))
-        kept = lookup_join(rows, affected.select("row_key"), ["row_key"], "left_anti", ID_TABLE_BYTES)
+        kept = filtered_join(rows, affected.select("row_key"), "row_key", "left_anti", ID_TABLE_BYTES)
         if found["repeated"]:
-            repeats = lookup_join(rows, affected.where("kept").select("row_key"), ["row_key"], "inner", ID_TABLE_BYTES)
+            repeats = filtered_join(rows, affected.where("kept").select("row_key"), "row_key", "inner", ID_TABLE_BYTES)
             kept = kept.unionByName(first_per_key(repeats, ["row_key"], [F.xxhash64(F.to_json("row"))]))
         return kept.select("row.*")
 
@@ -142,7 +143,7 @@ class NearDuplicates:
     def _confirm(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the full sets in each ``group``, and link each ``label`` to the first by ``rank`` that it reaches."""
         memberships = groups.groupBy("doc_id").agg(F.collect_list(F.struct("group", "rank", "label")).alias("groups"))
-        fetched = lookup_join(texts, materialize(memberships), ["doc_id"], "inner", ID_TABLE_BYTES)
+        fetched = filtered_join(texts, materialize(memberships), "doc_id", "inner", ID_TABLE_BYTES)
         # Rows that repeat a text under the same id would otherwise make a group of unbounded size.
         members = fetched.distinct().select(F.inline("groups"), "text")
         return materialize(map_groups(members, self._link_group, "label long, linked long"))
@@ -187,7 +188,7 @@ def _around_central_sets(forest: Forest, branches: DataFrame, sketches: DataFram
     )
     medoids = map_groups(blocks, _medoid, "head long, closeness double, doc_id long")
     centres = medoids.groupBy("head").agg(F.max(F.struct("closeness", "doc_id"))["doc_id"].alias("centre"))
-    centred = lookup_join(blocks.drop("signature"), materialize(centres), ["head"], "inner")
+    centred = lookup_join(blocks.drop("sketch"), materialize(centres), ["head"], "inner")
     members = centred.select("group", "centre", F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
     rank = F.when(F.col("doc_id") != F.col("centre"), F.col("doc_id"))
     return members.select("group", rank.alias("rank"), "doc_id", F.col("doc_id").alias("label"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from leadloom import paths
 from leadloom.llm import files
 from leadloom.llm.columns import utf8
+from leadloom.llm.key_filter import filtered_join
 from leadloom.llm.tasks import in_pieces, map_partitions
 from leadloom.llm.warc_records import PAGE_ID_FIELD, REVISIT_PROFILE, decode_record, encode_record, payload_digest
 from leadloom.llm.zip_directory import DEFLATED, STORED, Member, list_members
@@ -81,7 +82,7 @@ def write_archives(
         .agg(first.alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    marked = lookup_join(records, materialize(originals), ["content"]).select(
+    marked = filtered_join(records, materialize(originals), "content").select(
         "page_id", "url", "html", "record_id", F.nullif("original", "record_id").alias("refers_to")
     )
     write = partial(

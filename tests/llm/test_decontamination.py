@@ -70,7 +70,10 @@ def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance
     assert sum(map(len, found)) >= 0.99 * sum(map(len, expected)) > 400
 
 
-def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_odd_rows_and_a_benchmark_in_several_blocks(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     long, chinese = prose("long", 30_000), "天地玄黄宇宙洪荒日月盈昃"
     ending = long[-200:].split(" ", 1)[1]
     items = [(1, prose(1, 30)), (1, prose(1, 30)), (1, prose(1, 32)), (None, prose(2, 20)), (3, ending)]
