@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 
 @dataclass(frozen=True)
@@ -39,14 +41,23 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in the given order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(starts - offsets[:-1], lengths)
-        places += np.arange(len(places))
-        return Ragged(self.values.take(places), offsets)
+        _, byte_offsets, data = self._as_binary.take(rows).buffers()
+        offsets = np.frombuffer(byte_offsets, np.int64, len(rows) + 1) // self.values.itemsize
+        return Ragged(np.frombuffer(data, self.values.dtype, offsets[-1]), offsets)
+
+    def where(self, is_kept: np.ndarray) -> Ragged:
+        """The same rows, with only the values that are marked."""
+        kept_before = np.concatenate([[0], np.cumsum(is_kept)])
+        return Ragged(self.values.compress(is_kept), kept_before.take(self.offsets))
 
     def extended(self, more: Ragged) -> Ragged:
         """These rows, followed by ``more``."""
         offsets = np.concatenate([self.offsets, more.offsets[1:] + self.offsets[-1]])
         return Ragged(np.concatenate([self.values, more.values]), offsets)
+
+    @cached_property
+    def _as_binary(self) -> pa.Array:
+        """The rows as byte strings over the same memory. Arrow copies those whole, where NumPy goes value by value."""
+        byte_offsets = self.offsets.astype(np.int64) * self.values.itemsize
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(np.ascontiguousarray(self.values).view(np.uint8))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
