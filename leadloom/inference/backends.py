@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from leadloom.inference import clients
 from leadloom.inference.clients import Client, complete_batches
-from leadloom.operators.joins import lookup_join
+from leadloom.operators.joins import lookup_few, lookup_join
 from leadloom.operators.relational import first_per_key
-from leadloom.operators.sizes import spread
+from leadloom.operators.sizes import broadcast_limit, total_bytes
 from leadloom.schemas import INT, LONG, TEXT, record
-from leadloom.session import parallelism
+from leadloom.session import parallelism, run_concurrently
 from leadloom.workspace import materialize_for_run
 
 COMPLETION = record(raw_response=TEXT, error_message=TEXT, prompt_tokens=INT, completion_tokens=INT)
@@ -74,9 +74,11 @@ class ReplayBackend:
     calls_per_commit = None
 
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
-        first, last = requests.agg(F.min("item_id"), F.max("item_id")).first()
-        logged = self._first_replies.where((F.col("attempt") == attempt) & F.col("item_id").between(first, last))
-        completed = lookup_join(spread(requests), logged.drop("attempt"), ["item_id"])
+        extent = requests.agg(F.min("item_id"), F.max("item_id"), total_bytes(requests.select("item_id")))
+        (first, last, size), stored = run_concurrently(requests.sparkSession, extent.first, lambda: self._first_replies)
+        logged = stored.where((F.col("attempt") == attempt) & F.col("item_id").between(first, last))
+        join = lookup_few if size <= broadcast_limit(requests) else lookup_join
+        completed = join(requests, logged.drop("attempt"), ["item_id"])
         error = F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error_message"))
         return completed.withColumn("error_message", error)
 

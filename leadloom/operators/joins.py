@@ -33,11 +33,8 @@ def lookup_join(
         raise ValueError(f"A lookup keeps rows of its left side only, so it cannot be a {how} join")
     if fits_broadcast(table, broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
-    wanted = rows.select(*keys)
-    if looks_small(rows) and fits_broadcast(wanted):
-        # Too few rows for any key to overload a task, and most of the table can be dropped where it lies.
-        needed = table.join(F.broadcast(wanted), list(keys), "left_semi")
-        return rows.join(_shuffled(needed), list(keys), how)
+    if looks_small(rows) and fits_broadcast(rows.select(*keys)):
+        return lookup_few(rows, table, keys, how)
 
     salts = _salt_counts(rows, keys, share=max(0.25 / parallelism(rows.sparkSession), MIN_HOT_SHARE))
     salted = rows.withColumn("_salt", F.pmod(_scatter(rows, keys), salts))
@@ -45,6 +42,15 @@ def lookup_join(
     return salted.join(_shuffled(table.withColumn("_salt", F.explode(copies))), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup_join` for ``rows`` whose keys are known to fit in a broadcast.
+
+    They are too few for any key to overload a task, and most of the table is dropped where it lies.
+    """
+    needed = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    return rows.join(_shuffled(needed), list(keys), how)
+
+
 def _salt_counts(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """Into how many parts a key must be split for none to have more than ``share`` of the rows. For most that is 1."""
     key, most = F.xxhash64(*keys), math.ceil(1 / share)

@@ -14,6 +14,7 @@ from leadloom import schemas
 from leadloom.functions.dates import DATE_STYLES, parse_date
 from leadloom.sales import kpis
 from leadloom.sales.deals import enrich
+from leadloom.session import run_concurrently
 from leadloom.sources.csv_files import read_csv
 from leadloom.sources.date_styles import find_date_styles
 from leadloom.sources.outputs import publish
@@ -21,6 +22,8 @@ from leadloom.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+_DEAL_COLUMNS = ("sales_agent", "product", "deal_stage", "engage_date", "close_date", "close_value")
+
 
 class UnreadableDatesError(ValueError):
     """A date column is filled, but none of its cells can be read."""
@@ -63,11 +66,12 @@ def publish_dashboard(
         columns = schemas.dates_as_text(StructType([schema[column] for column in needed]))
         return read_csv(spark, f"{input_dir}/{name}", columns, export.missing_tokens, multiline=export.multiline)
 
-    deals = read(
-        export.deals, schemas.DEALS, "sales_agent", "product", "deal_stage", "engage_date", "close_date", "close_value"
+    deals, teams, products = run_concurrently(
+        spark,
+        lambda: read(export.deals, schemas.DEALS, *_DEAL_COLUMNS),
+        lambda: read(export.sales_teams, schemas.SALES_TEAMS, "sales_agent", "regional_office"),
+        lambda: read(export.products, schemas.PRODUCTS, "product", "series"),
     )
-    teams = read(export.sales_teams, schemas.SALES_TEAMS, "sales_agent", "regional_office")
-    products = read(export.products, schemas.PRODUCTS, "product", "series")
 
     patterns = dict.fromkeys(schemas.DEAL_DATES, export.date_pattern)
     facts, cells = _dated_facts(deals, teams, products, patterns)
@@ -111,7 +115,10 @@ def _facts(deals: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame
 
 
 def _publish(facts: DataFrame, products: DataFrame, output_dir: str, unreadable_dates: Mapping[str, int]) -> Dashboard:
-    metrics = publish(kpis.metric_table(facts, products), f"{output_dir}/metrics", partition_by=("metric_no",))
-    total_deals, won_count = kpis.totals(facts).first()
+    metrics, (total_deals, won_count) = run_concurrently(
+        facts.sparkSession,
+        lambda: publish(kpis.metric_table(facts, products), f"{output_dir}/metrics", partition_by=("metric_no",)),
+        kpis.totals(facts).first,
+    )
     log.info("Published the metrics of %s deals, %s of them won", f"{total_deals:,}", f"{won_count:,}")
     return Dashboard(metrics, total_deals, won_count, unreadable_dates)

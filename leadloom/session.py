@@ -40,6 +40,11 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
         return [future.result() for future in running]
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of ``steps`` that do not depend on each other, whose Spark jobs run side by side."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session has not chosen itself, for the length of the block."""
