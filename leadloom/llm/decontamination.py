@@ -3,6 +3,9 @@
 An item-sized window starts at every word of a document. Windows and items are embedded by the same random walks,
 and those that share a sampled key are candidates; see :mod:`leadloom.llm.cgk`. The exact edit distance between the
 whole item and the text around the window decides. The index of the items travels to the documents.
+
+Walks seldom fall back into step after a run of missing or added words. So an item is also cut into one segment more
+than it may have edits. Wherever those fall, one segment stays intact, and each occurrence of one is a candidate too.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ WINDOW_LENGTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 50
 BLOCK_BYTES = 4 * 2**20
 
 _WINDOWS_AT_ONCE = 512
+# A longer segment is looked up by its first words, which are intact whenever it is.
+_SEGMENT_WORDS = 8
 _PAIR_WEIGHTS = odd_multipliers(6, 2)
 _MATCHES = "array<struct<item_id:long,edits:int>>"
 
@@ -41,8 +47,8 @@ _MATCHES = "array<struct<item_id:long,edits:int>>"
 class Decontaminator:
     """A document holds an item if some stretch of it is within ``max_edit_rate`` word edits per word of the item.
 
-    Case, punctuation and spacing are ignored, and in scripts without spaces every character is a word. Unedited
-    copies are always found, and those with the most edits allowed with a chance of at least ``recall``. An item of
+    Case, punctuation and spacing are ignored, and in scripts without spaces every character is a word. Every such
+    copy is found; ``recall`` is the share that the walks alone are set to find under scattered edits. An item of
     under ``min_words`` words, or a null one, cannot be told from ordinary prose and matches nothing.
 
     A null or empty text holds no item. Each row is judged on its own, whatever its id and however often it is
@@ -130,6 +136,44 @@ class _WindowTable:
         return pairs >> 32, pairs & (2**32 - 1)
 
 
+@dataclass(frozen=True)
+class _SegmentTable:
+    """The keys of all segments of items that have one length."""
+
+    length: int
+    keys: np.ndarray
+    parts: Ragged
+    """For each of the sorted ``keys``, where the segments with that key begin among the words of all items."""
+    is_taken: np.ndarray
+    """Marks the last bits of the keys, which spares most windows the search."""
+
+    @classmethod
+    def build(cls, length: int, words: np.ndarray, starts: np.ndarray) -> _SegmentTable:
+        keys = _run_keys(words, length)[starts]
+        distinct, counts = np.unique(keys, return_counts=True)
+        is_taken = np.zeros(2 ** (64 * len(distinct)).bit_length(), bool)
+        is_taken[distinct & (len(is_taken) - 1)] = True
+        return cls(length, distinct, Ragged.from_lengths(starts[np.argsort(keys)].astype(np.int32), counts), is_taken)
+
+    def occurrences(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the starts of the windows that equal a segment, and beside them the segment's start."""
+        keys = _run_keys(words.values, self.length)
+        starts = np.flatnonzero(self.is_taken.take(keys & (len(self.is_taken) - 1)))
+        starts = starts[self.keys.take(np.searchsorted(self.keys, keys[starts]), mode="clip") == keys[starts]]
+        ends = words.offsets[np.searchsorted(words.offsets, starts, side="right")]
+        for some in _in_batches(starts[starts + self.length <= ends]):
+            parts = self.parts.take(np.searchsorted(self.keys, keys[some]))
+            yield np.repeat(some, parts.lengths), parts.values
+
+
+def _run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words."""
+    keys = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for place, weight in enumerate(odd_multipliers(7, length)):
+        keys += words[place : place + len(keys)] * weight
+    return keys.view(np.int64)
+
+
 def _in_batches(starts: np.ndarray) -> Iterator[np.ndarray]:
     return (starts[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(starts), _WINDOWS_AT_ONCE))
 
@@ -160,6 +204,13 @@ class ItemIndex:
             self._tables.append(_WindowTable.build(hasher, edits[length], self._words.values, at))
             self._tables_with_pair[slots[at[:, None] + np.arange(length - 1)]] |= 1 << number
 
+        segments = defaultdict(list)
+        for start, size, allowed in zip(self._words.offsets, self._words.lengths.tolist(), self._allowed.tolist()):
+            if size >= settings.min_words:
+                for first, end in pairwise(size * cut // (allowed + 1) for cut in range(allowed + 2)):
+                    segments[min(end - first, _SEGMENT_WORDS)].append(start + first)
+        self._segments = [_SegmentTable.build(size, self._words.values, np.array(at)) for size, at in segments.items()]
+
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the id and edit distance of every item that it holds."""
         words = normalized_words(texts)
@@ -175,18 +226,23 @@ class ItemIndex:
     def _candidates(self, words: Ragged) -> dict[tuple[int, int], set[int]]:
         """For a text and an item, the words of the text at which shared keys say that the item would begin."""
         candidates = defaultdict(set)
+        for windows, parts in self._collisions(words):
+            texts = np.searchsorted(words.offsets, windows, side="right") - 1
+            items = np.searchsorted(self._words.offsets, parts, side="right") - 1
+            begins = (windows - words.offsets[texts]) - (parts - self._words.offsets[items])
+            for text, item, begin in zip(texts.tolist(), items.tolist(), begins.tolist()):
+                candidates[text, item].add(begin)
+        return candidates
+
+    def _collisions(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         known_pairs = self._tables_with_pair.take(self._pair_slots(words.values))
         for number, table in enumerate(self._tables):
             hits = np.flatnonzero(known_pairs & np.uint32(1 << number))
             for starts in _in_batches(_possible_windows(hits, words, table.hasher.length, table.edits)):
                 ends = words.offsets[np.searchsorted(words.offsets, starts, side="right")]
-                windows, parts = table.collisions(words.values, starts, ends)
-                texts = np.searchsorted(words.offsets, windows, side="right") - 1
-                items = np.searchsorted(self._words.offsets, parts, side="right") - 1
-                begins = (windows - words.offsets[texts]) - (parts - self._words.offsets[items])
-                for text, item, begin in zip(texts.tolist(), items.tolist(), begins.tolist()):
-                    candidates[text, item].add(begin)
-        return candidates
+                yield table.collisions(words.values, starts, ends)
+        for segments in self._segments:
+            yield from segments.occurrences(words)
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         pairs = words[:-1] * _PAIR_WEIGHTS[0] + words[1:] * _PAIR_WEIGHTS[1]

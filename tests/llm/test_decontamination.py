@@ -70,6 +70,22 @@ def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance
     assert sum(map(len, found)) >= 0.99 * sum(map(len, expected)) > 400
 
 
+@pytest.mark.parametrize("kind", ["missing", "added", "replaced", "scattered"])
+def test_every_copy_with_the_most_edits_allowed_is_found(kind):
+    chance = random.Random(0)
+    items = [words(("item", n), size) for n, size in enumerate([*range(8, 70), 130, 200] * 4)]
+    texts = []
+    for n, item in enumerate(items):
+        edits = len(item) // 5
+        at = chance.randrange(len(item) - edits + 1)
+        leak = item[:at] + ["other"] * edits * (kind != "missing") + item[at + edits * (kind != "added") :]
+        leak = edited(item, edits, chance) if kind == "scattered" else leak
+        texts.append(words(n, chance.choice([0, 12])) + leak + words(-n, chance.choice([0, 12])))
+    index = ItemIndex([(n, " ".join(item)) for n, item in enumerate(items)], Decontaminator())
+    expected = [[match] for match in enumerate(map(plain_closest_match, items, texts))]
+    assert index.search([" ".join(text) for text in texts]) == expected
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, request, broadcasts):
     if not broadcasts:
