@@ -10,6 +10,7 @@ than it may have edits. Wherever those fall, one segment stays intact, and each
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -35,6 +36,8 @@ from leadloom.workspace import materialize
 WINDOW_LENGTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60)
 # The benchmark is indexed and broadcast in blocks of about this size.
 BLOCK_BYTES = 4 * 2**20
+# However small the corpus, it takes more different texts than this to show that a phrase is ordinary.
+ORDINARY_TEXTS = 100
 
 _WINDOWS_AT_ONCE = 512
 # A longer segment is looked up by its first words, which are intact whenever it is.
@@ -42,6 +45,8 @@ _SEGMENT_WORDS = 8
 _PAIR_WEIGHTS = odd_multipliers(6, 2)
 _MATCHES = "array<struct<item_id:long,edits:int>>"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Decontaminator:
@@ -49,7 +54,9 @@ class Decontaminator:
 
     Case, punctuation and spacing are ignored, and in scripts without spaces every character is a word. Every such
     copy is found; ``recall`` is the share that the walks alone are set to find under scattered edits. An item of
-    under ``min_words`` words, or a null one, cannot be told from ordinary prose and matches nothing.
+    under ``min_words`` words must occur word for word. It is left out only as an ordinary phrase, which more than
+    ``ordinary_share`` of the corpus's different texts hold, and more than ``ORDINARY_TEXTS``. A warning gives the
+    number and ids of those, and a share of 1 leaves none out. A null item, or one without words, matches nothing.
 
     A null or empty text holds no item. Each row is judged on its own, whatever its id and however often it is
     repeated. Items that share an id, or have none, are reported as one. Other columns of either table are ignored.
@@ -60,10 +67,13 @@ class Decontaminator:
     recall: float = 0.995
     min_words: int = 8
     block_bytes: int = BLOCK_BYTES
+    ordinary_share: float = 0.01
 
     def __post_init__(self):
         if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError("The edit rate must be in [0, 0.3], the recall in (0, 1), and min_words positive")
+        if not 0 <= self.ordinary_share <= 1:
+            raise ValueError("The share that makes a phrase ordinary must be in [0, 1]")
 
     def find(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row, ``doc_id`` and its ``matches``: the ``item_id`` and the fewest ``edits`` of each item it holds."""
@@ -87,7 +97,7 @@ class Decontaminator:
 
         def matches_in(block: int) -> Column:
             some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
-            index = spark.sparkContext.broadcast(ItemIndex(some, self))
+            index = spark.sparkContext.broadcast(ItemIndex(self._without_ordinary_phrases(some, rows), self))
             return map_values(spark, F.col("text"), lambda texts: index.value.search(texts), _MATCHES)
 
         if blocks == 1:
@@ -98,6 +108,24 @@ class Decontaminator:
         found = union_all(passes).groupBy("digest").agg(F.collect_set("match").alias("matches"))
         return filtered_join(rows, materialize(found), "digest").withColumn("matches", F.coalesce("matches", F.array()))
 
+    def _without_ordinary_phrases(self, items: Sequence[tuple], rows: DataFrame) -> Sequence[tuple]:
+        """Takes a pass over the texts of ``rows``, if any item is short."""
+        sizes = normalized_words([text for _, text in items]).lengths
+        short = [(n, text) for n, (_, text) in enumerate(items) if 0 < sizes[n] < self.min_words]
+        if not short:
+            return items
+        index = rows.sparkSession.sparkContext.broadcast(ItemIndex(short, self))
+        found = map_values(rows.sparkSession, F.col("text"), lambda texts: index.value.search(texts), _MATCHES)
+        # Every text is also counted under -1, which gives their total.
+        held = rows.select(F.xxhash64("text"), F.explode(F.array_append(found["item_id"], -1)).alias("item"))
+        holders = dict(held.distinct().groupBy("item").count().collect())
+        most = max(ORDINARY_TEXTS, self.ordinary_share * holders.pop(-1, 0))
+        ordinary = {n for n, count in holders.items() if count > most}
+        if ordinary:
+            ids = [items[n][0] for n in sorted(ordinary)]
+            _log.warning("Left out %d of %d short items as ordinary phrases: %s", len(ids), len(short), ids)
+        return [item for n, item in enumerate(items) if n not in ordinary]
+
 
 def normalized_words(texts: Sequence[str]) -> Ragged:
     """The hashed words of each text, without case and punctuation."""
@@ -185,6 +213,7 @@ class ItemIndex:
         self._ids = [item_id for item_id, _ in items]
         self._words = normalized_words([text for _, text in items])
         self._allowed = np.floor(self._words.lengths * settings.max_edit_rate + 1e-9).astype(int)
+        self._allowed[self._words.lengths < settings.min_words] = 0
 
         # Of an item's n parts, at least one has no more than an n-th of its edits.
         starts, edits = defaultdict(list), defaultdict(int)
@@ -206,7 +235,7 @@ class ItemIndex:
 
         segments = defaultdict(list)
         for start, size, allowed in zip(self._words.offsets, self._words.lengths.tolist(), self._allowed.tolist()):
-            if size >= settings.min_words:
+            if size:
                 for first, end in pairwise(size * cut // (allowed + 1) for cut in range(allowed + 2)):
                     segments[min(end - first, _SEGMENT_WORDS)].append(start + first)
         self._segments = [_SegmentTable.build(size, self._words.values, np.array(at)) for size, at in segments.items()]

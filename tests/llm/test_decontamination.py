@@ -98,13 +98,25 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, request, broadcasts):
         f"{prose(3, 40)} {prose(1, 30).upper().replace(' ', ' | ')} {prose(2, 20)}": [(None, 0), (1, 0)],
         f"前言：{chinese}。": [(7, 0)],
         "«DIE STRASSE IST NASS»\u00a0— SAGT ER HEUTE FRÜH": [(8, 0)],
-        f"too short {prose(1, 15)}": [],
+        f"too short {prose(1, 15)}": [(6, 0)],
+        f"too long {prose(1, 15)}": [],
     }
     given = documents(spark, [*enumerate(leaks), *ODD_DOCUMENTS])
     finder, benchmark = Decontaminator(block_bytes=1500), table(spark, items, ITEMS)
     odd = [(doc_id, [(3, 0)] if text == long else []) for doc_id, text in ODD_DOCUMENTS]
     assert_rows(finder.find(given, benchmark), [*enumerate(leaks.values()), *odd])
-    assert_rows(finder.drop(given, benchmark), given.where("doc_id IS NULL OR doc_id NOT IN (0, 1, 2, 1003)"))
+    assert_rows(finder.drop(given, benchmark), given.where("doc_id IS NULL OR doc_id NOT IN (0, 1, 2, 3, 1003)"))
+
+
+def test_short_items_match_word_for_word_unless_they_are_ordinary_phrases(spark, caplog):
+    items = [(size, " ".join(words(("short", size), size))) for size in range(1, 8)]
+    leaks = [(size, f"so {text.upper()}!") for size, text in items] + [(7, items[-1][1])] * 150
+    clean = [(8, items[-1][1].split(" ", 1)[1]), *((n, f"on the whole {n}") for n in range(10, 160))]
+    given, benchmark = documents(spark, leaks + clean), table(spark, [*items, (9, "On the whole")], ITEMS)
+    expected = [(size, [(size, 0)]) for size, _ in leaks] + [(doc_id, []) for doc_id, _ in clean]
+    assert_rows(Decontaminator().find(given, benchmark), expected)
+    assert "Left out 1 of 8 short items as ordinary phrases: [9]" in caplog.text
+    assert_rows(Decontaminator(ordinary_share=1).drop(given, benchmark).select("doc_id"), [(8,)])
 
 
 def test_an_item_does_not_match_across_two_documents():
