@@ -53,6 +53,7 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.1),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.7),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.85),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.4),
 )
 
 # Strings of high entropy that are no secrets. An entry may match anywhere in the candidate.

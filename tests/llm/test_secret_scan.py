@@ -65,6 +65,15 @@ def test_random_strings_of_each_class_are_found_without_any_keyword(spark):
     assert {(row.doc_id % 3, row.kind) for row in found} >= set(enumerate(kinds))
 
 
+def test_keys_of_lower_case_letters_and_digits_are_redacted_without_any_keyword(spark):
+    alphabet, lengths = string.ascii_lowercase + string.digits, (20, 24, 32)
+    rows = [(length, f"see {random_string(n, alphabet, length)}.") for length in lengths for n in range(200)]
+    harmless = [(0, "see donaudampfschifffahrtskapitaen."), (0, "see quarterlybudgetreview2024.")]
+    redacted = redact_secrets(documents(spark, rows + harmless)).collect()
+    found = Counter(row.doc_id for row in redacted if row.text == "see [REDACTED].")
+    assert set(found) == set(lengths) and min(found.values()) >= 192
+
+
 def test_a_secret_inside_dull_padding_is_found_by_the_window(spark):
     rows = [(n, "A" * n + "Zq8Lm3Xv9Tb2Kd7Wc5Rh" + "A" * (600 - n)) for n in range(0, 601, 5)]
     assert_rows(find_secrets(documents(spark, rows)), [(n, [("entropy_base64", 0, 620)]) for n, _ in rows])
