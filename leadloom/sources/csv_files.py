@@ -40,7 +40,8 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True, needed
 
     A large file is read by many tasks. That takes a pass to look for line breaks within fields, which
     ``multiline=False`` spares, and a temporary copy if there are any. In a file whose lines end in CR LF, Spark's
-    parser reads those within a field as LF.
+    parser reads those within a field as LF. If a quote stands where RFC 4180 allows none, such as an inch mark in an
+    unquoted cell, each file is read by one task, as a small one is.
     """
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
@@ -54,8 +55,10 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True, needed
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
     if not multiline or not csv_splits.has_large_file(spark, path):
         return text
-    if not csv_splits.has_quoted_line_break(spark, path):
+    if csv_splits.has_one_record_per_line(spark, path):
         return read(path, text.schema)
+    if not csv_splits.is_well_quoted(spark, path):
+        return text
     pieces = csv_splits.cut_at_records(spark, path, text.columns)
     return read(pieces, text.schema, multiLine=True, recursiveFileLookup=True)
 

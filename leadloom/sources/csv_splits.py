@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadloom import paths
@@ -16,6 +16,11 @@ from leadloom.operators.joins import lookup_join
 from leadloom.session import parallelism
 from leadloom.workspace import materialize, temporary_folder, temporary_tables
 
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",\r]*+)'
+_RECORD = rf"\A\uFEFF?+(?:{_FIELD},)*+{_FIELD}\r?\z"
+_RECORD_START = rf'\A\uFEFF?+(?:{_FIELD},)*+(?:{_FIELD}\r?|"{_QUOTED})\z'
+
 
 def has_large_file(spark: SparkSession, path: str) -> bool:
     """Whether some file at ``path`` is more than twice what Spark would give one task."""
@@ -24,23 +29,46 @@ def has_large_file(spark: SparkSession, path: str) -> bool:
     return max(sizes, default=0) > 2 * min(even_share, settings.filesMaxPartitionBytes())
 
 
-def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. The test itself reads the files in splits."""
-    return spark.read.text(path).where(_has_odd_quotes()).count() > 0
+def has_one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether every line is a whole, well-quoted record. The test itself reads the files in splits."""
+    return spark.read.text(path).where(F.col("value").contains('"') & ~F.col("value").rlike(_RECORD)).count() == 0
+
+
+def is_well_quoted(spark: SparkSession, path: str) -> bool:
+    """Whether quotes open only at the start of a field and close only at its end, so that counting them is sound.
+
+    Up to a file's first faulty line the count tells rightly whether a line begins in quotes, so that line is found.
+    """
+    line = F.col("value")
+    lines = _numbered_lines(spark, path).where(line.contains('"'))
+    judged = lines.select(
+        "file",
+        "split",
+        "line",
+        _has_odd_quotes().cast("int").alias("odd"),
+        line.rlike(_RECORD_START).alias("fits_outside"),
+        F.concat(F.lit('"'), line).rlike(_RECORD_START).alias("fits_inside"),
+    )
+
+    def fits(order: WindowSpec, begins_inside: bool) -> Column:
+        is_inside = (F.sum("odd").over(order) - F.col("odd") + int(begins_inside)) % 2 == 1
+        return F.when(is_inside, F.col("fits_inside")).otherwise(F.col("fits_outside"))
+
+    in_split, in_file = Window.partitionBy("file", "split").orderBy("line"), Window.partitionBy("file").orderBy("split")
+    both_ways = judged.withColumns({"outside": fits(in_split, False), "inside": fits(in_split, True)})
+    splits = both_ways.groupBy("file", "split").agg(
+        F.sum("odd").alias("odd"),
+        F.bool_and("outside").alias("fits_outside"),
+        F.bool_and("inside").alias("fits_inside"),
+    )
+    return splits.select(fits(in_file, False).alias("fits")).where(~F.col("fits")).count() == 0
 
 
 def cut_at_records(spark: SparkSession, path: str, columns: Sequence[str]) -> str:
     """Copy the files at ``path`` as one file of whole records per split, each with a header. Returns their folder."""
     folder = temporary_folder(spark)
     with temporary_tables(spark):
-        lines = materialize(
-            spark.read.text(path, lineSep="\n").select(
-                F.xxhash64("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("line"),
-                "value",
-            )
-        )
+        lines = materialize(_numbered_lines(spark, path))
         splits = materialize(_record_starts(lines))
         piece = F.when(F.col("line") >= F.col("record_start"), F.col("split")).otherwise(F.col("earlier_piece"))
         placed = lookup_join(lines, splits, ["file", "split"], "inner").select(*lines.columns, piece.alias("piece"))
@@ -55,6 +83,15 @@ def cut_at_records(spark: SparkSession, path: str, columns: Sequence[str]) -> st
     return folder
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+
+
 def _has_odd_quotes() -> Column:
     quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
     return quotes % 2 == 1

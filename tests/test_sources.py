@@ -19,7 +19,7 @@ from leadloom.sales.ingest import load_dimensions
 from leadloom.schemas import DATE, INTAKE_SHEET, LONG, TEXT, record
 from leadloom.session import default_settings
 from leadloom.sources import stores
-from leadloom.sources.csv_files import MissingColumnsError, read_csv, read_csv_inferred, write_csv
+from leadloom.sources.csv_files import MissingColumnsError, read_csv, read_csv_inferred, read_csv_text, write_csv
 from leadloom.sources.outputs import publish, read_output
 from leadloom.sources.sheet import SHEET_FORMATS, export_sheet, read_sheet
 from leadloom.sources.stores import BatchLog, KeyedTable, TotalsTable
@@ -68,6 +68,17 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, breaks, ending
     assert len({row.task for row in rows}) > 4
 
 
+@pytest.mark.parametrize("marked", [range(3, 4), range(3, 5000, 2500), range(5000)], ids=["one", "two", "all"])
+def test_a_bare_quote_breaks_no_record_of_a_large_file(spark, tmp_path, marked):
+    rows = [(str(n), '12" pipe' if n in marked else "pipe", f"first\nsecond\nthird {n}", "") for n in range(5000)]
+    if len(marked) == len(rows):
+        rows = [(*row[:3], '3"') for row in rows]
+    (tmp_path / "t.csv").write_text("n,item,note,size\n" + "".join('{},{},"{}",{}\n'.format(*row) for row in rows))
+    small_splits = {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "30k"}
+    with default_settings(spark, small_splits):
+        assert_rows(read_csv_text(spark, str(tmp_path / "t.csv")).drop("size"), [row[:3] for row in rows])
+
+
 def test_only_whole_real_days_are_dates(spark, tmp_path):
     (tmp_path / "t.csv").write_text("day\n2017\n2017-01-05 junk\n2017-02-30\n2017-01-05\n")
     assert_rows(read_csv(spark, str(tmp_path / "t.csv"), record(day=DATE)), [(None,)] * 3 + [(date(2017, 1, 5),)])
