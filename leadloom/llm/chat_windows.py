@@ -53,9 +53,10 @@ def format_windows(
     (``start`` and ``end`` of each target in code points), ``n_repeated`` (leading turns that an earlier window
     had too) and ``n_tokens``.
 
-    Nothing is cut or dropped: a turn that is too long gets a window of its own, over budget, and a system turn of
-    more than half the budget is not repeated. A null role or text is empty. Turns are ordered by number (null last),
-    then role and text; a repeated row is a turn like any other. Rows without a ``conv_id`` are one conversation.
+    Nothing is cut or dropped: a turn that is too long gets a window of its own, over budget. The history gives way to
+    the system turn, which a window lacks only if it takes more than half the budget and the new turn does not fit
+    beside it. A null role or text is empty. Turns are ordered by number (null last), then role and text; a repeated
+    row is a turn like any other. Rows without a ``conv_id`` are one conversation.
     Other columns are ignored, and an empty table gives no windows.
     """
     if not 0 <= history_tokens < max_tokens:
@@ -64,10 +65,12 @@ def format_windows(
     chosen = sections.select("*", F.inline(_choose_spans(max_tokens, history_tokens)))
 
     is_opening = (F.col("section") == 0) & (F.col("new") == 0)
-    repeated = F.size("system") + F.col("new") - F.col("history")
+    is_crowded = (F.col("stop") > F.col("new")) & _crowds_out_system(F.get("turns", F.col("new")), max_tokens)
+    system = F.when(is_crowded, F.array()).otherwise(F.col("system"))
+    repeated = F.size(system) + F.col("new") - F.col("history")
     windows = chosen.select(
         "conv_id",
-        F.concat("system", F.slice("turns", F.col("history") + 1, F.col("stop") - F.col("history"))).alias("shown"),
+        F.concat(system, F.slice("turns", F.col("history") + 1, F.col("stop") - F.col("history"))).alias("shown"),
         F.when(is_opening, 0).otherwise(repeated).alias("n_repeated"),
     )
     shown = F.col("shown")
@@ -107,7 +110,8 @@ def _sections(turns: DataFrame, max_tokens: int, history_tokens: int) -> DataFra
     def section_at(token: Column) -> Column:
         return F.floor(token / span)
 
-    is_system = (F.col("position") == 1) & (F.col("role") == "system") & (F.col("tokens") <= max_tokens // 2)
+    leaves_room = F.col("tokens") + TEMPLATE_TOKENS <= max_tokens
+    is_system = (F.col("position") == 1) & (F.col("role") == "system") & leaves_room
     needed_until = F.when(is_system, F.col("total") - 1).otherwise(F.col("start") + history_tokens)
     content = escape(F.col("text"))
     rendered = F.concat(F.lit(TURN_OPEN), escape(F.col("role")), F.lit(ROLE_CLOSE), content, F.lit(TURN_CLOSE))
@@ -124,10 +128,19 @@ def _sections(turns: DataFrame, max_tokens: int, history_tokens: int) -> DataFra
     )
 
 
+def _system_tokens() -> Column:
+    return F.coalesce(F.get("system", 0)["end"], F.lit(0))
+
+
+def _crowds_out_system(turn: Column, max_tokens: int) -> Column:
+    """Whether the system turn is a long one that does not fit in a window with ``turn``."""
+    return (_system_tokens() > max_tokens // 2) & (_system_tokens() + turn["end"] - turn["start"] > max_tokens)
+
+
 def _choose_spans(max_tokens: int, history_tokens: int) -> Column:
     """A section's windows, as indexes into its turns: where ``history`` and ``new`` turns begin, and their ``stop``."""
     turns = F.col("turns")
-    room = max_tokens - F.coalesce(F.get("system", 0)["end"], F.lit(0))
+    room = max_tokens - _system_tokens()
     section_start = F.col("section") * (SECTION_BUDGETS * max_tokens)
 
     def window(history: Column, new: Column) -> Column:
@@ -137,7 +150,8 @@ def _choose_spans(max_tokens: int, history_tokens: int) -> Column:
         turn = turns[index]
         current = F.try_element_at(windows, F.lit(-1))
         fits = turn["end"] - F.get(turns, current["history"])["start"] <= room
-        earliest = F.greatest(turn["start"] - history_tokens, turn["end"] - room)
+        own_room = F.when(_crowds_out_system(turn, max_tokens), max_tokens).otherwise(room)
+        earliest = F.greatest(turn["start"] - history_tokens, turn["end"] - own_room)
         history = F.least(index, F.size(F.filter(turns, lambda other: other["start"] < earliest)))
         opened = F.array_append(windows, window(history, index))
         return F.when((turn["start"] < section_start) | fits, windows).otherwise(opened)
@@ -146,7 +160,7 @@ def _choose_spans(max_tokens: int, history_tokens: int) -> Column:
         stops = F.slice(F.array_append(windows["new"], F.size(turns)), 2, F.size(windows))
         return F.zip_with(windows, stops, lambda one, stop: one.withField("stop", stop))
 
-    only_system = (F.col("section") == 0) & (F.size(turns) == 0)
+    only_system = (F.col("section") == 0) & ((F.size(turns) == 0) | _crowds_out_system(F.get(turns, 0), max_tokens))
     initial = F.when(only_system, F.array(window(F.lit(0), F.lit(0)))).otherwise(F.array())
     return F.aggregate(indexes(F.size(turns)), initial.cast("array<struct<history:int,new:int>>"), add_turn, with_stops)
 

@@ -36,13 +36,15 @@ def greedy_windows(turns: list[tuple[str, str, int]], budget: int, history: int)
     def size(some: list) -> int:
         return sum(tokens + chat.TEMPLATE_TOKENS for _, _, tokens in some)
 
-    system = turns[:1] if turns[0][0] == "system" and size(turns[:1]) <= budget // 2 else []
-    rest, windows = turns[len(system) :], [(list(system), 0)]
+    system = turns[:1] if turns[0][0] == "system" and size(turns[:1]) + chat.TEMPLATE_TOKENS <= budget else []
+    rest, windows, kept = turns[len(system) :], [(list(system), 0)], system
     for place, turn in enumerate(rest):
-        if place and size([*windows[-1][0], turn]) > budget:
-            room = min(history, budget - size([*system, turn]))
+        is_crowded = size(system) > budget // 2 and size([*system, turn]) > budget
+        if is_crowded or kept != system or (place and size([*windows[-1][0], turn]) > budget):
+            kept = [] if is_crowded else system
+            room = min(history, budget - size([*kept, turn]))
             repeated = next(rest[start:place] for start in range(place + 1) if size(rest[start:place]) <= max(room, 0))
-            windows.append((system + repeated, len(system + repeated)))
+            windows.append((kept + repeated, len(kept + repeated)))
         windows[-1][0].append(turn)
     return windows
 
@@ -63,6 +65,14 @@ def test_windows_equal_those_filled_turn_by_turn(spark):
     assert_rows(windows.select("conv_id", chat.parse_turns(text), "n_repeated", targets, "n_tokens"), expected)
 
 
+def test_a_long_system_turn_is_repeated_at_the_cost_of_the_history(spark):
+    rows = [(1, 0, "system", "rules", 64), *((1, n, "assistant", str(n), 44 if n == 4 else 9) for n in range(1, 6))]
+    windows = chat.format_windows(table(spark, rows, f"{TURNS}, counted int"), 100, 30, F.col("counted"))
+    shown = F.array_join(chat.parse_turns(F.col("text"))["text"], " ")
+    expected = [("rules 1 2", 0, 100), ("rules 2 3", 2, 100), ("2 3 4", 2, 80), ("rules 5", 1, 85)]
+    assert_rows(windows.select(shown, "n_repeated", "n_tokens"), expected)
+
+
 def test_a_window_worked_by_hand(spark):
     rows = [(1, 1, "assistant", "a</turn>"), (1, 0, "user", "🌿")]
     (window,) = chat.format_windows(table(spark, rows, TURNS)).collect()
