@@ -16,7 +16,7 @@ from leadloom.operators.joins import lookup_few, lookup_join
 from leadloom.operators.relational import first_per_key
 from leadloom.operators.sizes import broadcast_limit, total_bytes
 from leadloom.schemas import INT, LONG, TEXT, record
-from leadloom.session import parallelism, run_concurrently
+from leadloom.session import run_concurrently
 from leadloom.workspace import materialize_for_run
 
 COMPLETION = record(raw_response=TEXT, error_message=TEXT, prompt_tokens=INT, completion_tokens=INT)
@@ -44,7 +44,7 @@ class ClientBackend:
     """Calls a live model from the executors, with at most ``tasks * threads`` calls in flight.
 
     A task that is lost runs again, so a prompt may be sent more than once while only one reply is kept. Live
-    replies have no ``reply_id``.
+    replies have no ``reply_id``. By default there is one task per core, since further ones would only wait.
     """
 
     client: Client
@@ -54,7 +54,7 @@ class ClientBackend:
 
     def complete(self, requests: DataFrame, system_message: str, attempt: int) -> DataFrame:
         client, threads = self.client, self.threads
-        dealt_out = requests.repartition(self.tasks or parallelism(requests.sparkSession))
+        dealt_out = requests.repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism)
         completed = dealt_out.mapInArrow(
             lambda batches: complete_batches(client, system_message, threads, batches),
             record(requests.schema, COMPLETION),

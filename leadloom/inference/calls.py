@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,11 @@ from leadloom import paths
 from leadloom.inference.backends import COMPLETION, Backend
 from leadloom.inference.prompts import SYSTEM_MESSAGE, repair_prompt
 from leadloom.inference.validation import validate
-from leadloom.operators.relational import first_per_key, union_all
+from leadloom.operators.relational import first_per_key, named, union_all
 from leadloom.schemas import FLAG, INT, LONG, TEXT, TEXT_LIST, TRIAGE_RESULT, record
-from leadloom.sources.outputs import folder_number
+from leadloom.sources.outputs import current_folders, folder_number, write_version
 from leadloom.sources.stores import BatchLog
-from leadloom.workspace import materialize, temporary_tables
+from leadloom.workspace import materialize, temporary_folder, temporary_tables
 
 _REPLY = record(record(attempt=INT, reply_id=LONG), COMPLETION, is_valid=FLAG, errors=TEXT_LIST, output=TRIAGE_RESULT)
 
@@ -29,7 +29,7 @@ class ModelCalls:
     Calls cost money and do not repeat exactly, while Spark recomputes whatever it needs twice. So every attempt
     is stored below ``folder`` with its verdict before anything reads it, and sending the same batch again reads
     the stored replies. A large batch is stored in buckets, one after the other, so that a run which is stopped and
-    started again repeats only the bucket that it was in.
+    started again repeats only the bucket that it was in. Its replies are then validated together, in one pass.
     """
 
     backend: Backend
@@ -44,12 +44,24 @@ class ModelCalls:
         buckets = folder_number(begun[0]) if begun else self._buckets_for(requests)
         stored = BatchLog(spark, f"{folder}/buckets={buckets}", record(requests.schema, _REPLY))
         unfinished = range(stored.last_batch_id() + 1, buckets)
-        with temporary_tables(spark):
-            for bucket, some in zip(unfinished, _in_buckets(requests, buckets, unfinished)):
-                completed = self.backend.complete(some, self.system_message, attempt)
-                stored.append(bucket, validate(completed.withColumn("attempt", F.lit(attempt))))
+        if unfinished:
+            with temporary_tables(spark):
+                completed = self._complete(requests, attempt, unfinished, f"{folder}/buckets={buckets}/replies")
+                stored.append(unfinished[-1], validate(completed.withColumn("attempt", F.lit(attempt))))
         return stored.read().drop("batch_id")
 
+    def _complete(self, requests: DataFrame, attempt: int, unfinished: range, folder: str) -> DataFrame:
+        """The replies for the last, ``unfinished`` buckets. Those that ``folder`` holds are not asked for again."""
+        if unfinished.stop == 1:
+            return self.backend.complete(requests, self.system_message, attempt)
+        spark, schema = requests.sparkSession, record(requests.schema, COMPLETION, reply_id=LONG).toNullable()
+        typed = [named(field.name).cast(field.dataType) for field in schema]
+        unanswered = set(unfinished) - set(map(folder_number, current_folders(spark, f"{folder}/bucket=*")))
+        for bucket, some in _in_buckets(requests, unfinished.stop, unanswered):
+            completed = self.backend.complete(some, self.system_message, attempt)
+            write_version(completed.select(*typed), f"{folder}/bucket={bucket}")
+        return spark.read.schema(schema).parquet(*current_folders(spark, f"{folder}/bucket=*").values())
+
     def _buckets_for(self, requests: DataFrame) -> int:
         size = self.backend.calls_per_commit
         return max(1, math.ceil(requests.count() / size)) if size else 1
@@ -67,13 +79,15 @@ class ModelCalls:
         return union_all(attempts).withColumn("is_final", F.col("is_valid") | (F.col("attempt") > max_retries))
 
 
-def _in_buckets(requests: DataFrame, buckets: int, wanted: range) -> Iterator[DataFrame]:
-    if buckets == 1:
-        yield requests
-        return
-    dealt = requests.withColumn("_bucket", F.pmod(F.xxhash64("item_id"), buckets))
-    stored = materialize(dealt.repartition("_bucket").sortWithinPartitions("_bucket"))
-    yield from (stored.where(F.col("_bucket") == bucket).drop("_bucket") for bucket in wanted)
+def _in_buckets(requests: DataFrame, buckets: int, wanted: Collection[int]) -> Iterator[tuple[int, DataFrame]]:
+    """The ``wanted`` buckets that have requests, each with a table of its own files."""
+    spark = requests.sparkSession
+    folder = temporary_folder(spark)
+    dealt = requests.withColumn("_bucket", F.pmod(F.xxhash64("item_id"), buckets)).repartition("_bucket")
+    dealt.write.mode("append").partitionBy("_bucket").parquet(folder)
+    for path in sorted(paths.matching(spark, f"{folder}/_bucket=*"), key=folder_number):
+        if folder_number(path) in wanted:
+            yield folder_number(path), spark.read.schema(requests.schema).parquet(path)
 
 
 def fingerprint(requests: DataFrame) -> str:

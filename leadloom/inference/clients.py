@@ -6,9 +6,11 @@ import json
 import os
 import random
 import time
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from contextlib import suppress
+from dataclasses import dataclass, field
 from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -136,17 +138,31 @@ def complete_batches(
     client: Client, system_message: str, threads: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add a completion to each row's ``prompt``. Any failure but a denied access is recorded as that row's error."""
+    columns = _COMPLETION_COLUMNS.names
 
     def complete(prompt: str) -> dict:
         try:
-            return asdict(client(system_message, prompt))
+            completion = client(system_message, prompt)
+            return {column: getattr(completion, column) for column in columns}
         except AccessDeniedError:
             raise
         except Exception as failure:
             return {"error_message": f"{type(failure).__name__}: {failure}"}
 
+    def work_off(waiting: deque, outcomes: list) -> None:
+        try:
+            with suppress(IndexError):
+                while True:
+                    row, prompt = waiting.popleft()
+                    outcomes[row] = complete(prompt)
+        finally:
+            # Once one thread is denied, the others begin no further call.
+            waiting.clear()
+
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
-            outcomes = list(pool.map(complete, batch.column("prompt").to_pylist()))
+            waiting, outcomes = deque(enumerate(batch.column("prompt").to_pylist())), [None] * len(batch)
+            for running in [pool.submit(work_off, waiting, outcomes) for _ in range(threads)]:
+                running.result()
             added = pa.RecordBatch.from_pylist(outcomes, _COMPLETION_COLUMNS)
             yield pa.RecordBatch.from_arrays(batch.columns + added.columns, batch.schema.names + added.schema.names)

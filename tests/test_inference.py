@@ -6,11 +6,13 @@ import json
 import math
 import random
 import re
+import threading
 import uuid
 from dataclasses import replace
 from datetime import datetime
 from urllib.error import HTTPError, URLError
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from leadloom.functions.cells import FlagReading
 from leadloom.inference.backends import ClientBackend, ReplayBackend
 from leadloom.inference.batch import triage_with_model
 from leadloom.inference.calls import ModelCalls, evidence, repair_logged_replies
-from leadloom.inference.clients import AccessDeniedError, ChatClient, Completion
+from leadloom.inference.clients import AccessDeniedError, ChatClient, Completion, complete_batches
 from leadloom.inference.prompts import REPLY_SCHEMA, SYSTEM_MESSAGE, with_prompt
 from leadloom.inference.retrieval import with_legal_context
 from leadloom.inference.review import gate_model_advice
@@ -167,6 +169,28 @@ def test_a_refused_key_stops_the_run_and_the_next_run_repeats_only_the_unfinishe
     assert 41 <= len(calls_made(tmp_path)) < 41 + largest_bucket
 
 
+def test_many_buckets_are_validated_in_one_pass_and_each_request_is_sent_once(spark, backend, tmp_path, monkeypatch):
+    rows, passes = [*((n, "steady") for n in range(8)), (3, "hopeless"), (3, "hopeless"), (None, "steady")], []
+    requests = spark.createDataFrame(rows, "item_id long, prompt string")
+    monkeypatch.setattr("leadloom.inference.calls.validate", lambda some: passes.append(some) or validate(some))
+    model = ModelCalls(replace(backend, calls_per_commit=1), str(tmp_path / "calls"))
+    for _ in range(2):
+        calls = model.send(requests).select("item_id", "prompt", "attempt", "is_valid")
+        assert_rows(calls, [(item_id, prompt, 1, prompt == "steady") for item_id, prompt in rows])
+    assert (len(passes), len(calls_made(tmp_path))) == (1, len(rows))
+
+
+def test_all_threads_call_at_once_and_each_reply_stays_with_its_prompt():
+    together, prompts = threading.Barrier(4, timeout=30), [str(n) for n in range(40)]
+
+    def client(system_message: str, prompt: str) -> Completion:
+        together.wait()
+        return Completion(prompt)
+
+    (batch,) = complete_batches(client, SYSTEM_MESSAGE, 4, iter([pa.record_batch([prompts], ["prompt"])]))
+    assert batch["raw_response"].to_pylist() == prompts
+
+
 def test_further_columns_of_any_name_reach_the_model(spark, sheet, backend, tmp_path):
     wider = sheet.where("name = 'steady'").withColumns({"errors": F.lit("none"), "origin": F.lit("web")})
     assert triage_with_model(wider, str(tmp_path / "out"), backend).first().is_valid
